@@ -18,6 +18,10 @@ class FileSystem:
     def is_file(self, location: str) -> bool:
         return self._fs.isFile(self._path(location))
 
+    def size(self, location: str) -> int:
+        """Return the number of bytes in all files under ``location``."""
+        return self._fs.getContentSummary(self._path(location)).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """Return the sorted last path components of everything that matches a glob."""
         matches = self._fs.globStatus(self._path(pattern)) or []

@@ -93,7 +93,12 @@ class Blocks:
 
 
 def cut(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], *, like: DataFrame | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    distinct: bool = False,
+    like: DataFrame | None = None,
 ) -> Blocks:
     """Label the rows of ``df`` with blocks. This counts and samples the input straight away.
 
@@ -102,8 +107,9 @@ def cut(
         keys: key columns of any type. Null is a key like any other.
         order: integer columns, ascending with nulls first. Rows that tie in all of them are taken
             one after the other in no particular order, which is right for copies of a row.
+        distinct: keep only one of the rows that are equal in all columns.
         like: a frame to sample in place of ``df``, with about the same keys and order values but
-            cheaper to compute, such as the rows before duplicates were dropped.
+            cheaper to compute.
     """
     keys, order = tuple(keys), tuple(order)
     types = dict(df.dtypes)
@@ -111,7 +117,9 @@ def cut(
         raise ValueError(f"order must name one or more int or bigint columns, not {order}")
 
     size, points = _cut_points(df if like is None else like, keys, order)
-    if len(set(points)) < len(points):
+    if distinct:
+        df, points = df.distinct(), list(dict.fromkeys(points))
+    elif len(set(points)) < len(points):
         # Copies of one row fill more than a block. Only a stored number can tell them apart.
         df = checkpointed(df.withColumn(_COPY, F.monotonically_increasing_id()))
         order += (_COPY,)
@@ -162,20 +170,19 @@ def _label(
     The count is a binary search with one projection per halving, which keeps it in generated
     code. Each halving holds only the points that it can visit, so each point is stored once.
     """
-    columns = [f"`{column}`" for column in df.columns]
     labels = [f"{_is_split(keys, points)} AS {SPLIT}", f"0 AS {BLOCK}"]
     if not points:
-        return df.selectExpr(*columns, *labels)
+        return df.selectExpr("*", *labels)
 
     fields = [f"p{index}" for index in range(len(order) + 1)]
-    values = [_key_hash(keys), *order]
-    position = ", ".join(f"bigint({value}) AS {field}" for value, field in zip(values, fields))
-    schema = f"array<struct<{', '.join(f'{field}: bigint' for field in fields)}>>"
+    position_type = f"struct<{', '.join(f'{field}: bigint' for field in fields)}>"
+    position = f"cast(struct({', '.join((_key_hash(keys), *order))}) AS {position_type})"
 
-    df = df.selectExpr(*columns, *labels, f"struct({position}) AS _position")
+    df = df.selectExpr("*", *labels, f"{position} AS _position")
     for level in reversed(range(len(points).bit_length())):
         step = 2**level
         pivots = json.dumps([dict(zip(fields, point)) for point in points[step - 1 :: 2 * step]])
-        passed = f"{SPLIT} AND _position >= get(from_json('{pivots}', '{schema}'), {BLOCK})"
+        pivot = f"get(from_json('{pivots}', 'array<{position_type}>'), {BLOCK})"
+        passed = f"{SPLIT} AND _position >= {pivot}"
         df = df.withColumn(BLOCK, F.expr(f"2 * {BLOCK} + IF({passed}, 1, 0)"))
     return df.drop("_position")

@@ -8,25 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewheel.functions.aggregators import Aggregator
+from tidewheel.functions.arrays import SEPARATOR, ordered_list, ordered_text
 from tidewheel.operators.blocks import BLOCK, SPLIT, Blocks
 from tidewheel.operators.joins import join_on
 from tidewheel.operators.running import Sum, Total, running
 from tidewheel.session import PAGE_ROWS, checkpointed
 
-SEPARATOR = ", "
-
-
-def ordered_list(value: str, order: Sequence[str]) -> Column:
-    """Aggregate a group of bounded size into the array of its values, sorted by ``order``."""
-    fields = ", ".join((*order, f"{value} AS _value"))
-    return F.expr(f"sort_array(collect_list(struct({fields})))._value")
-
-
-def ordered_text(value: str, order: Sequence[str], separator: str = SEPARATOR) -> Column:
-    """Aggregate a group of bounded size into its non-null values as one text, null if none."""
-    text = F.array_join(ordered_list(value, order).cast("array<string>"), separator)
-    return F.when(F.expr(f"count({value}) > 0"), text)
-
 
 def joined_values(
     blocks: Blocks,
@@ -46,12 +33,12 @@ def joined_values(
     """
 
     def gather(order: Sequence[str]) -> list[Column]:
-        extras = [f"{t.grouped(t.value, order)} AS {name}" for name, t in totals.items()]
-        return [ordered_text(value, order, separator).alias("text"), *map(F.expr, extras)]
+        extras = [total.aggregate(order).alias(name) for name, total in totals.items()]
+        return [ordered_text(value, order, separator).alias("text"), *extras]
 
     def merge(order: Sequence[str]) -> list[Column]:
-        extras = [f"{t.grouped(name, order)} AS {name}" for name, t in totals.items()]
-        return [ordered_text("text", order, separator).alias("text"), *map(F.expr, extras)]
+        extras = [total.of(name).aggregate(order).alias(name) for name, total in totals.items()]
+        return [ordered_text("text", order, separator).alias("text"), *extras]
 
     return _reduce_in_order(blocks, by, gather, merge)
 

@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewheel.functions.arrays import SEPARATOR, ordered_text
 from tidewheel.operators.blocks import BLOCK, SPLIT, Blocks
-from tidewheel.operators.folds import SEPARATOR, joined_values, ordered_text
+from tidewheel.operators.folds import joined_values
 from tidewheel.operators.joins import join_on
 from tidewheel.operators.running import Last, Max, Sum, running
 from tidewheel.session import PAGE_ROWS, parallelism
@@ -21,6 +22,16 @@ from tidewheel.session import PAGE_ROWS, parallelism
 FIRINGS_PER_BUNDLE = 256
 
 
+def emit_when(records: Blocks, value: str, fires: str) -> DataFrame:
+    """Emit a key's whole ``history`` of values at each record of a table that meets ``fires``.
+
+    Returns the keys, ``n`` (the history's length), the record's order columns and ``history``.
+    """
+    pieces = records.with_rows(as_pieces(records.rows, value))
+    histories = whole_histories(numbered_pieces(pieces), fires, records.order)
+    return records.with_rows(histories).result()
+
+
 def as_pieces(records: DataFrame, value: str) -> DataFrame:
     """Turn records into pieces of one value each. ``value`` must not be null."""
     return records.selectExpr("*", f"string({value}) AS text", "1L AS n")
@@ -28,7 +39,7 @@ def as_pieces(records: DataFrame, value: str) -> DataFrame:
 
 def numbered_pieces(pieces: Blocks) -> Blocks:
     """Turn ``n`` into the length of the key's history so far, and note where its text ends."""
-    return running(pieces, n=Sum("n"), _end=Sum(f"length(text) + {len(SEPARATOR)}"))
+    return running(pieces, n=Sum("n"), _end=Sum(f"octet_length(text) + {len(SEPARATOR)}"))
 
 
 def whole_histories(numbered: Blocks, fires: str, columns: Sequence[str]) -> DataFrame:
@@ -51,10 +62,13 @@ def whole_histories(numbered: Blocks, fires: str, columns: Sequence[str]) -> Dat
         if numbered.any_split:
             large = numbered.with_rows(numbered.rows.where(SPLIT))
             bundles = bundles.unionByName(_bundles_of_large_keys(large, fires, firing))
+
+    history = f"string(substring(_bytes, 1, int(_end) - {len(SEPARATOR)})) AS history"
     return (
         bundles.repartition(parallelism(spark), *keys, F.expr("_bundle[0].n"))
-        .selectExpr(*keys, "text", "inline(_bundle)")
-        .selectExpr(*keys, "n", *columns, f"left(text, int(_end) - {len(SEPARATOR)}) AS history")
+        .selectExpr(*keys, "binary(text) AS _bytes", "_bundle")
+        .selectExpr(*keys, "_bytes", "inline(_bundle)")
+        .selectExpr(*keys, "n", *columns, history)
     )
 
 
@@ -74,21 +88,26 @@ def _bundles_of_small_keys(numbered: Blocks, fires: str, firing: str) -> DataFra
 
 
 def _bundles_of_large_keys(numbered: Blocks, fires: str, firing: str) -> DataFrame:
-    """Bundle firings block by block, then give each bundle its key's text."""
+    """Bundle firings block by block, then give each bundle its key's text.
+
+    No text is built for a key that does not fire, so such a key may grow without limit.
+    """
+    keys = numbered.keys
+    firings = numbered.rows.where(fires)
     bundles = (
-        numbered.rows.where(fires)
-        .groupBy(*numbered.identity, F.expr(f"n DIV {FIRINGS_PER_BUNDLE} AS _bundle_no"))
+        firings.groupBy(*numbered.identity, F.expr(f"n DIV {FIRINGS_PER_BUNDLE} AS _bundle_no"))
         .agg(F.expr(f"sort_array(collect_list({firing})) AS _bundle"))
         .drop(BLOCK, SPLIT, "_bundle_no")
     )
-    return join_on(bundles, joined_values(numbered, "text"), numbered.keys, "inner")
+    pieces = join_on(numbered.rows, firings.select(*keys).distinct(), keys, "left_semi")
+    return join_on(bundles, joined_values(numbered.with_rows(pieces), "text"), keys, "inner")
 
 
 def purged_histories(pieces: Blocks, fires: str, record_id: str, fired: str = "0") -> DataFrame:
     """Cut each key's values into histories that end at the pieces that meet ``fires``.
 
-    Returns the keys, ``firing_no``, ``n``, ``text`` and the firing piece's ``record_id``, which
-    is null for the values left over after the key's last firing.
+    Returns the keys, ``firing_no``, ``n``, ``text``, the greatest ``record_id`` and
+    ``is_complete``, which is false for the values left over after the key's last firing.
 
     Args:
         fired: how many firings a piece stands for that took place before this input.
@@ -97,8 +116,8 @@ def purged_histories(pieces: Blocks, fires: str, record_id: str, fired: str = "0
     numbered = running(pieces, firing_no=Sum(f"{own} + coalesce({fired}, 0)")).with_columns(
         firing_no=f"firing_no - {own} + 1"
     )
-    firing_id = {record_id: Max(f"IF({fires}, {record_id}, NULL)")}
-    return joined_values(numbered, "text", by=["firing_no"], n=Sum("n"), **firing_id)
+    totals = {"n": Sum("n"), record_id: Max(record_id), "is_complete": Max(f"{own} = 1")}
+    return joined_values(numbered, "text", by=["firing_no"], **totals)
 
 
 def idle_histories(pieces: Blocks, idle_us: int) -> DataFrame:

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewheel.operators.blocks import cut, large_key_condition
-from tidewheel.operators.running import Last, running
+from tidewheel.operators.blocks import large_key_condition
 from tidewheel.session import BROADCAST_BYTES
 
 
@@ -26,9 +25,7 @@ def lookup(facts: DataFrame, table: DataFrame, key: str) -> DataFrame:
     The table is measured first and broadcast if it is small. Otherwise only the rows of the few
     keys that are large in ``facts`` are broadcast, and the evenly spread rest is shuffled.
     """
-    row_bytes = f"octet_length(string(struct(*))) + {8 * (len(table.columns) + 1)}"
-    table_bytes = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    if table_bytes <= BROADCAST_BYTES.get(facts.sparkSession):
+    if _is_small(table):
         return facts.join(F.broadcast(table), key, "left")
 
     is_large = large_key_condition(facts, [key])
@@ -37,39 +34,14 @@ def lookup(facts: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return large.unionByName(rest)
 
 
-def with_latest(
-    data: DataFrame,
-    updates: DataFrame,
-    defaults: Mapping[str, int | None],
-    *,
-    data_order: tuple[str, str],
-    update_order: tuple[str, str],
-    keys: Sequence[str] = (),
-) -> DataFrame:
-    """Give each data row the settings in force at its time: a backward as-of join.
+def with_keys_of(table: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the rows whose key occurs in ``other``. If those keys are few, nothing is shuffled."""
+    wanted = other.select(*keys).distinct()
+    return join_on(table, F.broadcast(wanted) if _is_small(wanted) else wanted, keys, "left_semi")
 
-    Both inputs are merged into one timeline, along which each setting is carried forward. Neither
-    is broadcast, so both may be large.
-
-    Args:
-        data: the rows to complete. Those without a time get the defaults.
-        updates: has a column for each setting, where null means "unchanged". Updates without a
-            time never apply.
-        defaults: the settings by name, with their values before any update.
-        data_order: the time and id columns of ``data``.
-        update_order: the time and id columns of ``updates``. An update applies from its own time
-            on, and the greatest id wins among updates with equal times.
-        keys: the columns by which updates address rows. Without any, they apply to all rows.
-    """
 
-    def placed(order: tuple[str, str], side: int) -> list[str]:
-        return [f"{order[0]} AS _time", f"{side} AS _side", f"{order[1]} AS _id"]
-
-    changes = updates.selectExpr(*keys, *defaults, *placed(update_order, 0))
-    timeline = data.selectExpr("*", *placed(data_order, 1)).unionByName(
-        changes.where("_time IS NOT NULL"), allowMissingColumns=True
-    )
-    blocks = cut(timeline, keys, ["_time", "_side", "_id"])
-    filled = running(blocks, **{name: Last(name) for name in defaults}).rows
-    settings = [F.coalesce(name, F.lit(value)).alias(name) for name, value in defaults.items()]
-    return filled.where("_side = 1").select(*data.columns, *settings)
+def _is_small(table: DataFrame) -> bool:
+    """Measure ``table``, and tell whether it may be broadcast."""
+    row_bytes = f"octet_length(string(struct(*))) + {8 * (len(table.columns) + 1)}"
+    table_bytes = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return table_bytes <= BROADCAST_BYTES.get(table.sparkSession)

@@ -24,28 +24,42 @@ def _with_column(batch: pa.RecordBatch, name: str, values: Sequence) -> pa.Recor
     return batch.set_column(batch.schema.get_field_index(name), field, pa.array(values, field.type))
 
 
-def linear_scan(
-    batches: Iterator[pa.RecordBatch], keep: str, series: Sequence[str]
+def _linear_scan(factors: np.ndarray, values: np.ndarray) -> None:
+    """Turn each row of ``values`` into ``y[i] = factors[i] * y[i - 1] + values[i]``, in place.
+
+    The reach of every position doubles in each step. A factor of 0 cuts off all that came
+    before, even if that is infinite or not a number.
+    """
+    reach = 1
+    with np.errstate(all="ignore"):
+        while reach < len(factors) and factors.any():
+            later = factors[reach:]
+            values[:, reach:] += np.where(later == 0, 0, later * values[:, :-reach])
+            both = (later != 0) & (factors[:-reach] != 0)
+            factors[reach:] = np.where(both, later * factors[:-reach], 0)
+            reach *= 2
+
+
+def follow_levels(
+    batches: Iterator[pa.RecordBatch], names: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each column in ``series`` by ``y[i] = keep[i] * y[i - 1] + column[i]``.
+    """Fill in ``<name>_before``: the level that each row turns into ``_keep * level + <name>``.
 
-    The reach of every row doubles in each step. A ``keep`` of 0 cuts off all that came before,
-    even if that is infinite or not a number.
+    Levels start from 0 at each row flagged ``_first``. ``_kept`` is one more level, which starts
+    from 1 and has nothing added.
     """
-    last = np.zeros((len(series), 1))
+    results = ["_kept", *(f"{name}_before" for name in names)]
+    start = np.array([[1.0]] + [[0.0]] * len(names))
+    carried = start
     for batch in batches:
-        factor = np.concatenate([[0.0], batch[keep].to_numpy()])
-        values = np.hstack([last, [batch[name].to_numpy() for name in series]])
-        reach = 1
-        with np.errstate(all="ignore"):
-            while reach < len(factor) and factor.any():
-                later = factor[reach:]
-                values[:, reach:] += np.where(later == 0, 0, later * values[:, :-reach])
-                factor[reach:] = np.where(factor[:-reach] == 0, 0, later * factor[:-reach])
-                reach *= 2
-        last = values[:, -1:]
-        for name, column in zip(series, values):
-            batch = _with_column(batch, name, column[1:])
+        first = np.append(batch["_first"].to_numpy(zero_copy_only=False), False)
+        additions = [np.zeros(len(batch)), *(batch[name].to_numpy() for name in names)]
+        factors = np.where(first, 0.0, np.append(0.0, batch["_keep"].to_numpy()))
+        levels = np.where(first, start, np.hstack([carried, additions]))
+        _linear_scan(factors, levels)
+        carried = levels[:, -1:]
+        for column, level in zip(results, levels):
+            batch = _with_column(batch, column, level[:-1])
         yield batch
 
 

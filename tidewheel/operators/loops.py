@@ -1,6 +1,9 @@
 """Feedback loops: apply a step to each row again and again until the row passes an exit test.
 
-Rows do not affect each other, so the loop runs inside one expression and needs no shuffle.
+Rows do not affect each other, so the loop runs inside one expression and needs no shuffle. Rows
+that start from the same state also end alike. With ``shared=True`` the loop therefore runs once
+per distinct state of a table and the rows look their outcome up, which is far cheaper when states
+repeat.
 """
 
 from __future__ import annotations
@@ -13,9 +16,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewheel.session import checkpointed
+from tidewheel.operators.joins import lookup
+from tidewheel.session import checkpointed, parallelism
 
-_PASSES_PER_LEVEL = 12
+_REPEATS_PER_LEVEL = 12
 
 
 @dataclass(frozen=True)
@@ -32,61 +36,110 @@ class Loop:
     step: Callable[[Column], Mapping[str, Column]]
     until: Callable[[Column], Column]
 
+    def advance(self, state: Column, types: Mapping[str, str]) -> Column:
+        """Return the state after one more pass. The field ``_passes`` counts them."""
+        changed = self.step(state)
+        fields = [
+            (changed[name].cast(types[name]) if name in changed else state[name]).alias(name)
+            for name in self.state
+        ]
+        return F.struct(*fields, (state["_passes"] + 1).alias("_passes"))
+
+    def goes_on(self, state: Column, max_passes: int) -> Column:
+        """Tell whether a row in this state makes another pass."""
+        passes = state["_passes"]
+        return (passes == 0) | (~self.until(state) & (passes < max_passes))
 
-def iterate(df: DataFrame, loop: Loop, max_passes: int) -> DataFrame:
+    def columns(self, state: Column) -> dict[str, Column]:
+        """Return the state's columns and ``finished``, which is true if the row has left."""
+        finished = F.coalesce(self.until(state), F.lit(True))
+        return {**{name: state[name] for name in self.state}, "finished": finished}
+
+
+def iterate(df: DataFrame, loop: Loop, max_passes: int, *, shared: bool = False) -> DataFrame:
     """Give each row of a table or stream up to ``max_passes`` passes.
 
     Updates the state columns and sets ``finished``, false for rows that ran out of passes, and
     ``passes``, which continues from a column of that name if there is one.
     """
-    if max_passes < 1:
-        raise ValueError(f"max_passes must be positive, not {max_passes}")
     types = dict(df.dtypes)
-
-    def one_pass(state: Column) -> Column:
-        changed = loop.step(state)
-        fields = [
-            (changed[name].cast(types[name]) if name in changed else state[name]).alias(name)
-            for name in loop.state
-        ]
-        return F.struct(*fields, (state["_passes"] + 1).alias("_passes"))
-
-    def goes_on(state: Column) -> Column:
-        passes = state["_passes"]
-        return (passes == 0) | (~loop.until(state) & (passes < max_passes))
-
-    def repeat(state: Column, times: int) -> Column:
-        # ``aggregate`` cannot stop early. Nesting it lets a finished row skip whole inner loops.
-        if times == 1:
-            return one_pass(state)
-        outer = min(times, _PASSES_PER_LEVEL)
-        return F.aggregate(
-            F.expr(f"sequence(1, {outer})"),
-            state,
-            lambda s, _: F.when(goes_on(s), repeat(s, math.ceil(times / outer))).otherwise(s),
-        )
-
-    start = F.expr(f"struct({', '.join(loop.state)}, 0L AS _passes)")
-    end = F.col("_end")
-    results = {
-        **{name: end[name] for name in loop.state},
-        "passes": F.expr("passes + _end._passes" if "passes" in types else "_end._passes"),
-        "finished": F.coalesce(loop.until(end), F.lit(True)),
-    }
-    return df.withColumn("_end", repeat(start, max_passes)).withColumns(results).drop("_end")
-
-
-def iterate_to_exit(df: DataFrame, loop: Loop, first_passes: int = 1_728) -> DataFrame:
+    end = _repeat(
+        F.col("_start"),
+        lambda state: loop.advance(state, types),
+        lambda state: loop.goes_on(state, max_passes),
+        max_passes,
+    )
+    passes = F.expr("passes + _outcome._passes" if "passes" in types else "_outcome._passes")
+    results = {"passes": passes, **loop.columns(F.col("_outcome"))}
+    return _with_outcome(df, loop, end, shared).withColumns(results).drop("_outcome")
+
+
+def trace(df: DataFrame, loop: Loop, max_passes: int, *, shared: bool = False) -> DataFrame:
+    """Like :func:`iterate`, but return a row after every pass, numbered in ``pass_no``."""
+    types = dict(df.dtypes)
+    newest_first = _repeat(
+        F.array(loop.advance(F.col("_start"), types)),
+        lambda states: F.array_prepend(states, loop.advance(states[0], types)),
+        lambda states: loop.goes_on(states[0], max_passes),
+        max_passes,
+    )
+    passes = _with_outcome(df, loop, newest_first, shared).withColumn("_pass", F.explode("_outcome"))
+    results = {"pass_no": F.col("_pass._passes"), **loop.columns(F.col("_pass"))}
+    return passes.withColumns(results).drop("_outcome", "_pass")
+
+
+def iterate_to_exit(
+    df: DataFrame, loop: Loop, *, first_passes: int = _REPEATS_PER_LEVEL**3
+) -> DataFrame:
     """Run each row of a table until it leaves, however many passes that takes.
 
-    Rows still in the loop after ``first_passes`` are checkpointed and fed back with twice the
-    allowance, so a lost executor costs one stage at most. A row that never leaves never ends.
+    The distinct states that are still in the loop after ``first_passes`` are checkpointed and fed
+    back with twice the allowance, so a lost executor costs one stage at most. Like any loop, this
+    one does not end if a row never leaves.
     """
+    fields = ", ".join(loop.state)
+    rows = df.selectExpr("*", f"struct({fields}) AS _origin")
+    active = _distinct(rows, "_origin").select("_origin", "_origin.*")
     done = []
-    allowance = first_passes
-    while not done or not df.isEmpty():
-        stage = checkpointed(iterate(df, loop, allowance))
-        done.append(stage.where("finished"))
-        df = stage.where("NOT finished")
-        allowance *= 2
-    return reduce(DataFrame.unionByName, done).drop("finished")
+    while not done or not active.isEmpty():
+        stage = checkpointed(iterate(active, loop, first_passes * 2 ** len(done)))
+        done.append(stage.where("finished").drop("finished"))
+        active = stage.where("NOT finished")
+    ends = reduce(DataFrame.unionByName, done)
+    return lookup(rows.drop(*loop.state), ends, "_origin").select(*df.columns, "passes")
+
+
+def _repeat(
+    start: Column,
+    advance: Callable[[Column], Column],
+    goes_on: Callable[[Column], Column],
+    times: int,
+) -> Column:
+    """Apply ``advance`` for as long as ``goes_on`` holds, with room for at least ``times`` turns.
+
+    ``aggregate`` cannot stop early. Nesting it lets a finished row skip whole inner loops.
+    """
+    if times < 1:
+        raise ValueError(f"a loop needs at least one pass, not {times}")
+    outer = min(times, _REPEATS_PER_LEVEL)
+    inner = math.ceil(times / outer)
+
+    def turn(value: Column, _: Column) -> Column:
+        further = advance(value) if inner == 1 else _repeat(value, advance, goes_on, inner)
+        return F.when(goes_on(value), further).otherwise(value)
+
+    return F.aggregate(F.expr(f"sequence(1, {outer})"), start, turn)
+
+
+def _with_outcome(df: DataFrame, loop: Loop, outcome: Column, shared: bool) -> DataFrame:
+    """Add ``_outcome``, an expression over the starting state ``_start``."""
+    rows = df.selectExpr("*", f"struct({', '.join(loop.state)}, 0L AS _passes) AS _start")
+    if not shared:
+        return rows.withColumn("_outcome", outcome).drop("_start")
+    outcomes = checkpointed(_distinct(rows, "_start").withColumn("_outcome", outcome))
+    return lookup(rows, outcomes, "_start").drop("_start")
+
+
+def _distinct(df: DataFrame, column: str) -> DataFrame:
+    """Return the distinct states, spread over all tasks: they are small but costly to run."""
+    return df.select(column).distinct().repartition(parallelism(df.sparkSession), column)

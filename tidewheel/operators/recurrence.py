@@ -14,10 +14,11 @@ from tidewheel.operators.rows import sorted_groups
 
 
 def rolling(blocks: Blocks, keep: str, **additions: str) -> Blocks:
-    """Add, for each named addition, the level ``keep * previous level + addition`` of every row.
+    """Follow one level per named addition: each row makes it ``keep * level + addition``.
 
-    A key's level starts from 0. ``keep`` and the additions are SQL expressions that may differ
-    from row to row and must not be null.
+    Adds the column ``<name>``, the level after the row, and ``<name>_before``. A key's levels
+    start from 0. ``keep`` and the additions are SQL expressions that may differ from row to row
+    and must not be null.
 
     Every block is first scanned as if it started from 0. The level with which it really starts
     then reaches each row scaled by the product of the ``keep`` values on the way.
@@ -26,32 +27,41 @@ def rolling(blocks: Blocks, keep: str, **additions: str) -> Blocks:
     inputs = blocks.with_columns(
         _keep=f"double({keep})", **{name: f"double({sql})" for name, sql in additions.items()}
     ).rows
-    local = _scan(inputs, blocks.identity, blocks.order, names)
-    if not blocks.any_split:
-        return blocks.with_rows(local.drop("_keep"))
-
-    last_row = f"max_by(struct(_keep, {', '.join(names)}), struct({', '.join(blocks.order)}))"
-    summaries = (
-        _scan(inputs.where(SPLIT), blocks.identity, blocks.order, names)
-        .groupBy(*blocks.identity)
-        .agg(F.expr(f"{last_row} AS _last"))
-        .select(*blocks.identity, "_last.*")
-    )
-    carries = _scan(summaries, (*blocks.keys, SPLIT), [BLOCK], names).selectExpr(
-        *blocks.identity,
-        *(f"lag({name}) OVER ({blocks.across}) AS _carry_{name}" for name in names),
+    scanned = blocks.with_rows(_scan(inputs, blocks.identity, blocks.order, names))
+    if blocks.any_split:
+        openings = _block_openings(blocks.with_rows(inputs.where(SPLIT)), names)
+        scanned = scanned.with_carries(openings).with_columns(
+            **{
+                f"{name}_before": f"{name}_before + coalesce(_kept * _opening.{name}, 0D)"
+                for name in names
+            }
+        )
+    levels = scanned.with_columns(**{name: _level_after(name) for name in names})
+    return blocks.with_rows(levels.rows.drop("_keep", "_kept", "_opening"))
+
+
+def _level_after(name: str) -> str:
+    return f"_keep * {name}_before + {name}"
+
+
+def _block_openings(split: Blocks, names: Sequence[str]) -> DataFrame:
+    """Return the levels with which each block starts. A whole block acts like a single row."""
+    effect = ", ".join(("_kept * _keep AS _keep", *(f"{_level_after(n)} AS {n}" for n in names)))
+    effects = (
+        _scan(split.rows, split.identity, split.order, names)
+        .groupBy(*split.identity)
+        .agg(F.expr(f"max_by(struct({effect}), struct({', '.join(split.order)})) AS _effect"))
+        .select(*split.identity, "_effect.*")
     )
-    levels = {name: f"{name} + coalesce(_keep * _carry_{name}, 0D)" for name in names}
-    rows = blocks.with_rows(local).with_carries(carries).with_columns(**levels).rows
-    return blocks.with_rows(rows.drop("_keep", *(f"_carry_{name}" for name in names)))
+    opening = ", ".join(f"{name}_before AS {name}" for name in names)
+    scanned = _scan(effects, (*split.keys, SPLIT), [BLOCK], names)
+    return scanned.selectExpr(*split.identity, f"struct({opening}) AS _opening")
 
 
 def _scan(
     df: DataFrame, group: Sequence[str], order: Sequence[str], names: Sequence[str]
 ) -> DataFrame:
-    """Scan each group from 0, and turn ``_keep`` into its running product."""
-    rows = sorted_groups(df, group, order).withColumns(
-        {"_factor": F.expr("IF(_first, 0D, _keep)"), "_keep": F.expr("IF(_first, _keep, 0D)")}
-    )
-    scan = partial(kernels.linear_scan, keep="_factor", series=["_keep", *names])
-    return rows.mapInArrow(scan, rows.schema).drop("_first", "_factor")
+    """Add each level before the row, and ``_kept``, the product of the earlier ``_keep`` values."""
+    results = [f"0D AS {column}" for column in ("_kept", *(f"{name}_before" for name in names))]
+    rows = sorted_groups(df, group, order).selectExpr("*", *results)
+    return rows.mapInArrow(partial(kernels.follow_levels, names=names), rows.schema).drop("_first")

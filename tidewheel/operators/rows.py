@@ -25,13 +25,15 @@ def labelled_union(label: str, branches: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)
 
 
-def first_rows(df: DataFrame, keys: Sequence[str], order: str, limit: int) -> DataFrame:
-    """Keep each key's first ``limit`` rows by the SQL ``order``, numbered in ``place`` from 1.
+def first_rows(
+    df: DataFrame, keys: Sequence[str], order: str, limit: int, name: str = "place"
+) -> DataFrame:
+    """Keep each key's first ``limit`` rows by the SQL ``order``, numbered in ``name`` from 1.
 
     Spark applies a limit of up to 1,000 before the shuffle too, so a large key stays spread out.
     """
     place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
-    return df.withColumn("place", F.expr(place)).where(f"place <= {limit:d}")
+    return df.withColumn(name, F.expr(place)).where(f"{name} <= {limit:d}")
 
 
 def sorted_groups(df: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -55,6 +57,6 @@ def expand_range(df: DataFrame, first: str, last: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Share out a file scan that has fewer partitions than there are cores, before heavy work."""
+    """Share a small file scan out over all cores before heavy work. A large one is left alone."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
+    return df if df.rdd.getNumPartitions() > cores else df.repartition(cores)

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import ClassVar
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidewheel.functions.arrays import last_elements, ordered_list
 from tidewheel.operators.blocks import SPLIT, Blocks
-
-_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+from tidewheel.operators.rows import first_rows
 
 
 @dataclass(frozen=True)
@@ -20,70 +21,72 @@ class Total:
     Attributes:
         value: the SQL expression to aggregate.
         before: leave the current row out, so that a key's first row gets null.
+        function: the SQL that aggregates ``{value}``, given by each subclass.
+        combination: the SQL that combines the partial results ``{earlier}`` and ``{later}``,
+            either of which may be null.
     """
 
     value: str
     before: bool = False
+    function: ClassVar[str]
+    combination: ClassVar[str]
 
-    def over(self, value: str) -> str:
-        """Return SQL that aggregates ``value`` over an ordered window."""
-        raise NotImplementedError
+    def of(self, value: str, before: bool = False) -> Total:
+        """Return the same kind of aggregate over another value."""
+        return replace(self, value=value, before=before)
 
-    def grouped(self, value: str, order: Sequence[str]) -> str:
-        """Return SQL that aggregates ``value`` over a group, whose rows come in any order."""
-        return self.over(value)
+    def over(self, window: str) -> str:
+        """Return SQL that aggregates from the start of an ordered ``window`` up to each row."""
+        end = "1 PRECEDING" if self.before else "CURRENT ROW"
+        frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {end}"
+        return f"{self.function.format(value=self.value)} OVER ({window} {frame})"
 
-    def combined(self, earlier: str, later: str) -> str:
-        """Return SQL that combines two partial results, either of which may be null."""
-        raise NotImplementedError
+    def aggregate(self, order: Sequence[str]) -> Column:
+        """Aggregate a whole group, whose rows belong in ``order`` but may come in any."""
+        return F.expr(self.function.format(value=self.value))
 
 
 class Sum(Total):
     """The sum of the values. ``Sum("1")`` numbers the rows."""
 
-    def over(self, value: str) -> str:
-        return f"sum({value})"
-
-    def combined(self, earlier: str, later: str) -> str:
-        return f"coalesce({earlier} + {later}, {earlier}, {later})"
+    function = "sum({value})"
+    combination = "coalesce({earlier} + {later}, {earlier}, {later})"
 
 
 class Max(Total):
     """The greatest value."""
 
-    def over(self, value: str) -> str:
-        return f"max({value})"
+    function = "max({value})"
+    combination = "greatest({earlier}, {later})"
+
 
-    def combined(self, earlier: str, later: str) -> str:
-        return f"greatest({earlier}, {later})"
+class Min(Total):
+    """The smallest value."""
+
+    function = "min({value})"
+    combination = "least({earlier}, {later})"
 
 
 class Last(Total):
     """The latest value that is not null."""
 
-    def over(self, value: str) -> str:
-        return f"last({value}, true)"
-
-    def grouped(self, value: str, order: Sequence[str]) -> str:
-        return f"max_by({value}, struct({', '.join(order)})) FILTER (WHERE ({value}) IS NOT NULL)"
+    function = "last({value}, true)"
+    combination = "coalesce({later}, {earlier})"
 
-    def combined(self, earlier: str, later: str) -> str:
-        return f"coalesce({later}, {earlier})"
+    def aggregate(self, order: Sequence[str]) -> Column:
+        position = f"IF(({self.value}) IS NULL, NULL, struct({', '.join(order)}))"
+        return F.expr(f"max_by({self.value}, {position})")
 
 
 class SketchUnion(Total):
     """The union of HyperLogLog sketches."""
 
-    def over(self, value: str) -> str:
-        return f"hll_union_agg({value}, true)"
-
-    def combined(self, earlier: str, later: str) -> str:
-        # A union of no sketches is an empty one of default precision, which must not be merged in.
-        return (
-            f"CASE WHEN coalesce(hll_sketch_estimate({earlier}), 0) = 0 THEN {later} "
-            f"WHEN hll_sketch_estimate({later}) = 0 THEN {earlier} "
-            f"ELSE hll_union({earlier}, {later}, true) END"
-        )
+    function = "hll_union_agg({value}, true)"
+    # A union of no sketches is an empty one of default precision, which must not be merged in.
+    combination = """
+        CASE WHEN coalesce(hll_sketch_estimate({earlier}), 0) = 0 THEN {later}
+             WHEN hll_sketch_estimate({later}) = 0 THEN {earlier}
+             ELSE hll_union({earlier}, {later}, true) END"""
 
 
 def running(blocks: Blocks, **totals: Total) -> Blocks:
@@ -96,22 +99,15 @@ def running(blocks: Blocks, **totals: Total) -> Blocks:
 
         running(cut(df, ["parity"], ["seq"]), total=Sum("v"), n=Sum("1")).result()
     """
-    local = blocks.with_columns(
-        **{
-            name: f"{total.over(total.value)} "
-            f"OVER ({blocks.within} {_EARLIER if total.before else _SO_FAR})"
-            for name, total in totals.items()
-        }
-    )
+    local = blocks.with_columns(**{name: t.over(blocks.within) for name, t in totals.items()})
     if not blocks.any_split:
         return local
 
     summaries, carries, combined = [], [], {}
     for name, total in totals.items():
-        carry = f"_carry_{name}"
-        summaries.append(F.expr(f"{total.grouped(total.value, blocks.order)} AS {carry}"))
-        carries.append(f"{total.over(carry)} OVER ({blocks.across} {_EARLIER}) AS {carry}")
-        combined[name] = total.combined(carry, name)
+        summaries.append(total.aggregate(blocks.order).alias(name))
+        carries.append(f"{total.of(name, before=True).over(blocks.across)} AS _carry_{name}")
+        combined[name] = total.combination.format(earlier=f"_carry_{name}", later=name)
 
     per_block = blocks.rows.where(SPLIT).groupBy(*blocks.identity).agg(*summaries)
     joined = local.with_carries(per_block.selectExpr(*blocks.identity, *carries))
@@ -122,14 +118,11 @@ def running(blocks: Blocks, **totals: Total) -> Blocks:
 def recent_values(blocks: Blocks, value: str, length: int) -> Blocks:
     """Add ``recent``: the values of the key's last ``length`` rows, oldest first.
 
-    ``value`` must not be null.
+    ``value`` must not be null. The first rows of a block are completed from the ends of the
+    blocks before it.
     """
     if length < 1:
         raise ValueError(f"length must be positive, not {length}")
-
-    def tail(values: str) -> str:
-        return f"slice({values}, greatest(size({values}) - {length - 1}, 1), {length})"
-
     local = blocks.with_columns(
         recent=f"collect_list({value}) OVER ({blocks.within} ROWS {length - 1} PRECEDING)"
     )
@@ -137,18 +130,15 @@ def recent_values(blocks: Blocks, value: str, length: int) -> Blocks:
         return local
 
     newest_first = ", ".join(f"{column} DESC" for column in blocks.order)
-    age = f"row_number() OVER (PARTITION BY {', '.join(blocks.identity)} ORDER BY {newest_first})"
     earlier = f"{blocks.across} ROWS BETWEEN {length} PRECEDING AND 1 PRECEDING"
     carries = (
-        blocks.rows.where(SPLIT)
-        .selectExpr(*blocks.identity, f"{value} AS _value", f"{age} AS _age")
-        .where(f"_age <= {length}")
+        first_rows(blocks.rows.where(SPLIT), blocks.identity, newest_first, length, "_age")
         .groupBy(*blocks.identity)
-        .agg(F.expr("sort_array(collect_list(struct(_age, _value)), false)._value AS _tail"))
-        .selectExpr(*blocks.identity, f"flatten(collect_list(_tail) OVER ({earlier})) AS _tail")
-        .withColumn("_tail", F.expr(tail("_tail")))
-    )
-    completed = local.with_carries(carries).with_columns(
-        recent=f"IF({SPLIT} AND size(recent) < {length}, {tail('concat(_tail, recent)')}, recent)"
+        .agg(ordered_list(value, ["-_age"]).alias("_end"))
+        .selectExpr(*blocks.identity, f"flatten(collect_list(_end) OVER ({earlier})) AS _earlier")
+        .withColumn("_earlier", last_elements("_earlier", length))
     )
-    return blocks.with_rows(completed.rows.drop("_tail"))
+    is_short = F.expr(f"{SPLIT} AND size(recent) < {length}")
+    recent = F.when(is_short, last_elements("concat(_earlier, recent)", length))
+    rows = local.with_carries(carries).rows.withColumn("recent", F.coalesce(recent, "recent"))
+    return blocks.with_rows(rows.drop("_earlier"))

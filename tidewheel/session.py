@@ -26,9 +26,16 @@ class Setting:
         return value
 
 
-MIN_BLOCK_ROWS = Setting("spark.tidewheel.minBlockRows", 50_000)
-PAGE_ROWS = Setting("spark.tidewheel.pageRows", 250_000)
+# A key with fewer rows than this is not worth splitting over several tasks.
+MIN_BLOCK_ROWS = Setting("spark.tidewheel.minBlockRows", 100_000)
+# The most values that a task collects into one array.
+PAGE_ROWS = Setting("spark.tidewheel.pageRows", 500_000)
+# The largest lookup table that is broadcast.
 BROADCAST_BYTES = Setting("spark.tidewheel.broadcastBytes", 64 * 1024 * 1024)
+# The most parameter updates that an as-of join broadcasts.
+BROADCAST_UPDATES = Setting("spark.tidewheel.broadcastUpdates", 200_000)
+# The number of micro-batches in which a stored log is replayed.
+DELIVERIES = Setting("spark.tidewheel.deliveries", 2)
 
 
 def build_session(app_name: str = "tidewheel") -> SparkSession:

@@ -38,12 +38,13 @@ class Publisher:
         self._files = FileSystem(spark, root)
         self._made: set[str] = set()
 
-    def publish(self, writes: Sequence[Write]) -> None:
-        """Compute the writes side by side. If all succeed, put them in place in the given order."""
+    def publish(self, *writes: Write) -> int:
+        """Compute the writes side by side and, if all succeed, put them in place in this order.
+
+        Returns how many writes were carried out rather than skipped.
+        """
         due = [w for w in writes if w.replaces or not self._files.exists(self._location(w.name))]
-        if not due:
-            return
-        with ThreadPoolExecutor(len(due)) as pool:
+        with ThreadPoolExecutor() as pool:
             # Each thread takes its own copy of the job group, so stopping a query cancels it too.
             futures = [
                 pool.submit(inheritable_thread_target(w.rows.sparkSession)(self._stage), w)
@@ -55,6 +56,15 @@ class Publisher:
                 self._make_room(write.name)
             self._files.move(folder, self._location(write.name))
             self._made.add(write.name)
+        return len(due)
+
+    def add_to_partitions(self, write: Write, part: str) -> None:
+        """Add a subfolder ``part`` to each top-level partition that ``write`` has rows for."""
+        staged = self._stage(write)
+        for partition in self._files.names(f"{staged}/*=*"):
+            target = self._location(f"{write.name}/{partition}/{part}")
+            self._files.move(f"{staged}/{partition}", target)
+        self._files.remove(staged)
 
     def discard(self, name: str) -> None:
         """Delete a folder that is no longer needed, provided that this publisher made it."""
@@ -75,16 +85,3 @@ class Publisher:
         if self._files.exists(self._location(name)):
             kept = self._location(f"_replaced/{name}/{uuid.uuid4().hex}")
             self._files.move(self._location(name), kept)
-
-
-def replace_tables(output: str, **tables: DataFrame) -> list[DataFrame]:
-    """Write each table to ``<output>/<name>`` in place of an earlier one, and read it back."""
-    spark = next(iter(tables.values())).sparkSession
-    writes = [Write(name, rows, replaces=True) for name, rows in tables.items()]
-    Publisher(spark, output).publish(writes)
-    return [spark.read.schema(w.rows.schema).parquet(f"{output}/{w.name}") for w in writes]
-
-
-def replace_table(rows: DataFrame, output: str, name: str) -> DataFrame:
-    """Write one table to ``<output>/<name>`` in place of an earlier one, and read it back."""
-    return replace_tables(output, **{name: rows})[0]

@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewheel.folders import FileSystem
-from tidewheel.sinks.publisher import Write
+from tidewheel.operators.joins import with_keys_of
+from tidewheel.session import BROADCAST_BYTES
+from tidewheel.sinks.outputs import conform, no_rows
+from tidewheel.sinks.publisher import Publisher, Write
 
 # An upsert writes a snapshot rather than leave readers with more folders than this to merge.
 MAX_FOLDERS = 16
@@ -24,9 +27,8 @@ def _version(folder: str) -> int:
     return int(folder.partition("-")[2])
 
 
-def schema_of(df: DataFrame) -> str:
-    """Return the columns of ``df`` as a DDL string."""
-    return ", ".join(f"{name} {data_type}" for name, data_type in df.dtypes)
+def _is_large(spark: SparkSession, folders: Sequence[str]) -> bool:
+    return sum(map(FileSystem(spark, folders[0]).size, folders)) > BROADCAST_BYTES.get(spark)
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,7 @@ class VersionedTable:
     """The definition of a table that lives in ``<root>/<name>``.
 
     Attributes:
-        schema: the columns, as a DDL string.
+        schema: the columns, as a DDL string. Rows are conformed to it when they are written.
         keys: the columns that identify a row; only upserts need them.
     """
 
@@ -42,14 +44,25 @@ class VersionedTable:
     schema: str
     keys: Sequence[str] = ()
 
-    def read(self, spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
-        """Return the newest rows, or those that the version ``before`` started from."""
-        _, folders = self._folders(spark, root, before)
+    def read(
+        self,
+        spark: SparkSession,
+        root: str,
+        before: int | None = None,
+        needed_by: DataFrame | None = None,
+    ) -> DataFrame:
+        """Return the newest rows, or those that the version ``before`` started from.
+
+        Args:
+            needed_by: rows with the table's keys. If the table is large, all other keys are left
+                out as it is scanned.
+        """
+        folders = [f"{root}/{self.name}/{name}" for name in self._folders(spark, root, before)[1]]
         if not folders:
-            return spark.range(1).selectExpr(f"inline(cast(NULL AS {self._rows_type}))").limit(0)
-        stored = spark.read.schema(f"{self.schema}, _version bigint").parquet(
-            *(f"{root}/{self.name}/{folder}" for folder in folders)
-        )
+            return no_rows(spark, self.schema)
+        stored = spark.read.schema(f"{self.schema}, _version bigint").parquet(*folders)
+        if needed_by is not None and _is_large(spark, folders):
+            stored = with_keys_of(stored, needed_by, self.keys)
         return self._newest(stored) if len(folders) > 1 else stored.drop("_version")
 
     def snapshot(self, rows: DataFrame, version: int) -> Write:
@@ -66,6 +79,12 @@ class VersionedTable:
         earlier = self._stamped(self.read(spark, root, version), version - 1)
         return self.snapshot(self._newest(earlier.unionByName(stamped)), version)
 
+    def apply(self, changes: DataFrame, root: str) -> None:
+        """Upsert ``changes`` as the next version, for changes that do no harm when repeated."""
+        spark = changes.sparkSession
+        version = max(self.versions(spark, root), default=-1) + 1
+        Publisher(spark, root).publish(self.upsert(changes, root, version))
+
     def versions(self, spark: SparkSession, root: str) -> list[int]:
         """Return the numbers of the stored versions, ascending."""
         superseded, live = self._folders(spark, root, None)
@@ -75,10 +94,6 @@ class VersionedTable:
         """Return the folders that neither version ``before`` nor a later one is computed from."""
         return [f"{self.name}/{folder}" for folder in self._folders(spark, root, before)[0]]
 
-    @property
-    def _rows_type(self) -> str:
-        return f"array<struct<{self.schema}>>"
-
     def _folders(
         self, spark: SparkSession, root: str, before: int | None
     ) -> tuple[list[str], list[str]]:
@@ -89,7 +104,7 @@ class VersionedTable:
         return names[:start], names[start:]
 
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
-        return rows.withColumn("_version", F.expr(f"{version:d}L"))
+        return conform(rows, self.schema).selectExpr("*", f"{version:d}L AS _version")
 
     def _newest(self, stored: DataFrame) -> DataFrame:
         columns = [column for column in stored.columns if column != "_version"]

@@ -13,6 +13,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tidewheel.folders import FileSystem
 
+# The arrival time of a message in any of the logs, as a SQL expression in epoch microseconds.
+ARRIVAL_US = "unix_micros(arrival_ts)"
+
 
 class SchemaMismatch(ValueError):
     """The stored columns are not the declared ones."""

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewheel.operators.joins import with_latest
+from tidewheel.operators.asof import with_latest
 from tidewheel.operators.running import Last
 from tidewheel.streaming.keyed import state_table
 from tidewheel.streaming.runner import MicroBatch
@@ -38,7 +38,7 @@ def with_current_settings(
     update_order: tuple[str, str],
     keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Continue :func:`~tidewheel.operators.joins.with_latest` from one micro-batch to the next.
+    """Continue :func:`~tidewheel.operators.asof.with_latest` from one micro-batch to the next.
 
     Data must come in time order, and an update no later than the data that follows it. Updates
     may run ahead by any amount: those that the data has not reached wait in the state, and the
@@ -51,10 +51,7 @@ def with_current_settings(
 
     reached = data.agg(F.max(data_order[0])).scalar()
     waiting_id = F.when(F.col(time) <= reached, None).otherwise(F.col(update_id))
-    newest = [
-        F.expr(f"{Last(column).grouped(column, update_order)} AS {column}")
-        for column in (time, update_id, *defaults)
-    ]
+    newest = [Last(c).aggregate(update_order).alias(c) for c in (time, update_id, *defaults)]
     reduced = known.withColumn("_waiting", waiting_id).groupBy(*keys, "_waiting").agg(*newest)
     batch.store(table, reduced.drop("_waiting"))
     return with_latest(

@@ -16,10 +16,15 @@ from tidewheel.operators.histories import (
     purged_histories,
 )
 from tidewheel.operators.joins import join_on
-from tidewheel.operators.running import Sum
+from tidewheel.operators.running import Max, Sum
+from tidewheel.session import PAGE_ROWS
+from tidewheel.sinks.outputs import Output, schema_of
 from tidewheel.streaming.keyed import after_state, state_table
 from tidewheel.streaming.runner import MicroBatch
 
+# Stored pieces are ordered by the number of their last value; new records follow them.
+_AFTER_ALL_STORED = 2**63 - 1
+
 
 def growing_histories(
     batch: MicroBatch,
@@ -31,16 +36,17 @@ def growing_histories(
 ) -> Blocks:
     """Add the records to histories that are never cleared, and return the numbered pieces.
 
-    Each batch appends one piece per key to the state, so old values are never written again. In
-    the result, stored pieces are null in every column of the records except the keys.
+    Each batch appends its values to the state in pieces of at most a page, so old values are never
+    written again. In the result, stored pieces are null in the records' columns, keys aside.
     """
-    pieces = as_pieces(records, value).withColumn("_part", F.expr(f"{batch.id}L"))
-    stored = batch.appended(f"_state/{name}", pieces.select(*keys, "_part", "text", "n"))
-    active = join_on(stored, pieces.select(*keys).distinct(), keys, "left_semi")
-    numbered = numbered_pieces(after_state(active, pieces, keys, ["_part", *order]))
-
-    fresh = numbered.with_rows(batch.cached(numbered.rows).where(f"_part = {batch.id}"))
-    batch.append(f"_state/{name}", joined_values(fresh, "text", by=["_part"], n=Sum("1")))
+    pieces = as_pieces(records, value).selectExpr("*", f"{_AFTER_ALL_STORED}L AS _place")
+    table = Output(f"_state/{name}", schema_of(pieces.select(*keys, "_place", "text", "n")))
+    stored = join_on(batch.appended(table), pieces.select(*keys).distinct(), keys, "left_semi")
+    numbered = numbered_pieces(after_state(stored, pieces, keys, ["_place", *order]))
+
+    fresh = numbered.with_rows(batch.cached(numbered.rows).where(f"_place = {_AFTER_ALL_STORED}"))
+    paged = fresh.with_columns(_piece=f"n DIV {PAGE_ROWS.get(batch.spark)}")
+    batch.append(table, joined_values(paged, "text", by=["_piece"], _place=Max("n"), n=Sum("1")))
     return numbered
 
 
@@ -61,15 +67,15 @@ def purging_histories(
         *keys, order, "text", "n", f"({fires}) AS fires", "0L AS fired"
     )
     table = state_table(name, pieces.drop(order, "fires"), keys)
-    blocks = after_state(batch.state(table), pieces, keys, [order])
-    histories = batch.cached(purged_histories(blocks, "fires", order, "fired"))
+    blocks = after_state(batch.state(table, pieces), pieces, keys, [order])
+    histories = purged_histories(blocks, "fires", order, "fired")
+    changed = batch.cached(histories.where(f"{order} IS NOT NULL"))
 
     pending = "struct(text, n, firing_no - 1 AS fired)"
     emptied = "struct(string(NULL) AS text, 0L AS n, firing_no AS fired)"
-    newest = F.expr(f"max_by(IF({order} IS NULL, {pending}, {emptied}), firing_no) AS rest")
-    batch.store(table, histories.groupBy(*keys).agg(newest).select(*keys, "rest.*"))
-    fired = histories.where(f"{order} IS NOT NULL")
-    return fired.selectExpr(*keys, "firing_no", order, "n", "text AS history")
+    newest = F.expr(f"max_by(IF(is_complete, {emptied}, {pending}), firing_no) AS rest")
+    batch.upsert(table, changed.groupBy(*keys).agg(newest).select(*keys, "rest.*"))
+    return changed.where("is_complete").selectExpr(*keys, "firing_no", order, "n", "text AS history")
 
 
 def idle_stretches(

@@ -8,7 +8,7 @@ sorts before the key's records.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,8 @@ from tidewheel.operators.blocks import Blocks, cut
 from tidewheel.operators.marks import spaced_marks
 from tidewheel.operators.recurrence import rolling
 from tidewheel.operators.running import Sum, running
-from tidewheel.sinks.versioned import VersionedTable, schema_of
+from tidewheel.sinks.outputs import schema_of
+from tidewheel.sinks.versioned import VersionedTable
 from tidewheel.streaming.runner import MicroBatch
 
 
@@ -40,22 +41,22 @@ def running_sums(
     keys: Sequence[str],
     order: str,
     *,
-    opening: DataFrame | None = None,
+    opening: Callable[[], DataFrame] | None = None,
     settled: str = "true",
     **sums: str,
 ) -> DataFrame:
     """Add the running sum of each named integer expression to the records.
 
     Args:
-        opening: sums to add to the stored ones. Pass it in one batch only, usually the first.
+        opening: returns the sums from which keys start. Only the query's first batch calls it.
         settled: the records that later batches build on. The others get their sums too, but
             are expected to come again.
     """
     records = records.withColumns({total: F.expr(f"bigint({sql})") for total, sql in sums.items()})
     table = state_table(name, records.select(*keys, *sums), keys)
-    state = batch.state(table).withColumn("_stored", F.lit(True))
-    if opening is not None:
-        state = state.unionByName(opening, allowMissingColumns=True)
+    state = batch.state(table, records).selectExpr("*", "true AS _stored")
+    if opening is not None and batch.id == 0:
+        state = opening().selectExpr(*keys, *sums, "boolean(NULL) AS _stored")
 
     merged = records.where(settled).unionByName(state, allowMissingColumns=True)
     totals = merged.groupBy(*keys).agg(
@@ -77,24 +78,23 @@ def rolling_levels(
     order: str,
     keep: str,
     **additions: str,
-) -> Blocks:
-    """Continue the levels of :func:`~tidewheel.operators.recurrence.rolling`.
+) -> DataFrame:
+    """Add the levels of :func:`~tidewheel.operators.recurrence.rolling` to the records.
 
-    Also adds ``n``, the record's number within its key, which the expressions may use. The
-    returned blocks still begin with the stored rows, so that callers can look back at them.
+    Also adds ``n``, the record's number within its key, which the expressions may use.
     """
     levels = [f"0D AS {level}" for level in additions]
     table = state_table(name, records.selectExpr(*keys, "0L AS n", *levels), keys)
-    numbered = running(
-        after_state(batch.state(table), records, keys, [order]), n=Sum("coalesce(n, 1)")
-    )
+    blocks = after_state(batch.state(table, records), records, keys, [order])
     inputs = {level: f"IF({order} IS NULL, {level}, {sql})" for level, sql in additions.items()}
-    rolled = rolling(numbered, f"IF({order} IS NULL, 0, {keep})", **inputs)
-    rows = batch.cached(rolled.rows)
+    rolled = rolling(
+        running(blocks, n=Sum("coalesce(n, 1)")), f"IF({order} IS NULL, 0, {keep})", **inputs
+    )
+    rows = batch.cached(rolled.result().where(f"{order} IS NOT NULL"))
 
     newest = [F.expr(f"max_by({column}, n) AS {column}") for column in ("n", *additions)]
-    batch.upsert(table, rows.where(f"{order} IS NOT NULL").groupBy(*keys).agg(*newest))
-    return rolled
+    batch.upsert(table, rows.groupBy(*keys).agg(*newest))
+    return rows
 
 
 def source_watermarks(
@@ -112,7 +112,7 @@ def source_watermarks(
     least ``interval_us`` past it.
     """
     table = state_table(name, records.select(*keys, time_us), keys)
-    blocks = after_state(batch.state(table), records, keys, [order])
+    blocks = after_state(batch.state(table, records), records, keys, [order])
     marked = spaced_marks(blocks, time_us, interval_us).result().where(f"{order} IS NOT NULL")
     marked = batch.cached(marked.drop("n_marks"))
     newest = F.expr(f"max({time_us}) AS {time_us}")
@@ -144,7 +144,7 @@ def groups_by_sum(
     )
     table = state_table(name, members.drop("last"), keys)
     summed = running(
-        after_state(batch.state(table), members, keys, ["last"]),
+        after_state(batch.state(table, members), members, keys, ["last"]),
         level=Sum("total"),
         closed=Sum("closed"),
     )

@@ -6,40 +6,18 @@ and the job is started, works it off and stops, as it would under a scheduler.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewheel.folders import FileSystem
-from tidewheel.functions.time import HOUR, window_start
 from tidewheel.session import scratch_folder
+from tidewheel.sources.deliveries import Schedule, write_deliveries
 from tidewheel.sources.tables import Table
 
 # Takes the session, one folder per input and the output folder.
 StreamJob = Callable[..., StreamingQuery]
-# Takes the first log and returns, for the rows of any log, the number of their delivery.
-Schedule = Callable[[DataFrame], Column]
-
-ARRIVAL = "unix_micros(arrival_ts)"
-
-
-def in_order_of(position: str, deliveries: int = 3) -> Schedule:
-    """Deliver consecutive ranges of the integer expression ``position``, of similar size."""
-
-    def schedule(log: DataFrame) -> Column:
-        shares = ", ".join(f"{(i + 1) / deliveries}D" for i in range(deliveries))
-        ends = log.selectExpr(f"percentile_approx({position}, array({shares}), 100)").first()[0]
-        passed = [f"int({position} > {end}L)" for end in (ends or [])[:-1]]
-        return F.expr(" + ".join(passed) or "0")
-
-    return schedule
-
-
-def hourly(log: DataFrame) -> Column:
-    """Deliver one UTC hour of arrivals at a time."""
-    return window_start(ARRIVAL, HOUR)
 
 
 def replay(
@@ -48,34 +26,21 @@ def replay(
     """Feed ``tables`` to ``job`` delivery by delivery, and return its output folder."""
     logs = [table.load(spark, data_dir) for table in tables]
     delivery = schedule(logs[0])
-    return replay_deliveries(job, [log.withColumn("delivery", delivery) for log in logs])
+    return feed(spark, job, [write_deliveries(log.withColumn("delivery", delivery)) for log in logs])
 
 
-def replay_deliveries(
-    job: StreamJob, logs: Sequence[DataFrame], file_format: str = "parquet"
-) -> str:
-    """Feed ``logs`` to ``job`` by their integer column ``delivery``; return its output folder."""
-    spark = logs[0].sparkSession
+def feed(spark: SparkSession, job: StreamJob, logs: Sequence[Mapping[int, str]]) -> str:
+    """Hand ``job`` the numbered delivery folders of each input; return its output folder."""
     root = scratch_folder(spark)
     files = FileSystem(spark, root)
     inputs = [f"{root}/input-{index}" for index in range(len(logs))]
     output = f"{root}/output"
-
-    waiting: dict[int, list[str]] = {}
-    for log, folder in zip(logs, inputs):
-        log.write.save(f"{folder}-waiting", file_format, partitionBy="delivery")
-        for name in files.names(f"{folder}-waiting/delivery=*"):
-            waiting.setdefault(int(name.partition("=")[2]), []).append(folder)
-    if not waiting:
-        # An empty delivery makes the job create its outputs.
-        logs[0].drop("delivery").write.save(f"{inputs[0]}-waiting/delivery=0", file_format)
-        waiting[0] = inputs[:1]
-
     for folder in inputs:
         files.create(folder)
-    for delivery, folders in sorted(waiting.items()):
-        for folder in folders:
-            files.move(f"{folder}-waiting/delivery={delivery}", f"{folder}/{delivery}")
+    for number in sorted(set().union(*logs)):
+        for deliveries, folder in zip(logs, inputs):
+            if number in deliveries:
+                files.move(deliveries[number], f"{folder}/{number}")
         job(spark, *inputs, output).awaitTermination()
     return output
 

@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tidewheel.folders import FileSystem
 from tidewheel.operators.rows import split_by
+from tidewheel.sinks.outputs import Output, conform
 from tidewheel.sinks.publisher import Publisher, Write
 from tidewheel.sinks.versioned import VersionedTable
 
-# Used unless the session says otherwise: keep state on disk and upload only its changes.
-_STATE_STORE = {
+# Used unless the session says otherwise: keep state on disk and upload only its changes, and let
+# a small micro-batch be cached, and hence written, in few partitions.
+_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 _starting = threading.Lock()
 
@@ -45,31 +47,32 @@ class MicroBatch:
         self._cached.append(df.persist())
         return df
 
-    def state(self, table: VersionedTable) -> DataFrame:
-        """Return ``table`` as the previous batch left it."""
-        return table.read(self.spark, self._publisher.root, before=self.id)
+    def state(self, table: VersionedTable, needed_by: DataFrame | None = None) -> DataFrame:
+        """Return ``table`` as the previous batch left it, or at least the keys in ``needed_by``."""
+        return table.read(self.spark, self._publisher.root, self.id, needed_by)
 
-    def appended(self, name: str, like: DataFrame) -> DataFrame:
-        """Return the columns of ``like`` from what earlier batches appended to an output."""
-        folder = f"{self._publisher.root}/{name}"
-        if not FileSystem(self.spark, folder).exists(folder):
-            return like.limit(0)
-        stored = self.spark.read.schema(like.schema).parquet(folder)
-        return stored.where(f"batch < {self.id}").drop("batch")
+    def appended(self, table: Output) -> DataFrame:
+        """Return what earlier batches appended to ``table``."""
+        return table.read(self.spark, self._publisher.root, where=f"batch < {self.id}")
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add ``rows`` to an output, as its partition ``batch=<id>``."""
-        self._writes.append(Write(f"{name}/batch={self.id}", rows, partition_by))
+    def append(self, table: Output, rows: DataFrame) -> None:
+        """Add ``rows`` to ``table``, as its partition ``batch=<id>``."""
+        self._writes.append(table.batch(rows, self.id))
 
-    def append_closed(self, name: str, rows: DataFrame, is_open: str) -> None:
+    def append_split(self, rows: DataFrame, condition: str, met: Output, other: Output) -> None:
+        """Add the rows that meet ``condition`` to one table, and all the rest to another."""
+        for table, branch in zip((met, other), split_by(rows, condition)):
+            self.append(table, branch)
+
+    def append_closed(self, table: Output, rows: DataFrame, is_open: str) -> None:
         """Append the rows that are final, and show the others in the partition ``batch=open``.
 
-        The output is thus complete whenever the input ends. The next batch replaces the open
+        The table is thus complete whenever the input ends. The next batch replaces the open
         partition, so it has to bring those rows again.
         """
         still_open, closed = split_by(rows, is_open)
-        self._writes.append(Write(f"{name}/batch=open", still_open, replaces=True))
-        self.append(name, closed)
+        self._writes.append(table.batch(still_open, "open", replaces=True))
+        self.append(table, closed)
 
     def store(self, table: VersionedTable, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``table``."""
@@ -81,67 +84,78 @@ class MicroBatch:
         self._writes.append(table.upsert(changes, self._publisher.root, self.id))
         self._tables.append(table)
 
-    def run(self, handle: Callable[[MicroBatch], None]) -> None:
-        """Let ``handle`` declare the writes, publish them and drop what is no longer needed."""
+    def run(self, handle: Callable[[MicroBatch], None]) -> int:
+        """Let ``handle`` declare the writes and publish them; return how many were still due."""
         try:
             handle(self)
-            self._publisher.publish(self._writes)
+            n_written = self._publisher.publish(*self._writes)
         finally:
             for df in reversed(self._cached):
                 df.unpersist()
         for table in self._tables:
             for folder in table.superseded(self.spark, self._publisher.root, self.id):
                 self._publisher.discard(folder)
+        return n_written
 
 
 def for_each_batch(
-    stream: DataFrame,
-    output: str,
-    handle: Callable[[MicroBatch], None],
-    every: str | None = None,
-    *,
-    mode: str = "append",
+    stream: DataFrame, output: str, handle: Callable[[MicroBatch], None], every: str | None = None
 ) -> StreamingQuery:
-    """Start a query that passes each micro-batch of ``stream`` to ``handle``.
+    """Start a query that passes each micro-batch of the stateless ``stream`` to ``handle``.
 
     Args:
         output: the folder for all outputs, the state and the checkpoint. Starting again with the
             same folder resumes the query.
         every: the pause between micro-batches, such as ``"10 seconds"``. Without it the query
             works off the input that is there and stops.
-        mode: ``"update"`` if ``stream`` is an aggregation whose changed rows are wanted.
     """
-    spark = stream.sparkSession
-    publisher = Publisher(spark, output)
-    writer = stream.writeStream.outputMode(mode).foreachBatch(
-        lambda rows, batch_id: MicroBatch(rows, batch_id, publisher).run(handle)
-    )
-    # In update mode a batch without input has no output either.
-    idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(mode == "append")}
-    return _start(spark, writer, output, every, idle_batches)
+    publisher = Publisher(stream.sparkSession, output)
+
+    def process(rows: DataFrame, batch_id: int) -> None:
+        MicroBatch(rows, batch_id, publisher).run(handle)
+
+    return _start(stream.sparkSession, stream.writeStream.foreachBatch(process), output, every, {})
+
+
+def for_each_change(
+    aggregation: DataFrame,
+    output: str,
+    handle: Callable[[MicroBatch], None],
+    every: str | None = None,
+) -> StreamingQuery:
+    """Like :func:`for_each_batch`, for the rows of a streaming aggregation that a batch changed.
+
+    Reading those rows is what updates Spark's state store, so ``handle`` must read them once.
+    """
+    publisher = Publisher(aggregation.sparkSession, output)
+
+    def process(changes: DataFrame, batch_id: int) -> None:
+        if not MicroBatch(changes, batch_id, publisher).run(handle):
+            # The output is there from before a stop, but the state store has yet to commit.
+            changes.write.format("noop").mode("append").save()
+
+    writer = aggregation.writeStream.outputMode("update").foreachBatch(process)
+    no_idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    return _start(aggregation.sparkSession, writer, output, every, no_idle_batches)
 
 
 def append_to_folder(
     stream: DataFrame,
     output: str,
-    name: str,
+    table: Output,
     every: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Start a query that appends ``stream`` to ``<output>/<name>`` through Spark's file sink.
+    """Start a query that appends ``stream`` to ``table`` through Spark's file sink.
 
     ``output`` and ``every`` are as in :func:`for_each_batch`. The Spark ``settings`` hold for
     this query only.
     """
-    writer = stream.writeStream.format("parquet").option("path", f"{output}/{name}")
+    writer = conform(stream, table.schema).writeStream.format("parquet")
+    writer = writer.option("path", f"{output}/{table.name}")
     return _start(stream.sparkSession, writer, output, every, settings or {})
 
 
-def read_output(spark: SparkSession, output: str, name: str) -> DataFrame:
-    """Return all that a query has appended to the output ``name``, open rows included."""
-    return spark.read.parquet(f"{output}/{name}").drop("batch")
-
-
 def _start(
     spark: SparkSession,
     writer: DataStreamWriter,
@@ -153,8 +167,8 @@ def _start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger)
     with _starting:
-        before = {key: spark.conf.get(key, None) for key in (*_STATE_STORE, *settings)}
-        defaults = {key: value for key, value in _STATE_STORE.items() if before[key] is None}
+        before = {key: spark.conf.get(key, None) for key in (*_DEFAULTS, *settings)}
+        defaults = {key: value for key, value in _DEFAULTS.items() if before[key] is None}
         try:
             for key, value in {**defaults, **settings}.items():
                 spark.conf.set(key, value)

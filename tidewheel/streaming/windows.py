@@ -12,6 +12,7 @@ from tidewheel.functions.time import window_start
 from tidewheel.operators.blocks import cut
 from tidewheel.operators.folds import accumulate, finished, joined_values, merged
 from tidewheel.operators.running import Total
+from tidewheel.operators.windows import grouped_sums
 from tidewheel.streaming.keyed import state_table
 from tidewheel.streaming.runner import MicroBatch
 
@@ -66,6 +67,19 @@ def hold_open_window(
     return rows, is_open
 
 
+def window_totals(
+    batch: MicroBatch, name: str, records: DataFrame, keys: Sequence[str], **sums: str
+) -> tuple[DataFrame, str]:
+    """Sum each named expression per window and key; returns as :func:`hold_open_window` does."""
+    group = ["window_us", *keys]
+
+    def combine(partials: DataFrame) -> DataFrame:
+        return grouped_sums(partials, group, **{total: total for total in sums})
+
+    amounts = records.selectExpr(*group, *(f"bigint({sql}) AS {n}" for n, sql in sums.items()))
+    return hold_open_window(batch, name, amounts, combine)
+
+
 def window_lists(
     batch: MicroBatch,
     name: str,
