@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import Bucketizer
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +13,8 @@ from tidewheel.operators.blocks import cut
 from tidewheel.operators.running import Last, running
 from tidewheel.session import BROADCAST_UPDATES
 
-# Bucketizer compares doubles, which hold every integer of smaller size exactly.
-_EXACT_AS_DOUBLE = 2**53
+# A row is compared with every broadcast interval that reaches into its time bucket.
+MAX_INTERVALS_PER_BUCKET = 512
 
 
 def with_latest(
@@ -48,40 +48,52 @@ def with_latest(
     names = list(defaults)
     rows = data.selectExpr("*", *placed(data_order))
     changes = updates.selectExpr(*keys, *names, *placed(update_order)).where("_time IS NOT NULL")
-    if not keys and _can_broadcast(changes, names):
-        filled = _by_search(rows, changes, names)
-    else:
+    intervals = None if keys else _few_intervals(changes, names)
+    if intervals is None:
         filled = _by_timeline(rows, changes, names, keys)
+    else:
+        filled = _by_broadcast(rows, intervals)
     settings = [F.coalesce(name, F.lit(value)).alias(name) for name, value in defaults.items()]
     return filled.select(*data.columns, *settings)
 
 
-def _can_broadcast(changes: DataFrame, names: Sequence[str]) -> bool:
-    """Tell whether the changes are few, and each sets everything at a time that can be searched."""
-    fits = [
-        f"_time > -{_EXACT_AS_DOUBLE} AND _time < {_EXACT_AS_DOUBLE}",
-        *(f"{name} IS NOT NULL" for name in names),
-    ]
-    n_all, n_fitting = changes.selectExpr("count(*)", f"count_if({' AND '.join(fits)})").first()
-    return 0 < n_all == n_fitting <= BROADCAST_UPDATES.get(changes.sparkSession)
-
-
-def _by_search(rows: DataFrame, changes: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Find each row's interval between changes by binary search, and look its settings up."""
-    times = changes.selectExpr("double(_time)").toArrow().column(0).unique().sort().to_pylist()
-    search = Bucketizer(
-        splits=[-math.inf, *times, math.inf],
-        inputCol="_time",
-        outputCol="_bucket",
-        handleInvalid="keep",
-    )
-
-    def with_interval(df: DataFrame) -> DataFrame:
-        return search.transform(df).selectExpr("* EXCEPT (_bucket)", "int(_bucket) AS _interval")
+def _few_intervals(changes: DataFrame, names: Sequence[str]) -> pa.Table | None:
+    """Return each change with the time ``_until`` which it holds, if they suit a broadcast.
 
-    newest = [F.expr(f"max_by({name}, _id) AS {name}") for name in names]
-    intervals = with_interval(changes).groupBy("_interval").agg(*newest)
-    return with_interval(rows).join(F.broadcast(intervals), "_interval", "left")
+    For that they must be few, not crowd together in time, and each set every setting.
+    """
+    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in names)
+    n_all, n_complete = changes.selectExpr("count(*)", f"count_if({is_complete})").first()
+    if not 0 < n_all == n_complete <= BROADCAST_UPDATES.get(changes.sparkSession):
+        return None
+
+    ordered = changes.toArrow().sort_by([("_time", "ascending"), ("_id", "descending")])
+    times, winners = np.unique(ordered["_time"].to_numpy(), return_index=True)
+    _, per_bucket = np.unique(times // _bucket_width(times), return_counts=True)
+    if per_bucket.max() > MAX_INTERVALS_PER_BUCKET:
+        return None
+    until = pa.array([*times[1:].tolist(), None], pa.int64())
+    return ordered.take(winners).drop_columns("_id").append_column("_until", until)
+
+
+def _bucket_width(times: np.ndarray) -> int:
+    """Return the width at which there are about twice as many buckets as ascending ``times``."""
+    return (int(times[-1]) - int(times[0])) // (2 * len(times)) + 1
+
+
+def _by_broadcast(rows: DataFrame, intervals: pa.Table) -> DataFrame:
+    """Hash-join on equally long time buckets, and then compare with the exact range."""
+    times = intervals["_time"].to_numpy()
+    width = _bucket_width(times)
+    buckets = f"sequence(_from DIV {width}, coalesce(_until, _from) DIV {width})"
+    table = (
+        rows.sparkSession.createDataFrame(intervals)
+        .withColumnRenamed("_time", "_from")
+        .selectExpr("*", f"explode({buckets}) AS _bucket")
+    )
+    applies = f"""least(_time, {times[-1]}L) DIV {width} = _bucket
+                  AND _from <= _time AND (_time < _until OR _until IS NULL)"""
+    return rows.join(F.broadcast(table), F.expr(applies), "left")
 
 
 def _by_timeline(

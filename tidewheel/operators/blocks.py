@@ -2,36 +2,26 @@
 
 ``Window.partitionBy(key).orderBy(order)`` sends a whole key to one task. The ordered operators
 in this package partition by key *and block* instead: each block is worked on by itself, and one
-summary row per block tells the later blocks what came before. Keys that fit into one block are
-left alone and cost nothing extra.
-
-The cut points come from a sample of bounded size. They decide only how evenly the work is
-spread; any choice of them gives the same results.
+summary row per block tells the later blocks what came before. Small keys are a single block and
+cost nothing extra.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewheel.session import MIN_BLOCK_ROWS, checkpointed, parallelism
+from tidewheel.operators.boundaries import find_large_keys
+from tidewheel.operators.joins import join_on
+from tidewheel.session import checkpointed
 
 BLOCK = "_block"
 SPLIT = "_split"
 _COPY = "_copy"
 
-BLOCKS_PER_TASK = 8
-MAX_BLOCKS = 32_768
-SAMPLES_PER_BLOCK = 32
-
-# A place in the sorted input: the hash of the key, then the values of the order columns.
-Position = tuple[int | None, ...]
-
 
 @dataclass(frozen=True)
 class Blocks:
@@ -76,16 +66,17 @@ class Blocks:
         columns = {name: F.expr(sql) for name, sql in expressions.items()}
         return self.with_rows(self.rows.withColumns(columns))
 
+    def where(self, condition: str) -> Blocks:
+        """Keep the rows that meet a condition."""
+        return self.with_rows(self.rows.where(condition))
+
     def with_carries(self, carries: DataFrame) -> Blocks:
         """Join ``carries``, one row per block of a split key, to the rows of that block.
 
-        There are at most two such blocks per cut point, and about ``MAX_BLOCKS`` cut points at
-        most, so the broadcast does not grow with the data.
+        There are about ``MAX_BLOCKS`` such blocks at most, because blocks grow with the input, so
+        the size of the broadcast is bounded.
         """
-        label = F.struct(*self.identity)
-        labelled = carries.withColumn("_label", label).drop(*self.identity)
-        joined = self.rows.withColumn("_label", label).join(F.broadcast(labelled), "_label", "left")
-        return self.with_rows(joined.drop("_label"))
+        return self.with_rows(join_on(self.rows, F.broadcast(carries), self.identity, "left"))
 
     def result(self) -> DataFrame:
         """Return the rows without their block labels."""
@@ -107,7 +98,7 @@ def cut(
         keys: key columns of any type. Null is a key like any other.
         order: integer columns, ascending with nulls first. Rows that tie in all of them are taken
             one after the other in no particular order, which is right for copies of a row.
-        distinct: keep only one of the rows that are equal in all columns.
+        distinct: keep only one of those copies.
         like: a frame to sample in place of ``df``, with about the same keys and order values but
             cheaper to compute.
     """
@@ -116,73 +107,24 @@ def cut(
     if not order or any(types.get(column) not in ("int", "bigint") for column in order):
         raise ValueError(f"order must name one or more int or bigint columns, not {order}")
 
-    size, points = _cut_points(df if like is None else like, keys, order)
-    if distinct:
-        df, points = df.distinct(), list(dict.fromkeys(points))
-    elif len(set(points)) < len(points):
-        # Copies of one row fill more than a block. Only a stored number can tell them apart.
+    large = find_large_keys(df if like is None else like, keys, order)
+    # If copies of one row fill more than a block, they are either merged before any shuffle, or
+    # told apart by a number, which is stored so that it stays the same.
+    many_copies = large.has_large_ties()
+    if many_copies and distinct:
+        df = df.distinct()
+    elif many_copies:
         df = checkpointed(df.withColumn(_COPY, F.monotonically_increasing_id()))
         order += (_COPY,)
-        size, points = _cut_points(df, keys, order)
-    return Blocks(_label(df, keys, order, points), keys, order, size, bool(points))
-
-
-def large_key_condition(df: DataFrame, keys: Sequence[str]) -> str:
-    """Return a SQL condition for the keys that fill a block, about ``MAX_BLOCKS`` at most."""
-    _, points = _cut_points(df, keys, ())
-    return _is_split(keys, points)
-
+        large = find_large_keys(df, keys, order)
 
-def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(keys)})" if keys else "0L"
+    rows = large.with_block(df.selectExpr("*", f"{large.condition()} AS {SPLIT}"), BLOCK)
+    blocks = Blocks(rows, keys, order, large.limit, bool(large.positions))
+    return _without_copies(blocks) if distinct and not many_copies else blocks
 
 
-def _is_split(keys: Sequence[str], points: list[Position]) -> str:
-    hashes = ", ".join(f"{value}L" for value in sorted({point[0] for point in points}))
-    return f"{_key_hash(keys)} IN ({hashes})" if hashes else "false"
-
-
-def _cut_points(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> tuple[int, list[Position]]:
-    """Return the block size and the sorted positions at which a new block begins."""
-    spark = df.sparkSession
-    n_rows = df.count()
-    n_blocks = min(BLOCKS_PER_TASK * parallelism(spark), MAX_BLOCKS)
-    size = max(MIN_BLOCK_ROWS.get(spark), n_rows // n_blocks)
-    if n_rows <= size:
-        return size, []
-
-    stride = min(SAMPLES_PER_BLOCK, size)
-    sample = df.selectExpr(_key_hash(keys), *order).sample(stride / size, seed=0).collect()
-    sample.sort(key=lambda row: [(value is not None, value) for value in row])
-    points = []
-    for _, rows_of_key in groupby(sample, key=lambda row: row[0]):
-        points += [tuple(row) for row in rows_of_key][stride::stride]
-    return size, points
-
-
-def _label(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], points: list[Position]
-) -> DataFrame:
-    """Number each row's block by counting the cut points at or before it.
-
-    The count is a binary search with one projection per halving, which keeps it in generated
-    code. Each halving holds only the points that it can visit, so each point is stored once.
-    """
-    labels = [f"{_is_split(keys, points)} AS {SPLIT}", f"0 AS {BLOCK}"]
-    if not points:
-        return df.selectExpr("*", *labels)
-
-    fields = [f"p{index}" for index in range(len(order) + 1)]
-    position_type = f"struct<{', '.join(f'{field}: bigint' for field in fields)}>"
-    position = f"cast(struct({', '.join((_key_hash(keys), *order))}) AS {position_type})"
-
-    df = df.selectExpr("*", *labels, f"{position} AS _position")
-    for level in reversed(range(len(points).bit_length())):
-        step = 2**level
-        pivots = json.dumps([dict(zip(fields, point)) for point in points[step - 1 :: 2 * step]])
-        pivot = f"get(from_json('{pivots}', 'array<{position_type}>'), {BLOCK})"
-        passed = f"{SPLIT} AND _position >= {pivot}"
-        df = df.withColumn(BLOCK, F.expr(f"2 * {BLOCK} + IF({passed}, 1, 0)"))
-    return df.drop("_position")
+def _without_copies(blocks: Blocks) -> Blocks:
+    """Drop copies where the sort of each block puts them side by side, which saves a shuffle."""
+    window = f"OVER ({blocks.within})"
+    flagged = blocks.with_columns(_is_copy=f"row_number() {window} > rank() {window}")
+    return blocks.with_rows(flagged.rows.where("NOT _is_copy").drop("_is_copy"))

@@ -1,8 +1,8 @@
-"""Triggers that emit the values a key has collected.
+"""Histories that are never cleared: emit all of a key's values so far whenever a record fires.
 
-All of them work on *pieces*: rows with a ``text`` of one or more joined values and ``n``, how
-many those are. A record is a piece of one value. What a stream has collected in earlier
-micro-batches is a longer piece that sorts first, so tables and streams share these operators.
+Every history is a prefix of the key's last one, so that text is built once and then cut to
+length. The values are first joined into small *pages*, in parallel. A stream stores its pages and
+reads them back for the keys that fire again.
 """
 
 from __future__ import annotations
@@ -13,121 +13,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewheel.functions.arrays import SEPARATOR, ordered_text
-from tidewheel.operators.blocks import BLOCK, SPLIT, Blocks
-from tidewheel.operators.folds import joined_values
-from tidewheel.operators.joins import join_on
-from tidewheel.operators.running import Last, Max, Sum, running
-from tidewheel.session import PAGE_ROWS, parallelism
+from tidewheel.operators.blocks import Blocks
+from tidewheel.operators.joins import with_keys_of
+from tidewheel.operators.running import Sum, running
+from tidewheel.session import checkpointed, parallelism
 
-FIRINGS_PER_BUNDLE = 256
+VALUES_PER_PAGE = 512
 
 
-def emit_when(records: Blocks, value: str, fires: str) -> DataFrame:
-    """Emit a key's whole ``history`` of values at each record of a table that meets ``fires``.
+def emit_when(records: Blocks, value: str, fires: str, columns: Sequence[str] = ()) -> DataFrame:
+    """Emit the key's whole ``history`` at each record of a table that meets ``fires``.
 
-    Returns the keys, ``n`` (the history's length), the record's order columns and ``history``.
+    Returns the keys, ``n`` (the history's length), the firing record's ``columns`` and
+    ``history``. ``value`` must be a number that is not null.
     """
-    pieces = records.with_rows(as_pieces(records.rows, value))
-    histories = whole_histories(numbered_pieces(pieces), fires, records.order)
-    return records.with_rows(histories).result()
+    pages = history_pages(running(records, n=Sum("1")), value, fires, columns)
+    return whole_histories(checkpointed(pages), records.keys)
 
 
-def as_pieces(records: DataFrame, value: str) -> DataFrame:
-    """Turn records into pieces of one value each. ``value`` must not be null."""
-    return records.selectExpr("*", f"string({value}) AS text", "1L AS n")
+def history_pages(numbered: Blocks, value: str, fires: str, columns: Sequence[str]) -> DataFrame:
+    """Pack records, which ``n`` numbers from 1 within their key, into pages.
 
-
-def numbered_pieces(pieces: Blocks) -> Blocks:
-    """Turn ``n`` into the length of the key's history so far, and note where its text ends."""
-    return running(pieces, n=Sum("n"), _end=Sum(f"octet_length(text) + {len(SEPARATOR)}"))
-
-
-def whole_histories(numbered: Blocks, fires: str, columns: Sequence[str]) -> DataFrame:
-    """Emit the key's whole ``history`` at each of the numbered pieces that meets ``fires``.
-
-    Firing clears nothing, so every history is a prefix of the key's final one. That text is built
-    once and then cut to length. Because the output can grow with the square of a key's size,
-    firings are spread over the cluster in small bundles before their histories are cut.
-
-    Returns the keys, ``n``, the given ``columns`` of the firing piece and ``history``.
+    A page has the keys, the ``last`` number on it, its values as ``text``, and ``firings``: the
+    number and the ``columns`` of each of its records that fires.
     """
-    spark = numbered.rows.sparkSession
-    keys = numbered.keys
-    firing = f"struct({', '.join(('n', '_end', *columns))})"
-    if numbered.size > PAGE_ROWS.get(spark):
-        bundles = _bundles_of_large_keys(numbered, fires, firing)
-    else:
-        small = numbered.with_rows(numbered.rows.where(f"NOT {SPLIT}"))
-        bundles = _bundles_of_small_keys(small, fires, firing)
-        if numbered.any_split:
-            large = numbered.with_rows(numbered.rows.where(SPLIT))
-            bundles = bundles.unionByName(_bundles_of_large_keys(large, fires, firing))
-
-    history = f"string(substring(_bytes, 1, int(_end) - {len(SEPARATOR)})) AS history"
-    return (
-        bundles.repartition(parallelism(spark), *keys, F.expr("_bundle[0].n"))
-        .selectExpr(*keys, "binary(text) AS _bytes", "_bundle")
-        .selectExpr(*keys, "_bytes", "inline(_bundle)")
-        .selectExpr(*keys, "n", *columns, history)
+    firing = f"struct({', '.join(('n', *columns))})"
+    pages = numbered.rows.groupBy(*numbered.identity, F.expr(f"n DIV {VALUES_PER_PAGE}")).agg(
+        F.expr("max(n) AS last"),
+        ordered_text(value, ["n"]).alias("text"),
+        F.expr(f"collect_list({firing}) FILTER (WHERE {fires}) AS firings"),
     )
+    return pages.select(*numbered.keys, "last", "text", "firings")
 
 
-def _bundles_of_small_keys(numbered: Blocks, fires: str, firing: str) -> DataFrame:
-    """Bundle the firings of keys that fit in memory, where their rows already are."""
-    starts = f"sequence(1, size(_firings), {FIRINGS_PER_BUNDLE})"
-    bundles = f"transform({starts}, i -> slice(_firings, i, {FIRINGS_PER_BUNDLE}))"
+def whole_histories(pages: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Turn every firing on the pages into a row with its ``history``.
+
+    Only keys that fire have their pages put together, so any other may grow without limit. Since
+    the output can grow with the square of a key's size, the firings are spread over the cluster
+    again, page by page, before their histories are cut.
+    """
+    fires = "size(firings) > 0"
     return (
-        numbered.rows.groupBy(*numbered.identity)
+        with_keys_of(pages, pages.where(fires), keys)
+        .groupBy(*keys)
         .agg(
-            ordered_text("text", ["n"]).alias("text"),
-            F.expr(f"sort_array(collect_list(IF({fires}, {firing}, NULL))) AS _firings"),
+            ordered_text("text", ["last"]).alias("text"),
+            F.expr(f"collect_list(firings) FILTER (WHERE {fires}) AS pages"),
         )
-        .where("size(_firings) > 0")
-        .selectExpr(*numbered.keys, "text", f"explode({bundles}) AS _bundle")
-    )
-
-
-def _bundles_of_large_keys(numbered: Blocks, fires: str, firing: str) -> DataFrame:
-    """Bundle firings block by block, then give each bundle its key's text.
-
-    No text is built for a key that does not fire, so such a key may grow without limit.
-    """
-    keys = numbered.keys
-    firings = numbered.rows.where(fires)
-    bundles = (
-        firings.groupBy(*numbered.identity, F.expr(f"n DIV {FIRINGS_PER_BUNDLE} AS _bundle_no"))
-        .agg(F.expr(f"sort_array(collect_list({firing})) AS _bundle"))
-        .drop(BLOCK, SPLIT, "_bundle_no")
-    )
-    pieces = join_on(numbered.rows, firings.select(*keys).distinct(), keys, "left_semi")
-    return join_on(bundles, joined_values(numbered.with_rows(pieces), "text"), keys, "inner")
-
-
-def purged_histories(pieces: Blocks, fires: str, record_id: str, fired: str = "0") -> DataFrame:
-    """Cut each key's values into histories that end at the pieces that meet ``fires``.
-
-    Returns the keys, ``firing_no``, ``n``, ``text``, the greatest ``record_id`` and
-    ``is_complete``, which is false for the values left over after the key's last firing.
-
-    Args:
-        fired: how many firings a piece stands for that took place before this input.
-    """
-    own = f"IF({fires}, 1, 0)"
-    numbered = running(pieces, firing_no=Sum(f"{own} + coalesce({fired}, 0)")).with_columns(
-        firing_no=f"firing_no - {own} + 1"
-    )
-    totals = {"n": Sum("n"), record_id: Max(record_id), "is_complete": Max(f"{own} = 1")}
-    return joined_values(numbered, "text", by=["firing_no"], **totals)
-
-
-def idle_histories(pieces: Blocks, idle_us: int) -> DataFrame:
-    """Cut each key's values into stretches wherever it is silent for more than ``idle_us``.
-
-    Pieces carry the times of their first and last value in ``first_us`` and ``last_us``. Returns
-    the stretches as pieces of the same form.
-    """
-    gaps = running(pieces, _previous=Max("last_us", before=True))
-    starts = running(
-        gaps, first_us=Last(f"IF(first_us - _previous <= {idle_us:d}, NULL, first_us)")
+        .selectExpr(*keys, "text", "explode(pages) AS firings")
+        .repartition(parallelism(pages.sparkSession), *keys, F.expr("array_min(firings.n)"))
+        .selectExpr(*keys, "inline(firings)", "text")
+        .selectExpr("* EXCEPT (text)", f"substring_index(text, '{SEPARATOR}', int(n)) AS history")
     )
-    return joined_values(starts, "text", by=["first_us"], last_us=Max("last_us"), n=Sum("n"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewheel.operators.blocks import large_key_condition
+from tidewheel.operators.boundaries import find_large_keys
 from tidewheel.session import BROADCAST_BYTES
 
 
@@ -19,29 +19,30 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     return joined.drop(*aliases.values())
 
 
-def lookup(facts: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Left-join ``table``, which has one row per key, to ``facts``. Null keys find nothing.
+def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``table``, which has one row per key, to ``facts``, whose keys may be of any size.
 
-    The table is measured first and broadcast if it is small. Otherwise only the rows of the few
+    The table is measured first and broadcast if it is small. Otherwise only its rows for the few
     keys that are large in ``facts`` are broadcast, and the evenly spread rest is shuffled.
+
+    Args:
+        how: ``left``, ``inner`` or ``left_semi``.
     """
-    if _is_small(table):
-        return facts.join(F.broadcast(table), key, "left")
+    if _size_in_bytes(table) <= BROADCAST_BYTES.get(facts.sparkSession):
+        return join_on(facts, F.broadcast(table), keys, how)
 
-    is_large = large_key_condition(facts, [key])
-    large = facts.where(is_large).join(F.broadcast(table.where(is_large)), key, "left")
-    rest = facts.where(f"NOT ({is_large})").join(table.hint("merge"), key, "left")
+    is_large = find_large_keys(facts, keys).condition()
+    large = join_on(facts.where(is_large), F.broadcast(table.where(is_large)), keys, how)
+    rest = join_on(facts.where(f"NOT ({is_large})"), table.hint("merge"), keys, how)
     return large.unionByName(rest)
 
 
-def with_keys_of(table: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the rows whose key occurs in ``other``. If those keys are few, nothing is shuffled."""
-    wanted = other.select(*keys).distinct()
-    return join_on(table, F.broadcast(wanted) if _is_small(wanted) else wanted, keys, "left_semi")
+def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the rows whose key occurs in ``other``. If those keys are few, no row is shuffled."""
+    return lookup(rows, other.select(*keys).distinct(), keys, "left_semi") if keys else rows
 
 
-def _is_small(table: DataFrame) -> bool:
-    """Measure ``table``, and tell whether it may be broadcast."""
+def _size_in_bytes(table: DataFrame) -> int:
+    """Estimate a table's size from its actual rows: their text, plus a word for each field."""
     row_bytes = f"octet_length(string(struct(*))) + {8 * (len(table.columns) + 1)}"
-    table_bytes = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return table_bytes <= BROADCAST_BYTES.get(table.sparkSession)
+    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]

@@ -36,8 +36,12 @@ class Loop:
     step: Callable[[Column], Mapping[str, Column]]
     until: Callable[[Column], Column]
 
+    def start(self) -> Column:
+        """Return a row's state before its first pass. The field ``_passes`` counts the passes."""
+        return F.expr(f"struct({', '.join(self.state)}, 0L AS _passes)")
+
     def advance(self, state: Column, types: Mapping[str, str]) -> Column:
-        """Return the state after one more pass. The field ``_passes`` counts them."""
+        """Return the state after one more pass."""
         changed = self.step(state)
         fields = [
             (changed[name].cast(types[name]) if name in changed else state[name]).alias(name)
@@ -64,7 +68,7 @@ def iterate(df: DataFrame, loop: Loop, max_passes: int, *, shared: bool = False)
     """
     types = dict(df.dtypes)
     end = _repeat(
-        F.col("_start"),
+        loop.start(),
         lambda state: loop.advance(state, types),
         lambda state: loop.goes_on(state, max_passes),
         max_passes,
@@ -78,7 +82,7 @@ def trace(df: DataFrame, loop: Loop, max_passes: int, *, shared: bool = False) -
     """Like :func:`iterate`, but return a row after every pass, numbered in ``pass_no``."""
     types = dict(df.dtypes)
     newest_first = _repeat(
-        F.array(loop.advance(F.col("_start"), types)),
+        F.array(loop.advance(loop.start(), types)),
         lambda states: F.array_prepend(states, loop.advance(states[0], types)),
         lambda states: loop.goes_on(states[0], max_passes),
         max_passes,
@@ -99,14 +103,14 @@ def iterate_to_exit(
     """
     fields = ", ".join(loop.state)
     rows = df.selectExpr("*", f"struct({fields}) AS _origin")
-    active = _distinct(rows, "_origin").select("_origin", "_origin.*")
+    active = _distinct(rows, ["_origin"]).select("_origin", "_origin.*")
     done = []
     while not done or not active.isEmpty():
         stage = checkpointed(iterate(active, loop, first_passes * 2 ** len(done)))
         done.append(stage.where("finished").drop("finished"))
         active = stage.where("NOT finished")
     ends = reduce(DataFrame.unionByName, done)
-    return lookup(rows.drop(*loop.state), ends, "_origin").select(*df.columns, "passes")
+    return lookup(rows.drop(*loop.state), ends, ["_origin"]).select(*df.columns, "passes")
 
 
 def _repeat(
@@ -132,14 +136,13 @@ def _repeat(
 
 
 def _with_outcome(df: DataFrame, loop: Loop, outcome: Column, shared: bool) -> DataFrame:
-    """Add ``_outcome``, an expression over the starting state ``_start``."""
-    rows = df.selectExpr("*", f"struct({', '.join(loop.state)}, 0L AS _passes) AS _start")
+    """Add ``_outcome``, an expression over the state columns."""
     if not shared:
-        return rows.withColumn("_outcome", outcome).drop("_start")
-    outcomes = checkpointed(_distinct(rows, "_start").withColumn("_outcome", outcome))
-    return lookup(rows, outcomes, "_start").drop("_start")
+        return df.withColumn("_outcome", outcome)
+    outcomes = checkpointed(_distinct(df, loop.state).withColumn("_outcome", outcome))
+    return lookup(df, outcomes, loop.state)
 
 
-def _distinct(df: DataFrame, column: str) -> DataFrame:
+def _distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Return the distinct states, spread over all tasks: they are small but costly to run."""
-    return df.select(column).distinct().repartition(parallelism(df.sparkSession), column)
+    return df.select(*columns).distinct().repartition(parallelism(df.sparkSession), *columns)

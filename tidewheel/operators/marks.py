@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,8 +59,12 @@ def _block_openings(blocks: Blocks, gap: int, opening: str) -> DataFrame:
     block's first mark: never more than ``gap + 1``, and most of them lead to the same end. Blocks
     work out those routes in parallel, and only the routes are followed in sequence.
     """
+
+    def routes_of(block: pa.Table) -> pa.Table:
+        return kernels.mark_routes(block, gap)
+
     highs = (
-        running(blocks.with_rows(blocks.rows.where(SPLIT)), _high=Max("_level", before=True))
+        running(blocks.where(SPLIT), _high=Max("_level", before=True))
         .with_columns(
             _level=f"IF(_level > greatest(_high, {opening}), _level, NULL)",
             _first=f"row_number() OVER ({blocks.within}) = 1",
@@ -70,7 +75,7 @@ def _block_openings(blocks: Blocks, gap: int, opening: str) -> DataFrame:
     schema = highs.selectExpr("*", "_level AS _exit", "_level AS _steps").schema
     routes = (
         highs.groupBy(*blocks.identity)
-        .applyInArrow(partial(kernels.mark_routes, gap=gap), schema)
+        .applyInArrow(routes_of, schema)
         .selectExpr("*", f"{opening} AS mark", "0L AS n_marks")
     )
     followed = _follow(routes, (*blocks.keys, SPLIT), (BLOCK, "_level"), gap)

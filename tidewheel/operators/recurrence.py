@@ -29,7 +29,7 @@ def rolling(blocks: Blocks, keep: str, **additions: str) -> Blocks:
     ).rows
     scanned = blocks.with_rows(_scan(inputs, blocks.identity, blocks.order, names))
     if blocks.any_split:
-        openings = _block_openings(blocks.with_rows(inputs.where(SPLIT)), names)
+        openings = _block_openings(blocks.with_rows(inputs).where(SPLIT), names)
         scanned = scanned.with_carries(openings).with_columns(
             **{
                 f"{name}_before": f"{name}_before + coalesce(_kept * _opening.{name}, 0D)"

@@ -53,28 +53,27 @@ def least_soft_distances(
     """
     if softness <= 0 or tolerance <= 0:
         raise ValueError("softness and tolerance must be positive")
-    key = f"struct({', '.join(keys)}) AS _key"
-    points = checkpointed(df.selectExpr(key, f"double({x}) AS x", f"double({y}) AS y"))
+    points = checkpointed(df.selectExpr(*keys, f"double({x}) AS x", f"double({y}) AS y"))
 
     shares = f"array({', '.join(f'{share}D' for share in _SHARES)})"
     quantiles = f"percentile_approx(try_divide(y, x), {shares}, {4 * _SECTIONS})"
-    searching = points.groupBy("_key").agg(
+    searching = points.groupBy(*keys).agg(
         F.expr(f"coalesce({quantiles}, array_repeat({default}D, {len(_SHARES)})) AS slopes")
     )
     searching = checkpointed(searching)
 
     fitted = []
     while not fitted or not searching.isEmpty():
-        probes = _probe(lookup(points, searching, "_key").where("slopes IS NOT NULL"), softness)
+        probes = _probe(lookup(points, searching, keys, "inner"), keys, softness)
         narrowed = checkpointed(_narrow(probes, tolerance))
-        fitted.append(narrowed.where("converged").select("_key.*", "n", "best.slope", "best.loss"))
+        fitted.append(narrowed.where("converged").select(*keys, "n", "best.slope", "best.loss"))
         searching = narrowed.where("NOT converged").selectExpr(
-            "_key", f"transform({shares}, share -> (1 - share) * low + share * high) AS slopes"
+            *keys, f"transform({shares}, share -> (1 - share) * low + share * high) AS slopes"
         )
     return reduce(DataFrame.unionByName, fitted)
 
 
-def _probe(points: DataFrame, softness: float) -> DataFrame:
+def _probe(points: DataFrame, keys: Sequence[str], softness: float) -> DataFrame:
     """Sum up the loss and its derivative at each of a key's ascending ``slopes``."""
     positions = range(len(_SHARES))
     distances = [f"hypot({softness}D, y - slopes[{i}] * x) AS distance_{i}" for i in positions]
@@ -83,7 +82,7 @@ def _probe(points: DataFrame, softness: float) -> DataFrame:
         f"sum((slopes[{i}] * x - y) / distance_{i} * x) AS derivative)"
         for i in positions
     )
-    grouped = points.selectExpr("*", *distances).groupBy("_key")
+    grouped = points.selectExpr("*", *distances).groupBy(*keys)
     return grouped.agg(F.expr("count(*) AS n"), F.expr(f"array({probes}) AS probes"))
 
 
@@ -97,7 +96,7 @@ def _narrow(probes: DataFrame, tolerance: float) -> DataFrame:
     can_narrow = "low < low / 2 + high / 2 AND low / 2 + high / 2 < high"
     return (
         probes.selectExpr("*", f"least(greatest({n_falling}, 1), {_SECTIONS}) AS turn")
-        .selectExpr("_key", "n", "probes[turn - 1] AS below", "probes[turn] AS above")
+        .selectExpr("* EXCEPT (probes, turn)", "probes[turn - 1] AS below", "probes[turn] AS above")
         .selectExpr("*", "below.slope AS low", "above.slope AS high", "least(below, above) AS best")
         .selectExpr(
             "* EXCEPT (below, above)",

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewheel.session import MIN_BLOCK_ROWS, parallelism
+from tidewheel.session import MIN_SPLIT_ROWS, parallelism
 
 
 def split_by(df: DataFrame, condition: str) -> tuple[DataFrame, DataFrame]:
@@ -49,7 +49,7 @@ def expand_range(df: DataFrame, first: str, last: str, name: str) -> DataFrame:
     Long ranges are cut into pieces and spread over the cluster before they are expanded.
     """
     spark = df.sparkSession
-    step = MIN_BLOCK_ROWS.get(spark)
+    step = MIN_SPLIT_ROWS.get(spark)
     pieces = df.withColumn("_from", F.expr(f"explode(sequence({first}, {last}, {step}L))"))
     numbers = F.expr(f"explode(sequence(_from, least(_from + {step - 1}, {last})))")
     spread_out = pieces.repartition(parallelism(spark), *pieces.columns)

@@ -21,7 +21,7 @@ def threshold_history_backfill(
 ) -> DataFrame:
     """The firings of ``threshold_history_job``, recomputed in one batch and without state."""
     records = valued_records(READINGS.load(spark, data_dir))
-    return emit_when(cut(records, ["run_id", "parity"], ["seq"]), "v", fires)
+    return emit_when(cut(records, ["run_id", "parity"], ["seq"]), "v", fires, ["seq"])
 
 
 @query

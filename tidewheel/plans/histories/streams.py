@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewheel.functions.time import SECOND
-from tidewheel.operators.histories import whole_histories
 from tidewheel.plans.catalog import job, query
 from tidewheel.plans.defaults import FIRES
 from tidewheel.sinks.outputs import Output
@@ -14,7 +13,7 @@ from tidewheel.sources.deliveries import by_arrival, by_seq
 from tidewheel.sources.records import valued_records
 from tidewheel.sources.tables import READINGS
 from tidewheel.streaming.histories import growing_histories, idle_stretches, purging_histories
-from tidewheel.streaming.keyed import groups_by_sum
+from tidewheel.streaming.keyed import groups_by_sum, running_sums
 from tidewheel.streaming.replay import replay
 from tidewheel.streaming.runner import MicroBatch, for_each_batch
 
@@ -42,8 +41,8 @@ def emit_histories(
     """Emit all values of a run and parity whenever a record fires. Input comes in ``seq`` order."""
 
     def handle(batch: MicroBatch) -> None:
-        pieces = growing_histories(batch, "histories", batch.rows, RUN_KEYS, ["seq"], "v")
-        batch.append(FIRINGS, whole_histories(pieces, "fires", ["seq"]))
+        numbered = running_sums(batch, "lengths", batch.rows, RUN_KEYS, "seq", n="1")
+        batch.append(FIRINGS, growing_histories(batch, "pages", numbered, "v", "fires", ["seq"]))
 
     records = valued_records(READINGS.read_stream(spark, readings))
     tested = records.selectExpr(*RUN_KEYS, "seq", "v", f"({fires}) AS fires")

@@ -61,8 +61,8 @@ def with_verdict(readings: DataFrame, feeds: DataFrame) -> DataFrame:
              WHEN v IS NULL THEN 'no_value'
              WHEN v < 0 OR v >= bound THEN 'out_of_range'
              WHEN event_ts IS NULL THEN 'no_time'
-             ELSE 'ok' END"""
-    return lookup(readings, bounds, "feed_id").withColumn("verdict", F.expr(verdict)).drop("bound")
+             ELSE 'ok' END AS verdict"""
+    return lookup(readings, bounds, ["feed_id"]).selectExpr(*readings.columns, verdict)
 
 
 @job

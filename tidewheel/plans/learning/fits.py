@@ -19,7 +19,7 @@ IS_HELD_OUT = "outcome_id % 5 = 0"
 # Residuals well below this count by their square in the robust fit, larger ones by their size.
 SOFTNESS = 10.0
 # The share by which the robust fit's loss may exceed the least possible.
-TOLERANCE = 1e-6
+TOLERANCE = 1e-4
 
 LEAST_SQUARES = Output("multipliers", "feed_id bigint, n bigint, multiplier double")
 ROBUST_MODEL = Output("robust_multipliers", f"{LEAST_SQUARES.schema}, loss double")
@@ -60,9 +60,7 @@ def robust_multipliers(outcomes: DataFrame) -> DataFrame:
 
 def predict(records: DataFrame, multipliers: DataFrame, name: str = "predicted") -> DataFrame:
     """Add ``v`` times the feed's multiplier, or times the starting one for an unknown feed."""
-    # As a struct, the null feed is a key that matches itself.
-    feed = "struct(feed_id) AS feed"
-    joined = lookup(records.selectExpr("*", feed), multipliers.selectExpr(feed, "multiplier"), "feed")
+    joined = lookup(records, multipliers.select("feed_id", "multiplier"), ["feed_id"])
     prediction = f"v * coalesce(multiplier, {START_MULTIPLIER}) AS {name}"
     return joined.selectExpr(*records.columns, prediction)
 

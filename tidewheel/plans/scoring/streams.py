@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewheel.operators.histories import whole_histories
 from tidewheel.operators.rows import labelled_union
 from tidewheel.operators.windows import with_window
 from tidewheel.plans.catalog import job, query
@@ -21,6 +20,7 @@ from tidewheel.sources.records import all_records, valued_records
 from tidewheel.sources.tables import PARAM_UPDATES, READINGS
 from tidewheel.streaming.connected import connect, sides, with_current_settings
 from tidewheel.streaming.histories import growing_histories
+from tidewheel.streaming.keyed import running_sums
 from tidewheel.streaming.replay import replay
 from tidewheel.streaming.runner import MicroBatch, for_each_batch
 from tidewheel.streaming.windows import window_totals
@@ -122,10 +122,10 @@ def emit_score_histories(
     """Emit all live scores of a run whenever one of them exceeds a threshold."""
 
     def handle(batch: MicroBatch) -> None:
-        scores = batch.cached(_scored(batch, *sides(batch)))
-        order = ["arrival_us", "seq"]
-        pieces = growing_histories(batch, "histories", scores, ["run_id"], order, "score")
-        firings = whole_histories(pieces, f"score > {threshold:d}", ["seq", "score"])
+        scores = _scored(batch, *sides(batch))
+        numbered = running_sums(batch, "lengths", scores, ["run_id"], "arrival_us", "seq", n="1")
+        fires = f"score > {threshold:d}"
+        firings = growing_histories(batch, "pages", numbered, "score", fires, ["seq", "score"])
         batch.append(SCORE_FIRINGS, firings)
 
     records = valued_records(READINGS.read_stream(spark, readings))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewheel.functions.draws import coin_toss
+from tidewheel.functions.values import INT64_MAX
 from tidewheel.operators.blocks import cut
 from tidewheel.operators.running import Last, Min, Sum, running
 from tidewheel.plans.catalog import job, query
@@ -79,7 +80,7 @@ def changed_intervals(stored: DataFrame, updates: DataFrame) -> DataFrame:
         F.expr("max(stored_id) AS stored_id"),
         F.expr("max(to_us) AS stored_to_us"),
     )
-    age = F.expr(f"coalesce(-from_us, {2**63 - 1})")
+    age = F.expr(f"coalesce(-from_us, {INT64_MAX})")
     newest_first = cut(
         winners.withColumn("age", age), [], ["age"], like=candidates.withColumn("age", age)
     )

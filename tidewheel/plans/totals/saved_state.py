@@ -62,7 +62,7 @@ def resume_sums(
         totals = running_sums(
             batch, "totals", batch.rows, KEYS, "seq", opening=opening, n="1", total="v"
         )
-        batch.append(RESUMED_TOTALS, totals)
+        batch.append(RESUMED_TOTALS, totals.rows)
 
     records = valued_records(READINGS.read_stream(spark, readings))
     return for_each_batch(records.select(*KEYS, "seq", "v"), output, handle, every)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewheel.functions.aggregators import checksum
-from tidewheel.functions.values import INT32_MAX, INT32_MIN, seeded, wrapped_int32
+from tidewheel.functions.values import INT32_MAX, INT32_MIN, INT64_MAX, seeded, wrapped_int32
 from tidewheel.operators.blocks import Blocks, cut
 from tidewheel.operators.folds import fold, joined_values
 from tidewheel.operators.running import Sum, running
@@ -19,8 +19,8 @@ from tidewheel.sources.tables import READINGS
 
 def _in_event_order(records: DataFrame, key: str, distinct: bool = False) -> Blocks:
     """Order each key's records by event time, unstamped ones last and ties by ``seq``."""
-    flagged = records.selectExpr("*", "int(event_us IS NULL) AS unstamped")
-    return cut(flagged, [key], ["unstamped", "event_us", "seq"], distinct=distinct)
+    placed = records.selectExpr("* EXCEPT (event_us)", f"coalesce(event_us, {INT64_MAX}) AS time")
+    return cut(placed, [key], ["time", "seq"], distinct=distinct)
 
 
 @query

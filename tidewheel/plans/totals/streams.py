@@ -26,7 +26,7 @@ def sum_by_parity(
 
     def handle(batch: MicroBatch) -> None:
         totals = running_sums(batch, "totals", batch.rows, ["parity"], "seq", total="v")
-        batch.append(PARITY_TOTALS, totals)
+        batch.append(PARITY_TOTALS, totals.rows)
 
     records = valued_records(READINGS.read_stream(spark, readings))
     return for_each_batch(records.select("seq", "parity", "v"), output, handle, every)

@@ -70,7 +70,7 @@ def run_stalls(spark: SparkSession, data_dir: str, *, periods: int = 5) -> DataF
     gaps = running(blocks, from_us=Max("arrival_us", before=True)).rows
     period = f"bigint(coalesce(period_ms, {DEFAULT_PERIOD_MS})) AS period_ms"
     return (
-        lookup(gaps, feeds, "feed_id")
+        lookup(gaps, feeds, ["feed_id"])
         .selectExpr("seq", "run_id", "feed_id", period, "from_us", "arrival_us AS to_us")
         .where(f"to_us - from_us > period_ms * {periods * MILLISECOND:d}")
     )

@@ -44,7 +44,7 @@ def with_periodic_watermark(records: DataFrame, interval_us: int) -> DataFrame:
     intervals = checkpointed(placed.groupBy("window_us").agg(F.expr("max(event_us) AS newest")))
     watermarks = running(cut(intervals, [], ["window_us"]), watermark_us=Max("newest", before=True))
     table = watermarks.rows.select("window_us", "watermark_us")
-    return lookup(placed, table, "window_us").drop("window_us")
+    return lookup(placed, table, ["window_us"]).drop("window_us")
 
 
 @job
@@ -87,7 +87,7 @@ def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     lags = with_run_lag(all_records(READINGS.load(spark, data_dir))).where("lag_us IS NOT NULL")
     quantiles = f"percentile_approx(lag_us, array(0.5, 0.95, 0.99), {QUANTILE_ACCURACY})"
     return (
-        lookup(lags, sites, "feed_id")
+        lookup(lags, sites, ["feed_id"])
         .groupBy("site", window_start("arrival_us", HOUR).alias("hour_us"))
         .agg(F.expr("count(*) AS n"), F.expr("max(lag_us) AS max_us"), F.expr(f"{quantiles} AS q"))
         .selectExpr("* EXCEPT (q)", "q[0] AS p50_us", "q[1] AS p95_us", "q[2] AS p99_us")

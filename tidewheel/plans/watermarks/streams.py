@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewheel.operators.histories import whole_histories
 from tidewheel.plans.catalog import job, query
 from tidewheel.plans.defaults import FIRES, WATERMARK_INTERVAL_US
 from tidewheel.plans.windows.event_time import sum_until_watermark
@@ -14,7 +13,7 @@ from tidewheel.sources.deliveries import by_arrival, by_seq
 from tidewheel.sources.records import valued_records
 from tidewheel.sources.tables import READINGS
 from tidewheel.streaming.histories import growing_histories
-from tidewheel.streaming.keyed import source_watermarks
+from tidewheel.streaming.keyed import running_sums, source_watermarks
 from tidewheel.streaming.monitor import LAG_METRICS, record_lag
 from tidewheel.streaming.replay import replay
 from tidewheel.streaming.runner import MicroBatch, for_each_batch
@@ -49,10 +48,10 @@ def emit_histories_with_lag(
         lagged = marked.selectExpr(
             "* EXCEPT (event_us, arrival_us)", "arrival_us - watermark_us AS lag_us"
         )
-        pieces = growing_histories(batch, "histories", lagged, ["run_id", "parity"], ["seq"], "v")
-        firings = whole_histories(pieces, "fires", ["seq", "watermark_us", "lag_us"])
-        batch.append(LAGGED_FIRINGS, firings)
-        batch.append(RECORD_LAGS, pieces.rows.where("seq IS NOT NULL"))
+        numbered = running_sums(batch, "lengths", lagged, ["run_id", "parity"], "seq", n="1")
+        batch.append(RECORD_LAGS, batch.cached(numbered.rows))
+        shown = ["seq", "watermark_us", "lag_us"]
+        batch.append(LAGGED_FIRINGS, growing_histories(batch, "pages", numbered, "v", "fires", shown))
 
     records = valued_records(READINGS.read_stream(spark, readings))
     tested = records.selectExpr("* EXCEPT (feed_id)", f"({fires}) IS TRUE AS fires")

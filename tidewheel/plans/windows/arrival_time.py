@@ -125,7 +125,7 @@ def accumulate_window_sums(
         totals = running_sums(
             batch, "totals", sums, ["parity"], "window_us", settled=closed, running_total="total"
         )
-        batch.append_closed(RUNNING_TOTALS, totals, is_open)
+        batch.append_closed(RUNNING_TOTALS, totals.rows, is_open)
 
     records = _windowed_records(spark, readings, window_us, "parity").drop("seq")
     return for_each_batch(records, output, handle, every)

@@ -27,7 +27,7 @@ class Setting:
 
 
 # A key with fewer rows than this is not worth splitting over several tasks.
-MIN_BLOCK_ROWS = Setting("spark.tidewheel.minBlockRows", 100_000)
+MIN_SPLIT_ROWS = Setting("spark.tidewheel.minSplitRows", 100_000)
 # The most values that a task collects into one array.
 PAGE_ROWS = Setting("spark.tidewheel.pageRows", 500_000)
 # The largest lookup table that is broadcast.

@@ -24,7 +24,7 @@ def sides(batch: MicroBatch) -> tuple[DataFrame, DataFrame]:
     """Return the data rows and the control rows of a micro-batch of connected streams."""
     data = batch.rows.where("data IS NOT NULL").select("data.*")
     control = batch.rows.where("control IS NOT NULL").select("control.*")
-    return data, control
+    return data, batch.cached(control)
 
 
 def with_current_settings(

@@ -8,46 +8,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewheel.operators.blocks import Blocks
-from tidewheel.operators.folds import joined_values
-from tidewheel.operators.histories import (
-    as_pieces,
-    idle_histories,
-    numbered_pieces,
-    purged_histories,
-)
-from tidewheel.operators.joins import join_on
-from tidewheel.operators.running import Max, Sum
-from tidewheel.session import PAGE_ROWS
+from tidewheel.operators.histories import history_pages, whole_histories
+from tidewheel.operators.segments import as_pieces, cut_at_firings, cut_at_silences
 from tidewheel.sinks.outputs import Output, schema_of
 from tidewheel.streaming.keyed import after_state, state_table
 from tidewheel.streaming.runner import MicroBatch
 
-# Stored pieces are ordered by the number of their last value; new records follow them.
-_AFTER_ALL_STORED = 2**63 - 1
-
 
 def growing_histories(
-    batch: MicroBatch,
-    name: str,
-    records: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: str,
-) -> Blocks:
-    """Add the records to histories that are never cleared, and return the numbered pieces.
+    batch: MicroBatch, name: str, numbered: Blocks, value: str, fires: str, columns: Sequence[str]
+) -> DataFrame:
+    """Continue :func:`~tidewheel.operators.histories.emit_when` from one micro-batch to the next.
 
-    Each batch appends its values to the state in pieces of at most a page, so old values are never
-    written again. In the result, stored pieces are null in the records' columns, keys aside.
+    ``numbered`` holds the records with ``n``, their running count across all batches. Each batch
+    appends its pages to the state, so old values are never written again.
     """
-    pieces = as_pieces(records, value).selectExpr("*", f"{_AFTER_ALL_STORED}L AS _place")
-    table = Output(f"_state/{name}", schema_of(pieces.select(*keys, "_place", "text", "n")))
-    stored = join_on(batch.appended(table), pieces.select(*keys).distinct(), keys, "left_semi")
-    numbered = numbered_pieces(after_state(stored, pieces, keys, ["_place", *order]))
-
-    fresh = numbered.with_rows(batch.cached(numbered.rows).where(f"_place = {_AFTER_ALL_STORED}"))
-    paged = fresh.with_columns(_piece=f"n DIV {PAGE_ROWS.get(batch.spark)}")
-    batch.append(table, joined_values(paged, "text", by=["_piece"], _place=Max("n"), n=Sum("1")))
-    return numbered
+    pages = batch.cached(history_pages(numbered, value, fires, columns))
+    table = Output(f"_state/{name}", schema_of(pages.drop("firings")))
+    batch.append(table, pages)
+    all_pages = pages.unionByName(batch.appended(table), allowMissingColumns=True)
+    return whole_histories(all_pages, numbered.keys)
 
 
 def purging_histories(
@@ -68,7 +48,7 @@ def purging_histories(
     )
     table = state_table(name, pieces.drop(order, "fires"), keys)
     blocks = after_state(batch.state(table, pieces), pieces, keys, [order])
-    histories = purged_histories(blocks, "fires", order, "fired")
+    histories = cut_at_firings(blocks, "fires", order, "fired")
     changed = batch.cached(histories.where(f"{order} IS NOT NULL"))
 
     pending = "struct(text, n, firing_no - 1 AS fired)"
@@ -101,7 +81,7 @@ def idle_stretches(
     )
     table = state_table(name, pieces.drop(record_id))
     blocks = after_state(batch.state(table), pieces, keys, ["first_us", record_id])
-    stretches = batch.cached(idle_histories(blocks, idle_us))
+    stretches = batch.cached(cut_at_silences(blocks, idle_us))
 
     now = pieces.agg(F.max("last_us")).first()[0]
     is_open = "true" if now is None else f"last_us >= {now - idle_us}"

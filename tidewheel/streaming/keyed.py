@@ -17,6 +17,7 @@ from tidewheel.operators.blocks import Blocks, cut
 from tidewheel.operators.marks import spaced_marks
 from tidewheel.operators.recurrence import rolling
 from tidewheel.operators.running import Sum, running
+from tidewheel.operators.windows import grouped_sums
 from tidewheel.sinks.outputs import schema_of
 from tidewheel.sinks.versioned import VersionedTable
 from tidewheel.streaming.runner import MicroBatch
@@ -39,12 +40,11 @@ def running_sums(
     name: str,
     records: DataFrame,
     keys: Sequence[str],
-    order: str,
-    *,
+    *order: str,
     opening: Callable[[], DataFrame] | None = None,
     settled: str = "true",
     **sums: str,
-) -> DataFrame:
+) -> Blocks:
     """Add the running sum of each named integer expression to the records.
 
     Args:
@@ -54,20 +54,16 @@ def running_sums(
     """
     records = records.withColumns({total: F.expr(f"bigint({sql})") for total, sql in sums.items()})
     table = state_table(name, records.select(*keys, *sums), keys)
-    state = batch.state(table, records).selectExpr("*", "true AS _stored")
-    if opening is not None and batch.id == 0:
-        state = opening().selectExpr(*keys, *sums, "boolean(NULL) AS _stored")
-
-    merged = records.where(settled).unionByName(state, allowMissingColumns=True)
-    totals = merged.groupBy(*keys).agg(
-        F.expr("bool_or(_stored IS NULL) AS _changed"),
-        *(F.expr(f"sum({total}) AS {total}") for total in sums),
-    )
-    batch.upsert(table, totals.where("_changed").drop("_changed"))
+    takes_over = opening is not None and batch.id == 0
+    state = opening().select(*keys, *sums) if takes_over else batch.state(table, records)
+
+    amounts = records.where(settled).selectExpr(*keys, *sums, "1 AS _unsaved")
+    merged = amounts.unionByName(state.selectExpr("*", f"{takes_over:d} AS _unsaved"))
+    totals = grouped_sums(merged, keys, **{total: total for total in (*sums, "_unsaved")})
+    batch.upsert(table, totals.where("_unsaved > 0"))
 
-    blocks = after_state(state.drop("_stored"), records, keys, [order])
-    summed = running(blocks, **{total: Sum(total) for total in sums})
-    return summed.result().where(f"{order} IS NOT NULL")
+    blocks = after_state(state, records, keys, order)
+    return running(blocks, **{total: Sum(total) for total in sums}).where(f"{order[0]} IS NOT NULL")
 
 
 def rolling_levels(
