@@ -11,6 +11,9 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# 0001-01-01, the earliest time that Spark supports.
+YEAR_ONE = -719_162 * DAY
+
 
 def window_start(time_us: str, size_us: int | str) -> Column:
     """Return the start of the half-open, epoch-aligned window that holds ``time_us``."""

@@ -63,6 +63,8 @@ class Blocks:
 
     def with_columns(self, **expressions: str) -> Blocks:
         """Add or replace columns other than the keys and the order."""
+        if fixed := expressions.keys() & {*self.keys, *self.order}:
+            raise ValueError(f"{sorted(fixed)} place the rows in blocks and cannot be replaced")
         columns = {name: F.expr(sql) for name, sql in expressions.items()}
         return self.with_rows(self.rows.withColumns(columns))
 

@@ -43,5 +43,6 @@ def cut_at_silences(pieces: Blocks, idle_us: int) -> DataFrame:
     and ``last_us``. Returns the segments as pieces of the same form.
     """
     gaps = running(pieces, _previous=Max("last_us", before=True))
-    starts = running(gaps, first_us=Max(f"IF(first_us - _previous <= {idle_us:d}, NULL, first_us)"))
-    return joined_values(starts, "text", by=["first_us"], last_us=Max("last_us"), n=Sum("n"))
+    starts = running(gaps, _start=Max(f"IF(first_us - _previous <= {idle_us:d}, NULL, first_us)"))
+    segments = joined_values(starts, "text", by=["_start"], last_us=Max("last_us"), n=Sum("n"))
+    return segments.withColumnRenamed("_start", "first_us")

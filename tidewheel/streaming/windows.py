@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tidewheel.functions.aggregators import Aggregator
-from tidewheel.functions.time import window_start
 from tidewheel.operators.blocks import cut
 from tidewheel.operators.folds import accumulate, finished, joined_values, merged
 from tidewheel.operators.running import Total
-from tidewheel.operators.windows import grouped_sums
+from tidewheel.operators.windows import grouped_sums, with_window
 from tidewheel.streaming.keyed import state_table
 from tidewheel.streaming.runner import MicroBatch
 
@@ -22,22 +21,29 @@ ONE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 
 def watermarked_windows(
-    stream: DataFrame, time_us: str, size_us: int, keys: Sequence[str], delay_us: int = 0
+    stream: DataFrame,
+    time_us: str,
+    size_us: int,
+    keys: Sequence[str],
+    *,
+    delay_us: int = 0,
+    earliest_us: int = 0,
 ) -> GroupedData:
     """Group a stream by ``window_us`` and ``keys``, under a watermark on ``time_us``.
 
     Spark keeps the aggregates in its state store and drops a window once the watermark has passed
-    its end. That watermark starts at 1970, so earlier times are held to it as if they were 1970.
+    its end.
+
+    Args:
+        delay_us: how far the watermark stays behind the greatest time seen.
+        earliest_us: where the watermark starts. Spark's own starts in 1970, so for an earlier start
+            Spark is shown all times moved forward by whole windows.
     """
-    timed = stream.withColumns(
-        {
-            "window_us": window_start(time_us, size_us),
-            "_clock": F.expr(f"timestamp_micros(greatest({time_us}, 0))"),
-        }
-    )
-    window = F.window("_clock", f"{size_us:d} microseconds")
+    shift_us = -(earliest_us // size_us) * size_us
+    clock = F.expr(f"timestamp_micros({time_us} + {shift_us:d}L)")
+    timed = with_window(stream, time_us, size_us).withColumn("_clock", clock)
     watermarked = timed.withWatermark("_clock", f"{delay_us:d} microseconds")
-    return watermarked.groupBy(window, "window_us", *keys)
+    return watermarked.groupBy(F.window("_clock", f"{size_us:d} microseconds"), "window_us", *keys)
 
 
 def hold_open_window(
