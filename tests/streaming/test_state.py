@@ -79,7 +79,9 @@ def test_heavy_words_keep_their_bounds_with_few_counters(spark, tmp_path):
     assert {word for word, n in counts.items() if n >= 0.03 * counts.total()} <= estimates.keys()
     assert all(0 < counts[word] - estimate <= max_error for word, estimate in estimates.items())
     assert min(counts[word] for word in estimates) >= 0.03 * counts.total() - max_error
-    assert spark.read.parquet(f"{output}/_state/counters/snapshot-2").count() <= 59
+    state = spark.read.parquet(f"{output}/_state/counters/snapshot-2")
+    assert state.where("word IS NOT NULL").count() <= 59
+    assert rows(state.groupBy().sum("estimate")) == [(counts.total(),)]
 
 
 def test_wall_clock_windows_hold_every_record_once(spark, tmp_path):

@@ -11,7 +11,7 @@ AS_IF_LARGE = {
     session.PAGE_ROWS.key: 7,
     session.BROADCAST_BYTES.key: 1,
     session.BROADCAST_UPDATES.key: 1,
-    session.DELIVERIES.key: 3,
+    session.MIN_DELIVERIES.key: 3,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.execution.arrow.maxRecordsPerBatch": 13,
     "spark.sql.shuffle.partitions": 3,

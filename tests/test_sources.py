@@ -6,8 +6,8 @@ from tests.support.results import rows
 from tests.support.sessions import session_with
 from tests.support.tables import deliver, reading
 from tidewheel.functions.time import HOUR
-from tidewheel.plans.ingest.transport import GENERATED, emit_values, generate_values
-from tidewheel.session import DELIVERIES
+from tidewheel.plans.ingest.transport import GENERATED, emit_values, generate_values, relay_readings
+from tidewheel.session import BATCH_BYTES
 from tidewheel.sources.deliveries import by_seq, hourly_loads
 from tidewheel.sources.generator import Constant, Uniform, generate
 from tidewheel.sources.tables import INT_PAIRS, READINGS, SchemaMismatch
@@ -33,13 +33,21 @@ def test_columns_may_be_stored_in_any_order(spark, output):
 
 
 def test_deliveries_are_consecutive_and_keep_copies_together(spark, odd_tables):
-    log = READINGS.load(session_with(spark, {DELIVERIES.key: 3}), odd_tables)
-    placed = sorted(set(rows(log.select("seq", by_seq(log)))))
+    log = READINGS.load(spark, odd_tables)
+    placed = sorted(set(rows(log.select("seq", by_seq(log, 3)))))
     ids, numbers = zip(*placed)
     assert len(set(ids)) == len(ids)
     assert list(numbers) == sorted(numbers) and set(numbers) == {0, 1, 2}
 
 
+def test_a_backlog_is_divided_into_batches_where_order_does_not_matter(spark, tmp_path, output):
+    for seq in range(3):
+        readings = deliver(tmp_path / "in", "readings", [reading(seq, 0)])
+    stream = relay_readings(session_with(spark, {BATCH_BYTES.key: 1}), readings, output)
+    stream.awaitTermination()
+    assert [progress.numInputRows for progress in stream.recentProgress] == [1, 1, 1]
+
+
 def test_hourly_loads_come_oldest_first(spark, tmp_path):
     given = [reading(1, 0, at=36_000), reading(2, 0, at=-1), reading(3, 0, at=7_200)]
     loads = hourly_loads(READINGS.read(spark, deliver(tmp_path, "readings", given)))

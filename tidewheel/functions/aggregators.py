@@ -20,12 +20,16 @@ class Aggregator:
         merge: joins the accumulators of two adjacent stretches, earlier one first. It must be
             associative and leave ``start`` neutral, but need not be commutative. With it, the
             parts of a large key are folded in parallel; without it, one after the other.
+        add_all: for an aggregate in which order plays no role, takes the values and returns
+            built-in aggregates that give the same accumulator as adding them one by one. Stream
+            windows prefer it, because Spark then combines the values before the shuffle.
     """
 
     start: Column
     add: Callable[[Column, Column], Column]
     finish: Callable[[Column], dict[str, Column]]
     merge: Callable[[Column, Column], Column] | None = None
+    add_all: Callable[[Column], Column] | None = None
 
 
 def _struct(**fields: Column) -> Column:
@@ -79,10 +83,15 @@ def moments() -> Aggregator:
         squares = left["squares"] + right["squares"] + delta * shift * left["n"]
         return _struct(n=n, mean=left["mean"] + shift, squares=squares)
 
+    def add_all(values: Column) -> Column:
+        n = F.count(values)
+        return _struct(n=n, mean=F.avg(values), squares=F.var_pop(values) * n)
+
     return Aggregator(
         start=F.expr("struct(0L AS n, 0D AS mean, 0D AS squares)"),
         add=add,
         merge=merge,
+        add_all=add_all,
         finish=lambda acc: {
             "n": acc["n"],
             "mean": acc["mean"],

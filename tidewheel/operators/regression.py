@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from tidewheel.operators.joins import lookup
 from tidewheel.session import checkpointed
 
-# Each pass of the robust fit cuts the interval that holds a key's best slope into this many.
-_SECTIONS = 16
-_SHARES = [index / _SECTIONS for index in range(_SECTIONS + 1)]
+# Where a pass of the robust fit probes a key's interval, from -1 at its low end over 0 at its
+# centre to 1 at its high end. The first pass looks closely around the least-squares slope.
+_SIDE = 8
+_FIRST_PROBES = sorted([0.0, *(sign * 4.0**-i for sign in (-1, 1) for i in range(_SIDE))])
+_LATER_PROBES = [i / _SIDE for i in range(-_SIDE, _SIDE + 1)]
 
 
 def least_squares(df: DataFrame, keys: Sequence[str], x: str, y: str, default: float) -> DataFrame:
@@ -55,35 +57,41 @@ def least_soft_distances(
         raise ValueError("softness and tolerance must be positive")
     points = checkpointed(df.selectExpr(*keys, f"double({x}) AS x", f"double({y}) AS y"))
 
-    shares = f"array({', '.join(f'{share}D' for share in _SHARES)})"
-    quantiles = f"percentile_approx(try_divide(y, x), {shares}, {4 * _SECTIONS})"
     searching = points.groupBy(*keys).agg(
-        F.expr(f"coalesce({quantiles}, array_repeat({default}D, {len(_SHARES)})) AS slopes")
+        F.expr("min(try_divide(y, x)) AS low"),
+        F.expr("try_divide(sum(x * y), sum(x * x)) AS centre"),
+        F.expr("max(try_divide(y, x)) AS high"),
     )
-    searching = checkpointed(searching)
+    searching = checkpointed(searching.fillna(default, ["low", "centre", "high"]))
 
     fitted = []
     while not fitted or not searching.isEmpty():
-        probes = _probe(lookup(points, searching, keys, "inner"), keys, softness)
+        offsets = _LATER_PROBES if fitted else _FIRST_PROBES
+        probes = _probe(lookup(points, searching, keys, "inner"), keys, offsets, softness)
         narrowed = checkpointed(_narrow(probes, tolerance))
         fitted.append(narrowed.where("converged").select(*keys, "n", "best.slope", "best.loss"))
-        searching = narrowed.where("NOT converged").selectExpr(
-            *keys, f"transform({shares}, share -> (1 - share) * low + share * high) AS slopes"
-        )
+        searching = narrowed.where("NOT converged").select(*keys, "low", "centre", "high")
     return reduce(DataFrame.unionByName, fitted)
 
 
-def _probe(points: DataFrame, keys: Sequence[str], softness: float) -> DataFrame:
-    """Sum up the loss and its derivative at each of a key's ascending ``slopes``."""
-    positions = range(len(_SHARES))
-    distances = [f"hypot({softness}D, y - slopes[{i}] * x) AS distance_{i}" for i in positions]
-    probes = ", ".join(
-        f"struct(sum(distance_{i}) AS loss, max(slopes[{i}]) AS slope, "
-        f"sum((slopes[{i}] * x - y) / distance_{i} * x) AS derivative)"
-        for i in positions
+def _probe(
+    points: DataFrame, keys: Sequence[str], offsets: Sequence[float], softness: float
+) -> DataFrame:
+    """Sum up the loss and its derivative at each of the ``offsets`` in a key's interval."""
+    distances, probes = [], []
+    for i, offset in enumerate(offsets):
+        slope = f"({1 - abs(offset)}D * centre + {abs(offset)}D * {'low' if offset < 0 else 'high'})"
+        distances.append(f"hypot({softness}D, {slope} * x - y) AS distance_{i}")
+        probes.append(
+            f"struct(sum(distance_{i}) AS loss, {slope} AS slope, "
+            f"sum(({slope} * x - y) / distance_{i} * x) AS derivative)"
+        )
+    return (
+        points.selectExpr("*", *distances)
+        .groupBy(*keys, "low", "centre", "high")
+        .agg(F.expr("count(*) AS n"), F.expr(f"array({', '.join(probes)}) AS probes"))
+        .select(*keys, "n", "probes")
     )
-    grouped = points.selectExpr("*", *distances).groupBy(*keys)
-    return grouped.agg(F.expr("count(*) AS n"), F.expr(f"array({probes}) AS probes"))
 
 
 def _narrow(probes: DataFrame, tolerance: float) -> DataFrame:
@@ -93,13 +101,11 @@ def _narrow(probes: DataFrame, tolerance: float) -> DataFrame:
     """
     n_falling = "size(filter(probes, probe -> probe.derivative < 0))"
     gain = "least(abs(below.derivative), abs(above.derivative)) * (high - low)"
-    can_narrow = "low < low / 2 + high / 2 AND low / 2 + high / 2 < high"
+    converged = f"{gain} <= {tolerance}D * (best.loss - {gain}) OR centre IN (low, high)"
     return (
-        probes.selectExpr("*", f"least(greatest({n_falling}, 1), {_SECTIONS}) AS turn")
+        probes.selectExpr("*", f"least(greatest({n_falling}, 1), size(probes) - 1) AS turn")
         .selectExpr("* EXCEPT (probes, turn)", "probes[turn - 1] AS below", "probes[turn] AS above")
         .selectExpr("*", "below.slope AS low", "above.slope AS high", "least(below, above) AS best")
-        .selectExpr(
-            "* EXCEPT (below, above)",
-            f"{gain} <= {tolerance}D * (best.loss - {gain}) OR NOT ({can_narrow}) AS converged",
-        )
+        .selectExpr("*", "low / 2 + high / 2 AS centre")
+        .selectExpr("* EXCEPT (below, above)", f"{converged} AS converged")
     )

@@ -1,4 +1,4 @@
-"""The parameters that several jobs share, unless a caller passes others."""
+"""The constants that define the jobs' results, most of which a caller can override."""
 
 from tidewheel.functions.time import MILLISECOND, SECOND
 
@@ -12,3 +12,5 @@ FIRES = "v > 50"
 WATERMARK_INTERVAL_US = 2_500 * MILLISECOND
 # The multiplier before any update.
 START_MULTIPLIER = 2
+# The result by which an update shows up among the scores, whether or not it was accepted.
+UPDATE_MARKER = 999

@@ -40,7 +40,8 @@ def parse_frames(
         frames = batch.cached(batch.rows)
         batch.append_split(frames, "status = 'ok'", PARSED_FRAMES, QUARANTINED_FRAMES)
 
-    parsed = RAW_FRAMES.read_stream(spark, raw_frames).withColumn("frame", parse_frame("payload"))
+    stream = RAW_FRAMES.read_stream(spark, raw_frames, any_order=True)
+    parsed = stream.withColumn("frame", parse_frame("payload"))
     return for_each_batch(parsed.selectExpr("* EXCEPT (frame)", "frame.*"), output, handle, every)
 
 

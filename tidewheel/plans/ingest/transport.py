@@ -39,7 +39,8 @@ def relay_readings(
     spark: SparkSession, readings: str, output: str, *, every: str | None = None
 ) -> StreamingQuery:
     """Pass each record of a stream of readings on exactly once."""
-    return append_to_folder(READINGS.read_stream(spark, readings), output, COPIES, every)
+    stream = READINGS.read_stream(spark, readings, any_order=True)
+    return append_to_folder(stream, output, COPIES, every)
 
 
 @query
@@ -63,7 +64,7 @@ def split_readings(
     def handle(batch: MicroBatch) -> None:
         batch.append_split(batch.rows, "is_above", ABOVE, REST)
 
-    records = all_records(READINGS.read_stream(spark, readings))
+    records = all_records(READINGS.read_stream(spark, readings, any_order=True))
     tested = records.selectExpr("seq", "v", "parity", f"({condition}) AS is_above")
     return for_each_batch(tested, output, handle, every)
 

@@ -1 +1 @@
-"""Records that go round a feedback loop until they may leave."""
+"""Records that pass through a feedback loop until they may leave."""

@@ -25,7 +25,7 @@ UNFINISHED_WITH_KEY = Output("unfinished", FINISHED_BY_KEY.schema)
 
 
 def _pairs(spark: SparkSession, readings: str) -> DataFrame:
-    records = valued_records(READINGS.read_stream(spark, readings))
+    records = valued_records(READINGS.read_stream(spark, readings, any_order=True))
     return records.selectExpr("seq", "parity", "v AS x", "v AS y")
 
 

@@ -31,8 +31,8 @@ FEED_SCORES = Output(
 )
 
 
-def _changes(spark: SparkSession, feed_params: str) -> DataFrame:
-    return FEED_PARAMS.read_stream(spark, feed_params).selectExpr(
+def _changes(feed_params: DataFrame) -> DataFrame:
+    return feed_params.selectExpr(
         "feed_id",
         "change_id",
         f"{ARRIVAL_US} AS arrival_us",
@@ -58,8 +58,8 @@ def keep_feed_settings(
         Last(column).aggregate(["changed_us", "change_id"]).alias(column)
         for column in (*START_SETTINGS, "changed_us")
     ]
-    settings = _changes(spark, feed_params).groupBy("feed_id").agg(*newest)
-    return for_each_change(settings, output, handle, every)
+    changes = _changes(FEED_PARAMS.read_stream(spark, feed_params, any_order=True))
+    return for_each_change(changes.groupBy("feed_id").agg(*newest), output, handle, every)
 
 
 @query
@@ -95,7 +95,8 @@ def score_by_feed(
 
     records = all_records(READINGS.read_stream(spark, readings))
     data = records.select("feed_id", "arrival_us", "seq", "v")
-    return for_each_batch(connect(data, _changes(spark, feed_params)), output, handle, every)
+    control = _changes(FEED_PARAMS.read_stream(spark, feed_params))
+    return for_each_batch(connect(data, control), output, handle, every)
 
 
 @query

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewheel.operators.rows import labelled_union
 from tidewheel.operators.windows import with_window
 from tidewheel.plans.catalog import job, query
-from tidewheel.plans.defaults import START_MULTIPLIER, WINDOW_US
+from tidewheel.plans.defaults import START_MULTIPLIER, UPDATE_MARKER, WINDOW_US
 from tidewheel.plans.scoring.updates import accepted_updates
 from tidewheel.sinks.outputs import Output
 from tidewheel.sources.deliveries import by_arrival
@@ -25,9 +25,6 @@ from tidewheel.streaming.replay import replay
 from tidewheel.streaming.runner import MicroBatch, for_each_batch
 from tidewheel.streaming.windows import window_totals
 
-# The result by which an update shows up among the scores, whether or not it was accepted.
-UPDATE_MARKER = 999
-
 ECHOED_READINGS = Output("readings", READINGS.schema)
 ECHOED_UPDATES = Output("param_updates", PARAM_UPDATES.schema)
 RESULTS = Output("results", "kind string, id bigint, result bigint")

@@ -11,7 +11,7 @@ from tidewheel.operators.blocks import cut
 from tidewheel.operators.running import Last, Min, Sum, running
 from tidewheel.plans.catalog import job, query
 from tidewheel.plans.defaults import START_MULTIPLIER
-from tidewheel.session import scratch_folder
+from tidewheel.session import checkpointed, scratch_folder
 from tidewheel.sinks.outputs import Output
 from tidewheel.sinks.versioned import VersionedTable
 from tidewheel.sources.deliveries import hourly_loads
@@ -80,10 +80,8 @@ def changed_intervals(stored: DataFrame, updates: DataFrame) -> DataFrame:
         F.expr("max(stored_id) AS stored_id"),
         F.expr("max(to_us) AS stored_to_us"),
     )
-    age = F.expr(f"coalesce(-from_us, {INT64_MAX})")
-    newest_first = cut(
-        winners.withColumn("age", age), [], ["age"], like=candidates.withColumn("age", age)
-    )
+    aged = checkpointed(winners.selectExpr("*", f"coalesce(-from_us, {INT64_MAX}) AS age"))
+    newest_first = cut(aged, [], ["age"])
     intervals = running(newest_first, to_us=Min("from_us", before=True)).rows
     return intervals.where("NOT (update_id <=> stored_id AND to_us <=> stored_to_us)")
 

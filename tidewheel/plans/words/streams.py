@@ -52,7 +52,8 @@ def keep_word_counts(
     def handle(batch: MicroBatch) -> None:
         batch.upsert(LATEST_COUNTS, batch.rows)
 
-    tokens = tokenize(TEXT_LINES.read_stream(spark, text_lines), "line_text", ["line_id"])
+    lines = TEXT_LINES.read_stream(spark, text_lines, any_order=True)
+    tokens = tokenize(lines, "line_text", ["line_id"])
     counts = tokens.groupBy("word").agg(
         F.expr("count(*) AS n"),
         F.expr("min(line_id) AS first_line_id"),
@@ -144,7 +145,7 @@ def track_heavy_words(
         tokens = tokenize(spread(batch.rows), "line_text")
         batch.store(HEAVY_WORDS, frequent_keys(batch, "counters", tokens, "word", share, counters))
 
-    lines = TEXT_LINES.read_stream(spark, text_lines).select("line_text")
+    lines = TEXT_LINES.read_stream(spark, text_lines, any_order=True).select("line_text")
     return for_each_batch(lines, output, handle, every)
 
 

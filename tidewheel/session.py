@@ -5,10 +5,14 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewheel.folders import FileSystem
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -31,11 +35,13 @@ MIN_SPLIT_ROWS = Setting("spark.tidewheel.minSplitRows", 100_000)
 # The most values that a task collects into one array.
 PAGE_ROWS = Setting("spark.tidewheel.pageRows", 500_000)
 # The largest lookup table that is broadcast.
-BROADCAST_BYTES = Setting("spark.tidewheel.broadcastBytes", 64 * 1024 * 1024)
+BROADCAST_BYTES = Setting("spark.tidewheel.broadcastBytes", 64 * 1024**2)
 # The most parameter updates that an as-of join broadcasts.
 BROADCAST_UPDATES = Setting("spark.tidewheel.broadcastUpdates", 200_000)
-# The number of micro-batches in which a stored log is replayed.
-DELIVERIES = Setting("spark.tidewheel.deliveries", 2)
+# The size of input files at which a backlog or a replay is divided into more micro-batches.
+BATCH_BYTES = Setting("spark.tidewheel.batchBytes", 256 * 1024**3)
+# The fewest micro-batches in which a stored log is replayed.
+MIN_DELIVERIES = Setting("spark.tidewheel.minDeliveries", 2)
 
 
 def build_session(app_name: str = "tidewheel") -> SparkSession:
@@ -45,6 +51,7 @@ def build_session(app_name: str = "tidewheel") -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 
@@ -77,6 +84,16 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tidewheel-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Yield a new location in the shared folder, and remove what was written there afterwards."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        FileSystem(spark, folder).remove(folder)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)

@@ -2,29 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewheel.folders import FileSystem
 from tidewheel.functions.time import HOUR, window_start
-from tidewheel.session import DELIVERIES, scratch_folder
+from tidewheel.session import temporary_folder
 from tidewheel.sources.tables import ARRIVAL_US
 
-# Looks at one log and returns, for the rows of that or a related log, the number of their delivery.
-Schedule = Callable[[DataFrame], Column]
+# Takes a log and the number of deliveries that its size calls for. Returns, for the rows of that
+# or a related log, the number of their delivery.
+Schedule = Callable[[DataFrame, int], Column]
 
 
 def in_order_of(position: str) -> Schedule:
     """Deliver consecutive ranges of the integer expression ``position``, of similar size."""
 
-    def schedule(log: DataFrame) -> Column:
-        count = DELIVERIES.get(log.sparkSession)
+    def schedule(log: DataFrame, count: int) -> Column:
         shares = ", ".join(f"{(index + 1) / count}D" for index in range(count))
         ends = log.selectExpr(f"percentile_approx({position}, array({shares}), {20 * count})")
-        passed = [f"int({position} > {end}L)" for end in (ends.first()[0] or [])[:-1]]
-        return F.expr(" + ".join(passed) or "0")
+        return F.expr(_ends_passed(position, (ends.first()[0] or [])[:-1]))
 
     return schedule
 
@@ -33,21 +32,35 @@ by_arrival = in_order_of(ARRIVAL_US)
 by_seq = in_order_of("seq")
 
 
-def hourly(log: DataFrame) -> Column:
-    """Deliver one UTC hour of arrivals at a time, numbered by its start in microseconds."""
+def hourly(log: DataFrame, count: int) -> Column:
+    """Deliver one UTC hour of arrivals at a time, whatever its size."""
     return window_start(ARRIVAL_US, HOUR)
 
 
-def write_deliveries(log: DataFrame, file_format: str = "parquet") -> dict[int, str]:
+def write_deliveries(log: DataFrame, root: str, file_format: str = "parquet") -> dict[int, str]:
     """Divide ``log`` by its integer column ``delivery`` in one pass; return each one's folder."""
-    root = scratch_folder(log.sparkSession)
     log.write.save(root, file_format, partitionBy="delivery")
     names = FileSystem(log.sparkSession, root).names(f"{root}/delivery=*")
     return dict(sorted((int(name.partition("=")[2]), f"{root}/{name}") for name in names))
 
 
 def hourly_loads(log: DataFrame, time_us: str = ARRIVAL_US) -> Iterator[tuple[int, DataFrame]]:
-    """Yield the start and the rows of each UTC hour of the log, oldest first."""
-    hours = write_deliveries(log.withColumn("delivery", window_start(time_us, HOUR)))
-    for hour_us, folder in hours.items():
-        yield hour_us, log.sparkSession.read.schema(log.schema).parquet(folder)
+    """Yield the start and the rows of each UTC hour of the log, oldest first.
+
+    The rows can be read until the iteration ends.
+    """
+    spark = log.sparkSession
+    with temporary_folder(spark) as root:
+        hours = write_deliveries(log.withColumn("delivery", window_start(time_us, HOUR)), root)
+        for hour_us, folder in hours.items():
+            yield hour_us, spark.read.schema(log.schema).parquet(folder)
+
+
+def _ends_passed(position: str, ends: Sequence[int], n_before: int = 0) -> str:
+    """Return SQL that counts the ascending ``ends`` below ``position``, by nested halving."""
+    if not ends:
+        return str(n_before)
+    middle = len(ends) // 2
+    earlier = _ends_passed(position, ends[:middle], n_before)
+    later = _ends_passed(position, ends[middle + 1 :], n_before + middle + 1)
+    return f"IF({position} > {ends[middle]}L, {later}, {earlier})"

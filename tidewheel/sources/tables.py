@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tidewheel.folders import FileSystem
+from tidewheel.session import BATCH_BYTES
 
 # The arrival time of a message in any of the logs, as a SQL expression in epoch microseconds.
 ARRIVAL_US = "unix_micros(arrival_ts)"
@@ -46,17 +47,24 @@ class Table:
             raise SchemaMismatch(f"{path} holds ({found}), but {self.name} is ({self.schema})")
         return declared
 
-    def read_stream(self, spark: SparkSession, path: str) -> DataFrame:
-        """Follow the table as a stream. Each micro-batch takes all the files that are new."""
-        return _follow(spark, spark.readStream.format("parquet").schema(self.schema), path)
+    def read_stream(self, spark: SparkSession, path: str, *, any_order: bool = False) -> DataFrame:
+        """Follow the table as a stream.
+
+        Files that appear together are in no order among themselves, so a micro-batch takes all
+        that are new. Only for a job that accepts rows in ``any_order`` is a backlog divided.
+        """
+        reader = spark.readStream.format("parquet").schema(self.schema)
+        return _follow(spark, reader, path, any_order)
 
 
 def read_line_stream(spark: SparkSession, path: str) -> DataFrame:
-    """Follow a folder of plain UTF-8 text files as a stream with the column ``line_text``."""
-    return _follow(spark, spark.readStream.format("text"), path).toDF("line_text")
+    """Follow a folder of plain UTF-8 text files, in any order, as the column ``line_text``."""
+    return _follow(spark, spark.readStream.format("text"), path, any_order=True).toDF("line_text")
 
 
-def _follow(spark: SparkSession, reader: DataStreamReader, path: str) -> DataFrame:
+def _follow(spark: SparkSession, reader: DataStreamReader, path: str, any_order: bool) -> DataFrame:
+    if any_order:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES.get(spark))
     if FileSystem(spark, path).is_file(path):
         # A file stream takes a folder or a glob, but not the name of one file.
         folder, slash, name = path.rpartition("/")

@@ -5,6 +5,8 @@ Occurrences are combined before the shuffle, so the commonest key costs no more
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,25 +65,26 @@ def frequent_keys(
 ) -> DataFrame:
     """Return the keys that may make up ``share`` of all occurrences so far, with an ``estimate``.
 
-    The state is a Misra-Gries summary of at most ``counters`` rows, merged as in Agarwal et al.,
+    The state is a Misra-Gries summary of at most ``counters`` keys, merged as in Agarwal et al.,
     "Mergeable Summaries" (2012). After N occurrences, an estimate is never too high and at most
     ``N / (counters + 1)`` too low, and no key that has the share is missed.
     """
     if not 1 / (counters + 1) < share <= 1:
         raise ValueError(f"{counters} counters cannot find the keys with a share of {share}")
-    added = batch.cached(grouped_sums(occurrences, [key], estimate="1"))
-    summary = state_table(name, added)
-    merged = grouped_sums(added.unionByName(batch.state(summary)), [key], estimate="estimate")
+    ones = occurrences.selectExpr(key, "1L AS estimate")
+    summary = state_table(name, ones)
+    counts = ones.unionByName(batch.state(summary))
+    merged = batch.cached(grouped_sums(counts, [key], estimate="estimate"))
 
-    first_left_out = merged.orderBy(F.desc("estimate")).offset(counters).first()
+    # Lowering all counts by that of the first key that has no counter leaves few enough.
+    known = merged.where(f"{key} IS NOT NULL")
+    first_left_out = known.orderBy(F.desc("estimate")).offset(counters).first()
     cutoff = first_left_out["estimate"] if first_left_out else 0
-    kept = merged.selectExpr(key, f"estimate - {cutoff} AS estimate").where("estimate > 0")
-    batch.store(summary, kept)
+    kept = known.selectExpr(key, f"estimate - {cutoff} AS estimate").where("estimate > 0")
 
-    own = added.selectExpr("coalesce(sum(estimate), 0) AS n_seen", f"{cutoff}L AS max_error")
-    ledger = state_table(f"{name}_totals", own)
-    totals = grouped_sums(
-        own.unionByName(batch.state(ledger)), [], n_seen="n_seen", max_error="max_error"
-    )
-    batch.store(ledger, totals)
-    return kept.where(F.col("estimate") >= totals.selectExpr(f"{share} * n_seen - max_error").scalar())
+    # One more row, with a null key, holds all that was taken off, so the summary adds up to N.
+    taken_off = f"IF({key} IS NULL, estimate, least(estimate, {cutoff}))"
+    totals = grouped_sums(merged, [], seen="estimate", taken_off=taken_off).fillna(0).first()
+    batch.store(summary, kept.union(batch.spark.sql(f"SELECT NULL, {totals.taken_off}L")))
+    max_error = totals.taken_off / (counters + 1)
+    return kept.where(f"estimate >= {math.floor(share * totals.seen - max_error)}")

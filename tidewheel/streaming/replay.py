@@ -1,18 +1,19 @@
 """Run a streaming job over stored logs, to backfill its outputs or to try it out.
 
-The logs are cut into consecutive deliveries. Each is moved into the job's input folders in turn,
-and the job is started, works it off and stops, as it would under a scheduler.
+The logs are copied into consecutive deliveries. Each is moved into the job's input folders in
+turn, and the job is started, works it off and stops, as it would under a scheduler.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewheel.folders import FileSystem
-from tidewheel.session import scratch_folder
+from tidewheel.session import BATCH_BYTES, MIN_DELIVERIES, scratch_folder, temporary_folder
 from tidewheel.sources.deliveries import Schedule, write_deliveries
 from tidewheel.sources.tables import Table
 
@@ -25,23 +26,29 @@ def replay(
 ) -> str:
     """Feed ``tables`` to ``job`` delivery by delivery, and return its output folder."""
     logs = [table.load(spark, data_dir) for table in tables]
-    delivery = schedule(logs[0])
-    return feed(spark, job, [write_deliveries(log.withColumn("delivery", delivery)) for log in logs])
-
-
-def feed(spark: SparkSession, job: StreamJob, logs: Sequence[Mapping[int, str]]) -> str:
-    """Hand ``job`` the numbered delivery folders of each input; return its output folder."""
-    root = scratch_folder(spark)
-    files = FileSystem(spark, root)
-    inputs = [f"{root}/input-{index}" for index in range(len(logs))]
-    output = f"{root}/output"
-    for folder in inputs:
-        files.create(folder)
-    for number in sorted(set().union(*logs)):
-        for deliveries, folder in zip(logs, inputs):
-            if number in deliveries:
-                files.move(deliveries[number], f"{folder}/{number}")
-        job(spark, *inputs, output).awaitTermination()
+    n_bytes = sum(FileSystem(spark, data_dir).size(table.path(data_dir)) for table in tables)
+    count = max(MIN_DELIVERIES.get(spark), math.ceil(n_bytes / BATCH_BYTES.get(spark)))
+    delivery = schedule(logs[0], count)
+    return feed(job, [log.withColumn("delivery", delivery) for log in logs])
+
+
+def feed(job: StreamJob, logs: Sequence[DataFrame], file_format: str = "parquet") -> str:
+    """Feed ``logs`` to ``job`` by their integer column ``delivery``; return its output folder."""
+    spark = logs[0].sparkSession
+    output = scratch_folder(spark)
+    with temporary_folder(spark) as root:
+        files = FileSystem(spark, root)
+        waiting = {}
+        for index, log in enumerate(logs):
+            inbox = f"{root}/input-{index}"
+            files.create(inbox)
+            waiting[inbox] = write_deliveries(log, f"{root}/waiting-{index}", file_format)
+
+        for number in sorted(set().union(*waiting.values())):
+            for inbox, deliveries in waiting.items():
+                if number in deliveries:
+                    files.move(deliveries[number], f"{inbox}/{number}")
+            job(spark, *waiting, output).awaitTermination()
     return output
 
 

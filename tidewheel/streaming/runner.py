@@ -22,6 +22,12 @@ _DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
+# In update mode a batch without input has no output, and counting the rows of a large state would
+# double its reads.
+_FOR_UPDATES = {
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 _starting = threading.Lock()
 
 
@@ -135,8 +141,7 @@ def for_each_change(
             changes.write.format("noop").mode("append").save()
 
     writer = aggregation.writeStream.outputMode("update").foreachBatch(process)
-    no_idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    return _start(aggregation.sparkSession, writer, output, every, no_idle_batches)
+    return _start(aggregation.sparkSession, writer, output, every, _FOR_UPDATES)
 
 
 def append_to_folder(

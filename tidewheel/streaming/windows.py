@@ -125,6 +125,9 @@ def window_aggregates(
     def combine(partials: DataFrame) -> DataFrame:
         return partials.groupBy(*group).agg(merged(aggregator, ["_part"])).withColumn("_part", part)
 
-    partials = accumulate(cut(records, group, [order]), value, aggregator).withColumn("_part", part)
-    accumulators, is_open = hold_open_window(batch, name, partials, combine)
+    if aggregator.add_all:
+        partials = records.groupBy(*group).agg(aggregator.add_all(F.expr(value)).alias("acc"))
+    else:
+        partials = accumulate(cut(records, group, [order]), value, aggregator)
+    accumulators, is_open = hold_open_window(batch, name, partials.withColumn("_part", part), combine)
     return finished(accumulators.drop("_part"), aggregator), is_open
