@@ -15,7 +15,8 @@ DEFAULTS = {"a": 2, "b": None}
 
 def test_lookup_keeps_every_fact(session):
     facts = keyed_rows("even_ids")
-    joined = lookup(frame(session, facts), frame(session, LABELS.items(), ("key", "label")), ["key"])
+    table = frame(session, LABELS.items(), ("key", "label"))
+    joined = lookup(frame(session, facts), table, ["key"])
     assert rows(joined) == in_order((*fact, LABELS.get(fact[0])) for fact in facts)
 
 

@@ -14,8 +14,8 @@ repeatable = settings(database=None, deadline=None, derandomize=True, max_exampl
 
 def levels_before(steps, batch_size):
     first, keep, added = zip(*steps)
-    zeros = [0.0] * len(steps)
-    table = pa.table({"_first": first, "_keep": keep, "x": added, "_kept": zeros, "x_before": zeros})
+    results = dict.fromkeys(["_kept", "x_before"], [0.0] * len(steps))
+    table = pa.table({"_first": first, "_keep": keep, "x": added, **results})
     scanned = pa.Table.from_batches(kernels.follow_levels(table.to_batches(batch_size), ["x"]))
     return scanned["x_before"].to_pylist(), scanned["_kept"].to_pylist()
 

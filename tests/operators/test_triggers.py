@@ -9,7 +9,7 @@ from tidewheel.operators.blocks import cut
 from tidewheel.operators.histories import emit_when
 from tidewheel.operators.marks import spaced_marks
 from tidewheel.operators.running import Sum, running
-from tidewheel.operators.segments import as_pieces, cut_at_firings, cut_at_silences
+from tidewheel.operators.segments import cut_at_firings, cut_at_silences, with_is_due
 
 
 def test_emit_when_gives_the_whole_history_at_each_firing(keyed, monkeypatch):
@@ -34,18 +34,21 @@ def test_cut_at_firings_delivers_each_value_once(keyed):
     given, blocks = keyed
     expected = []
     for key, _, values in by_key(given):
-        ends = sorted({n for n, v in enumerate(values, 1) if v > 95} | {len(values)})
+        ends = [n for n, v in enumerate(values, 1) if v > 95]
         for number, (start, end) in enumerate(zip([0, *ends], ends), 1):
-            expected.append((key, number, text(values[start:end]), values[end - 1] > 95))
+            expected.append((key, number, text(values[start:end]), end - start))
 
-    segments = cut_at_firings(blocks.with_rows(as_pieces(blocks.rows, "v")), "v > 95", "seq")
-    assert rows(segments, "key", "firing_no", "text", "is_complete") == expected
+    due = blocks.with_rows(with_is_due(blocks.rows, ["key"], "seq", "v > 95")).where("is_due")
+    counted = running(due, n_fired=Sum("int(v > 95)"))
+    assert rows(cut_at_firings(counted, "v", "v > 95", n=Sum("1"))) == expected
 
 
 def test_silence_must_exceed_the_limit_to_cut(session):
     times = list(accumulate(31 if index % 70 == 0 else 30 for index in range(210)))
-    records = frame(session, [(at, at, v) for v, at in enumerate(times)], ("first_us", "last_us", "v"))
-    segments = cut_at_silences(cut(as_pieces(records, "v"), [], ["first_us"]), 30)
+    pieces = frame(session, enumerate(times), ("v", "at")).selectExpr(
+        "at AS first_us", "at AS last_us", "string(v) AS text", "1 AS n"
+    )
+    segments = cut_at_silences(cut(pieces, [], ["first_us"]), 30)
     assert rows(segments, "first_us", "last_us", "n", "text") == [
         (times[start], times[start + 69], 70, text(range(start, start + 70)))
         for start in (0, 70, 140)

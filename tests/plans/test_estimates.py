@@ -107,8 +107,8 @@ def test_lag_quantiles_are_off_by_half_a_percent_at_most(tables):
                 PARTITION BY run_id ORDER BY seq RANGE UNBOUNDED PRECEDING EXCLUDE GROUP) AS lag_us
             FROM readings)
         LEFT JOIN feeds USING (feed_id) WHERE lag_us IS NOT NULL GROUP BY ALL"""
-    summaries = rows(approx_lag_quantiles(*tables))
-    for (site, hour_us, lags), summary in zip(rows(run_sql(sql, tables[1])), summaries, strict=True):
+    exact, summaries = rows(run_sql(sql, tables[1])), rows(approx_lag_quantiles(*tables))
+    for (site, hour_us, lags), summary in zip(exact, summaries, strict=True):
         assert summary[:4] == (site, hour_us, len(lags), max(lags))
         for share, quantile in zip((0.5, 0.95, 0.99), summary[4:]):
             assert np.mean(np.array(lags) < quantile) <= share + 0.005

@@ -62,7 +62,8 @@ def test_word_counts_are_not_doubled_by_a_rerun(spark, table, output):
 
 
 def test_a_stop_between_the_two_branches_loses_and_repeats_nothing(spark, tmp_path, output):
-    readings = deliver(tmp_path / "in", "readings", [reading(1, 51), reading(2, 50), reading(3, None)])
+    given = [reading(1, 51), reading(2, 50), reading(3, None)]
+    readings = deliver(tmp_path / "in", "readings", given)
     with killed_after(1):
         transport.split_readings(spark, readings, output).awaitTermination()
     transport.split_readings(spark, readings, output).awaitTermination()
@@ -148,13 +149,13 @@ def test_corrections_update_the_wrong_scores_once(spark, table, output):
     assert spark.read.parquet(f"{output}/live_scores/changes-2").isEmpty()
 
 
-def test_a_countdown_goes_on_from_the_last_stored_stage(spark, table, output):
+def test_a_countdown_goes_on_from_the_pairs_stored_last(spark, table, output):
     pairs = table("int_pairs", (1, 0, 5), (2, 0, 11), (3, 0, 99), (4, 0, None))
     with killed_after(2):
-        stored_loops.work_off_pairs(spark, pairs, output, max_passes=5, max_stages=4)
+        stored_loops.work_off_pairs(spark, pairs, output, max_passes=5, max_rounds=4)
     stored = files_in(output, "progress")
 
-    ended = stored_loops.work_off_pairs(spark, pairs, output, max_passes=5, max_stages=4)
+    ended = stored_loops.work_off_pairs(spark, pairs, output, max_passes=5, max_rounds=4)
     assert rows(ended, "pair_id", "y", "passes", "finished") == [
         (1, 0, 5, True),
         (2, 0, 11, True),

@@ -3,11 +3,15 @@
 import random
 import time
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
+import pytest
+
 from tests.support.results import rows
 from tests.support.streams import run_in_batches
 from tests.support.tables import deliver, reading, write_table
+from tidewheel.functions.aggregators import checksum, moments
 from tidewheel.functions.time import SECOND
 from tidewheel.plans.histories.streams import STRETCHES, flush_idle_histories
 from tidewheel.plans.ingest.cleaning import FIRST_DELIVERIES, drop_redelivered
@@ -17,7 +21,10 @@ from tidewheel.plans.watermarks.streams import monitor_window_lag
 from tidewheel.plans.windows.arrival_time import VALUE_LISTS, list_window_values
 from tidewheel.plans.windows.wall_clock import WALL_CLOCK_SUMS, sum_by_wall_clock
 from tidewheel.plans.words.streams import HEAVY_WORDS, track_heavy_words
+from tidewheel.sources.tables import READINGS
 from tidewheel.streaming.monitor import LAG_METRICS
+from tidewheel.streaming.runner import for_each_batch
+from tidewheel.streaming.windows import window_aggregates
 
 
 def test_a_silent_key_leaves_the_state(spark, tmp_path):
@@ -28,7 +35,7 @@ def test_a_silent_key_leaves_the_state(spark, tmp_path):
     assert rows(STRETCHES.read(spark, output, where="batch != 'open'"), "run_id") == [(1,)]
 
 
-def test_a_running_query_removes_its_old_state_and_leaves_the_session_alone(spark, tmp_path, output):
+def test_a_query_removes_its_old_state_and_leaves_the_session_alone(spark, tmp_path, output):
     settings = spark.conf.getAll
     readings = deliver(tmp_path / "readings", "readings", [])
     stream = list_window_values(spark, readings, output, every="0 seconds")
@@ -43,6 +50,30 @@ def test_a_running_query_removes_its_old_state_and_leaves_the_session_alone(spar
     assert spark.conf.getAll == settings
 
 
+@pytest.mark.parametrize(
+    ("aggregator", "expected"),
+    [
+        pytest.param(checksum, (3, "00048fbb"), id="order-sensitive"),
+        pytest.param(moments, (3, 3, 14 / 3), id="all at once"),
+        pytest.param(lambda: replace(moments(), add_all=None), (3, 3, 14 / 3), id="one by one"),
+    ],
+)
+def test_an_open_window_keeps_a_custom_accumulator(spark, tmp_path, aggregator, expected):
+    results = []
+
+    def handle(batch):
+        windows = window_aggregates(batch, "open_window", batch.rows, [], "seq", "v", aggregator())
+        results.append(rows(windows.drop("window_us", "is_open")))
+
+    def job(spark, readings, output):
+        records = READINGS.read_stream(spark, readings).selectExpr("0L AS window_us", "seq", "v")
+        return for_each_batch(records, output, handle)
+
+    batches = {"readings": [reading(2, 2), reading(1, 1)]}, {"readings": [reading(3, 6)]}
+    run_in_batches(spark, job, tmp_path, *batches)
+    assert results[-1] == [pytest.approx(expected)]
+
+
 def test_saved_totals_are_taken_over_once(spark, tmp_path, output):
     saves = [(2, 1, 0, 0, 100, None), (1, 1, 0, 0, 5, None), (3, 9, 0, 0, 70, None)]
     for record in (reading(1, 2), reading(2, 4), reading(3, 6, feed=9)):
@@ -56,7 +87,8 @@ def test_saved_totals_are_taken_over_once(spark, tmp_path, output):
 def test_repeats_are_recognized_after_a_stop(spark, tmp_path):
     first = [reading(2, 5), reading(1, 5), reading(3, None), reading(4, 5, at=None)]
     second = [*first, reading(5, 5, arrived=9_999), reading(6, None), reading(7, 5, at=None)]
-    output = run_in_batches(spark, drop_redelivered, tmp_path, {"readings": first}, {"readings": second})
+    batches = {"readings": first}, {"readings": second}
+    output = run_in_batches(spark, drop_redelivered, tmp_path, *batches)
     assert rows(FIRST_DELIVERIES.read(spark, output), "seq") == [(1,), (3,), (4,), (7,)]
 
 
@@ -64,12 +96,15 @@ def test_a_copy_in_a_later_batch_is_not_learned_twice(spark, tmp_path):
     first, second = (1, None, 0, 10, 60.0), (2, None, 0, 1, 0.0)
     batches = {"outcomes": [first, first]}, {"outcomes": [first, second]}
     output = run_in_batches(spark, learn_online, tmp_path, *batches)
-    assert rows(ONLINE_PREDICTIONS.read(spark, output)) == [(1, None, 2.0, 20.0), (2, None, 4.0, 4.0)]
+    predictions = rows(ONLINE_PREDICTIONS.read(spark, output))
+    assert predictions == [(1, None, 2.0, 20.0), (2, None, 4.0, 4.0)]
 
 
 def test_heavy_words_keep_their_bounds_with_few_counters(spark, tmp_path):
     rng = random.Random(0)
-    topics = [[f"w{int(rng.paretovariate(0.6)) + shift}" for _ in range(3_000)] for shift in (0, 3, 50)]
+    topics = [
+        [f"w{int(rng.paretovariate(0.6)) + shift}" for _ in range(3_000)] for shift in (0, 3, 50)
+    ]
     batches = [{"text_lines": [(0, 0, 0, " ".join(words))]} for words in topics]
     output = run_in_batches(spark, track_heavy_words, tmp_path, *batches, share=0.03, counters=59)
 

@@ -127,12 +127,6 @@ def test_word_counts_run_on_from_file_to_file(session, tmp_path, output):
         (folder / f"{number}.txt").write_text(text, encoding="utf-8")
         words.count_words_as_they_come(session, str(folder), output).awaitTermination()
 
-    assert rows(words.RUNNING_COUNTS.read(session, output, where="batch = 0")) == [
-        ("be", 1),
-        ("be", 2),
-        ("not", 1),
-        ("or", 1),
-        ("to", 1),
-        ("to", 2),
-    ]
-    assert rows(words.RUNNING_COUNTS.read(session, output, where="batch = 1")) == [("b", 1), ("to", 3)]
+    first, second = (words.RUNNING_COUNTS.read(session, output, f"batch = {n}") for n in (0, 1))
+    assert rows(first) == [("be", 1), ("be", 2), ("not", 1), ("or", 1), ("to", 1), ("to", 2)]
+    assert rows(second) == [("b", 1), ("to", 3)]

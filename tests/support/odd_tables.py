@@ -12,13 +12,13 @@ from tidewheel.functions.values import INT32_MAX, INT32_MIN
 
 FEED_IDS = [7, 7, 7, None, -3, 2**62, 11, 12, 404]
 ODD_VALUES = [None, None, 0, 50, 51, -1, -3, -4, 100, 101, 500, INT32_MIN, INT32_MAX]
-WORDS = ["the", "the", "THE", "Ko'va--KO_2", "größe", "İx", "K9", "éa", "мир", "a_b", "🙂"]
-SEPARATORS = [" ", " ", "\t", " ", ", ", "\r", "\n"]
+WORDS = ["the", "the", "THE", "Ko'va--KO_2", "größe", "İx", "\u212a9", "e\u0301a", "мир", "a_b", "🙂"]
+SEPARATORS = [" ", " ", "\t", "\u00a0", ", ", "\r", "\n"]
 PAYLOADS = [
     *("1741111200000,42", " 5,-7\r\n", "0,-0", "007,0000000000000000000000012", "1,2147483647"),
     *("1,-2147483648", "1,2147483648", "1,-2147483649", "1," + "9" * 60, "12345678901234,1"),
-    *(None, "", " \t\r\n", " 1,2", "1,2 ", "1,2\x0b", "1,+2", "-1,2", "1, 2", "1,2.0"),
-    *("1,", ",2", "1,2,3", "1,2\n3,4", "time,value", "1,٣"),
+    *(None, "", " \t\r\n", "\u00a01,2", "1,2\u2028", "1,2\x0b", "1,+2", "-1,2", "1, 2", "1,2.0"),
+    *("1,", ",2", "1,2,3", "1,2\n3,4", "time,value", "1,\u0663"),
 ]
 
 

@@ -27,8 +27,10 @@ def assert_same_table(actual, expected):
     assert rows(actual, *exact) == rows(expected, *exact)
     order = [(name, "ascending") for name in exact]
     for name in set(expected.column_names) - set(exact):
-        doubles = [table.sort_by(order)[name].to_pylist() for table in (actual, expected)]
-        assert doubles[0] == pytest.approx(doubles[1], rel=1e-9, abs=1e-6)
+        found, wanted = (table.sort_by(order)[name] for table in (actual, expected))
+        assert found.is_null() == wanted.is_null()
+        close_enough = pytest.approx(wanted.drop_null().to_pylist(), rel=1e-9, abs=1e-6)
+        assert found.drop_null().to_pylist() == close_enough
 
 
 def plan_of(df):

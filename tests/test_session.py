@@ -18,7 +18,7 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert first.startswith(spark.conf.get(CHECKPOINT_DIR))
 
 
-@pytest.mark.parametrize("master", ["yarn", "k8s://https://cluster.example", "local-cluster[2,1,1]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://cluster.example", "local-cluster[2,1,1]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         shared_folder(session_without_folder(master))

@@ -8,9 +8,10 @@ from __future__ import annotations
 import argparse
 import inspect
 import signal
-import threading
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor, wait
+import sys
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, get_args, get_type_hints
 
 from pyspark.sql import SparkSession
@@ -38,7 +39,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_commands(jobs, all_jobs(), _run_job)
     queries = kinds.add_parser("query", help="run a query over a folder of tables")
     for command in _add_commands(queries, all_queries(), _run_query):
-        command.add_argument("--output", help="write the result to this folder; else show its start")
+        command.add_argument("--output", help="write the result here rather than show its start")
     return parser
 
 
@@ -46,8 +47,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command line. On wrong arguments, print the usage and exit before Spark starts."""
     arguments = vars(build_parser().parse_args(argv))
     run, function = arguments.pop("run"), arguments.pop("function")
-    spark = build_session(f"tidewheel {function.__name__}")
-    _stoppable(spark, lambda: run(spark, function, **arguments))
+    run(build_session(f"tidewheel {function.__name__}"), function, **arguments)
 
 
 def _add_commands(
@@ -56,7 +56,8 @@ def _add_commands(
     commands = parser.add_subparsers(required=True, metavar="name")
     for name, function in functions.items():
         description = inspect.getdoc(function)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(run=run, function=function)
         _add_parameters(command, function)
     return list(commands.choices.values())
@@ -78,9 +79,10 @@ def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> Non
 
 
 def _run_job(spark: SparkSession, job: Callable, **arguments: Any) -> None:
-    started = job(spark, **arguments)
-    if isinstance(started, StreamingQuery):
-        started.awaitTermination()
+    with _stopping_on_signal(spark):
+        started = job(spark, **arguments)
+        if isinstance(started, StreamingQuery):
+            started.awaitTermination()
 
 
 def _run_query(spark: SparkSession, query: Callable, output: str | None, **arguments: Any) -> None:
@@ -91,22 +93,28 @@ def _run_query(spark: SparkSession, query: Callable, output: str | None, **argum
         Output(query.__name__, schema_of(result)).replace(result, output)
 
 
-def _stoppable(spark: SparkSession, work: Callable[[], None]) -> None:
-    """Do ``work``. On a stop signal, end its streams and cancel its Spark jobs.
+@contextmanager
+def _stopping_on_signal(spark: SparkSession) -> Iterator[None]:
+    """Let a stop signal end the running streams cleanly, or the process if there are none.
 
     Outputs appear only when they are complete, so the same command can be run again afterwards.
     """
-    requested = threading.Event()
-    handlers = {number: signal.signal(number, lambda *_: requested.set()) for number in STOP_SIGNALS}
-    try:
+
+    def stop_streams() -> bool:
+        streams = spark.streams.active
+        for stream in streams:
+            stream.stop()
+        return bool(streams)
+
+    def on_signal(number: int, _frame: object) -> None:
+        # This thread's connection to Spark is in the middle of a call, so another one has to ask.
         with ThreadPoolExecutor(1) as pool:
-            running = pool.submit(work)
-            while wait([running], timeout=0.2).not_done:
-                if requested.is_set():
-                    for stream in spark.streams.active:
-                        stream.stop()
-                    spark.sparkContext.cancelAllJobs()
-        running.result()
+            if not pool.submit(stop_streams).result():
+                sys.exit(128 + number)
+
+    previous = {number: signal.signal(number, on_signal) for number in STOP_SIGNALS}
+    try:
+        yield
     finally:
-        for number, handler in handlers.items():
+        for number, handler in previous.items():
             signal.signal(number, handler)

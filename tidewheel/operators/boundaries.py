@@ -101,8 +101,8 @@ class LargeKeys:
 
         df = df.selectExpr("*", f"{position} AS _position", f"0 AS {name}")
         for level in reversed(range(len(points).bit_length())):
-            step = 2**level
-            pivots = json.dumps([dict(zip(fields, point)) for point in points[step - 1 :: 2 * step]])
+            visited = points[2**level - 1 :: 2 ** (level + 1)]
+            pivots = json.dumps([dict(zip(fields, point)) for point in visited])
             pivot = f"get(from_json('{pivots}', 'array<{point_type}>'), {name})"
             df = df.withColumn(name, F.expr(f"2 * {name} + IF(_position >= {pivot}, 1, 0)"))
         return df.drop("_position")

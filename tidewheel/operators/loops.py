@@ -87,7 +87,8 @@ def trace(df: DataFrame, loop: Loop, max_passes: int, *, shared: bool = False) -
         lambda states: loop.goes_on(states[0], max_passes),
         max_passes,
     )
-    passes = _with_outcome(df, loop, newest_first, shared).withColumn("_pass", F.explode("_outcome"))
+    courses = _with_outcome(df, loop, newest_first, shared)
+    passes = courses.withColumn("_pass", F.explode("_outcome"))
     results = {"pass_no": F.col("_pass._passes"), **loop.columns(F.col("_pass"))}
     return passes.withColumns(results).drop("_outcome", "_pass")
 

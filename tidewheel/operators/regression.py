@@ -80,7 +80,8 @@ def _probe(
     """Sum up the loss and its derivative at each of the ``offsets`` in a key's interval."""
     distances, probes = [], []
     for i, offset in enumerate(offsets):
-        slope = f"({1 - abs(offset)}D * centre + {abs(offset)}D * {'low' if offset < 0 else 'high'})"
+        end = "low" if offset < 0 else "high"
+        slope = f"({1 - abs(offset)}D * centre + {abs(offset)}D * {end})"
         distances.append(f"hypot({softness}D, {slope} * x - y) AS distance_{i}")
         probes.append(
             f"struct(sum(distance_{i}) AS loss, {slope} AS slope, "

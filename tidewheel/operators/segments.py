@@ -1,46 +1,41 @@
-"""Histories that are cleared: cut a key's values into consecutive segments.
-
-These operators work on *pieces*: rows with a ``text`` of one or more joined values and ``n``, how
-many those are. A record is a piece of one value. What a stream has left over from earlier
-micro-batches is a longer piece that sorts first, so tables and streams share the operators.
-"""
+"""Histories that are cleared: cut a key's values into consecutive segments."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidewheel.operators.blocks import Blocks
 from tidewheel.operators.folds import joined_values
-from tidewheel.operators.running import Max, Sum, running
-
+from tidewheel.operators.joins import lookup
+from tidewheel.operators.running import Max, Sum, Total, running
 
-def as_pieces(records: DataFrame, value: str) -> DataFrame:
-    """Turn records into pieces of one value each. ``value`` must not be null."""
-    return records.selectExpr("*", f"string({value}) AS text", "1L AS n")
 
+def with_is_due(records: DataFrame, keys: Sequence[str], order: str, fires: str) -> DataFrame:
+    """Add ``is_due``: whether the record or a later one of its key meets ``fires``."""
+    last_firings = records.where(fires).groupBy(*keys).agg(F.expr(f"max({order}) AS _last"))
+    is_due = f"({order} <= _last) IS TRUE AS is_due"
+    return lookup(records, last_firings, keys).selectExpr("* EXCEPT (_last)", is_due)
 
-def cut_at_firings(pieces: Blocks, fires: str, record_id: str, fired: str = "0") -> DataFrame:
-    """End a segment with each piece that meets ``fires``.
 
-    Returns the keys, ``firing_no``, ``n``, ``text``, the greatest ``record_id`` and
-    ``is_complete``, which is false for the values left over after the key's last firing.
+def cut_at_firings(counted: Blocks, value: str, fires: str, **totals: Total) -> DataFrame:
+    """End a segment with each record that meets ``fires``.
 
-    Args:
-        fired: how many firings a piece stands for that took place before this input.
+    The records carry ``n_fired``, the running count of those that do. Returns the keys,
+    ``firing_no``, the segment's values as ``text`` and its ``totals``.
     """
-    own = f"IF({fires}, 1, 0)"
-    numbered = running(pieces, firing_no=Sum(f"{own} + {fired}")).with_columns(
-        firing_no=f"firing_no - {own} + 1"
-    )
-    totals = {"n": Sum("n"), record_id: Max(record_id), "is_complete": Max(f"{own} = 1")}
-    return joined_values(numbered, "text", by=["firing_no"], **totals)
+    numbered = counted.with_columns(firing_no=f"n_fired + IF({fires}, 0, 1)")
+    return joined_values(numbered, value, by=["firing_no"], **totals)
 
 
 def cut_at_silences(pieces: Blocks, idle_us: int) -> DataFrame:
-    """Begin a segment wherever a key has been silent for more than ``idle_us``.
+    """Join a key's pieces into longer ones, except across a silence of more than ``idle_us``.
 
-    Pieces are in time order, and carry the times of their first and last value in ``first_us``
-    and ``last_us``. Returns the segments as pieces of the same form.
+    A piece has a ``text`` of joined values, their number ``n``, and the times of the first and the
+    last in ``first_us`` and ``last_us``. A record is a piece of one value, and what a stream has
+    left over from earlier micro-batches is a longer one. Pieces must be in time order.
     """
     gaps = running(pieces, _previous=Max("last_us", before=True))
     starts = running(gaps, _start=Max(f"IF(first_us - _previous <= {idle_us:d}, NULL, first_us)"))

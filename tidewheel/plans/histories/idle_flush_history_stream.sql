@@ -1,6 +1,7 @@
 WITH gaps AS (
     SELECT run_id, v::BIGINT % 2 AS parity, epoch_us(arrival_ts) AS arrival_us, seq, v,
-           arrival_us - lag(arrival_us) OVER (PARTITION BY run_id, parity ORDER BY arrival_us) AS gap
+           arrival_us
+               - lag(arrival_us) OVER (PARTITION BY run_id, parity ORDER BY arrival_us) AS gap
     FROM readings
     WHERE v IS NOT NULL
 ), stretches AS (

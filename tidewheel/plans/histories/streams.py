@@ -22,7 +22,8 @@ FEED_KEYS = ["feed_id", "parity"]
 
 FIRINGS = Output("firings", "run_id bigint, parity bigint, n bigint, seq bigint, history string")
 PURGED_FIRINGS = Output(
-    "firings", "feed_id bigint, parity bigint, firing_no bigint, seq bigint, n bigint, history string"
+    "firings",
+    "feed_id bigint, parity bigint, firing_no bigint, seq bigint, n bigint, history string",
 )
 CLOSED_GROUPS = Output(
     "groups",
@@ -84,7 +85,7 @@ def purging_threshold_history_stream(spark: SparkSession, data_dir: str) -> Data
 def group_by_sum(
     spark: SparkSession, readings: str, output: str, *, limit: int = 500, every: str | None = None
 ) -> StreamingQuery:
-    """Close a feed's group of records when its sum exceeds a limit. Input comes in ``seq`` order."""
+    """Close a feed's group of records once its sum passes a limit. Input comes in ``seq`` order."""
 
     def handle(batch: MicroBatch) -> None:
         groups = groups_by_sum(batch, "open_groups", batch.rows, ["feed_id"], "seq", "v", limit)
@@ -117,13 +118,13 @@ def flush_idle_histories(
     """
 
     def handle(batch: MicroBatch) -> None:
-        stretches, is_open = idle_stretches(
+        stretches = idle_stretches(
             batch, "open_stretches", batch.rows, RUN_KEYS, ("arrival_us", "seq"), "v", idle_us
         )
-        batch.append_closed(STRETCHES, stretches, is_open)
+        batch.append_closed(STRETCHES, stretches)
 
     records = valued_records(READINGS.read_stream(spark, readings))
-    return for_each_batch(records.select(*RUN_KEYS, "arrival_us", "seq", "v"), output, handle, every)
+    return for_each_batch(records.drop("feed_id", "event_us"), output, handle, every)
 
 
 @query

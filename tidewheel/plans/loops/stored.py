@@ -34,11 +34,11 @@ def work_off_pairs(
     output: str,
     *,
     max_passes: int = MAX_PASSES,
-    max_stages: int = 10,
+    max_rounds: int = 10,
 ) -> DataFrame:
-    """Count stored pairs down in stages of ``max_passes``, and store them after each stage.
+    """Count stored pairs down by ``max_passes`` at a time, and store them after each such round.
 
-    Started again with the same output folder, the job goes on after the last stored stage. Pairs
+    Started again with the same output folder, the job goes on from what it stored last. Pairs
     that are unfinished at the end, or have no counter, are set aside in a table of their own.
     """
     fresh = _widened(INT_PAIRS.read(spark, int_pairs)).selectExpr(
@@ -46,20 +46,20 @@ def work_off_pairs(
     )
     waiting, without_counter = split_by(fresh, "y IS NOT NULL")
     publisher = Publisher(spark, output)
-    for stage in range(1, max_stages + 1):
+    for number in range(1, max_rounds + 1):
         if waiting.isEmpty():
             break
         advanced = iterate(spread(waiting), COUNTDOWN, max_passes)
-        counted = advanced.selectExpr("* EXCEPT (rounds)", f"{stage} AS rounds")
-        publisher.publish(PROGRESS.batch(counted, stage))
-        waiting = PROGRESS.read(spark, output, f"batch = {stage} AND NOT finished")
+        counted = advanced.selectExpr("* EXCEPT (rounds)", f"{number} AS rounds")
+        publisher.publish(PROGRESS.batch(counted, number))
+        waiting = PROGRESS.read(spark, output, f"batch = {number} AND NOT finished")
     unfinished = SET_ASIDE.replace(waiting.unionByName(without_counter), output)
     return PROGRESS.read(spark, output, "finished").unionByName(unfinished)
 
 
 @query
 def resume_pair_countdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair after at most ten stages of a hundred passes, with how many of each it took."""
+    """Every pair after at most ten times a hundred passes, with how many it took."""
     return work_off_pairs(spark, INT_PAIRS.path(data_dir), scratch_folder(spark))
 
 
@@ -70,7 +70,8 @@ def countdown_trace(
     """Every pair after every pass of its countdown, with the branch that it then took."""
     pairs = _widened(spread(INT_PAIRS.load(spark, data_dir).where("y IS NOT NULL")))
     passes = trace(pairs, COUNTDOWN, max_passes, shared=True)
-    return passes.selectExpr("pair_id", "pass_no", "x", "y", "IF(finished, 'done', 'again') AS name")
+    branch = "IF(finished, 'done', 'again') AS name"
+    return passes.selectExpr("pair_id", "pass_no", "x", "y", branch)
 
 
 @query

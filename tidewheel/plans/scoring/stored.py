@@ -15,7 +15,7 @@ from tidewheel.sinks.versioned import VersionedTable
 from tidewheel.sources.records import all_records, stamped_records, valued_records
 from tidewheel.sources.tables import PARAM_UPDATES, READINGS
 
-BACKFILLED_SCORES = Output("scores", "seq bigint, update_id bigint, multiplier bigint, score bigint")
+FINAL_SCORES = Output("scores", "seq bigint, update_id bigint, multiplier bigint, score bigint")
 LIVE_SCORES = VersionedTable(
     "live_scores", "seq bigint, event_us bigint, v bigint, live_score bigint, score bigint", ["seq"]
 )
@@ -54,7 +54,7 @@ def backfill_scores(
     records = with_issued_update(
         all_records(READINGS.read(spark, readings)), PARAM_UPDATES.read(spark, param_updates)
     )
-    return BACKFILLED_SCORES.replace(records.selectExpr("*", "v * multiplier AS score"), output)
+    return FINAL_SCORES.replace(records.selectExpr("*", "v * multiplier AS score"), output)
 
 
 @query

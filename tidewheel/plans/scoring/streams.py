@@ -90,8 +90,8 @@ def sum_scores(
 
     def handle(batch: MicroBatch) -> None:
         scores = with_window(_scored(batch, *sides(batch)), "arrival_us", window_us)
-        sums, is_open = window_totals(batch, "open_window", scores, ["parity"], n="1", total="score")
-        batch.append_closed(SCORE_SUMS, sums, is_open)
+        sums = window_totals(batch, "open_window", scores, ["parity"], n="1", total="score")
+        batch.append_closed(SCORE_SUMS, sums)
 
     records = valued_records(READINGS.read_stream(spark, readings))
     data = records.select("arrival_us", "seq", "parity", "v")

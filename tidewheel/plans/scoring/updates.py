@@ -59,7 +59,7 @@ def audit_updates(spark: SparkSession, param_updates: str, output: str) -> DataF
 
 @query
 def update_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct update with the outcome of its coin toss and the multiplier that then holds."""
+    """Every distinct update with the outcome of its coin toss and the multiplier after it."""
     return audit_updates(spark, PARAM_UPDATES.path(data_dir), scratch_folder(spark))
 
 

@@ -56,7 +56,7 @@ def ordered_fold_checksum(spark: SparkSession, data_dir: str, *, seed: int = SUM
 
 @query
 def wraparound_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each feed and parity, whether and from when a 32-bit running sum would have been wrong."""
+    """For each feed and parity, whether and from when a 32-bit running sum would go wrong."""
     records = valued_records(READINGS.load(spark, data_dir))
     sums = running(cut(records, ["feed_id", "parity"], ["seq"]), so_far=Sum("v")).rows
     is_wrong = f"so_far NOT BETWEEN {INT32_MIN} AND {INT32_MAX}"

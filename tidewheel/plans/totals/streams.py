@@ -53,8 +53,10 @@ def smooth_feeds(
     """
 
     def handle(batch: MicroBatch) -> None:
-        keep, added = f"1 - {weight}D", f"IF(n = 1, v, {weight}D * v)"
-        levels = rolling_levels(batch, "levels", batch.rows, ["feed_id"], "seq", keep, smoothed=added)
+        added = f"IF(n = 1, v, {weight}D * v)"
+        levels = rolling_levels(
+            batch, "levels", batch.rows, ["feed_id"], "seq", keep=f"1 - {weight}D", smoothed=added
+        )
         batch.append(SMOOTHED_LEVELS, levels)
 
     records = valued_records(READINGS.read_stream(spark, readings))

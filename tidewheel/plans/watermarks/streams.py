@@ -51,7 +51,8 @@ def emit_histories_with_lag(
         numbered = running_sums(batch, "lengths", lagged, ["run_id", "parity"], "seq", n="1")
         batch.append(RECORD_LAGS, batch.cached(numbered.rows))
         shown = ["seq", "watermark_us", "lag_us"]
-        batch.append(LAGGED_FIRINGS, growing_histories(batch, "pages", numbered, "v", "fires", shown))
+        firings = growing_histories(batch, "pages", numbered, "v", "fires", shown)
+        batch.append(LAGGED_FIRINGS, firings)
 
     records = valued_records(READINGS.read_stream(spark, readings))
     tested = records.selectExpr("* EXCEPT (feed_id)", f"({fires}) IS TRUE AS fires")

@@ -60,13 +60,11 @@ def aggregate_parity_windows(
     """
 
     def handle(batch: MicroBatch) -> None:
-        windows, is_open = window_lists(
-            batch, "open_window", batch.rows, ["parity"], "seq", "v", i=Sum("v")
-        )
+        windows = window_lists(batch, "open_window", batch.rows, ["parity"], "seq", "v", i=Sum("v"))
         batch.append(SOURCE_VALUES, batch.rows.withColumnRenamed("v", "i"))
-        batch.append_closed(SUMS, windows, is_open)
-        batch.append_closed(SEEDED_SUMS, windows.withColumn("i", seeded("i", seed)), is_open)
-        batch.append_closed(ALL_VALUES, windows.withColumnRenamed("text", "vs"), is_open)
+        batch.append_closed(SUMS, windows)
+        batch.append_closed(SEEDED_SUMS, windows.withColumn("i", seeded("i", seed)))
+        batch.append_closed(ALL_VALUES, windows.withColumnRenamed("text", "vs"))
 
     records = _windowed_records(spark, readings, window_us, "parity")
     return for_each_batch(records, output, handle, every)
@@ -92,10 +90,8 @@ def list_window_values(
     """Collect each window's values into one ordered list per parity."""
 
     def handle(batch: MicroBatch) -> None:
-        lists, is_open = window_lists(
-            batch, "open_window", batch.rows, ["parity"], "seq", "v", n=Sum("1")
-        )
-        batch.append_closed(VALUE_LISTS, lists.withColumnRenamed("text", "vs"), is_open)
+        lists = window_lists(batch, "open_window", batch.rows, ["parity"], "seq", "v", n=Sum("1"))
+        batch.append_closed(VALUE_LISTS, lists.withColumnRenamed("text", "vs"))
 
     records = _windowed_records(spark, readings, window_us, "parity")
     return for_each_batch(records, output, handle, every)
@@ -120,12 +116,12 @@ def accumulate_window_sums(
     """Sum each window per parity, and keep a running total over those sums."""
 
     def handle(batch: MicroBatch) -> None:
-        sums, is_open = window_totals(batch, "open_window", batch.rows, ["parity"], total="v")
-        closed = f"NOT ({is_open})"
+        sums = window_totals(batch, "open_window", batch.rows, ["parity"], total="v")
+        closed = "NOT is_open"
         totals = running_sums(
             batch, "totals", sums, ["parity"], "window_us", settled=closed, running_total="total"
         )
-        batch.append_closed(RUNNING_TOTALS, totals.rows, is_open)
+        batch.append_closed(RUNNING_TOTALS, totals.rows)
 
     records = _windowed_records(spark, readings, window_us, "parity").drop("seq")
     return for_each_batch(records, output, handle, every)
@@ -145,13 +141,14 @@ def describe_feeds_hourly(
     """Compute each feed's mean and variance per hour, as a user-defined aggregate."""
 
     def handle(batch: MicroBatch) -> None:
-        hours, is_open = window_aggregates(
+        hours = window_aggregates(
             batch, "open_window", batch.rows, ["feed_id"], "seq", "v", moments()
         )
         names = {"window_us": "hour_us", "mean": "mean_v", "variance": "variance_v"}
-        batch.append_closed(HOURLY_MOMENTS, hours.withColumnsRenamed(names), is_open)
+        batch.append_closed(HOURLY_MOMENTS, hours.withColumnsRenamed(names))
 
-    return for_each_batch(_windowed_records(spark, readings, HOUR, "feed_id"), output, handle, every)
+    records = _windowed_records(spark, readings, HOUR, "feed_id")
+    return for_each_batch(records, output, handle, every)
 
 
 @query

@@ -33,7 +33,7 @@ def event_time_window_aggregates(
 
 @query
 def window_rollup(spark: SparkSession, data_dir: str, *, seed: int = SUM_SEED) -> DataFrame:
-    """Counts and sums per parity in event-time windows of 4 seconds, a minute, an hour and a day."""
+    """Sums per parity in event-time windows of 4 seconds, a minute, an hour and a day."""
     records = stamped_records(READINGS.load(spark, data_dir))
     sums = rolled_up_sums(records, "event_us", ROLLUP_SIZES_US, ["parity"], n="1", total="v")
     in_seconds = sums.selectExpr(f"size_us DIV {SECOND} AS size_s", "* EXCEPT (size_us)")
@@ -55,8 +55,9 @@ def event_vs_arrival_windows(
         }
     )
     pairs = grouped_sums(records, ["by_event", "by_arrival", "parity"], n="1", total="v")
+    in_both_senses = "stack(2, true, by_event, false, by_arrival) AS (is_event, window_us)"
     return grouped_sums(
-        pairs.selectExpr("*", "stack(2, true, by_event, false, by_arrival) AS (is_event, window_us)"),
+        pairs.selectExpr("*", in_both_senses),
         ["window_us", "parity"],
         event_n="IF(is_event, n, 0)",
         event_total="IF(is_event, total, 0)",

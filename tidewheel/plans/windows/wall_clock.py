@@ -34,8 +34,8 @@ def sum_by_wall_clock(
     """
 
     def handle(batch: MicroBatch) -> None:
-        sums, is_open = window_totals(batch, "open_window", batch.rows, ["parity"], n="1", total="v")
-        batch.append_closed(WALL_CLOCK_SUMS, sums, is_open)
+        sums = window_totals(batch, "open_window", batch.rows, ["parity"], n="1", total="v")
+        batch.append_closed(WALL_CLOCK_SUMS, sums)
 
     records = valued_records(READINGS.read_stream(spark, readings)).select("parity", "v")
     clocked = with_window(records, "unix_micros(current_timestamp())", window_us)

@@ -83,9 +83,9 @@ def rank_words(
 
     def handle(batch: MicroBatch) -> None:
         tokens = tokenize(spread(batch.rows), "line_text", ["window_us"])
-        counts, is_open = window_totals(batch, "counts", tokens, ["word"], n="1")
-        top = first_rows(counts, ["window_us"], "n DESC, word", places)
-        batch.append_closed(TOP_WORDS, top, is_open)
+        counts = window_totals(batch, "counts", tokens, ["word"], n="1")
+        top = first_rows(counts, ["window_us", "is_open"], "n DESC, word", places)
+        batch.append_closed(TOP_WORDS, top)
 
     lines = with_window(TEXT_LINES.read_stream(spark, text_lines), ARRIVAL_US, window_us)
     return for_each_batch(lines.select("window_us", "line_text"), output, handle, every)

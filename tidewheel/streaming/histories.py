@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tidewheel.operators.blocks import Blocks
 from tidewheel.operators.histories import history_pages, whole_histories
-from tidewheel.operators.segments import as_pieces, cut_at_firings, cut_at_silences
+from tidewheel.operators.rows import split_by
+from tidewheel.operators.running import Max, Sum
+from tidewheel.operators.segments import cut_at_firings, cut_at_silences, with_is_due
 from tidewheel.sinks.outputs import Output, schema_of
-from tidewheel.streaming.keyed import after_state, state_table
+from tidewheel.streaming.keyed import after_state, running_sums, state_table
 from tidewheel.streaming.runner import MicroBatch
 
 
@@ -41,21 +43,18 @@ def purging_histories(
 ) -> DataFrame:
     """Emit and clear a key's values at each record that meets ``fires``.
 
-    Returns the keys, ``firing_no``, the firing record's ``order``, ``n`` and ``history``.
+    Returns the keys, ``firing_no``, the firing record's ``order``, ``n`` and ``history``. Records
+    that no firing follows wait in the state as plain rows, so a key that never fires is never
+    gathered in one place.
     """
-    pieces = as_pieces(records, value).selectExpr(
-        *keys, order, "text", "n", f"({fires}) AS fires", "0L AS fired"
-    )
-    table = state_table(name, pieces.drop(order, "fires"), keys)
-    blocks = after_state(batch.state(table, pieces), pieces, keys, [order])
-    histories = cut_at_firings(blocks, "fires", order, "fired")
-    changed = batch.cached(histories.where(f"{order} IS NOT NULL"))
+    waiting = state_table(name, records)
+    rows = batch.cached(with_is_due(records.unionByName(batch.state(waiting)), keys, order, fires))
+    due, still_waiting = split_by(rows, "is_due")
+    batch.store(waiting, still_waiting)
 
-    pending = "struct(text, n, firing_no - 1 AS fired)"
-    emptied = "struct(string(NULL) AS text, 0L AS n, firing_no AS fired)"
-    newest = F.expr(f"max_by(IF(is_complete, {emptied}, {pending}), firing_no) AS rest")
-    batch.upsert(table, changed.groupBy(*keys).agg(newest).select(*keys, "rest.*"))
-    return changed.where("is_complete").selectExpr(*keys, "firing_no", order, "n", "text AS history")
+    counted = running_sums(batch, f"{name}_counts", due, keys, order, n_fired=f"IF({fires}, 1, 0)")
+    histories = cut_at_firings(counted, value, fires, n=Sum("1"), **{order: Max(order)})
+    return histories.withColumnRenamed("text", "history")
 
 
 def idle_stretches(
@@ -66,24 +65,29 @@ def idle_stretches(
     order: tuple[str, str],
     value: str,
     idle_us: int,
-) -> tuple[DataFrame, str]:
+) -> DataFrame:
     """Collect each key's values until it has been silent for more than ``idle_us``.
 
     ``order`` names the records' time and id. The newest time in the stream is the clock for all
     keys, so a silent key leaves the state without sending anything more.
 
-    Returns the stretches that this batch closed or left open (the keys, ``first_us``,
-    ``last_us``, ``n`` and ``history``), and the condition that holds for the open ones.
+    Returns the stretches that this batch closed or left open: the keys, ``first_us``,
+    ``last_us``, ``n``, ``history`` and ``is_open``.
     """
     time_us, record_id = order
-    pieces = as_pieces(records, value).selectExpr(
-        *keys, f"{time_us} AS first_us", f"{time_us} AS last_us", record_id, "text", "n"
+    pieces = records.selectExpr(
+        *keys,
+        record_id,
+        f"{time_us} AS first_us",
+        f"{time_us} AS last_us",
+        f"string({value}) AS text",
+        "1L AS n",
     )
     table = state_table(name, pieces.drop(record_id))
     blocks = after_state(batch.state(table), pieces, keys, ["first_us", record_id])
-    stretches = batch.cached(cut_at_silences(blocks, idle_us))
 
     now = pieces.agg(F.max("last_us")).first()[0]
-    is_open = "true" if now is None else f"last_us >= {now - idle_us}"
-    batch.store(table, stretches.where(is_open))
-    return stretches.selectExpr(*keys, "first_us", "last_us", "n", "text AS history"), is_open
+    is_open = F.expr("true" if now is None else f"last_us >= {now - idle_us}")
+    stretches = batch.cached(cut_at_silences(blocks, idle_us)).withColumn("is_open", is_open)
+    batch.store(table, stretches.where("is_open"))
+    return stretches.withColumnRenamed("text", "history")

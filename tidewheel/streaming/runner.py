@@ -70,13 +70,13 @@ class MicroBatch:
         for table, branch in zip((met, other), split_by(rows, condition)):
             self.append(table, branch)
 
-    def append_closed(self, table: Output, rows: DataFrame, is_open: str) -> None:
-        """Append the rows that are final, and show the others in the partition ``batch=open``.
+    def append_closed(self, table: Output, rows: DataFrame) -> None:
+        """Append the final rows, and show those flagged ``is_open`` in partition ``batch=open``.
 
         The table is thus complete whenever the input ends. The next batch replaces the open
         partition, so it has to bring those rows again.
         """
-        still_open, closed = split_by(rows, is_open)
+        still_open, closed = split_by(rows, "is_open")
         self._writes.append(table.batch(still_open, "open", replaces=True))
         self.append(table, closed)
 

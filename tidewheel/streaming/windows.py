@@ -1,8 +1,14 @@
-"""Tumbling windows on a stream. A window is named by its start, in the column ``window_us``."""
+"""Tumbling windows on a stream. A window is named by its start, in the column ``window_us``.
+
+Rows that come in any order need a watermark to close their windows. For rows that come in the
+order of the windows' time, the first row of a window closes all those before it, so only the newest
+needs state. The functions for that case return each micro-batch's windows with the flag
+``is_open``; their other arguments are as in :mod:`tidewheel.streaming.keyed`.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -12,6 +18,7 @@ from tidewheel.operators.blocks import cut
 from tidewheel.operators.folds import accumulate, finished, joined_values, merged
 from tidewheel.operators.running import Total
 from tidewheel.operators.windows import grouped_sums, with_window
+from tidewheel.sinks.versioned import VersionedTable
 from tidewheel.streaming.keyed import state_table
 from tidewheel.streaming.runner import MicroBatch
 
@@ -46,44 +53,16 @@ def watermarked_windows(
     return watermarked.groupBy(F.window("_clock", f"{size_us:d} microseconds"), "window_us", *keys)
 
 
-def hold_open_window(
-    batch: MicroBatch,
-    name: str,
-    rows: DataFrame,
-    combine: Callable[[DataFrame], DataFrame] | None = None,
-) -> tuple[DataFrame, str]:
-    """Unite ``rows`` with those of the window that was left open, and hold the newest one open.
-
-    The stream must come in the order of the windows' time. Then the first row of a window closes
-    all the windows before it, and only the newest needs state.
-
-    Args:
-        combine: merges the held and the new rows if they are partial aggregates.
-
-    Returns:
-        The united rows, and the condition that holds for those of the open window.
-    """
-    table = state_table(name, rows)
-    rows = rows.unionByName(batch.state(table))
-    if combine:
-        rows = batch.cached(combine(rows))
-    newest = rows.agg(F.max("window_us")).first()[0]
-    is_open = "false" if newest is None else f"window_us = {newest}"
-    batch.store(table, rows.where(is_open))
-    return rows, is_open
-
-
 def window_totals(
     batch: MicroBatch, name: str, records: DataFrame, keys: Sequence[str], **sums: str
-) -> tuple[DataFrame, str]:
-    """Sum each named expression per window and key; returns as :func:`hold_open_window` does."""
+) -> DataFrame:
+    """Sum each named integer expression per window and key."""
     group = ["window_us", *keys]
-
-    def combine(partials: DataFrame) -> DataFrame:
-        return grouped_sums(partials, group, **{total: total for total in sums})
-
     amounts = records.selectExpr(*group, *(f"bigint({sql}) AS {n}" for n, sql in sums.items()))
-    return hold_open_window(batch, name, amounts, combine)
+    held = state_table(name, amounts)
+    rows = amounts.unionByName(batch.state(held))
+    totals = batch.cached(grouped_sums(rows, group, **{total: total for total in sums}))
+    return _hold_newest_window(batch, held, totals)
 
 
 def window_lists(
@@ -94,14 +73,15 @@ def window_lists(
     order: str,
     value: str,
     **totals: Total,
-) -> tuple[DataFrame, str]:
-    """List each window's values per key in ``text``; returns as :func:`hold_open_window` does.
+) -> DataFrame:
+    """List the values of each window and key in ``text``, along with any ``totals``.
 
     The open window is held as records, because ``order`` need not follow the windows' time.
     """
-    rows, is_open = hold_open_window(batch, name, records)
-    lists = joined_values(cut(rows, ["window_us", *keys], [order]), value, **totals)
-    return batch.cached(lists), is_open
+    held = state_table(name, records)
+    rows = _hold_newest_window(batch, held, records.unionByName(batch.state(held)))
+    blocks = cut(rows, ["window_us", *keys], [order])
+    return batch.cached(joined_values(blocks, value, by=["is_open"], **totals))
 
 
 def window_aggregates(
@@ -112,22 +92,28 @@ def window_aggregates(
     order: str,
     value: str,
     aggregator: Aggregator,
-) -> tuple[DataFrame, str]:
-    """Run a user-defined aggregate per window and key; returns as :func:`hold_open_window` does.
+) -> DataFrame:
+    """Run a user-defined aggregate per window and key.
 
     The open window is held as one accumulator per key, so the aggregator must be able to merge.
     """
     if aggregator.merge is None:
         raise ValueError("an aggregate over stream windows needs a merge function")
     group = ["window_us", *keys]
-    part = F.expr(f"{batch.id}L")
-
-    def combine(partials: DataFrame) -> DataFrame:
-        return partials.groupBy(*group).agg(merged(aggregator, ["_part"])).withColumn("_part", part)
-
     if aggregator.add_all:
-        partials = records.groupBy(*group).agg(aggregator.add_all(F.expr(value)).alias("acc"))
+        fresh = records.groupBy(*group).agg(aggregator.add_all(F.expr(value)).alias("acc"))
     else:
-        partials = accumulate(cut(records, group, [order]), value, aggregator)
-    accumulators, is_open = hold_open_window(batch, name, partials.withColumn("_part", part), combine)
-    return finished(accumulators.drop("_part"), aggregator), is_open
+        fresh = accumulate(cut(records, group, [order]), value, aggregator)
+
+    held = state_table(name, fresh)
+    parts = batch.state(held).selectExpr("*", "0 AS _part").union(fresh.selectExpr("*", "1"))
+    accumulators = batch.cached(parts.groupBy(*group).agg(merged(aggregator, ["_part"])))
+    return finished(_hold_newest_window(batch, held, accumulators), aggregator)
+
+
+def _hold_newest_window(batch: MicroBatch, held: VersionedTable, rows: DataFrame) -> DataFrame:
+    """Flag the rows of the newest window as ``is_open``, and store them for the next batch."""
+    newest = rows.agg(F.max("window_us")).first()[0]
+    flagged = rows.withColumn("is_open", F.col("window_us") == F.lit(newest))
+    batch.store(held, flagged.where("is_open"))
+    return flagged
