@@ -1,14 +1,16 @@
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.keyed import SHAPES, by_key, frame, keyed_rows
-from tests.support.results import in_order, rows
+from tests.support.results import in_order, plan_of, rows
 from tests.support.sessions import session_with
 from tidewheel.operators.blocks import BLOCK, SPLIT, cut
 from tidewheel.operators.boundaries import MAX_BLOCKS
-from tidewheel.operators.running import Sum, running
+from tidewheel.operators.folds import joined_values
+from tidewheel.operators.running import Max, Sum, running
 from tidewheel.session import MIN_SPLIT_ROWS
 
 
@@ -62,6 +64,15 @@ def test_distinct_keeps_one_copy(session, shape):
     assert rows(blocks.result()) == in_order(set(given))
 
 
+@pytest.mark.parametrize("min_split_rows", [40, 10_000], ids=["split", "unsplit"])
+def test_chained_operators_shuffle_and_sort_the_rows_once(spark, min_split_rows):
+    session = session_with(spark, {MIN_SPLIT_ROWS.key: min_split_rows})
+    blocks = cut(frame(session, keyed_rows("even_ids")), ["key"], ["seq"], distinct=True)
+    peaks = running(running(blocks, total=Sum("v")), peak=Max("total"))
+    path_of_rows, _, _ = plan_of(joined_values(peaks, "v", by=["peak"])).partition("LocalTableScan")
+    assert re.findall(r"- (Sort|Exchange) ", path_of_rows) == ["Sort", "Exchange"]
+
+
 def test_order_must_be_integer_and_stay_unchanged(spark):
     df = spark.range(3).selectExpr("id", "string(id) AS name")
     with pytest.raises(ValueError, match="int or bigint"):

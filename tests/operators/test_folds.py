@@ -13,7 +13,7 @@ from tidewheel.functions.values import INT32_MAX
 from tidewheel.operators.blocks import cut
 from tidewheel.operators.folds import fold, joined_values
 from tidewheel.operators.running import Last, Sum
-from tidewheel.session import PAGE_ROWS
+from tidewheel.session import COLLECTED_VALUES, MIN_SPLIT_ROWS
 
 
 def test_joined_values_keep_order_and_skip_nulls(keyed):
@@ -45,9 +45,17 @@ def test_moments_lose_no_precision_on_large_values(keyed):
         assert row[3] == pytest.approx(pvariance(values), rel=1e-6)
 
 
+@pytest.mark.parametrize("collected", [7 * 128, 10**6], ids=["in pages", "in whole blocks"])
+def test_long_lists_are_put_together_in_order(spark, collected):
+    session = session_with(spark, {MIN_SPLIT_ROWS.key: 500, COLLECTED_VALUES.key: collected})
+    given = keyed_rows("even_ids", 3_000)
+    lists = joined_values(cut(frame(session, given), ["key"], ["seq"]), "v")
+    assert rows(lists) == [(key, text(values)) for key, _, values in by_key(given)]
+
+
 def test_fold_without_merge_goes_page_by_page(spark):
     given = keyed_rows("even_ids", 200)
-    session = session_with(spark, {**AS_IF_LARGE, PAGE_ROWS.key: 30})
+    session = session_with(spark, {**AS_IF_LARGE, COLLECTED_VALUES.key: 30 * 128})
     squaring = Aggregator(
         start=F.expr("3L"),
         add=lambda acc, value: F.pmod(acc * acc + value, F.lit(1009)),

@@ -8,7 +8,7 @@ from tidewheel import session
 # With these limits a few hundred rows take the paths that are meant for terabytes.
 AS_IF_LARGE = {
     session.MIN_SPLIT_ROWS.key: 40,
-    session.PAGE_ROWS.key: 7,
+    session.COLLECTED_VALUES.key: 128,
     session.BROADCAST_BYTES.key: 1,
     session.BROADCAST_UPDATES.key: 1,
     session.MIN_DELIVERIES.key: 3,

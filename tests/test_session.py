@@ -3,7 +3,7 @@ from unittest.mock import Mock
 import pytest
 
 from tests.support.sessions import session_with
-from tidewheel.session import CHECKPOINT_DIR, PAGE_ROWS, scratch_folder, shared_folder
+from tidewheel.session import CHECKPOINT_DIR, MIN_SPLIT_ROWS, scratch_folder, shared_folder
 
 
 def session_without_folder(master):
@@ -34,4 +34,4 @@ def test_a_local_session_gets_a_temporary_folder(tmp_path, monkeypatch):
 
 def test_settings_must_be_positive(spark):
     with pytest.raises(ValueError, match="must be positive"):
-        PAGE_ROWS.get(session_with(spark, {PAGE_ROWS.key: 0}))
+        MIN_SPLIT_ROWS.get(session_with(spark, {MIN_SPLIT_ROWS.key: 0}))

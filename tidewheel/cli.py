@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewheel.plans.catalog import all_jobs, all_queries
 from tidewheel.session import build_session
 from tidewheel.sinks.outputs import Output, schema_of
+from tidewheel.streaming.runner import stop_after_batch
 
 STOP_SIGNALS = (signal.SIGINT, signal.SIGTERM)
 
@@ -103,7 +104,7 @@ def _stopping_on_signal(spark: SparkSession) -> Iterator[None]:
     def stop_streams() -> bool:
         streams = spark.streams.active
         for stream in streams:
-            stream.stop()
+            stop_after_batch(stream)
         return bool(streams)
 
     def on_signal(number: int, _frame: object) -> None:

@@ -3,7 +3,7 @@
 ``Window.partitionBy(key).orderBy(order)`` sends a whole key to one task. The ordered operators
 in this package partition by key *and block* instead: each block is worked on by itself, and one
 summary row per block tells the later blocks what came before. Small keys are a single block and
-cost nothing extra.
+cost nothing extra. Operators that are chained on the same blocks share one shuffle and one sort.
 """
 
 from __future__ import annotations
@@ -44,8 +44,11 @@ class Blocks:
 
     @property
     def identity(self) -> tuple[str, ...]:
-        """The columns that identify one block."""
-        return (*self.keys, BLOCK, SPLIT)
+        """The columns that identify one block.
+
+        Constant labels are left out, or Spark would not see that two steps can share a shuffle.
+        """
+        return self.keys if self.keys and not self.any_split else (*self.keys, BLOCK, SPLIT)
 
     @property
     def within(self) -> str:

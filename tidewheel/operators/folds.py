@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from tidewheel.functions.aggregators import Aggregator
 from tidewheel.functions.arrays import SEPARATOR, ordered_list, ordered_text
 from tidewheel.operators.blocks import BLOCK, SPLIT, Blocks
+from tidewheel.operators.boundaries import KEYS_PER_TASK
 from tidewheel.operators.joins import join_on
 from tidewheel.operators.running import Sum, Total, running
-from tidewheel.session import PAGE_ROWS, checkpointed
+from tidewheel.session import COLLECTED_VALUES, checkpointed
+
+# Spark collects this many groups side by side in memory before it falls back to sorting.
+_GROUPS_IN_MEMORY = 128
 
 
 def joined_values(
@@ -70,6 +74,10 @@ def fold(blocks: Blocks, value: str, aggregator: Aggregator) -> DataFrame:
     return finished(accumulate(blocks, value, aggregator), aggregator)
 
 
+def _page_rows(blocks: Blocks) -> int:
+    return max(COLLECTED_VALUES.get(blocks.rows.sparkSession) // _GROUPS_IN_MEMORY, 1)
+
+
 def _reduce_in_order(
     blocks: Blocks,
     by: Sequence[str],
@@ -78,13 +86,13 @@ def _reduce_in_order(
 ) -> DataFrame:
     """Reduce rows to pages, pages to blocks and blocks to keys, skipping the steps not needed.
 
-    A page is as much as a task collects in memory at once. Only the rows and the results of
-    split keys' blocks are shuffled.
+    Pages are needed once a task has more rows than it may collect at once. Only the rows and the
+    results of split keys' blocks are shuffled.
     """
-    page_rows = PAGE_ROWS.get(blocks.rows.sparkSession)
     group = [*blocks.identity, *by]
-    if blocks.size > page_rows:
-        paged = blocks.with_columns(_page=f"row_number() OVER ({blocks.within}) DIV {page_rows}")
+    if blocks.size * KEYS_PER_TASK > COLLECTED_VALUES.get(blocks.rows.sparkSession):
+        page = f"row_number() OVER ({blocks.within}) DIV {_page_rows(blocks)}"
+        paged = blocks.with_columns(_page=page)
         pages = paged.rows.groupBy(*group, "_page").agg(*gather(blocks.order))
         parts = pages.groupBy(*group).agg(*merge(["_page"]))
     else:
@@ -92,9 +100,9 @@ def _reduce_in_order(
         rows = blocks.rows.repartition(*blocks.identity)
         parts = rows.groupBy(*group).agg(*gather(blocks.order))
 
-    whole = parts.where(f"NOT {SPLIT}").drop(BLOCK, SPLIT)
     if not blocks.any_split:
-        return whole
+        return parts.drop(BLOCK, SPLIT)
+    whole = parts.where(f"NOT {SPLIT}").drop(BLOCK, SPLIT)
     # Grouping by the flag as well keeps a key-less input from gaining a row when it is empty.
     pieced = parts.where(SPLIT).groupBy(*blocks.keys, *by, SPLIT).agg(*merge([BLOCK]))
     return whole.unionByName(pieced.drop(SPLIT))
@@ -103,8 +111,7 @@ def _reduce_in_order(
 def _accumulate_page_by_page(blocks: Blocks, value: str, aggregator: Aggregator) -> DataFrame:
     """Fold without merging: all keys advance together, by one page of values per Spark job."""
     keys = blocks.keys
-    page_rows = PAGE_ROWS.get(blocks.rows.sparkSession)
-    numbered = running(blocks, _n=Sum("1")).with_columns(_page=f"(_n - 1) DIV {page_rows}")
+    numbered = running(blocks, _n=Sum("1")).with_columns(_page=f"(_n - 1) DIV {_page_rows(blocks)}")
     pages = checkpointed(
         numbered.rows.groupBy(*keys, "_page").agg(ordered_list(value, ["_n"]).alias("_values"))
     )

@@ -16,7 +16,7 @@ from tidewheel.functions.arrays import SEPARATOR, ordered_text
 from tidewheel.operators.blocks import Blocks
 from tidewheel.operators.joins import with_keys_of
 from tidewheel.operators.running import Sum, running
-from tidewheel.session import checkpointed, parallelism
+from tidewheel.session import checkpointed, tasks_for
 
 VALUES_PER_PAGE = 512
 
@@ -54,15 +54,17 @@ def whole_histories(pages: DataFrame, keys: Sequence[str]) -> DataFrame:
     again, page by page, before their histories are cut.
     """
     fires = "size(firings) > 0"
+    firing = pages.where(fires)
+    n_values = firing.selectExpr("sum(size(firings) * last)").first()[0] or 0
     return (
-        with_keys_of(pages, pages.where(fires), keys)
+        with_keys_of(pages, firing, keys)
         .groupBy(*keys)
         .agg(
             ordered_text("text", ["last"]).alias("text"),
             F.expr(f"collect_list(firings) FILTER (WHERE {fires}) AS pages"),
         )
         .selectExpr(*keys, "text", "explode(pages) AS firings")
-        .repartition(parallelism(pages.sparkSession), *keys, F.expr("array_min(firings.n)"))
+        .repartition(tasks_for(pages.sparkSession, n_values), *keys, F.expr("array_min(firings.n)"))
         .selectExpr(*keys, "inline(firings)", "text")
         .selectExpr("* EXCEPT (text)", f"substring_index(text, '{SEPARATOR}', int(n)) AS history")
     )

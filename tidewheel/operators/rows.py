@@ -8,7 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewheel.session import MIN_SPLIT_ROWS, parallelism
+from tidewheel.session import tasks_for
+
+_PIECES_PER_TASK = 16
 
 
 def split_by(df: DataFrame, condition: str) -> tuple[DataFrame, DataFrame]:
@@ -46,13 +48,15 @@ def sorted_groups(df: DataFrame, group: Sequence[str], order: Sequence[str]) ->
 def expand_range(df: DataFrame, first: str, last: str, name: str) -> DataFrame:
     """Replace the columns ``first`` and ``last`` by one row for each number between them.
 
-    Long ranges are cut into pieces and spread over the cluster before they are expanded.
+    The ranges are measured straight away. Long ones are cut into pieces, and the pieces are spread
+    over the cluster before they are expanded.
     """
-    spark = df.sparkSession
-    step = MIN_SPLIT_ROWS.get(spark)
+    n_numbers = df.selectExpr(f"sum({last} - {first} + 1)").first()[0] or 0
+    n_tasks = tasks_for(df.sparkSession, n_numbers)
+    step = n_numbers // (n_tasks * _PIECES_PER_TASK) + 1
     pieces = df.withColumn("_from", F.expr(f"explode(sequence({first}, {last}, {step}L))"))
     numbers = F.expr(f"explode(sequence(_from, least(_from + {step - 1}, {last})))")
-    spread_out = pieces.repartition(parallelism(spark), *pieces.columns)
+    spread_out = pieces.repartition(n_tasks, *pieces.columns)
     return spread_out.withColumn(name, numbers).drop("_from", first, last)
 
 

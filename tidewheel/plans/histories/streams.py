@@ -1,10 +1,11 @@
-"""Four triggers on a keyed stream: by value, by value with clearing, by sum and by silence."""
+"""Triggers on a keyed stream, which fire on a value, on a sum or on silence."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewheel.functions.arrays import as_text
 from tidewheel.functions.time import SECOND
 from tidewheel.plans.catalog import job, query
 from tidewheel.plans.defaults import FIRES
@@ -12,7 +13,12 @@ from tidewheel.sinks.outputs import Output
 from tidewheel.sources.deliveries import by_arrival, by_seq
 from tidewheel.sources.records import valued_records
 from tidewheel.sources.tables import READINGS
-from tidewheel.streaming.histories import growing_histories, idle_stretches, purging_histories
+from tidewheel.streaming.histories import (
+    capped_histories,
+    growing_histories,
+    idle_stretches,
+    purging_histories,
+)
 from tidewheel.streaming.keyed import groups_by_sum, running_sums
 from tidewheel.streaming.replay import replay
 from tidewheel.streaming.runner import MicroBatch, for_each_batch
@@ -21,6 +27,7 @@ RUN_KEYS = ["run_id", "parity"]
 FEED_KEYS = ["feed_id", "parity"]
 
 FIRINGS = Output("firings", "run_id bigint, parity bigint, n bigint, seq bigint, history string")
+CAPPED_FIRINGS = Output("firings", "parity bigint, n bigint, seq bigint, history string")
 PURGED_FIRINGS = Output(
     "firings",
     "feed_id bigint, parity bigint, firing_no bigint, seq bigint, n bigint, history string",
@@ -35,6 +42,12 @@ STRETCHES = Output(
 )
 
 
+def _tested(spark: SparkSession, readings: str, keys: list[str], fires: str) -> DataFrame:
+    """Follow the readings, and note in ``fires`` whether each one meets that condition."""
+    records = valued_records(READINGS.read_stream(spark, readings))
+    return records.selectExpr(*keys, "seq", "v", f"({fires}) AS fires")
+
+
 @job
 def emit_histories(
     spark: SparkSession, readings: str, output: str, *, fires: str = FIRES, every: str | None = None
@@ -45,9 +58,7 @@ def emit_histories(
         numbered = running_sums(batch, "lengths", batch.rows, RUN_KEYS, "seq", n="1")
         batch.append(FIRINGS, growing_histories(batch, "pages", numbered, "v", "fires", ["seq"]))
 
-    records = valued_records(READINGS.read_stream(spark, readings))
-    tested = records.selectExpr(*RUN_KEYS, "seq", "v", f"({fires}) AS fires")
-    return for_each_batch(tested, output, handle, every)
+    return for_each_batch(_tested(spark, readings, RUN_KEYS, fires), output, handle, every)
 
 
 @query
@@ -56,6 +67,36 @@ def threshold_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return FIRINGS.read(spark, replay(spark, emit_histories, data_dir, [READINGS], by_seq))
 
 
+@job
+def emit_recent_values(
+    spark: SparkSession,
+    readings: str,
+    output: str,
+    *,
+    fires: str = FIRES,
+    length: int = 20,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Emit the last values of its parity whenever a record fires. Input comes in ``seq`` order.
+
+    State and output per firing have a fixed size, so this suits keys that never end.
+    """
+
+    def handle(batch: MicroBatch) -> None:
+        records = capped_histories(batch, "recent", batch.rows, ["parity"], "seq", "v", length)
+        firings = records.where("fires").withColumn("history", as_text("recent"))
+        batch.append(CAPPED_FIRINGS, firings)
+
+    return for_each_batch(_tested(spark, readings, ["parity"], fires), output, handle, every)
+
+
+@query
+def capped_threshold_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every value above 50, the last twenty values of its parity."""
+    output = replay(spark, emit_recent_values, data_dir, [READINGS], by_seq)
+    return CAPPED_FIRINGS.read(spark, output)
+
+
 @job
 def emit_and_clear_histories(
     spark: SparkSession, readings: str, output: str, *, fires: str = FIRES, every: str | None = None
@@ -69,9 +110,7 @@ def emit_and_clear_histories(
         firings = purging_histories(batch, "pending", batch.rows, FEED_KEYS, "seq", "v", "fires")
         batch.append(PURGED_FIRINGS, firings)
 
-    records = valued_records(READINGS.read_stream(spark, readings))
-    tested = records.selectExpr(*FEED_KEYS, "seq", "v", f"({fires}) AS fires")
-    return for_each_batch(tested, output, handle, every)
+    return for_each_batch(_tested(spark, readings, FEED_KEYS, fires), output, handle, every)
 
 
 @query

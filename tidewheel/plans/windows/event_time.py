@@ -19,7 +19,7 @@ from tidewheel.sources.records import stamped_records
 from tidewheel.sources.tables import READINGS
 from tidewheel.streaming.replay import replay
 from tidewheel.streaming.runner import MicroBatch, append_to_folder, for_each_batch
-from tidewheel.streaming.windows import ONE_WATERMARK, watermarked_windows
+from tidewheel.streaming.windows import watermarked_windows
 
 CLOSED_WINDOWS = Output("closed_windows", "window_us bigint, parity bigint, n bigint, total bigint")
 REVISED_WINDOWS = VersionedTable(
@@ -43,14 +43,14 @@ def sum_until_watermark(
     """Emit each window's sum per parity once the watermark has passed it, and drop later rows.
 
     The watermark starts at ``earliest_us`` and then follows the greatest event time of the earlier
-    micro-batches, less the delay.
+    micro-batches, less the delay. The state is only three rows per open window.
     """
     records = stamped_records(READINGS.read_stream(spark, readings))
     windows = watermarked_windows(
         records, "event_us", window_us, ["parity"], delay_us=delay_us, earliest_us=earliest_us
     )
     sums = windows.agg(F.expr("count(*) AS n"), F.expr("sum(v) AS total"))
-    return append_to_folder(sums, output, CLOSED_WINDOWS, every, ONE_WATERMARK)
+    return append_to_folder(sums, output, CLOSED_WINDOWS, every, max_state_partitions=32)
 
 
 @query

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewheel.folders import FileSystem
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -31,9 +32,9 @@ class Setting:
 
 
 # A key with fewer rows than this is not worth splitting over several tasks.
-MIN_SPLIT_ROWS = Setting("spark.tidewheel.minSplitRows", 100_000)
-# The most values that a task collects into one array.
-PAGE_ROWS = Setting("spark.tidewheel.pageRows", 500_000)
+MIN_SPLIT_ROWS = Setting("spark.tidewheel.minSplitRows", 20_000)
+# About how many values a task may hold in memory while it collects them into lists.
+COLLECTED_VALUES = Setting("spark.tidewheel.collectedValues", 2_000_000)
 # The largest lookup table that is broadcast.
 BROADCAST_BYTES = Setting("spark.tidewheel.broadcastBytes", 64 * 1024**2)
 # The most parameter updates that an as-of join broadcasts.
@@ -56,12 +57,22 @@ def build_session(app_name: str = "tidewheel") -> SparkSession:
     )
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether the session runs in a single process rather than on a cluster."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def parallelism(spark: SparkSession) -> int:
     """Return the number of tasks that a wide stage is expected to have."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shuffle_partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, n_values: int) -> int:
+    """Return how many tasks should produce ``n_values``, so that a small output has few files."""
+    return min(parallelism(spark), n_values // MIN_SPLIT_ROWS.get(spark) + 1)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -71,7 +82,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_DIR, None) or in_use
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="tidewheel-")
     if not in_use:

@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewheel.operators.blocks import Blocks
+from tidewheel.operators.blocks import Blocks, cut
 from tidewheel.operators.histories import history_pages, whole_histories
-from tidewheel.operators.rows import split_by
-from tidewheel.operators.running import Max, Sum
+from tidewheel.operators.joins import join_on
+from tidewheel.operators.rows import first_rows, split_by
+from tidewheel.operators.running import Max, Sum, recent_values, running
 from tidewheel.operators.segments import cut_at_firings, cut_at_silences, with_is_due
+from tidewheel.operators.windows import grouped_sums
 from tidewheel.sinks.outputs import Output, schema_of
 from tidewheel.streaming.keyed import after_state, running_sums, state_table
 from tidewheel.streaming.runner import MicroBatch
@@ -32,6 +34,31 @@ def growing_histories(
     return whole_histories(all_pages, numbered.keys)
 
 
+def capped_histories(
+    batch: MicroBatch,
+    name: str,
+    records: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    value: str,
+    length: int,
+) -> DataFrame:
+    """Add to each record ``n``, its number within its key, and the key's ``recent`` values.
+
+    The state is each key's last ``length`` records. The newest of them carries the key's count.
+    """
+    weighted = records.selectExpr("*", "1L AS n")
+    held = state_table(name, weighted)
+    rows = weighted.selectExpr("*", "1 AS _is_new").union(batch.state(held).selectExpr("*", "0"))
+
+    newest = first_rows(rows, keys, f"{order} DESC", length, "_age")
+    counted = join_on(newest, grouped_sums(rows, keys, _count="n"), keys, "inner")
+    batch.store(held, counted.withColumn("n", F.expr("IF(_age = 1, _count, 0)")))
+
+    numbered = running(cut(rows, keys, [order, "_is_new"]), n=Sum("n"))
+    return recent_values(numbered, value, length).where("_is_new = 1").result().drop("_is_new")
+
+
 def purging_histories(
     batch: MicroBatch,
     name: str,

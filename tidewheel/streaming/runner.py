@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import threading
+import time
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidewheel.operators.rows import split_by
+from tidewheel.session import SHUFFLE_PARTITIONS, is_local
 from tidewheel.sinks.outputs import Output, conform
 from tidewheel.sinks.publisher import Publisher, Write
 from tidewheel.sinks.versioned import VersionedTable
@@ -28,6 +31,9 @@ _FOR_UPDATES = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# By default Spark drops late rows by a watermark that is one micro-batch older than the one that
+# closes windows. With a single stateful operator it can use the newer one for both.
+_FOR_APPENDS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 _starting = threading.Lock()
 
 
@@ -133,7 +139,8 @@ def for_each_change(
 
     Reading those rows is what updates Spark's state store, so ``handle`` must read them once.
     """
-    publisher = Publisher(aggregation.sparkSession, output)
+    spark = aggregation.sparkSession
+    publisher = Publisher(spark, output)
 
     def process(changes: DataFrame, batch_id: int) -> None:
         if not MicroBatch(changes, batch_id, publisher).run(handle):
@@ -141,7 +148,7 @@ def for_each_change(
             changes.write.format("noop").mode("append").save()
 
     writer = aggregation.writeStream.outputMode("update").foreachBatch(process)
-    return _start(aggregation.sparkSession, writer, output, every, _FOR_UPDATES)
+    return _start(spark, writer, output, every, _FOR_UPDATES | _state_partitions(spark))
 
 
 def append_to_folder(
@@ -149,16 +156,35 @@ def append_to_folder(
     output: str,
     table: Output,
     every: str | None = None,
-    settings: Mapping[str, str] | None = None,
+    *,
+    max_state_partitions: float = math.inf,
 ) -> StreamingQuery:
     """Start a query that appends ``stream`` to ``table`` through Spark's file sink.
 
-    ``output`` and ``every`` are as in :func:`for_each_batch`. The Spark ``settings`` hold for
-    this query only.
+    ``output`` and ``every`` are as in :func:`for_each_batch`. The stream may have one stateful
+    operator; give ``max_state_partitions`` if its state stays small however large the input is.
     """
+    spark = stream.sparkSession
     writer = conform(stream, table.schema).writeStream.format("parquet")
-    writer = writer.option("path", f"{output}/{table.name}")
-    return _start(stream.sparkSession, writer, output, every, settings or {})
+    settings = _FOR_APPENDS | _state_partitions(spark, max_state_partitions)
+    return _start(spark, writer.option("path", f"{output}/{table.name}"), output, every, settings)
+
+
+def stop_after_batch(query: StreamingQuery) -> None:
+    """Stop ``query`` once the micro-batch that it is working on has been committed."""
+    reported = query.lastProgress
+    while query.isActive and query.status["isTriggerActive"]:
+        latest = query.lastProgress
+        if latest and (not reported or latest.timestamp != reported.timestamp):
+            break
+        time.sleep(0.05)
+    query.stop()
+
+
+def _state_partitions(spark: SparkSession, most: float = math.inf) -> dict[str, str]:
+    """Limit the state store's partitions: each commits in every batch, and none are ever merged."""
+    cores = spark.sparkContext.defaultParallelism if is_local(spark) else math.inf
+    return {SHUFFLE_PARTITIONS: str(min(int(spark.conf.get(SHUFFLE_PARTITIONS)), cores, most))}
 
 
 def _start(

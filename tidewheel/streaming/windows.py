@@ -22,10 +22,6 @@ from tidewheel.sinks.versioned import VersionedTable
 from tidewheel.streaming.keyed import state_table
 from tidewheel.streaming.runner import MicroBatch
 
-# By default Spark drops late rows by a watermark that is one micro-batch older than the one that
-# closes windows. With these settings it uses the newer one for both.
-ONE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
-
 
 def watermarked_windows(
     stream: DataFrame,
