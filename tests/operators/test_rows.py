@@ -36,6 +36,19 @@ def test_tokenize_numbers_the_words_of_each_line(spark):
     assert rows(count_words(lines, "line")) == [("be", 2), ("not", 1), ("or", 1), ("to", 2)]
 
 
+def test_word_counts_of_four_lines_of_hamlet(spark):
+    lines = [
+        "To be, or not to be,--that is the question:--",
+        "Whether 'tis nobler in the mind to suffer",
+        "The slings and arrows of outrageous fortune",
+        "Or to take arms against a sea of troubles,",
+    ]
+    counts = dict(rows(count_words(spark.createDataFrame(lines, "string"), "value")))
+    assert (len(counts), sum(counts.values())) == (26, 34)
+    repeated = {word: n for word, n in counts.items() if n > 1}
+    assert repeated == {"to": 4, "the": 3, "be": 2, "of": 2, "or": 2}
+
+
 def test_windows_are_half_open_also_before_1970(spark):
     df = frame(spark, [(-5, 1), (-4, 2), (-1, 4), (0, 8), (3, 16), (4, 32)], ("at", "v"))
     assert rows(window_sums(df, "at", 4, [], total="v")) == [(-8, 1), (-4, 6), (0, 24), (4, 32)]

@@ -12,6 +12,8 @@ from tests.support.tables import deliver, reading, write_table
 from tidewheel.folders import FileSystem
 from tidewheel.functions.time import HOUR, SECOND
 from tidewheel.plans.ingest import archive, cleaning, transport
+from tidewheel.plans.learning.fits import fit_multipliers
+from tidewheel.plans.learning.serving import MODEL_SCORES, score_with_model
 from tidewheel.plans.loops import stored as stored_loops
 from tidewheel.plans.loops import streams as streamed_loops
 from tidewheel.plans.scoring import stored as scores
@@ -71,6 +73,26 @@ def test_a_stop_between_the_two_branches_loses_and_repeats_nothing(spark, tmp_pa
     assert rows(transport.REST.read(spark, output), "seq") == [(2,), (3,)]
 
 
+def test_a_stream_refuses_earlier_results_without_their_checkpoint(spark, table, output):
+    Path(output, "above/batch=0").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="no checkpoint"):
+        transport.split_readings(spark, table("readings", reading(1, 51)), output)
+
+
+def test_a_refit_takes_effect_while_the_scoring_stream_runs(spark, table, tmp_path, output):
+    model = str(tmp_path / "model")
+    readings = deliver(tmp_path / "in", "readings", [reading(1, 10)])
+    fit_multipliers(spark, table("outcomes", (1, 1, 0, 1, 3.0)), model)
+    stream = score_with_model(spark, readings, f"{model}/multipliers", output, every="0 seconds")
+    stream.processAllAvailable()
+
+    fit_multipliers(spark, table("outcomes", (1, 1, 0, 1, 5.0)), model)
+    deliver(readings, "readings", [reading(2, 10), reading(3, 10, feed=404)])
+    stream.processAllAvailable()
+    stream.stop()
+    assert rows(MODEL_SCORES.read(spark, output), "seq", "score") == [(1, 30), (2, 50), (3, 20)]
+
+
 def test_unusable_input_is_kept_apart_with_its_reason(spark, table, output):
     frames = table("raw_frames", (1, 1, 0, "5,6"), (2, 1, 0, " 5;6"))
     cleaning.parse_frames(spark, frames, output).awaitTermination()

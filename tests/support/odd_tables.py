@@ -12,7 +12,7 @@ from tidewheel.functions.values import INT32_MAX, INT32_MIN
 
 FEED_IDS = [7, 7, 7, None, -3, 2**62, 11, 12, 404]
 ODD_VALUES = [None, None, 0, 50, 51, -1, -3, -4, 100, 101, 500, INT32_MIN, INT32_MAX]
-WORDS = ["the", "the", "THE", "Ko'va--KO_2", "größe", "İx", "\u212a9", "e\u0301a", "мир", "a_b", "🙂"]
+WORDS = ["the", "the", "THE", "Ko'va--KO_2", "größe", "İx", "\u212a9", "e\u0301a", "мир", "_", "🙂"]
 SEPARATORS = [" ", " ", "\t", "\u00a0", ", ", "\r", "\n"]
 PAYLOADS = [
     *("1741111200000,42", " 5,-7\r\n", "0,-0", "007,0000000000000000000000012", "1,2147483647"),

@@ -12,7 +12,7 @@ from tidewheel.session import BROADCAST_BYTES
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on equal keys, with null equal to null. The result has the key columns of ``left``."""
+    """Join ``right``, which has one row per key, to ``left``. Null is a key like any other."""
     aliases = {key: f"_right_{key}" for key in keys}
     condition = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
     joined = left.join(right.withColumnsRenamed(aliases), F.expr(condition or "true"), how)

@@ -37,12 +37,12 @@ class VersionedTable:
 
     Attributes:
         schema: the columns, as a DDL string. Rows are conformed to it when they are written.
-        keys: the columns that identify a row; only upserts need them.
+        keys: the columns that identify a row. If they are not given, upserts only add rows.
     """
 
     name: str
     schema: str
-    keys: Sequence[str] = ()
+    keys: Sequence[str] | None = None
 
     def read(
         self,
@@ -107,6 +107,8 @@ class VersionedTable:
         return conform(rows, self.schema).selectExpr("*", f"{version:d}L AS _version")
 
     def _newest(self, stored: DataFrame) -> DataFrame:
+        if self.keys is None:
+            return stored.drop("_version")
         columns = [column for column in stored.columns if column != "_version"]
         values = [F.expr(f"max_by({c}, _version) AS {c}") for c in columns if c not in self.keys]
         return stored.groupBy(*self.keys).agg(*values).select(*columns)

@@ -14,7 +14,6 @@ from tidewheel.operators.rows import first_rows, split_by
 from tidewheel.operators.running import Max, Sum, recent_values, running
 from tidewheel.operators.segments import cut_at_firings, cut_at_silences, with_is_due
 from tidewheel.operators.windows import grouped_sums
-from tidewheel.sinks.outputs import Output, schema_of
 from tidewheel.streaming.keyed import after_state, running_sums, state_table
 from tidewheel.streaming.runner import MicroBatch
 
@@ -25,12 +24,12 @@ def growing_histories(
     """Continue :func:`~tidewheel.operators.histories.emit_when` from one micro-batch to the next.
 
     ``numbered`` holds the records with ``n``, their running count across all batches. Each batch
-    appends its pages to the state, so old values are never written again.
+    adds its pages to the state, and stored pages are shuffled only when their key fires.
     """
     pages = batch.cached(history_pages(numbered, value, fires, columns))
-    table = Output(f"_state/{name}", schema_of(pages.drop("firings")))
-    batch.append(table, pages)
-    all_pages = pages.unionByName(batch.appended(table), allowMissingColumns=True)
+    table = state_table(name, pages.drop("firings"))
+    batch.upsert(table, pages)
+    all_pages = pages.unionByName(batch.state(table), allowMissingColumns=True)
     return whole_histories(all_pages, numbered.keys)
 
 

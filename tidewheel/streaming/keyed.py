@@ -23,7 +23,7 @@ from tidewheel.sinks.versioned import VersionedTable
 from tidewheel.streaming.runner import MicroBatch
 
 
-def state_table(name: str, like: DataFrame, keys: Sequence[str] = ()) -> VersionedTable:
+def state_table(name: str, like: DataFrame, keys: Sequence[str] | None = None) -> VersionedTable:
     """Define a job's state ``name``, with the columns of ``like``."""
     return VersionedTable(f"_state/{name}", schema_of(like), keys)
 

@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tidewheel.folders import FileSystem
 from tidewheel.operators.rows import split_by
 from tidewheel.session import SHUFFLE_PARTITIONS, is_local
 from tidewheel.sinks.outputs import Output, conform
@@ -63,10 +64,6 @@ class MicroBatch:
         """Return ``table`` as the previous batch left it, or at least the keys in ``needed_by``."""
         return table.read(self.spark, self._publisher.root, self.id, needed_by)
 
-    def appended(self, table: Output) -> DataFrame:
-        """Return what earlier batches appended to ``table``."""
-        return table.read(self.spark, self._publisher.root, where=f"batch < {self.id}")
-
     def append(self, table: Output, rows: DataFrame) -> None:
         """Add ``rows`` to ``table``, as its partition ``batch=<id>``."""
         self._writes.append(table.batch(rows, self.id))
@@ -187,6 +184,15 @@ def _state_partitions(spark: SparkSession, most: float = math.inf) -> dict[str,
     return {SHUFFLE_PARTITIONS: str(min(int(spark.conf.get(SHUFFLE_PARTITIONS)), cores, most))}
 
 
+def _checkpoint_in(spark: SparkSession, output: str) -> str:
+    """Locate the checkpoint. If it were lost, new batches would pass for ones already written."""
+    checkpoint = f"{output}/_checkpoint"
+    files = FileSystem(spark, output)
+    if not files.exists(checkpoint) and files.names(f"{output}/*/{{batch=,snapshot-,changes-}}*"):
+        raise FileExistsError(f"{output} holds earlier results, but no checkpoint to resume from")
+    return checkpoint
+
+
 def _start(
     spark: SparkSession,
     writer: DataStreamWriter,
@@ -196,7 +202,7 @@ def _start(
 ) -> StreamingQuery:
     """Start the query. It copies the session's settings then, so they are put back at once."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger)
+    writer = writer.option("checkpointLocation", _checkpoint_in(spark, output)).trigger(**trigger)
     with _starting:
         before = {key: spark.conf.get(key, None) for key in (*_DEFAULTS, *settings)}
         defaults = {key: value for key, value in _DEFAULTS.items() if before[key] is None}
