@@ -77,8 +77,9 @@ class LargeKeys:
             np.array([-np.inf if position[0] is None else position[0] for position in own], float)
             for own in self.positions.values()
         ]
-        low = min(own[self.stride] for own in values)
-        high = max(own[-self.stride] for own in values)
+        # Nulls and outliers are left to the two open ranges at the ends.
+        inner = [_without_ends(own, self.stride * (MIN_BLOCKS_PER_KEY - 1)) for own in values]
+        low, high = min(own[0] for own in inner), max(own[-1] for own in inner)
         count = max(map(len, values)) // self.stride
         while -np.inf < low < high and (count + 2) * len(values) <= MAX_BLOCKS:
             edges = np.linspace(low, high, count + 1)
@@ -125,3 +126,8 @@ def find_large_keys(df: DataFrame, keys: Sequence[str], order: Sequence[str] = (
             sampled[row[0]].append(row[1:])
     large = {key: own for key, own in sampled.items() if len(own) > stride * MIN_BLOCKS_PER_KEY}
     return LargeKeys(key_hash, order, limit, stride, large)
+
+
+def _without_ends(values: np.ndarray, most: int) -> np.ndarray:
+    margin = min(most, len(values) // MIN_BLOCKS_PER_KEY)
+    return values[margin:-margin]

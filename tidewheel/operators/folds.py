@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,7 @@ def joined_values(
     *,
     by: Sequence[str] = (),
     separator: str = SEPARATOR,
+    longest: float = math.inf,
     **totals: Total,
 ) -> DataFrame:
     """Return one row per key with ``text``, its non-null values in order, and any ``totals``.
@@ -34,6 +36,7 @@ def joined_values(
 
     Args:
         by: columns that divide a key further, such as a session number.
+        longest: the most rows that go into one text, if that is known. It can save a step.
     """
 
     def gather(order: Sequence[str]) -> list[Column]:
@@ -44,7 +47,7 @@ def joined_values(
         extras = [total.of(name).aggregate(order).alias(name) for name, total in totals.items()]
         return [ordered_text("text", order, separator).alias("text"), *extras]
 
-    return _reduce_in_order(blocks, by, gather, merge)
+    return _reduce_in_order(blocks, by, gather, merge, longest)
 
 
 def accumulate(blocks: Blocks, value: str, aggregator: Aggregator) -> DataFrame:
@@ -83,6 +86,7 @@ def _reduce_in_order(
     by: Sequence[str],
     gather: Callable[[Sequence[str]], list[Column]],
     merge: Callable[[Sequence[str]], list[Column]],
+    longest: float = math.inf,
 ) -> DataFrame:
     """Reduce rows to pages, pages to blocks and blocks to keys, skipping the steps not needed.
 
@@ -90,7 +94,8 @@ def _reduce_in_order(
     results of split keys' blocks are shuffled.
     """
     group = [*blocks.identity, *by]
-    if blocks.size * KEYS_PER_TASK > COLLECTED_VALUES.get(blocks.rows.sparkSession):
+    at_once = min(blocks.size * KEYS_PER_TASK, longest * _GROUPS_IN_MEMORY)
+    if at_once > COLLECTED_VALUES.get(blocks.rows.sparkSession):
         page = f"row_number() OVER ({blocks.within}) DIV {_page_rows(blocks)}"
         paged = blocks.with_columns(_page=page)
         pages = paged.rows.groupBy(*group, "_page").agg(*gather(blocks.order))

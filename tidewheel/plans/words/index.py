@@ -24,9 +24,8 @@ def postings(lines: DataFrame, block_size: int) -> DataFrame:
     numbered = running(cut(pairs, ["word"], ["line_id"]), place=Sum("1")).with_columns(
         block_no=f"(place - 1) DIV {block_size:d}"
     )
-    lists = joined_values(
-        numbered, "line_id", by=["block_no"], n=Sum("1"), first_line_id=Min("line_id")
-    )
+    totals = {"n": Sum("1"), "first_line_id": Min("line_id")}
+    lists = joined_values(numbered, "line_id", by=["block_no"], longest=block_size, **totals)
     return lists.withColumnRenamed("text", "line_ids")
 
 
