@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import signal
 import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -24,11 +25,43 @@ from tidewheel.streaming.runner import stop_after_batch
 
 STOP_SIGNALS = (signal.SIGINT, signal.SIGTERM)
 
+# What each parameter means. Any other positional one is the location of the table of that name.
 _HELP = {
+    "block_size": "the number of ids in one row",
+    "bound": "uniform values lie below this",
+    "condition": "a SQL condition on a record",
+    "constant": "the value of the column 'ones'; 'twos' holds twice that",
+    "counters": "the most words to keep in the state",
     "data_dir": "the folder that holds the tables, each as <name>.parquet",
+    "delay_us": "how far the watermark stays behind the newest event time, in microseconds",
+    "earliest_us": "where the watermark starts, in epoch microseconds",
+    "every": "the pace of micro-batches, such as '10 seconds'; with none, end with the input",
+    "fires": "the SQL condition on a record that makes it fire",
+    "fraction": "the share of records to keep",
+    "idle_us": "the silence after which a key is flushed, in microseconds",
+    "interval_us": "the time between watermarks, in microseconds",
+    "keep": "the weight that older examples keep with each new one",
+    "length": "the number of values in a history",
+    "limit": "the sum above which a group closes",
+    "max_passes": "the most passes that a pair makes at a time",
+    "max_rounds": "how often unfinished pairs are taken up",
+    "model": "the output folder of train_model",
+    "multipliers": "a table with the columns feed_id and multiplier",
+    "n_rows": "the number of rows to generate",
+    "one_in": "sample one in this many records",
     "output": "the folder for the output tables and, for a stream, its state and checkpoint",
-    "every": "the pause between micro-batches, such as '10 seconds'; "
-    "with none, the job works off its input and ends",
+    "pattern": "a regular expression that matches one word of lowercased text",
+    "period": "the number of the period, from 1",
+    "periods": "the number of a feed's periods above which a gap is a stall",
+    "places": "the number of words to list",
+    "prior_weight": "how strongly the fit is pulled towards the starting multiplier",
+    "rows_per_batch": "the number of rows in each micro-batch",
+    "seed": "the seed of a random choice, or the value from which an aggregate starts",
+    "share": "the share of all words above which a word is reported",
+    "text_files": "a folder of plain UTF-8 text files",
+    "threshold": "the value that has to be exceeded",
+    "weight": "the weight of each new value",
+    "window_us": "the length of a window, in microseconds",
 }
 
 
@@ -48,6 +81,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command line. On wrong arguments, print the usage and exit before Spark starts."""
     arguments = vars(build_parser().parse_args(argv))
     run, function = arguments.pop("run"), arguments.pop("function")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tidewheel").setLevel(logging.INFO)
     run(build_session(f"tidewheel {function.__name__}"), function, **arguments)
 
 
@@ -73,10 +108,10 @@ def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> Non
                 f"--{name.replace('_', '-')}",
                 type=value_type,
                 default=parameter.default,
-                help=f"{_HELP.get(name, '')} (default: %(default)s)",
+                help=f"{_HELP[name]} (default: %(default)s)",
             )
         elif name != "spark":
-            command.add_argument(name, help=_HELP.get(name, "the location of this input"))
+            command.add_argument(name, help=_HELP.get(name, f"the location of the table {name}"))
 
 
 def _run_job(spark: SparkSession, job: Callable, **arguments: Any) -> None:

@@ -4,6 +4,14 @@
 in this package partition by key *and block* instead: each block is worked on by itself, and one
 summary row per block tells the later blocks what came before. Small keys are a single block and
 cost nothing extra. Operators that are chained on the same blocks share one shuffle and one sort.
+
+A running sum over one key that is cut into three blocks::
+
+    block                  0   0   0 |  1   1 |  2   2
+    value                  5   1   2 |  4   3 |  7   1
+    sum within the block   5   6   8 |  4   7 |  7   8
+    carried in             -   -   - |  8   8 | 15  15
+    running sum            5   6   8 | 12  15 | 22  23
 """
 
 from __future__ import annotations

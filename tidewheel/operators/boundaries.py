@@ -6,6 +6,7 @@ The sample decides only how evenly work is spread. Any boundaries give the same
 from __future__ import annotations
 
 import json
+import logging
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from tidewheel.session import MIN_SPLIT_ROWS, parallelism
 
+log = logging.getLogger(__name__)
+
 # A key is split if it holds more than a quarter of one task's fair share of the rows.
 KEYS_PER_TASK = 4
 # The smallest split key becomes this many blocks, since smaller blocks fill tasks more evenly.
@@ -125,6 +128,7 @@ def find_large_keys(df: DataFrame, keys: Sequence[str], order: Sequence[str] = (
         for row in sorted(sample, key=lambda row: [(value is not None, value) for value in row]):
             sampled[row[0]].append(row[1:])
     large = {key: own for key, own in sampled.items() if len(own) > stride * MIN_BLOCKS_PER_KEY}
+    log.info("%d rows by %s: %d keys have more than %d", n_rows, list(keys), len(large), limit)
     return LargeKeys(key_hash, order, limit, stride, large)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from tidewheel.operators.boundaries import find_large_keys
 from tidewheel.session import BROADCAST_BYTES
 
+log = logging.getLogger(__name__)
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join ``right``, which has one row per key, to ``left``. Null is a key like any other."""
@@ -28,9 +31,11 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     Args:
         how: ``left``, ``inner`` or ``left_semi``.
     """
-    if _size_in_bytes(table) <= BROADCAST_BYTES.get(facts.sparkSession):
+    n_bytes = _size_in_bytes(table)
+    if n_bytes <= BROADCAST_BYTES.get(facts.sparkSession):
         return join_on(facts, F.broadcast(table), keys, how)
 
+    log.info("the table for %s has %d bytes, too many to broadcast", list(keys), n_bytes)
     is_large = find_large_keys(facts, keys).condition()
     large = join_on(facts.where(is_large), F.broadcast(table.where(is_large)), keys, how)
     rest = join_on(facts.where(f"NOT ({is_large})"), table.hint("merge"), keys, how)

@@ -1,4 +1,4 @@
-"""The three scans that no built-in window function can express, over Arrow data.
+"""The scans that no built-in window function can express, over Arrow data.
 
 This module imports nothing from the package and travels inside the tasks that use it, so
 executors need only NumPy and PyArrow.
@@ -52,6 +52,7 @@ def follow_levels(
     start = np.array([[1.0]] + [[0.0]] * len(names))
     carried = start
     for batch in batches:
+        # Position i holds the level before row i; one more position holds it for the next batch.
         first = np.append(batch["_first"].to_numpy(zero_copy_only=False), False)
         additions = [np.zeros(len(batch)), *(batch[name].to_numpy() for name in names)]
         factors = np.where(first, 0.0, np.append(0.0, batch["_keep"].to_numpy()))
@@ -94,6 +95,8 @@ def mark_routes(block: pa.Table, gap: int) -> pa.Table:
     levels = np.sort(block["_level"].drop_null().to_numpy())
     own = np.arange(len(levels))
     following = np.searchsorted(levels, levels + gap)
+
+    # Follow every chain of marks to its end at once, doubling the jump in each step.
     last = np.where(following < len(levels), following, own)
     jumps = (last != own).astype(np.int64)
     while (last[last] != last).any():

@@ -56,13 +56,7 @@ def least_soft_distances(
     if softness <= 0 or tolerance <= 0:
         raise ValueError("softness and tolerance must be positive")
     points = checkpointed(df.selectExpr(*keys, f"double({x}) AS x", f"double({y}) AS y"))
-
-    searching = points.groupBy(*keys).agg(
-        F.expr("min(try_divide(y, x)) AS low"),
-        F.expr("try_divide(sum(x * y), sum(x * x)) AS centre"),
-        F.expr("max(try_divide(y, x)) AS high"),
-    )
-    searching = checkpointed(searching.fillna(default, ["low", "centre", "high"]))
+    searching = checkpointed(_first_intervals(points, keys, default))
 
     fitted = []
     while not fitted or not searching.isEmpty():
@@ -74,6 +68,17 @@ def least_soft_distances(
     return reduce(DataFrame.unionByName, fitted)
 
 
+def _first_intervals(points: DataFrame, keys: Sequence[str], default: float) -> DataFrame:
+    """Return each key's range of ``y / x``, with the least-squares slope as its centre."""
+    intervals = points.groupBy(*keys).agg(
+        F.expr("min(try_divide(y, x)) AS low"),
+        F.expr("try_divide(sum(x * y), sum(x * x)) AS centre"),
+        F.expr("max(try_divide(y, x)) AS high"),
+    )
+    inside = intervals.withColumn("centre", F.expr("least(greatest(centre, low), high)"))
+    return inside.fillna(default, ["low", "centre", "high"])
+
+
 def _probe(
     points: DataFrame, keys: Sequence[str], offsets: Sequence[float], softness: float
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from tidewheel.operators.rows import split_by, spread
 from tidewheel.operators.windows import grouped_sums
 from tidewheel.plans.catalog import job, query
 from tidewheel.plans.loops.bodies import COLLATZ, COUNTDOWN, MAX_PASSES
-from tidewheel.session import scratch_folder
+from tidewheel.session import MIN_SPLIT_ROWS, scratch_folder
 from tidewheel.sinks.outputs import Output
 from tidewheel.sinks.publisher import Publisher
 from tidewheel.sources.records import valued_records
@@ -47,9 +47,11 @@ def work_off_pairs(
     waiting, without_counter = split_by(fresh, "y IS NOT NULL")
     publisher = Publisher(spark, output)
     for number in range(1, max_rounds + 1):
-        if waiting.isEmpty():
+        n_waiting = waiting.count()
+        if n_waiting == 0:
             break
-        advanced = iterate(spread(waiting), COUNTDOWN, max_passes)
+        are_many = n_waiting > MIN_SPLIT_ROWS.get(spark)
+        advanced = iterate(spread(waiting), COUNTDOWN, max_passes, shared=are_many)
         counted = advanced.selectExpr("* EXCEPT (rounds)", f"{number} AS rounds")
         publisher.publish(PROGRESS.batch(counted, number))
         waiting = PROGRESS.read(spark, output, f"batch = {number} AND NOT finished")

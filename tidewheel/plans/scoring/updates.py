@@ -74,12 +74,16 @@ def changed_intervals(stored: DataFrame, updates: DataFrame) -> DataFrame:
     candidates = reached.selectExpr("*", "update_id AS stored_id").unionByName(
         new, allowMissingColumns=True
     )
+
+    # The greatest id wins a start time. Only the starting interval has no id, and no rival.
     winners = candidates.groupBy("from_us").agg(
         F.expr("max(update_id) AS update_id"),
         F.expr("coalesce(max_by(multiplier, update_id), max(multiplier)) AS multiplier"),
         F.expr("max(stored_id) AS stored_id"),
         F.expr("max(to_us) AS stored_to_us"),
     )
+
+    # Going from the newest to the oldest, each interval ends where the one before it began.
     aged = checkpointed(winners.selectExpr("*", f"coalesce(-from_us, {INT64_MAX}) AS age"))
     newest_first = cut(aged, [], ["age"])
     intervals = running(newest_first, to_us=Min("from_us", before=True)).rows

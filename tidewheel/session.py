@@ -39,7 +39,7 @@ COLLECTED_VALUES = Setting("spark.tidewheel.collectedValues", 2_000_000)
 # The largest lookup table that is broadcast.
 BROADCAST_BYTES = Setting("spark.tidewheel.broadcastBytes", 64 * 1024**2)
 # The most parameter updates that an as-of join broadcasts.
-BROADCAST_UPDATES = Setting("spark.tidewheel.broadcastUpdates", 200_000)
+BROADCAST_UPDATES = Setting("spark.tidewheel.broadcastUpdates", 500_000)
 # The size of input files at which a backlog or a replay is divided into more micro-batches.
 BATCH_BYTES = Setting("spark.tidewheel.batchBytes", 256 * 1024**3)
 # The fewest micro-batches in which a stored log is replayed.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewheel.folders import FileSystem
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Write:
@@ -56,6 +59,7 @@ class Publisher:
                 self._make_room(write.name)
             self._files.move(folder, self._location(write.name))
             self._made.add(write.name)
+        log.info("published %s in %s", [write.name for write in due], self.root)
         return len(due)
 
     def add_to_partitions(self, write: Write, part: str) -> None:
@@ -85,3 +89,4 @@ class Publisher:
         if self._files.exists(self._location(name)):
             kept = self._location(f"_replaced/{name}/{uuid.uuid4().hex}")
             self._files.move(self._location(name), kept)
+            log.info("kept the earlier %s as %s", name, kept)
