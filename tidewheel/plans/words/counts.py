@@ -51,13 +51,11 @@ def unicode_word_count(
     documents = spread(DOCUMENTS.load(spark, data_dir))
     return (
         documents.select("lang", F.sort_array(words("text", pattern)).alias("words"))
-        .selectExpr("lang", "words", "posexplode_outer(words) AS (pos, word)")
+        .selectExpr("lang", "words", "array_prepend(words, '') AS earlier")
+        .selectExpr("lang", "inline(arrays_zip(words, earlier)) AS (word, previous)")
         .where("word IS NOT NULL")
         .groupBy("lang", "word")
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr("count_if(pos = 0 OR word != get(words, pos - 1)) AS n_docs"),
-        )
+        .agg(F.expr("count(*) AS n"), F.expr("count_if(word != previous) AS n_docs"))
     )
 
 
