@@ -6,11 +6,15 @@ from tests.support.results import rows
 from tests.support.sessions import session_with
 from tests.support.tables import deliver, reading
 from tidewheel.functions.time import HOUR
-from tidewheel.plans.ingest.transport import GENERATED, emit_values, generate_values, relay_readings
+from tidewheel.plans.ingest import generated
+from tidewheel.plans.ingest.transport import relay_readings
+from tidewheel.plans.scoring.streams import RESULTS, score_live
+from tidewheel.plans.scoring.updates import accepted_updates
 from tidewheel.session import BATCH_BYTES
 from tidewheel.sources.deliveries import by_seq, hourly_loads
 from tidewheel.sources.generator import Constant, Uniform, generate
 from tidewheel.sources.tables import INT_PAIRS, READINGS, SchemaMismatch
+from tidewheel.streaming.runner import stop_after_batch
 
 
 @pytest.mark.parametrize(
@@ -64,12 +68,28 @@ def test_a_larger_count_only_adds_generated_rows(spark):
     assert {row[1:] for row in many} == {(v, 2) for v in range(6)}
 
 
-def test_the_generated_stream_has_the_rows_of_the_table(spark, output):
-    stream = emit_values(spark, output, rows_per_batch=50, every="0 seconds")
-    while stream.isActive and len(stream.recentProgress) < 3:
+def stop_after(stream, n_batches):
+    while stream.isActive and len(stream.recentProgress) < n_batches:
         time.sleep(0.1)
-    stream.stop()
+    stop_after_batch(stream)
+
 
-    streamed = rows(GENERATED.read(spark, output))
-    assert len(streamed) >= 100
-    assert streamed == rows(generate_values(spark, output, n_rows=len(streamed)))
+def test_the_generated_stream_has_the_rows_of_the_table(spark, output):
+    for _ in range(2):
+        stop_after(generated.emit_values(spark, output, rows_per_batch=50, every="0 seconds"), 2)
+    streamed = rows(generated.VALUES.read(spark, output))
+    assert len(streamed) >= 150
+    assert streamed == rows(generated.generate_values(spark, output, n_rows=len(streamed)))
+
+
+def test_generated_streams_can_feed_a_job(spark, tmp_path, output):
+    data, control = str(tmp_path / "data"), str(tmp_path / "control")
+    stop_after(generated.emit_updates(spark, control, every="0 seconds"), 5)
+    stop_after(generated.emit_readings(spark, data, constant=2, every="0 seconds"), 2)
+    score_live(spark, f"{data}/readings", f"{control}/param_updates", output).awaitTermination()
+
+    updates = accepted_updates(generated.GENERATED_UPDATES.read(spark, control))
+    _, multiplier = rows(updates, "update_id", "multiplier")[-1]
+    n_readings = generated.GENERATED_READINGS.read(spark, data).count()
+    scores = rows(RESULTS.read(spark, output, "kind = 'data'"), "id", "result")
+    assert scores == [(seq, 2 * multiplier) for seq in range(n_readings)]

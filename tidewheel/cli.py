@@ -30,12 +30,13 @@ _HELP = {
     "block_size": "the number of ids in one row",
     "bound": "uniform values lie below this",
     "condition": "a SQL condition on a record",
-    "constant": "the value of the column 'ones'; 'twos' holds twice that",
+    "constant": "the value to emit in every row",
     "counters": "the most words to keep in the state",
     "data_dir": "the folder that holds the tables, each as <name>.parquet",
     "delay_us": "how far the watermark stays behind the newest event time, in microseconds",
     "earliest_us": "where the watermark starts, in epoch microseconds",
     "every": "the pace of micro-batches, such as '10 seconds'; with none, end with the input",
+    "feeds": "the number of feeds that take turns",
     "fires": "the SQL condition on a record that makes it fire",
     "fraction": "the share of records to keep",
     "idle_us": "the silence after which a key is flushed, in microseconds",

@@ -1,4 +1,4 @@
-"""Moving records unchanged, and generating new ones."""
+"""Moving records from one folder to others without losing or repeating any."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from tidewheel.operators.rows import labelled_union
 from tidewheel.plans.catalog import job, query
 from tidewheel.session import scratch_folder
 from tidewheel.sinks.outputs import Output
-from tidewheel.sources.generator import Constant, Uniform, generate, generate_stream
 from tidewheel.sources.records import all_records
 from tidewheel.sources.tables import READINGS
 from tidewheel.streaming.replay import catch_up
@@ -18,7 +17,6 @@ from tidewheel.streaming.runner import MicroBatch, append_to_folder, for_each_ba
 COPIES = Output("readings", READINGS.schema)
 ABOVE = Output("above", "seq bigint, v bigint, parity bigint")
 REST = Output("rest", ABOVE.schema)
-GENERATED = Output("values", "seq bigint, v bigint, digit bigint, ones bigint, twos bigint")
 
 
 @job
@@ -74,44 +72,3 @@ def split_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its parity and the name of the branch that it was sent to."""
     output = catch_up(spark, split_readings, data_dir, READINGS)
     return labelled_union("name", {side.name: side.read(spark, output) for side in (ABOVE, REST)})
-
-
-def _value_columns(seed: int, bound: int, constant: int) -> dict[str, Uniform | Constant]:
-    return {
-        "v": Uniform(bound, seed),
-        "digit": Uniform(10, seed + 1),
-        "ones": Constant(constant),
-        "twos": Constant(2 * constant),
-    }
-
-
-@job
-def emit_values(
-    spark: SparkSession,
-    output: str,
-    *,
-    rows_per_batch: int = 1_000,
-    seed: int = 42,
-    bound: int = 100,
-    constant: int = 1,
-    every: str = "1 second",
-) -> StreamingQuery:
-    """Emit the rows of ``generate_values`` as an endless stream, to put load on other jobs."""
-    stream = generate_stream(spark, rows_per_batch, **_value_columns(seed, bound, constant))
-    return append_to_folder(stream, output, GENERATED, every)
-
-
-@query
-def generate_values(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    n_rows: int | None = None,
-    seed: int = 42,
-    bound: int = 100,
-    constant: int = 1,
-) -> DataFrame:
-    """Repeatable uniform and constant values, by default as many rows as there are readings."""
-    if n_rows is None:
-        n_rows = READINGS.load(spark, data_dir).count()
-    return generate(spark, n_rows, **_value_columns(seed, bound, constant))
