@@ -77,7 +77,15 @@ def test_many_changes_are_folded_into_a_snapshot(spark, output, monkeypatch):
     assert rows(PRICES.read(spark, output)) == [(0, 3), (1, 0), (2, 0), (3, 0), (4, 0)]
 
 
-def test_reading_for_some_keys_returns_at_least_those(session, output):
+def test_a_table_can_be_read_for_some_keys(session, output):
     PRICES.apply(prices(session, (1, 10), (2, 20)), output)
     PRICES.apply(prices(session, (1, 11)), output)
-    assert rows(PRICES.read(session, output, needed_by=prices(session, (1, 0))))[0] == (1, 11)
+    assert rows(PRICES.read(session, output, keys_of=prices(session, (1, 0)))) == [(1, 11)]
+
+
+def test_a_table_without_keys_only_gains_rows(spark, output, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_FOLDERS", 2)
+    journal = VersionedTable("journal", PRICES.schema)
+    for price in range(4):
+        journal.apply(prices(spark, (1, price)), output)
+    assert rows(journal.read(spark, output)) == [(1, 0), (1, 1), (1, 2), (1, 3)]

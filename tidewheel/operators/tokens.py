@@ -21,3 +21,21 @@ def tokenize(
 def count_words(df: DataFrame, text: str, pattern: str = ASCII_WORD) -> DataFrame:
     """Return each ``word`` with ``n``, its number of occurrences."""
     return tokenize(df, text, pattern=pattern).groupBy("word").agg(F.expr("count(*) AS n"))
+
+
+def count_words_and_documents(
+    df: DataFrame, text: str, by: Sequence[str] = (), pattern: str = ASCII_WORD
+) -> DataFrame:
+    """Return each ``word`` of each group with its count ``n``, and ``n_docs``, the rows it is in.
+
+    Sorting a row's words puts its repeats side by side. Rows can then be counted by a plain sum,
+    where a distinct count would shuffle every pair of word and row.
+    """
+    return (
+        df.select(*by, F.sort_array(words(text, pattern)).alias("_words"))
+        .selectExpr("*", "array_prepend(_words, '') AS _earlier")
+        .selectExpr(*by, "inline(arrays_zip(_words, _earlier)) AS (word, _previous)")
+        .where("word IS NOT NULL")
+        .groupBy(*by, "word")
+        .agg(F.expr("count(*) AS n"), F.expr("count_if(word != _previous) AS n_docs"))
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,15 +39,20 @@ def capped_threshold_history(
     return firings.select("parity", "n", "seq", as_text("recent").alias("history"))
 
 
-@query
-def history_cost_report(spark: SparkSession, data_dir: str, *, fires: str = FIRES) -> DataFrame:
-    """For each feed and parity, how many values a history that is never cleared would emit."""
-    records = valued_records(READINGS.load(spark, data_dir))
-    numbered = running(cut(records, ["feed_id", "parity"], ["seq"]), place=Sum("1"))
+def history_costs(records: DataFrame, keys: Sequence[str], fires: str) -> DataFrame:
+    """Work out what ``emit_when`` would hold and emit for each key, without building histories."""
+    numbered = running(cut(records, keys, ["seq"]), place=Sum("1"))
     lengths = numbered.with_columns(emitted=f"IF({fires}, place, 0)").rows
-    return lengths.groupBy("feed_id", "parity").agg(
+    return lengths.groupBy(*keys).agg(
         F.expr("count(*) AS n"),
         F.expr("count_if(emitted > 0) AS n_firings"),
         F.expr("sum(emitted) AS n_emitted"),
         F.expr("count(*) - max(emitted) AS n_pending"),
     )
+
+
+@query
+def history_cost_report(spark: SparkSession, data_dir: str, *, fires: str = FIRES) -> DataFrame:
+    """For each feed and parity, how many values a history that is never cleared would emit."""
+    records = valued_records(READINGS.load(spark, data_dir))
+    return history_costs(records, ["feed_id", "parity"], fires)

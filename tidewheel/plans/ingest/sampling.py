@@ -21,16 +21,12 @@ def sample_readings(
     return records.where(sample_flag("seq", fraction, seed)).distinct()
 
 
-@query
-def sampled_total_estimates(
-    spark: SparkSession, data_dir: str, *, one_in: int = 10, seed: int = 42
-) -> DataFrame:
-    """Each hour's count and sum of the regular values, 0 to 99, estimated from a sample.
+def hourly_estimates(records: DataFrame, one_in: int, seed: int) -> DataFrame:
+    """Scale up each hour's count and sum over a sample of the distinct records.
 
     Records outside the sample only show that their hour exists. They become identical rows, which
     Spark merges before the shuffle, so only the sample is shuffled to drop its copies.
     """
-    records = all_records(READINGS.load(spark, data_dir).where("v BETWEEN 0 AND 99"))
     sample = (
         records.withColumn("is_sampled", sample_flag("seq", 1 / one_in, seed))
         .withColumn("hour_us", window_start("arrival_us", HOUR))
@@ -41,3 +37,12 @@ def sampled_total_estimates(
         F.expr(f"{one_in:d} * count(seq) AS n_estimate"),
         F.expr(f"{one_in:d} * sum(v) AS total_estimate"),
     )
+
+
+@query
+def sampled_total_estimates(
+    spark: SparkSession, data_dir: str, *, one_in: int = 10, seed: int = 42
+) -> DataFrame:
+    """Each hour's count and sum of the regular values, 0 to 99, estimated from a sample."""
+    regular = READINGS.load(spark, data_dir).where("v BETWEEN 0 AND 99")
+    return hourly_estimates(all_records(regular), one_in, seed)

@@ -76,16 +76,13 @@ def countdown_trace(
     return passes.selectExpr("pair_id", "pass_no", "x", "y", branch)
 
 
-@query
-def loop_load_profile(
-    spark: SparkSession, data_dir: str, *, max_passes: int = MAX_PASSES
-) -> DataFrame:
-    """For each parity and pass of the countdown, how many records enter, leave and go on.
+def load_by_pass(records: DataFrame, max_passes: int) -> DataFrame:
+    """Count the records of each parity that enter, leave and go on from each pass of a countdown.
 
     Equal values take the same course, so they are counted first and go through the loop as one.
     """
-    records = valued_records(READINGS.load(spark, data_dir)).withColumnRenamed("v", "y")
-    courses = iterate(grouped_sums(records, ["parity", "y"], n="1"), COUNTDOWN, max_passes)
+    values = grouped_sums(records.withColumnRenamed("v", "y"), ["parity", "y"], n="1")
+    courses = iterate(values, COUNTDOWN, max_passes)
     exits = "finished AND pass_no = passes"
     return grouped_sums(
         courses.selectExpr("*", "explode(sequence(1, passes)) AS pass_no"),
@@ -96,6 +93,14 @@ def loop_load_profile(
     )
 
 
+@query
+def loop_load_profile(
+    spark: SparkSession, data_dir: str, *, max_passes: int = MAX_PASSES
+) -> DataFrame:
+    """How many records each pass of the countdown has to handle, for choosing its pass limit."""
+    return load_by_pass(valued_records(READINGS.load(spark, data_dir)), max_passes)
+
+
 @query
 def custom_step_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair at the end of its Collatz sequence, whose length nobody knows in advance."""

@@ -102,20 +102,25 @@ def late_update_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return correct_live_scores(spark, updates, output)
 
 
-@query
-def version_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each accepted update, what it scored and how far that is from the starting multiplier.
+def impact_by_update(records: DataFrame, param_updates: DataFrame) -> DataFrame:
+    """Sum up what each accepted update scored live, even if that was nothing.
 
-    The row without an ``update_id`` stands for the starting multiplier itself.
+    The row without an ``update_id`` stands for the starting multiplier.
     """
-    updates = PARAM_UPDATES.load(spark, data_dir)
-    scored = with_arrived_update(valued_records(READINGS.load(spark, data_dir)), updates)
+    scored = with_arrived_update(records, param_updates)
     keys = ["update_id", "multiplier"]
-    start = spark.sql(f"SELECT NULL AS update_id, {START_MULTIPLIER} AS multiplier")
-    versions = accepted_updates(updates).select(*keys).union(start)
+    start = records.sparkSession.sql(f"SELECT NULL AS update_id, {START_MULTIPLIER} AS multiplier")
+    versions = accepted_updates(param_updates).select(*keys).union(start)
     rows = scored.selectExpr(*keys, "1 AS n", "v").union(versions.selectExpr(*keys, "0", "0"))
     return grouped_sums(rows, keys, n="n", total_v="v").selectExpr(
         "*",
         "total_v * multiplier AS total_score",
         f"total_v * (multiplier - {START_MULTIPLIER}) AS lift",
     )
+
+
+@query
+def version_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each accepted update, what it scored and how far that is from the starting multiplier."""
+    records = valued_records(READINGS.load(spark, data_dir))
+    return impact_by_update(records, PARAM_UPDATES.load(spark, data_dir))

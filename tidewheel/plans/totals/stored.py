@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,15 +56,19 @@ def ordered_fold_checksum(spark: SparkSession, data_dir: str, *, seed: int = SUM
     return fold(cut(records, ["feed_id"], ["seq"]), "v", checksum(seed))
 
 
-@query
-def wraparound_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each feed and parity, whether and from when a 32-bit running sum would go wrong."""
-    records = valued_records(READINGS.load(spark, data_dir))
-    sums = running(cut(records, ["feed_id", "parity"], ["seq"]), so_far=Sum("v")).rows
+def wraparounds(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Follow each key's running sum, and count the records after which it exceeds 32 bits."""
+    sums = running(cut(records, keys, ["seq"]), so_far=Sum("v")).rows
     is_wrong = f"so_far NOT BETWEEN {INT32_MIN} AND {INT32_MAX}"
-    return sums.groupBy("feed_id", "parity").agg(
+    return sums.groupBy(*keys).agg(
         F.expr("sum(v) AS total"),
         wrapped_int32("sum(v)").alias("wrapped_total"),
         F.expr(f"count_if({is_wrong}) AS n_wrong"),
         F.expr(f"min(seq) FILTER (WHERE {is_wrong}) AS first_wrong_seq"),
     )
+
+
+@query
+def wraparound_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each feed and parity, whether and from when a 32-bit running sum would go wrong."""
+    return wraparounds(valued_records(READINGS.load(spark, data_dir)), ["feed_id", "parity"])

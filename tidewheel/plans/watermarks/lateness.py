@@ -21,10 +21,8 @@ CANDIDATE_DELAYS_MS = (0, 2_500, 10_000, 60_000, 600_000, 3_600_000)
 DEFAULT_PERIOD_MS = 1_000
 
 
-@query
-def out_of_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each feed, how many readings were stamped before an earlier one of their run."""
-    records = all_records(READINGS.load(spark, data_dir))
+def disorder_by_feed(records: DataFrame) -> DataFrame:
+    """Count each feed's records that are stamped before the newest one so far in their run."""
     seen = running(cut(records, ["run_id"], ["seq"]), newest=Max("event_us")).rows
     return seen.groupBy("feed_id").agg(
         F.expr("count(*) AS n"),
@@ -34,6 +32,12 @@ def out_of_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
+def out_of_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each feed, how many readings came out of event-time order, and by how much at most."""
+    return disorder_by_feed(all_records(READINGS.load(spark, data_dir)))
+
+
 def losses_by_delay(records: DataFrame, delays_ms: Sequence[int], window_us: int) -> DataFrame:
     """Return what a job-wide watermark would drop with each of the delays, all in one pass."""
     seen = running(cut(records, [], ["seq"]), newest=Max("event_us", before=True)).rows
@@ -59,18 +63,23 @@ def watermark_delay_tradeoff(
     return losses_by_delay(records, CANDIDATE_DELAYS_MS, window_us)
 
 
-@query
-def run_stalls(spark: SparkSession, data_dir: str, *, periods: int = 5) -> DataFrame:
-    """The gaps in which a run delivered nothing for more than ``periods`` of its feed's period.
+def stalls(records: DataFrame, feeds: DataFrame, periods: int) -> DataFrame:
+    """Return the records that ended a silence of more than ``periods`` of their feed's period.
 
     A copy arrives at the same time as the row before it, so copies need not be dropped first.
     """
-    feeds = FEEDS.load(spark, data_dir).where("period_ms > 0").select("feed_id", "period_ms")
-    blocks = cut(all_records(READINGS.load(spark, data_dir)), ["run_id"], ["arrival_us", "seq"])
+    known = feeds.where("period_ms > 0").select("feed_id", "period_ms")
+    blocks = cut(records, ["run_id"], ["arrival_us", "seq"])
     gaps = running(blocks, from_us=Max("arrival_us", before=True)).rows
     period = f"bigint(coalesce(period_ms, {DEFAULT_PERIOD_MS})) AS period_ms"
     return (
-        lookup(gaps, feeds, ["feed_id"])
+        lookup(gaps, known, ["feed_id"])
         .selectExpr("seq", "run_id", "feed_id", period, "from_us", "arrival_us AS to_us")
         .where(f"to_us - from_us > period_ms * {periods * MILLISECOND:d}")
     )
+
+
+@query
+def run_stalls(spark: SparkSession, data_dir: str, *, periods: int = 5) -> DataFrame:
+    """The stretches in which a run delivered nothing, and so held its watermark back."""
+    return stalls(all_records(READINGS.load(spark, data_dir)), FEEDS.load(spark, data_dir), periods)

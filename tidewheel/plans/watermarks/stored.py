@@ -80,11 +80,10 @@ def with_run_lag(records: DataFrame) -> DataFrame:
     return watermarks.selectExpr(*records.columns, "arrival_us - newest AS lag_us")
 
 
-@query
-def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and tail of the lag per site and hour, to find slow or badly clocked sites."""
-    sites = FEEDS.load(spark, data_dir).select("feed_id", "site")
-    lags = with_run_lag(all_records(READINGS.load(spark, data_dir))).where("lag_us IS NOT NULL")
+def lag_by_site(records: DataFrame, feeds: DataFrame) -> DataFrame:
+    """Summarize the lags of each site and hour by their count, maximum and three quantiles."""
+    sites = feeds.select("feed_id", "site")
+    lags = with_run_lag(records).where("lag_us IS NOT NULL")
     quantiles = f"percentile_approx(lag_us, array(0.5, 0.95, 0.99), {QUANTILE_ACCURACY})"
     return (
         lookup(lags, sites, ["feed_id"])
@@ -92,3 +91,9 @@ def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.expr("count(*) AS n"), F.expr("max(lag_us) AS max_us"), F.expr(f"{quantiles} AS q"))
         .selectExpr("* EXCEPT (q)", "q[0] AS p50_us", "q[1] AS p95_us", "q[2] AS p99_us")
     )
+
+
+@query
+def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median and tail of the lag per site and hour, to find slow or badly clocked sites."""
+    return lag_by_site(all_records(READINGS.load(spark, data_dir)), FEEDS.load(spark, data_dir))

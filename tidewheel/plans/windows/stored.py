@@ -40,21 +40,18 @@ def window_rollup(spark: SparkSession, data_dir: str, *, seed: int = SUM_SEED) -
     return in_seconds.withColumn("seeded_total", seeded("total", seed))
 
 
-@query
-def event_vs_arrival_windows(
-    spark: SparkSession, data_dir: str, *, window_us: int = WINDOW_US
-) -> DataFrame:
-    """Each window's count and sum by event time and by arrival, to see what a switch would change.
+def windows_by_both_times(records: DataFrame, window_us: int) -> DataFrame:
+    """Count and sum each window and parity once by event time and once by arrival.
 
-    Records are first summed per pair of windows, so the log is read and shuffled once.
+    Records are first summed per pair of windows, so they are read and shuffled once.
     """
-    records = stamped_records(READINGS.load(spark, data_dir)).withColumns(
+    placed = records.withColumns(
         {
             "by_event": window_start("event_us", window_us),
             "by_arrival": window_start("arrival_us", window_us),
         }
     )
-    pairs = grouped_sums(records, ["by_event", "by_arrival", "parity"], n="1", total="v")
+    pairs = grouped_sums(placed, ["by_event", "by_arrival", "parity"], n="1", total="v")
     in_both_senses = "stack(2, true, by_event, false, by_arrival) AS (is_event, window_us)"
     return grouped_sums(
         pairs.selectExpr("*", in_both_senses),
@@ -65,3 +62,11 @@ def event_vs_arrival_windows(
         arrival_total="IF(is_event, 0, total)",
         both_n="IF(is_event AND by_event = by_arrival, n, 0)",
     )
+
+
+@query
+def event_vs_arrival_windows(
+    spark: SparkSession, data_dir: str, *, window_us: int = WINDOW_US
+) -> DataFrame:
+    """Each window by event time and by arrival, to see what a switch between them would change."""
+    return windows_by_both_times(stamped_records(READINGS.load(spark, data_dir)), window_us)

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewheel.functions.text import ASCII_WORD, UNICODE_WORD, words
 from tidewheel.operators.blocks import cut
 from tidewheel.operators.rows import spread
 from tidewheel.operators.running import Sum, running
-from tidewheel.operators.tokens import count_words, tokenize
+from tidewheel.operators.tokens import count_words, count_words_and_documents, tokenize
 from tidewheel.plans.catalog import job, query
 from tidewheel.session import checkpointed, scratch_folder
 from tidewheel.sinks.outputs import Output
@@ -43,20 +42,9 @@ def tokenize_lines(spark: SparkSession, data_dir: str, *, pattern: str = ASCII_W
 def unicode_word_count(
     spark: SparkSession, data_dir: str, *, pattern: str = UNICODE_WORD
 ) -> DataFrame:
-    """For each language and word, its occurrences and the number of documents that contain it.
-
-    Sorting a document's words puts its repeats side by side. Documents can then be counted by a
-    plain sum, where a distinct count would shuffle one row per word and document.
-    """
+    """For each language and word, its occurrences and the number of documents that contain it."""
     documents = spread(DOCUMENTS.load(spark, data_dir))
-    return (
-        documents.select("lang", F.sort_array(words("text", pattern)).alias("words"))
-        .selectExpr("lang", "words", "array_prepend(words, '') AS earlier")
-        .selectExpr("lang", "inline(arrays_zip(words, earlier)) AS (word, previous)")
-        .where("word IS NOT NULL")
-        .groupBy("lang", "word")
-        .agg(F.expr("count(*) AS n"), F.expr("count_if(word != previous) AS n_docs"))
-    )
+    return count_words_and_documents(documents, "text", ["lang"], pattern)
 
 
 def words_by_line(lines: DataFrame) -> DataFrame:

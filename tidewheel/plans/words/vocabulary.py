@@ -23,12 +23,9 @@ SKETCH_PRECISION = 15
 HOURLY_SKETCHES = Output("hourly_sketches", "hour_us bigint, n_words bigint, sketch binary")
 
 
-@query
-def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each minute, how many words arrived and how many were new, with running totals."""
-    lines = spread(TEXT_LINES.load(spark, data_dir)).select(
-        window_start(ARRIVAL_US, MINUTE).alias("minute_us"), "line_text"
-    )
+def growth_by_minute(text_lines: DataFrame) -> DataFrame:
+    """Count each minute's words and those never seen before, and add running totals of both."""
+    lines = text_lines.select(window_start(ARRIVAL_US, MINUTE).alias("minute_us"), "line_text")
     volumes = lines.select("minute_us", F.array_size(words("line_text")).alias("n_words"))
     debuts = (
         tokenize(lines, "line_text", ["minute_us"])
@@ -46,6 +43,12 @@ def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return running(blocks, words_so_far=Sum("n_words"), vocabulary=Sum("n_new")).result()
 
 
+@query
+def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each minute, how many words arrived and how many were new, with running totals."""
+    return growth_by_minute(spread(TEXT_LINES.load(spark, data_dir)))
+
+
 @job
 def sketch_vocabulary(spark: SparkSession, text_lines: str, output: str) -> DataFrame:
     """Store a small sketch of each hour's words, from which any range of hours can be estimated."""

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tidewheel.folders import FileSystem
 from tidewheel.operators.joins import with_keys_of
-from tidewheel.session import BROADCAST_BYTES
 from tidewheel.sinks.outputs import conform, no_rows
 from tidewheel.sinks.publisher import Publisher, Write
 
@@ -27,10 +26,6 @@ def _version(folder: str) -> int:
     return int(folder.partition("-")[2])
 
 
-def _is_large(spark: SparkSession, folders: Sequence[str]) -> bool:
-    return sum(map(FileSystem(spark, folders[0]).size, folders)) > BROADCAST_BYTES.get(spark)
-
-
 @dataclass(frozen=True)
 class VersionedTable:
     """The definition of a table that lives in ``<root>/<name>``.
@@ -49,22 +44,25 @@ class VersionedTable:
         spark: SparkSession,
         root: str,
         before: int | None = None,
-        needed_by: DataFrame | None = None,
+        keys_of: DataFrame | None = None,
     ) -> DataFrame:
         """Return the newest rows, or those that the version ``before`` started from.
 
         Args:
-            needed_by: rows with the table's keys. If the table is large, all other keys are left
-                out as it is scanned.
+            keys_of: rows with the table's keys. All other keys are left out as it is scanned.
         """
-        folders = [f"{root}/{self.name}/{name}" for name in self._folders(spark, root, before)[1]]
+        folders = self._live_paths(spark, root, before)
         if not folders:
             return no_rows(spark, self.schema)
         stored = spark.read.schema(f"{self.schema}, _version bigint").parquet(*folders)
-        if needed_by is not None and _is_large(spark, folders):
-            stored = with_keys_of(stored, needed_by, self.keys)
+        if keys_of is not None:
+            stored = with_keys_of(stored, keys_of, self.keys)
         return self._newest(stored) if len(folders) > 1 else stored.drop("_version")
 
+    def size(self, spark: SparkSession, root: str, before: int | None = None) -> int:
+        """Return the number of bytes that :meth:`read` scans."""
+        return sum(map(FileSystem(spark, root).size, self._live_paths(spark, root, before)))
+
     def snapshot(self, rows: DataFrame, version: int) -> Write:
         """Return the write after which the table holds exactly ``rows``."""
         return Write(f"{self.name}/snapshot-{version}", self._stamped(rows, version))
@@ -103,6 +101,9 @@ class VersionedTable:
         start = max((i for i, name in enumerate(names) if name.startswith("snapshot")), default=0)
         return names[:start], names[start:]
 
+    def _live_paths(self, spark: SparkSession, root: str, before: int | None) -> list[str]:
+        return [f"{root}/{self.name}/{folder}" for folder in self._folders(spark, root, before)[1]]
+
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         return conform(rows, self.schema).selectExpr("*", f"{version:d}L AS _version")
 

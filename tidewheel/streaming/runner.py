@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidewheel.folders import FileSystem
 from tidewheel.operators.rows import split_by
-from tidewheel.session import SHUFFLE_PARTITIONS, is_local
+from tidewheel.session import BROADCAST_BYTES, SHUFFLE_PARTITIONS, is_local
 from tidewheel.sinks.outputs import Output, conform
 from tidewheel.sinks.publisher import Publisher, Write
 from tidewheel.sinks.versioned import VersionedTable
@@ -61,8 +61,14 @@ class MicroBatch:
         return df
 
     def state(self, table: VersionedTable, needed_by: DataFrame | None = None) -> DataFrame:
-        """Return ``table`` as the previous batch left it, or at least the keys in ``needed_by``."""
-        return table.read(self.spark, self._publisher.root, self.id, needed_by)
+        """Return ``table`` as the previous batch left it.
+
+        Of a large table, only the keys that occur in the rows ``needed_by`` are returned.
+        """
+        version = self.spark, self._publisher.root, self.id
+        if needed_by is None or table.size(*version) <= BROADCAST_BYTES.get(self.spark):
+            return table.read(*version)
+        return self.cached(table.read(*version, keys_of=needed_by))
 
     def append(self, table: Output, rows: DataFrame) -> None:
         """Add ``rows`` to ``table``, as its partition ``batch=<id>``."""
