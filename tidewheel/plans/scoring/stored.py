@@ -9,7 +9,7 @@ from tidewheel.operators.windows import grouped_sums
 from tidewheel.plans.catalog import job, query
 from tidewheel.plans.defaults import START_MULTIPLIER
 from tidewheel.plans.scoring.updates import accepted_updates
-from tidewheel.session import scratch_folder
+from tidewheel.session import checkpointed, scratch_folder
 from tidewheel.sinks.outputs import Output
 from tidewheel.sinks.versioned import VersionedTable
 from tidewheel.sources.records import all_records, stamped_records, valued_records
@@ -88,8 +88,9 @@ def correct_live_scores(spark: SparkSession, param_updates: str, output: str) ->
     judged = with_issued_update(stored, PARAM_UPDATES.read(spark, param_updates)).selectExpr(
         *stored.columns, "v * multiplier AS final_score", "v * multiplier - live_score AS delta"
     )
-    corrections = CORRECTIONS.replace(judged.where("delta != 0"), output)
-    wrong = judged.where("score != final_score").drop("score")
+    affected = checkpointed(judged.where("delta != 0 OR score != final_score"))
+    corrections = CORRECTIONS.replace(affected.where("delta != 0"), output)
+    wrong = affected.where("score != final_score").drop("score")
     LIVE_SCORES.apply(wrong.withColumnRenamed("final_score", "score"), output)
     return corrections
 

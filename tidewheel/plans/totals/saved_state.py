@@ -57,7 +57,8 @@ def resume_sums(
 
     def handle(batch: MicroBatch) -> None:
         def opening() -> DataFrame:
-            return _newest_saves(SAVED_STATE.read(batch.spark, saved_state)).selectExpr("*", "0L n")
+            saves = SAVED_STATE.read(batch.spark, saved_state)
+            return _newest_saves(saves).selectExpr("*", "0L AS n")
 
         totals = running_sums(
             batch, "totals", batch.rows, KEYS, "seq", opening=opening, n="1", total="v"
@@ -116,7 +117,7 @@ def merge_period(
     """
     merged = KEY_STATE.versions(spark, output)
     if period < 1 or (period not in merged and period < max(merged, default=0)):
-        raise ValueError(f"periods count from 1 and are merged in order, so not {period} now")
+        raise ValueError(f"cannot merge period {period}: periods count from 1 and go in order")
     publisher = Publisher(spark, output)
     if not merged:
         publisher.publish(KEY_STATE.snapshot(_first_state(SAVED_STATE.read(spark, saved_state)), 0))

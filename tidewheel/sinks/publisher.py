@@ -46,7 +46,7 @@ class Publisher:
 
         Returns how many writes were carried out rather than skipped.
         """
-        due = [w for w in writes if w.replaces or not self._files.exists(self._location(w.name))]
+        due = [write for write in writes if self._is_due(write)]
         with ThreadPoolExecutor() as pool:
             # Each thread takes its own copy of the job group, so stopping a query cancels it too.
             futures = [
@@ -79,6 +79,12 @@ class Publisher:
     def _location(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _is_due(self, write: Write) -> bool:
+        if write.replaces or not self._files.exists(self._location(write.name)):
+            return True
+        log.warning("skipping %s, which has been written before", self._location(write.name))
+        return False
+
     def _stage(self, write: Write) -> str:
         folder = self._location(f"_staging/{uuid.uuid4().hex}")
         write.rows.write.parquet(folder, partitionBy=list(write.partition_by) or None)

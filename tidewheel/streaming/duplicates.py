@@ -37,4 +37,4 @@ def without_copies(batch: MicroBatch, name: str, messages: DataFrame, message_id
     newest = messages.select(message_id).unionByName(seen).agg(F.max(message_id).alias(message_id))
     batch.store(table, newest)
     is_new = F.coalesce(F.col(message_id) > seen.agg(F.max(message_id)).scalar(), F.lit(True))
-    return messages.where(is_new).distinct()
+    return batch.cached(messages.where(is_new).distinct())

@@ -3,7 +3,7 @@
 Each takes the ``name`` under which it keeps its state, the batch's ``records``, their ``keys``
 and the integer column ``order``, which is never null. Micro-batches must follow each other in
 that order; inside one, rows may come in any order. A key's stored row has a null ``order``, so it
-sorts before the key's records.
+sorts before the key's records. The records are read several times, so cache any that are costly.
 """
 
 from __future__ import annotations
