@@ -1,5 +1,4 @@
 import re
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,8 +43,8 @@ def test_no_block_holds_much_of_a_skewed_table(spark, key, order):
     columns = {f"order_{index}": F.expr(sql) for index, sql in enumerate(order)}
     df = session.range(300_000).withColumns({"key": F.expr(key), **columns})
     blocks = cut(df, ["key"], list(columns))
-    sizes = Counter(rows(blocks.rows, *blocks.identity))
-    assert max(sizes.values()) < 300_000 / 20
+    sizes = blocks.rows.groupBy(*blocks.identity).count()
+    assert sizes.agg(F.max("count")).first()[0] < 300_000 / 20
 
 
 def test_number_of_blocks_is_bounded_on_a_very_large_cluster(spark):

@@ -53,9 +53,9 @@ def test_long_lists_are_put_together_in_order(spark, collected):
     assert rows(lists) == [(key, text(values)) for key, _, values in by_key(given)]
 
 
-def test_fold_without_merge_goes_page_by_page(spark):
+def test_fold_without_merge_goes_step_by_step(spark):
     given = keyed_rows("even_ids", 200)
-    session = session_with(spark, {**AS_IF_LARGE, COLLECTED_VALUES.key: 30 * 128})
+    session = session_with(spark, {**AS_IF_LARGE, COLLECTED_VALUES.key: 2 * 128})
     squaring = Aggregator(
         start=F.expr("3L"),
         add=lambda acc, value: F.pmod(acc * acc + value, F.lit(1009)),

@@ -18,6 +18,8 @@ from tidewheel.session import COLLECTED_VALUES, checkpointed
 
 # Spark collects this many groups side by side in memory before it falls back to sorting.
 _GROUPS_IN_MEMORY = 128
+# A finished page is an array, so this many take no more memory than one that is being collected.
+_PAGES_PER_STEP = 16
 
 
 def joined_values(
@@ -53,7 +55,7 @@ def joined_values(
 def accumulate(blocks: Blocks, value: str, aggregator: Aggregator) -> DataFrame:
     """Return one row per key with ``acc``, the accumulator after all its values in order."""
     if aggregator.merge is None:
-        return _accumulate_page_by_page(blocks, value, aggregator)
+        return _accumulate_step_by_step(blocks, value, aggregator)
 
     def gather(order: Sequence[str]) -> list[Column]:
         values = ordered_list(value, order)
@@ -113,21 +115,24 @@ def _reduce_in_order(
     return whole.unionByName(pieced.drop(SPLIT))
 
 
-def _accumulate_page_by_page(blocks: Blocks, value: str, aggregator: Aggregator) -> DataFrame:
-    """Fold without merging: all keys advance together, by one page of values per Spark job."""
+def _accumulate_step_by_step(blocks: Blocks, value: str, aggregator: Aggregator) -> DataFrame:
+    """Fold without merging: all keys advance together, by a few pages of values per Spark job."""
     keys = blocks.keys
     numbered = running(blocks, _n=Sum("1")).with_columns(_page=f"(_n - 1) DIV {_page_rows(blocks)}")
-    pages = checkpointed(
-        numbered.rows.groupBy(*keys, "_page").agg(ordered_list(value, ["_n"]).alias("_values"))
+    pages = numbered.rows.groupBy(*keys, "_page").agg(ordered_list(value, ["_n"]).alias("_values"))
+    steps = checkpointed(
+        pages.groupBy(*keys, F.expr(f"_page DIV {_PAGES_PER_STEP} AS _step")).agg(
+            F.flatten(ordered_list("_values", ["_page"])).alias("_values")
+        )
     )
-    last_page = pages.agg(F.max("_page")).first()[0] or 0
+    last_step = steps.agg(F.max("_step")).first()[0] or 0
 
     first = F.aggregate("_values", aggregator.start, aggregator.add)
     later = F.when(F.isnull("_values"), F.col("acc")).otherwise(
         F.aggregate("_values", "acc", aggregator.add)
     )
-    accumulators = pages.where("_page = 0").select(*keys, first.alias("acc"))
-    for page in range(1, last_page + 1):
-        joined = join_on(accumulators, pages.where(f"_page = {page}"), keys, "left")
+    accumulators = steps.where("_step = 0").select(*keys, first.alias("acc"))
+    for step in range(1, last_step + 1):
+        joined = join_on(accumulators, steps.where(f"_step = {step}"), keys, "left")
         accumulators = checkpointed(joined.select(*keys, later.alias("acc")))
     return accumulators

@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidewheel.functions.time import window_start
+from tidewheel.operators.sums import grouped_sums
 
 
 def with_window(df: DataFrame, time_us: str, size_us: int) -> DataFrame:
@@ -17,15 +17,10 @@ def with_window(df: DataFrame, time_us: str, size_us: int) -> DataFrame:
     return df.withColumn("window_us", window_start(time_us, size_us))
 
 
-def grouped_sums(df: DataFrame, keys: Sequence[str], **sums: str) -> DataFrame:
-    """Return one row per key with the sum of each named expression. ``n="1"`` counts the rows."""
-    return df.groupBy(*keys).agg(*(F.expr(f"sum({sql}) AS {name}") for name, sql in sums.items()))
-
-
 def window_sums(
     df: DataFrame, time_us: str, size_us: int, keys: Sequence[str], **sums: str
 ) -> DataFrame:
-    """Return the :func:`grouped_sums` of each window and key that has rows."""
+    """Return the sum of each named expression for each window and key that has rows."""
     return grouped_sums(with_window(df, time_us, size_us), ["window_us", *keys], **sums)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewheel.operators.loops import iterate, iterate_to_exit, trace
 from tidewheel.operators.rows import split_by, spread
-from tidewheel.operators.windows import grouped_sums
+from tidewheel.operators.sums import grouped_sums
 from tidewheel.plans.catalog import job, query
 from tidewheel.plans.loops.bodies import COLLATZ, COUNTDOWN, MAX_PASSES
 from tidewheel.session import MIN_SPLIT_ROWS, scratch_folder

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewheel.operators.asof import with_latest
-from tidewheel.operators.windows import grouped_sums
+from tidewheel.operators.sums import grouped_sums
 from tidewheel.plans.catalog import job, query
 from tidewheel.plans.defaults import START_MULTIPLIER
 from tidewheel.plans.scoring.updates import accepted_updates

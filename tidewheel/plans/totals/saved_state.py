@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewheel.functions.arrays import as_text, last_elements, ordered_list
 from tidewheel.operators.rows import first_rows
-from tidewheel.operators.windows import grouped_sums
+from tidewheel.operators.sums import grouped_sums
 from tidewheel.plans.catalog import job, query
 from tidewheel.session import scratch_folder
 from tidewheel.sinks.outputs import Output

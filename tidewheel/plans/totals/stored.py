@@ -12,7 +12,7 @@ from tidewheel.functions.values import INT32_MAX, INT32_MIN, INT64_MAX, seeded,
 from tidewheel.operators.blocks import Blocks, cut
 from tidewheel.operators.folds import fold, joined_values
 from tidewheel.operators.running import Sum, running
-from tidewheel.operators.windows import grouped_sums
+from tidewheel.operators.sums import grouped_sums
 from tidewheel.plans.catalog import query
 from tidewheel.plans.defaults import SUM_SEED
 from tidewheel.sources.records import all_records, valued_records

@@ -11,7 +11,8 @@ from tidewheel.functions.time import MILLISECOND
 from tidewheel.operators.blocks import cut
 from tidewheel.operators.joins import lookup
 from tidewheel.operators.running import Max, running
-from tidewheel.operators.windows import grouped_sums, with_window
+from tidewheel.operators.sums import grouped_sums
+from tidewheel.operators.windows import with_window
 from tidewheel.plans.catalog import query
 from tidewheel.plans.defaults import WINDOW_US
 from tidewheel.sources.records import all_records, stamped_records

@@ -9,7 +9,8 @@ from tidewheel.functions.values import seeded
 from tidewheel.operators.blocks import cut
 from tidewheel.operators.folds import joined_values
 from tidewheel.operators.running import Sum
-from tidewheel.operators.windows import grouped_sums, rolled_up_sums, with_window
+from tidewheel.operators.sums import grouped_sums
+from tidewheel.operators.windows import rolled_up_sums, with_window
 from tidewheel.plans.catalog import query
 from tidewheel.plans.defaults import SUM_SEED, WINDOW_US
 from tidewheel.sources.records import stamped_records

@@ -10,8 +10,8 @@ from tidewheel.functions.time import HOUR, MINUTE, window_start
 from tidewheel.operators.blocks import cut
 from tidewheel.operators.rows import spread
 from tidewheel.operators.running import SketchUnion, Sum, running
+from tidewheel.operators.sums import grouped_sums
 from tidewheel.operators.tokens import tokenize
-from tidewheel.operators.windows import grouped_sums
 from tidewheel.plans.catalog import job, query
 from tidewheel.session import checkpointed, scratch_folder
 from tidewheel.sinks.outputs import Output

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewheel.operators.joins import join_on
 from tidewheel.operators.rows import expand_range, first_rows
-from tidewheel.operators.windows import grouped_sums
+from tidewheel.operators.sums import grouped_sums
 from tidewheel.streaming.keyed import state_table
 from tidewheel.streaming.runner import MicroBatch
 

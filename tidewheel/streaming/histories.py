@@ -13,7 +13,7 @@ from tidewheel.operators.joins import join_on
 from tidewheel.operators.rows import first_rows, split_by
 from tidewheel.operators.running import Max, Sum, recent_values, running
 from tidewheel.operators.segments import cut_at_firings, cut_at_silences, with_is_due
-from tidewheel.operators.windows import grouped_sums
+from tidewheel.operators.sums import grouped_sums
 from tidewheel.streaming.keyed import after_state, running_sums, state_table
 from tidewheel.streaming.runner import MicroBatch
 

@@ -17,7 +17,7 @@ from tidewheel.operators.blocks import Blocks, cut
 from tidewheel.operators.marks import spaced_marks
 from tidewheel.operators.recurrence import rolling
 from tidewheel.operators.running import Sum, running
-from tidewheel.operators.windows import grouped_sums
+from tidewheel.operators.sums import grouped_sums
 from tidewheel.sinks.outputs import schema_of
 from tidewheel.sinks.versioned import VersionedTable
 from tidewheel.streaming.runner import MicroBatch

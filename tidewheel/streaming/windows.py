@@ -17,7 +17,8 @@ from tidewheel.functions.aggregators import Aggregator
 from tidewheel.operators.blocks import cut
 from tidewheel.operators.folds import accumulate, finished, joined_values, merged
 from tidewheel.operators.running import Total
-from tidewheel.operators.windows import grouped_sums, with_window
+from tidewheel.operators.sums import grouped_sums
+from tidewheel.operators.windows import with_window
 from tidewheel.sinks.versioned import VersionedTable
 from tidewheel.streaming.keyed import state_table
 from tidewheel.streaming.runner import MicroBatch
