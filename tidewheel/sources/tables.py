@@ -72,36 +72,47 @@ def _follow(spark: SparkSession, reader: DataStreamReader, path: str, any_order:
     return reader.option("recursiveFileLookup", True).load(path)
 
 
+# The integers that feeds send. A run is one execution of a feed's source; the sender's clock
+# stamps event_ts.
 READINGS = Table(
     "readings",
     "seq bigint, feed_id bigint, run_id bigint, event_ts timestamp, arrival_ts timestamp, v int",
 )
+# The lines of text that connections send.
 TEXT_LINES = Table(
     "text_lines", "line_id bigint, conn_id bigint, arrival_ts timestamp, line_text string"
 )
+# Integer messages that have not been parsed yet.
 RAW_FRAMES = Table(
     "raw_frames", "frame_id bigint, feed_id bigint, arrival_ts timestamp, payload string"
 )
+# Proposals for the multiplier that scores all feeds.
 PARAM_UPDATES = Table(
     "param_updates", "update_id bigint, issued_ts timestamp, arrival_ts timestamp, val int"
 )
+# Changes to one feed's multiplier (val) or alert threshold. Null leaves a setting as it is.
 FEED_PARAMS = Table(
     "feed_params",
     "change_id bigint, feed_id bigint, issued_ts timestamp, arrival_ts timestamp, val int, "
     "threshold int",
 )
+# Labelled examples: a value that a feed sent, and what its score should have been.
 OUTCOMES = Table(
     "outcomes", "outcome_id bigint, feed_id bigint, arrival_ts timestamp, v int, actual double"
 )
+# Work for the feedback loops: an original value x and a counter y.
 INT_PAIRS = Table("int_pairs", "pair_id bigint, x int, y int")
+# What an earlier deployment saved per feed and parity. A greater state_id is a later save.
 SAVED_STATE = Table(
     "saved_state",
     "state_id bigint, feed_id bigint, parity int, saved_ts timestamp, total bigint, "
     "history array<int>",
 )
+# The register of senders, with the usual gap between their records and the bound of their values.
 FEEDS = Table(
     "feeds", "feed_id bigint, host string, port int, site string, period_ms int, value_bound int"
 )
+# Long texts in several languages.
 DOCUMENTS = Table(
     "documents", "doc_id bigint, text string, lang string, source string, n_chars bigint"
 )

@@ -1,7 +1,7 @@
 """Structured Streaming jobs with exactly-once outputs.
 
-Aggregates that Spark can combine before the shuffle keep their state in Spark's state store.
-Order-sensitive ones cannot: a stateful operator would take all of a key's rows through one task.
-They run the block operators on each micro-batch instead, with the state that the previous
-micro-batch stored as one more row at the front of each key.
+A job that is a plain streaming aggregation keeps its state in Spark's state store. Order-sensitive
+work cannot, because a stateful operator takes all of a key's rows through one task. It runs the
+block operators on each micro-batch instead, and keeps its state in Parquet tables beside its
+outputs. So do jobs that need a value from before the batch, or have to show windows still open.
 """
