@@ -148,8 +148,9 @@ def _alignments(hits: DataFrame) -> DataFrame:
         .withColumn("starts_anew", F.col("shift") - F.lag("shift").over(by_shift) > MAX_SHIFT)
         .withColumn("alignment", F.count_if("starts_anew").over(by_shift))
         .select("*", F.posexplode(F.arrays_zip("kind", "wanted", "found")).alias("step", "token"))
-        .withColumn("place", F.col("item_at") + F.col("step"))
-        .select("key", "item", "alignment", "is_as_written", "place", "token.*")
+        .groupBy("key", "item", "alignment", F.expr("item_at + step"), "token.kind", "token.wanted")
+        # Windows from either side disagree on a name of several words, so its last word counts.
+        .agg(F.expr("max_by(token.found, shift) AS found"), F.expr("any(is_as_written) AS is_kept"))
     )
 
     def n_distinct(condition: Column, *values: str) -> Column:
@@ -160,10 +161,10 @@ def _alignments(hits: DataFrame) -> DataFrame:
     one_value_each = n_distinct(in_slot, "wanted", "found") == n_distinct(in_slot, "wanted")
     names_stay_apart = n_distinct(in_name, "wanted", "found") == n_distinct(in_name, "found")
     return tokens.groupBy("key", "item", "alignment").agg(
-        F.size(F.collect_set("place")).alias("n_covered"),
-        n_distinct(F.col("is_as_written"), "place").alias("n_verbatim"),
-        n_distinct(is_equal, "place").alias("n_equal"),
-        n_distinct(~is_equal, "place").alias("n_changed_slots"),
+        F.count("*").alias("n_covered"),
+        F.count_if("is_kept").alias("n_verbatim"),
+        F.count_if(is_equal).alias("n_equal"),
+        F.count_if(~is_equal).alias("n_changed_slots"),
         (one_value_each & names_stay_apart).alias("is_consistent"),
     )
 
