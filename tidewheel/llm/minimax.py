@@ -54,6 +54,7 @@ class MinimaxPartition:
             even = begin + (self._total - begin) / (n_later + 1)
             last = self._stretch_at(begin + self.capacity)
             first = min(max(earliest[n_later], cuts[-1] + 1), last)
+            last = max(min(last, len(self._stretches) - n_later), first)
             after = bisect_left(starts, even, first, last)
             cuts.append(min(max(after - 1, first), after, key=lambda cut: abs(starts[cut] - even)))
         return cuts[1:]
