@@ -63,3 +63,9 @@ def test_windows_are_half_open_also_before_1970(spark):
 def test_rolled_up_windows_must_nest(spark):
     with pytest.raises(ValueError, match="divide"):
         rolled_up_sums(spark.range(1), "id", [4, 6], [], n="1")
+
+
+def test_a_large_limit_is_applied_to_each_partition_first(spark):
+    top = first_rows(spark.range(0, 9_000, 1, 3).selectExpr("0 AS key", "id"), ["key"], "id", 1_001)
+    assert rows(top) == [(0, number, number + 1) for number in range(1_001)]
+    assert "SPARK_PARTITION_ID" in plan_of(top)

@@ -42,6 +42,7 @@ class Blocks:
         order: the columns that order the rows of a key.
         size: about how many rows a block holds at most.
         any_split: whether some key has several blocks.
+        longest: about how many rows a key has at most.
     """
 
     rows: DataFrame
@@ -49,6 +50,7 @@ class Blocks:
     order: tuple[str, ...]
     size: int
     any_split: bool
+    longest: int
 
     @property
     def identity(self) -> tuple[str, ...]:
@@ -132,7 +134,7 @@ def cut(
         large = find_large_keys(df, keys, order)
 
     rows = large.with_block(df.selectExpr("*", f"{large.condition()} AS {SPLIT}"), BLOCK)
-    blocks = Blocks(rows, keys, order, large.limit, bool(large.positions))
+    blocks = Blocks(rows, keys, order, large.limit, bool(large.positions), large.longest())
     return _without_copies(blocks) if distinct and not many_copies else blocks
 
 

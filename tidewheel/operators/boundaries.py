@@ -54,6 +54,11 @@ class LargeKeys:
         hashes = ", ".join(f"{value}L" for value in self.positions)
         return f"{self.key_hash} IN ({hashes})" if hashes else "false"
 
+    def longest(self) -> int:
+        """Return about how many rows a key has at most."""
+        most_sampled = max(map(len, self.positions.values()), default=0)
+        return max(self.limit, self.limit * most_sampled // (self.stride * MIN_BLOCKS_PER_KEY))
+
     def has_large_ties(self) -> bool:
         """Tell whether more than a block of rows share one position, so that no cut parts them."""
         points = self._cut_points()
@@ -113,25 +118,39 @@ class LargeKeys:
 
 
 def find_large_keys(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> LargeKeys:
-    """Count the rows of ``df`` and, unless they are too few to split, sample them."""
+    """Read ``df`` once, for a sample that is dense enough for the smallest blocks.
+
+    That sample stays with the executors. Its size tells the number of rows, and hence how far it
+    has to be thinned before it is collected.
+    """
     spark = df.sparkSession
-    n_rows = df.count()
+    key_hash = f"xxhash64({', '.join(keys)})" if keys else "0L"
     most_keys = min(KEYS_PER_TASK * parallelism(spark), MAX_BLOCKS // MIN_BLOCKS_PER_KEY)
-    limit = max(MIN_SPLIT_ROWS.get(spark), n_rows // most_keys)
-    block_rows = max(limit // MIN_BLOCKS_PER_KEY, 1)
-    stride = min(SAMPLES_PER_BLOCK, block_rows)
+    _, densest = _sampling(MIN_SPLIT_ROWS.get(spark))
+    dense = df.selectExpr(key_hash, *order).sample(densest, seed=0).persist()
+    try:
+        n_rows = round(dense.count() / densest)
+        limit = max(MIN_SPLIT_ROWS.get(spark), n_rows // most_keys)
+        stride, fraction = _sampling(limit)
+        sample = dense.sample(fraction / densest, seed=1).collect() if n_rows > limit else []
+    finally:
+        dense.unpersist()
 
-    key_hash = f"xxhash64({', '.join(keys)})" if keys else "0L"
     sampled = defaultdict(list)
-    if n_rows > limit:
-        sample = df.selectExpr(key_hash, *order).sample(stride / block_rows, seed=0).collect()
-        for row in sorted(sample, key=lambda row: [(value is not None, value) for value in row]):
-            sampled[row[0]].append(row[1:])
+    for row in sorted(sample, key=lambda row: [(value is not None, value) for value in row]):
+        sampled[row[0]].append(row[1:])
     large = {key: own for key, own in sampled.items() if len(own) > stride * MIN_BLOCKS_PER_KEY}
-    log.info("%d rows by %s: %d keys have more than %d", n_rows, list(keys), len(large), limit)
+    log.info("about %d rows by %s: %d keys have over %d", n_rows, list(keys), len(large), limit)
     return LargeKeys(key_hash, order, limit, stride, large)
 
 
+def _sampling(limit: int) -> tuple[int, float]:
+    """Return the sampled rows per block, and their share of all rows, to split at ``limit``."""
+    block_rows = max(limit // MIN_BLOCKS_PER_KEY, 1)
+    stride = min(SAMPLES_PER_BLOCK, block_rows)
+    return stride, stride / block_rows
+
+
 def _without_ends(values: np.ndarray, most: int) -> np.ndarray:
     margin = min(most, len(values) // MIN_BLOCKS_PER_KEY)
     return values[margin:-margin]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidewheel.session import tasks_for
 
 _PIECES_PER_TASK = 16
+_EARLY_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def split_by(df: DataFrame, condition: str) -> tuple[DataFrame, DataFrame]:
@@ -32,10 +33,18 @@ def first_rows(
 ) -> DataFrame:
     """Keep each key's first ``limit`` rows by the SQL ``order``, numbered in ``name`` from 1.
 
-    Spark applies a limit of up to 1,000 before the shuffle too, so a large key stays spread out.
+    A large key stays spread out. Spark applies a small limit before the shuffle by itself; a larger
+    one is first applied to each input partition's share of the key.
     """
-    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
-    return df.withColumn(name, F.expr(place)).where(f"{name} <= {limit:d}")
+
+    def limited(rows: DataFrame, *group: str) -> DataFrame:
+        place = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {order})"
+        return rows.withColumn(name, F.expr(place)).where(f"{name} <= {limit:d}")
+
+    if limit > int(df.sparkSession.conf.get(_EARLY_LIMIT)):
+        shares = df.withColumn("_share", F.spark_partition_id())
+        df = limited(shares, *keys, "_share").drop("_share")
+    return limited(df, *keys)
 
 
 def sorted_groups(df: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
