@@ -56,3 +56,27 @@ def test_mark_routes_lead_where_a_loop_does(highs, gap, data):
     taken = [route for route in routes.to_pylist() if route["_level"] >= opening + gap]
     assert ((taken[0]["_exit"], taken[0]["_steps"]) if taken else (opening, 0)) == (mark, count)
     assert len(routes) <= gap + 2
+
+
+@repeatable
+@given(
+    records=st.lists(
+        st.tuples(st.integers(0, 9), st.just(kernels.NO_LEVEL) | st.integers(-30, 30)), min_size=1
+    ),
+    opening=st.sampled_from([kernels.NO_LEVEL, 0]),
+    gap=st.integers(1, 10),
+    batch_size=st.integers(1, 20),
+)
+def test_follow_marks_equals_a_loop(records, opening, gap, batch_size):
+    given, expected = [], []
+    for index, (draw, level) in enumerate(records):
+        if is_first := index == 0 or draw == 9:
+            mark, count = opening, index
+        expected.append({"mark": mark, "n_marks": count})
+        if level >= mark + gap:
+            mark, count = level, count + 1
+        own = {"_first": is_first, "_level": level, "_exit": level, "_steps": 1}
+        given.append({**own, "mark": opening, "n_marks": index})
+
+    batches = kernels.follow_marks(pa.Table.from_pylist(given).to_batches(batch_size), gap)
+    assert pa.Table.from_batches(batches).select(["mark", "n_marks"]).to_pylist() == expected

@@ -68,23 +68,57 @@ def follow_marks(batches: Iterator[pa.RecordBatch], gap: int) -> Iterator[pa.Rec
     """Fill in ``mark`` and ``n_marks``: the latest mark before each row, and how many there were.
 
     A row flagged ``_first`` brings its own values for the two. A row whose ``_level`` is at
-    least ``gap`` past the mark moves the mark to ``_exit`` and counts for ``_steps`` marks.
+    least ``gap`` past the mark moves the mark to ``_exit`` and counts for ``_steps`` marks. No
+    level up to that row may be ``gap`` past its exit.
     """
     inputs = ("_first", "mark", "n_marks", "_level", "_exit", "_steps")
-    mark, count = NO_LEVEL, 0
-    for batch in batches:
-        marks, counts = [], []
-        columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in inputs)
-        for first, opening_mark, opening_count, level, exit_level, steps in zip(*columns):
-            if first:
-                mark, count = opening_mark, opening_count
-            marks.append(mark)
-            counts.append(count)
-            if level - mark >= gap:
-                mark, count = exit_level, count + steps
+    carried = NO_LEVEL, 0
+    for batch in filter(len, batches):
+        first, marks, counts, levels, exits, steps = (
+            batch[name].to_numpy(zero_copy_only=False, writable=True) for name in inputs
+        )
+        if not first[0]:
+            first[0], (marks[0], counts[0]) = True, carried
+        starts, groups = np.flatnonzero(first), np.cumsum(first) - 1
+        moves = _marking_rows(levels, starts, groups, marks[starts] + gap, exits + gap)
+
+        latest = np.maximum.accumulate(np.where(first | moves, np.arange(len(batch)), 0))
+        marks_after = np.where(moves, exits, marks)[latest]
+        taken = steps * moves
+        earlier = np.cumsum(taken) - taken
+        counts = earlier + (counts - earlier)[starts][groups]
+        carried = marks_after[-1], counts[-1] + taken[-1]
+        marks = np.where(first, marks, np.roll(marks_after, 1))
         yield _with_column(_with_column(batch, "mark", marks), "n_marks", counts)
 
 
+def _marking_rows(
+    levels: np.ndarray, starts: np.ndarray, groups: np.ndarray, opening: np.ndarray, due: np.ndarray
+) -> np.ndarray:
+    """Flag each group's first row to reach its ``opening``, the first to reach what is ``due``
+    after that row, and so on.
+
+    Levels are replaced by ranks that rise from group to group, so that one binary search in their
+    running maximum serves all groups. The chains are then followed with ever longer jumps.
+    """
+    n_rows = len(levels)
+    distinct, ranks = np.unique(levels, return_inverse=True)
+    highs = np.maximum.accumulate(groups * n_rows + ranks)
+    ends = np.append(starts[1:], n_rows)
+
+    def first_to_reach(targets: np.ndarray, group: np.ndarray) -> np.ndarray:
+        found = np.searchsorted(highs, group * n_rows + np.searchsorted(distinct, targets))
+        return np.where(found < ends[group], found, n_rows)
+
+    jumps = np.append(first_to_reach(due, groups), n_rows)
+    flagged = np.zeros(n_rows + 1, bool)
+    flagged[first_to_reach(opening, groups[starts])] = True
+    for _ in range(int((ends - starts).max()).bit_length()):
+        flagged[jumps[flagged]] = True
+        jumps = jumps[jumps]
+    return flagged[:-1]
+
+
 def mark_routes(block: pa.Table, gap: int) -> pa.Table:
     """Summarize a block's record highs by where each possible first mark leads.
 
