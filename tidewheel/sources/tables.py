@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tidewheel.folders import FileSystem
 from tidewheel.session import BATCH_BYTES
@@ -17,6 +19,16 @@ from tidewheel.session import BATCH_BYTES
 # The arrival time of a message in any of the logs, as a SQL expression in epoch microseconds.
 ARRIVAL_US = "unix_micros(arrival_ts)"
 
+# For each type, what a stream reads in a column that a file lacks. Null would pass for data. An int
+# is read as a bigint, so that its marker lies outside its range.
+_ABSENT = {
+    "bigint": "-9187201950435737471L",
+    "double": "-1.2345678901234567E-301D",
+    "string": "'absent column 7f3c9a1e5b8d4026'",
+    "timestamp": "TIMESTAMP '9871-02-03 04:05:06.789123Z'",
+}
+_DEFAULT_IF_ABSENT = "EXISTS_DEFAULT"
+
 
 class SchemaMismatch(ValueError):
     """The stored columns are not the declared ones."""
@@ -52,9 +64,28 @@ class Table:
 
         Files that appear together are in no order among themselves, so a micro-batch takes all
         that are new. Only for a job that accepts rows in ``any_order`` is a backlog divided.
+
+        A file that lacks a column which the job uses, or has it in an unfit type, fails its
+        micro-batch before anything is committed.
         """
-        reader = spark.readStream.format("parquet").schema(self.schema)
-        return _follow(spark, reader, path, any_order)
+        declared = StructType.fromDDL(self.schema)
+        marked = StructType([_marking_absence(field) for field in declared])
+        stream = _follow(spark, spark.readStream.format("parquet").schema(marked), path, any_order)
+        return stream.select(*map(self._required, declared, marked))
+
+    def _required(self, declared: StructField, marked: StructField) -> Column:
+        column = F.col(declared.name)
+        complaint = f"{SchemaMismatch.__name__}: a file of {self.name} lacks column {declared.name}"
+        is_absent = column == F.expr(marked.metadata[_DEFAULT_IF_ABSENT])
+        checked = F.when(is_absent, F.raise_error(complaint)).otherwise(column)
+        return checked.cast(declared.dataType).alias(declared.name)
+
+
+def _marking_absence(field: StructField) -> StructField:
+    """Return the field as a stream reads it. Types without a value to spare are not marked."""
+    wide = LongType() if field.dataType == IntegerType() else field.dataType
+    marker = _ABSENT.get(wide.simpleString(), "NULL")
+    return StructField(field.name, wide, metadata={_DEFAULT_IF_ABSENT: marker})
 
 
 def read_line_stream(spark: SparkSession, path: str) -> DataFrame:
