@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewheel.folders import FileSystem
 from tidewheel.operators.loops import iterate, iterate_to_exit, trace
 from tidewheel.operators.rows import split_by, spread
 from tidewheel.operators.sums import grouped_sums
 from tidewheel.plans.catalog import job, query
 from tidewheel.plans.loops.bodies import COLLATZ, COUNTDOWN, MAX_PASSES
 from tidewheel.session import MIN_SPLIT_ROWS, scratch_folder
+from tidewheel.sinks.claims import claim
 from tidewheel.sinks.outputs import Output
 from tidewheel.sinks.publisher import Publisher
 from tidewheel.sources.records import valued_records
@@ -38,12 +40,14 @@ def work_off_pairs(
 ) -> DataFrame:
     """Count stored pairs down by ``max_passes`` at a time, and store them after each such round.
 
-    Started again with the same output folder, the job goes on from what it stored last. Pairs
-    that are unfinished at the end, or have no counter, are set aside in a table of their own.
+    Started again with the same output folder, the job goes on from what it stored last; it refuses
+    to if the pairs or the limits are not the same. Pairs that are unfinished at the end, or have no
+    counter, are set aside in a table of their own.
     """
-    fresh = _widened(INT_PAIRS.read(spark, int_pairs)).selectExpr(
-        "*", "0L AS passes", "0L AS rounds", "false AS finished"
-    )
+    pairs = _widened(INT_PAIRS.read(spark, int_pairs))
+    is_used = FileSystem(spark, output).exists(f"{output}/{PROGRESS.name}")
+    claim(output, "pairs", pairs, has_results=is_used, max_passes=max_passes, max_rounds=max_rounds)
+    fresh = pairs.selectExpr("*", "0L AS passes", "0L AS rounds", "false AS finished")
     waiting, without_counter = split_by(fresh, "y IS NOT NULL")
     publisher = Publisher(spark, output)
     for number in range(1, max_rounds + 1):

@@ -11,6 +11,7 @@ from tidewheel.operators.rows import first_rows
 from tidewheel.operators.sums import grouped_sums
 from tidewheel.plans.catalog import job, query
 from tidewheel.session import scratch_folder
+from tidewheel.sinks.claims import claim
 from tidewheel.sinks.outputs import Output
 from tidewheel.sinks.publisher import Publisher
 from tidewheel.sinks.versioned import VersionedTable
@@ -114,6 +115,7 @@ def merge_period(
 
     The table starts from the saved state, and each period is a new version of it. Merging a
     period again therefore does nothing, and a failed merge leaves the version before in place.
+    Other readings under the number of a merged period are refused.
     """
     merged = KEY_STATE.versions(spark, output)
     if period < 1 or (period not in merged and period < max(merged, default=0)):
@@ -123,6 +125,7 @@ def merge_period(
         publisher.publish(KEY_STATE.snapshot(_first_state(SAVED_STATE.read(spark, saved_state)), 0))
 
     records = valued_records(READINGS.read(spark, readings).where("feed_id IS NOT NULL"))
+    claim(output, f"period-{period}", records, has_results=period in merged)
     changes = _changed_state(KEY_STATE.read(spark, output, before=period), records, period)
     publisher.publish(KEY_STATE.upsert(changes, output, period))
     return KEY_STATE.read(spark, output)
