@@ -11,6 +11,7 @@ from tidewheel.plans.catalog import job, query
 from tidewheel.plans.defaults import START_MULTIPLIER
 from tidewheel.session import scratch_folder
 from tidewheel.sinks.outputs import Output
+from tidewheel.sinks.versioned import VersionedTable
 from tidewheel.sources.tables import OUTCOMES
 
 # Outcomes that can be learned from. In Spark NaN is greater than infinity, so it fails too.
@@ -21,8 +22,9 @@ SOFTNESS = 10.0
 # The share by which the robust fit's loss may exceed the least possible.
 TOLERANCE = 1e-4
 
-LEAST_SQUARES = Output("multipliers", "feed_id bigint, n bigint, multiplier double")
-ROBUST_MODEL = Output("robust_multipliers", f"{LEAST_SQUARES.schema}, loss double")
+# Every fit is a new version, so that jobs which are scoring with an older one can go on reading it.
+LEAST_SQUARES = VersionedTable("multipliers", "feed_id bigint, n bigint, multiplier double")
+ROBUST_MODEL = VersionedTable("robust_multipliers", f"{LEAST_SQUARES.schema}, loss double")
 PREDICTIONS = Output(
     "predictions",
     "outcome_id bigint, feed_id bigint, v bigint, actual double, predicted double, baseline double",

@@ -6,27 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewheel.plans.catalog import job, query
-from tidewheel.plans.learning.fits import LEAST_SQUARES, fit_multipliers, predict
+from tidewheel.plans.learning.fits import LEAST_SQUARES, least_squares_multipliers, predict
 from tidewheel.session import scratch_folder
 from tidewheel.sinks.outputs import Output
-from tidewheel.sources.tables import OUTCOMES, READINGS
+from tidewheel.sources.tables import ARRIVAL_US, OUTCOMES, READINGS
+from tidewheel.streaming.replay import feed
 from tidewheel.streaming.runner import MicroBatch, for_each_batch
 
-MODEL_SCORES = Output("scores", "seq bigint, feed_id bigint, v bigint, score double")
+MODEL_SCORES = Output(
+    "scores", "seq bigint, feed_id bigint, v bigint, score double, model_version bigint"
+)
 
 
 @job
 def score_with_model(
-    spark: SparkSession, readings: str, multipliers: str, output: str, *, every: str | None = None
+    spark: SparkSession, readings: str, model: str, output: str, *, every: str | None = None
 ) -> StreamingQuery:
-    """Score each streamed reading with its feed's multiplier from a published table.
+    """Score each streamed reading with its feed's least-squares multiplier, as last published.
 
-    The table is loaded anew for every micro-batch, so a refit takes effect without a restart.
+    Every micro-batch takes the newest version and keeps to it, so a refit takes effect without a
+    restart and may land at any time.
     """
 
     def handle(batch: MicroBatch) -> None:
-        model = batch.spark.read.parquet(multipliers)
-        batch.append(MODEL_SCORES, predict(batch.rows, model, "score"))
+        version = LEAST_SQUARES.newest(batch.spark, model)
+        if version < 0:
+            raise FileNotFoundError(f"no multipliers have been published in {model}")
+        scores = predict(batch.rows, LEAST_SQUARES.read(batch.spark, model, version + 1), "score")
+        batch.append(MODEL_SCORES, scores.selectExpr("*", f"{version} AS model_version"))
 
     stream = READINGS.read_stream(spark, readings, any_order=True)
     return for_each_batch(stream.select("seq", "feed_id", "v"), output, handle, every)
@@ -34,9 +41,18 @@ def score_with_model(
 
 @query
 def model_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading with its score by the least-squares multiplier of its feed's outcomes."""
-    output = scratch_folder(spark)
-    fit_multipliers(spark, OUTCOMES.path(data_dir), output)
-    published = f"{output}/{LEAST_SQUARES.name}"
-    score_with_model(spark, READINGS.path(data_dir), published, output).awaitTermination()
+    """Every reading with its score, when the model is refitted halfway through the readings' time.
+
+    The first model is fitted to the outcomes that arrived up to then, and the second to all.
+    """
+    readings, outcomes = READINGS.load(spark, data_dir), OUTCOMES.load(spark, data_dir)
+    (halfway_us,) = readings.selectExpr(f"(min({ARRIVAL_US}) + max({ARRIVAL_US})) DIV 2").first()
+    is_later = f"{ARRIVAL_US} > {halfway_us or 0}"
+    model, training = scratch_folder(spark), iter([outcomes.where(f"NOT {is_later}"), outcomes])
+
+    def refit_and_score(spark: SparkSession, delivered: str, output: str) -> StreamingQuery:
+        LEAST_SQUARES.replace(least_squares_multipliers(next(training)), model)
+        return score_with_model(spark, delivered, model, output)
+
+    output = feed(refit_and_score, [readings.selectExpr("*", f"int({is_later}) AS delivery")])
     return MODEL_SCORES.read(spark, output)

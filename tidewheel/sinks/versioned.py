@@ -57,7 +57,7 @@ class VersionedTable:
         stored = spark.read.schema(f"{self.schema}, _version bigint").parquet(*folders)
         if keys_of is not None:
             stored = with_keys_of(stored, keys_of, self.keys)
-        return self._newest(stored) if len(folders) > 1 else stored.drop("_version")
+        return self._latest_rows(stored) if len(folders) > 1 else stored.drop("_version")
 
     def size(self, spark: SparkSession, root: str, before: int | None = None) -> int:
         """Return the number of bytes that :meth:`read` scans."""
@@ -75,13 +75,22 @@ class VersionedTable:
         if len(folders) < MAX_FOLDERS:
             return Write(f"{self.name}/changes-{version}", stamped)
         earlier = self._stamped(self.read(spark, root, version), version - 1)
-        return self.snapshot(self._newest(earlier.unionByName(stamped)), version)
+        return self.snapshot(self._latest_rows(earlier.unionByName(stamped)), version)
 
     def apply(self, changes: DataFrame, root: str) -> None:
         """Upsert ``changes`` as the next version, for changes that do no harm when repeated."""
         spark = changes.sparkSession
-        version = max(self.versions(spark, root), default=-1) + 1
-        Publisher(spark, root).publish(self.upsert(changes, root, version))
+        Publisher(spark, root).publish(self.upsert(changes, root, self.newest(spark, root) + 1))
+
+    def replace(self, rows: DataFrame, root: str) -> DataFrame:
+        """Publish ``rows`` as the next version, and read them back. No reader is disturbed."""
+        spark = rows.sparkSession
+        Publisher(spark, root).publish(self.snapshot(rows, self.newest(spark, root) + 1))
+        return self.read(spark, root)
+
+    def newest(self, spark: SparkSession, root: str) -> int:
+        """Return the number of the newest version, or -1 if there is none."""
+        return max(self.versions(spark, root), default=-1)
 
     def versions(self, spark: SparkSession, root: str) -> list[int]:
         """Return the numbers of the stored versions, ascending."""
@@ -107,7 +116,7 @@ class VersionedTable:
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         return conform(rows, self.schema).selectExpr("*", f"{version:d}L AS _version")
 
-    def _newest(self, stored: DataFrame) -> DataFrame:
+    def _latest_rows(self, stored: DataFrame) -> DataFrame:
         if self.keys is None:
             return stored.drop("_version")
         columns = [column for column in stored.columns if column != "_version"]
