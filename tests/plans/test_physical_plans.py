@@ -4,8 +4,12 @@ import re
 
 import pytest
 
+from tests.support.keyed import frame, keyed_rows
 from tests.support.results import plan_of
 from tests.support.sessions import session_with
+from tidewheel.operators.blocks import cut
+from tidewheel.operators.marks import spaced_marks
+from tidewheel.operators.running import Sum, running
 from tidewheel.plans.catalog import all_queries
 from tidewheel.session import MIN_SPLIT_ROWS
 
@@ -50,3 +54,17 @@ def test_aggregates_scan_once_and_only_what_they_need(plan, name, columns):
     assert re.findall(r"ReadSchema: struct<(.*)>", text) == [columns]
     assert re.search(r"PushedFilters: .*IsNotNull\(v\)", text)
     assert "partial_" in text
+
+
+def test_whole_histories_are_assembled_by_page_and_not_by_key(plan):
+    text = plan("threshold_history_backfill")
+    gathered = re.findall(r"Keys \[\d+\]: \[(.*)\]\nFunctions .*collect_list\(struct\(last", text)
+    assert gathered and all("_receiver" in keys for keys in gathered)
+
+
+@pytest.mark.parametrize("min_split_rows", [40, 10_000], ids=["split", "unsplit"])
+def test_counts_and_marks_share_one_sort_of_the_records(spark, min_split_rows):
+    session = session_with(spark, {MIN_SPLIT_ROWS.key: min_split_rows})
+    counted = running(cut(frame(session, keyed_rows("even_ids")), ["key"], ["seq"]), n=Sum("1"))
+    path_of_rows, _, _ = plan_of(spaced_marks(counted, "v", 5).rows).partition("LocalTableScan")
+    assert re.findall(r"- (Sort|Exchange) ", path_of_rows) == ["Sort", "Exchange"]

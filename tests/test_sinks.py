@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 
 from tests.support.keyed import frame
 from tests.support.results import rows
-from tidewheel.sinks import versioned
+from tidewheel.sinks import growing, versioned
 from tidewheel.sinks.outputs import Output
 from tidewheel.sinks.publisher import Publisher
 from tidewheel.sinks.versioned import VersionedTable
@@ -89,3 +89,16 @@ def test_a_table_without_keys_only_gains_rows(spark, output, monkeypatch):
     for price in range(4):
         journal.apply(prices(spark, (1, price)), output)
     assert rows(journal.read(spark, output)) == [(1, 0), (1, 1), (1, 2), (1, 3)]
+
+
+def test_a_growing_table_opens_few_folders_and_only_the_wanted_buckets(spark, output, monkeypatch):
+    monkeypatch.setattr(growing, "FOLDERS_PER_MERGE", 2)
+    log = growing.GrowingTable("log", PRICES.schema, ["key"])
+    for batch in range(6):
+        added = prices(spark, *((key, batch) for key in (None, 1, 2, 3)))
+        Publisher(spark, output).publish(log.add(added, output, batch))
+
+    found = log.read(output, 6, keys_of=prices(spark, (None, 0)))
+    assert rows(found) == [(None, batch) for batch in range(6)]
+    assert len(found.inputFiles()) == 2
+    assert log.superseded(spark, output, 6) == [f"log/upto-{last}" for last in (0, 1, 2, 4)]

@@ -1,8 +1,8 @@
 """Histories that are never cleared: emit all of a key's values so far whenever a record fires.
 
-Every history is a prefix of the key's last one, so that text is built once and then cut to
-length. The values are first joined into small *pages*, in parallel. A stream stores its pages and
-reads them back for the keys that fire again.
+The values are first joined into small *pages*, in parallel. The histories that end on one page are
+prefixes of the last of them, so that text is built once, in a task of its own, and then cut to
+length. A stream stores its pages and reads them back for the keys that fire again.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewheel.functions.arrays import SEPARATOR, ordered_text
 from tidewheel.operators.blocks import Blocks
-from tidewheel.operators.joins import with_keys_of
+from tidewheel.operators.joins import lookup
 from tidewheel.operators.running import Sum, running
 from tidewheel.session import checkpointed, tasks_for
 
@@ -49,22 +49,20 @@ def history_pages(numbered: Blocks, value: str, fires: str, columns: Sequence[st
 def whole_histories(pages: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Turn every firing on the pages into a row with its ``history``.
 
-    Only keys that fire have their pages put together, so any other may grow without limit. Since
-    the output can grow with the square of a key's size, the firings are spread over the cluster
-    again, page by page, before their histories are cut.
+    Each page with firings is sent a copy of its key's pages up to itself. That is no more than it
+    emits, and it spreads even one key over the cluster. Pages that no firing follows are not
+    shuffled, so a key that does not fire may grow without limit.
     """
-    fires = "size(firings) > 0"
-    firing = pages.where(fires)
+    firing = pages.where("size(firings) > 0")
     n_values = firing.selectExpr("sum(size(firings) * last)").first()[0] or 0
+    receivers = firing.groupBy(*keys).agg(F.expr("collect_list(last) AS _receivers"))
     return (
-        with_keys_of(pages, firing, keys)
-        .groupBy(*keys)
-        .agg(
-            ordered_text("text", ["last"]).alias("text"),
-            F.expr(f"collect_list(firings) FILTER (WHERE {fires}) AS pages"),
-        )
-        .selectExpr(*keys, "text", "explode(pages) AS firings")
-        .repartition(tasks_for(pages.sparkSession, n_values), *keys, F.expr("array_min(firings.n)"))
+        lookup(pages, receivers, keys, "inner")
+        .selectExpr("*", "explode(filter(_receivers, end -> end >= last)) AS _receiver")
+        .withColumn("_own", F.expr("IF(last = _receiver, firings, NULL)"))
+        .repartition(tasks_for(pages.sparkSession, n_values), *keys, "_receiver")
+        .groupBy(*keys, "_receiver")
+        .agg(ordered_text("text", ["last"]).alias("text"), F.expr("first(_own, true) AS firings"))
         .selectExpr(*keys, "inline(firings)", "text")
         .selectExpr("* EXCEPT (text)", f"substring_index(text, '{SEPARATOR}', int(n)) AS history")
     )

@@ -55,7 +55,7 @@ def emit_histories(
     """Emit all values of a run and parity whenever a record fires. Input comes in ``seq`` order."""
 
     def handle(batch: MicroBatch) -> None:
-        numbered = running_sums(batch, "lengths", batch.rows, RUN_KEYS, "seq", n="1")
+        numbered = running_sums(batch, "lengths", batch.cached(batch.rows), RUN_KEYS, "seq", n="1")
         batch.append(FIRINGS, growing_histories(batch, "pages", numbered, "v", "fires", ["seq"]))
 
     return for_each_batch(_tested(spark, readings, RUN_KEYS, fires), output, handle, every)

@@ -14,6 +14,8 @@ from tidewheel.operators.rows import first_rows, split_by
 from tidewheel.operators.running import Max, Sum, recent_values, running
 from tidewheel.operators.segments import cut_at_firings, cut_at_silences, with_is_due
 from tidewheel.operators.sums import grouped_sums
+from tidewheel.sinks.growing import GrowingTable
+from tidewheel.sinks.outputs import schema_of
 from tidewheel.streaming.keyed import after_state, running_sums, state_table
 from tidewheel.streaming.runner import MicroBatch
 
@@ -24,13 +26,12 @@ def growing_histories(
     """Continue :func:`~tidewheel.operators.histories.emit_when` from one micro-batch to the next.
 
     ``numbered`` holds the records with ``n``, their running count across all batches. Each batch
-    adds its pages to the state, and stored pages are shuffled only when their key fires.
+    adds its pages to the state, and reads only the partitions of the keys that fire.
     """
     pages = batch.cached(history_pages(numbered, value, fires, columns))
-    table = state_table(name, pages.drop("firings"))
-    batch.upsert(table, pages)
-    all_pages = pages.unionByName(batch.state(table), allowMissingColumns=True)
-    return whole_histories(all_pages, numbered.keys)
+    table = GrowingTable(f"_state/{name}", schema_of(pages.drop("firings")), numbered.keys)
+    earlier = batch.extend(table, pages, recall=pages.where("size(firings) > 0"))
+    return whole_histories(pages.unionByName(earlier, allowMissingColumns=True), numbered.keys)
 
 
 def capped_histories(

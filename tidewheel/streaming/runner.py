@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 import threading
 import time
@@ -13,10 +14,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tidewheel.folders import FileSystem
 from tidewheel.operators.rows import split_by
 from tidewheel.session import BROADCAST_BYTES, SHUFFLE_PARTITIONS, is_local
-from tidewheel.sinks.outputs import Output, conform
+from tidewheel.sinks.growing import GrowingTable
+from tidewheel.sinks.outputs import Output, conform, schema_of
 from tidewheel.sinks.publisher import Publisher, Write
 from tidewheel.sinks.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
+# The folders, inside a job's output, for Spark's checkpoint and for input that came out of turn.
+CHECKPOINT = "_checkpoint"
+OUT_OF_TURN = "out_of_turn"
+
 # Used unless the session says otherwise: keep state on disk and upload only its changes, and let
 # a small micro-batch be cached, and hence written, in few partitions.
 _DEFAULTS = {
@@ -52,7 +60,7 @@ class MicroBatch:
         self.spark = rows.sparkSession
         self._publisher = publisher
         self._writes: list[Write] = []
-        self._tables: list[VersionedTable] = []
+        self._tables: list[VersionedTable | GrowingTable] = []
         self._cached: list[DataFrame] = []
 
     def cached(self, df: DataFrame) -> DataFrame:
@@ -89,6 +97,11 @@ class MicroBatch:
         self._writes.append(table.batch(still_open, "open", replaces=True))
         self.append(table, closed)
 
+    def report_out_of_turn(self, name: str, rows: DataFrame) -> None:
+        """Add input that broke the order which the job relies on to ``out_of_turn/<name>``."""
+        log.warning("batch %d has %s that came out of turn", self.id, name)
+        self.append(Output(f"{OUT_OF_TURN}/{name}", schema_of(rows)), rows)
+
     def store(self, table: VersionedTable, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``table``."""
         self._writes.append(table.snapshot(rows, self.id))
@@ -99,6 +112,12 @@ class MicroBatch:
         self._writes.append(table.upsert(changes, self._publisher.root, self.id))
         self._tables.append(table)
 
+    def extend(self, table: GrowingTable, rows: DataFrame, recall: DataFrame) -> DataFrame:
+        """Add ``rows`` to ``table``, and return its earlier rows for the keys in ``recall``."""
+        self._writes.append(table.add(rows, self._publisher.root, self.id))
+        self._tables.append(table)
+        return table.read(self._publisher.root, self.id, recall)
+
     def run(self, handle: Callable[[MicroBatch], None]) -> int:
         """Let ``handle`` declare the writes and publish them; return how many were still due."""
         try:
@@ -184,6 +203,12 @@ def stop_after_batch(query: StreamingQuery) -> None:
     query.stop()
 
 
+def last_committed_batch(spark: SparkSession, output: str) -> int:
+    """Return the id of the last micro-batch that the job in ``output`` completed, or -1."""
+    commits = FileSystem(spark, output).names(f"{output}/{CHECKPOINT}/commits/[0-9]*")
+    return max(map(int, commits), default=-1)
+
+
 def _state_partitions(spark: SparkSession, most: float = math.inf) -> dict[str, str]:
     """Limit the state store's partitions: each commits in every batch, and none are ever merged."""
     cores = spark.sparkContext.defaultParallelism if is_local(spark) else math.inf
@@ -192,7 +217,7 @@ def _state_partitions(spark: SparkSession, most: float = math.inf) -> dict[str,
 
 def _checkpoint_in(spark: SparkSession, output: str) -> str:
     """Locate the checkpoint. If it were lost, new batches would pass for ones already written."""
-    checkpoint = f"{output}/_checkpoint"
+    checkpoint = f"{output}/{CHECKPOINT}"
     files = FileSystem(spark, output)
     if not files.exists(checkpoint) and files.names(f"{output}/*/{{batch=,snapshot-,changes-}}*"):
         raise FileExistsError(f"{output} holds earlier results, but no checkpoint to resume from")
