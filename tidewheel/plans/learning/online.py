@@ -34,7 +34,8 @@ def learn_online(
     """Predict each example by least squares over its feed's earlier ones, then learn from it.
 
     Every new example scales the weight of the older ones by ``keep``, and ``prior_weight`` pulls
-    the fit towards the starting multiplier. Outcomes must come in the order of their ids.
+    the fit towards the starting multiplier. Outcomes must come in the order of their ids; those
+    that do not are kept in ``out_of_turn/messages``.
     """
 
     def handle(batch: MicroBatch) -> None:

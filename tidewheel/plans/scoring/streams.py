@@ -1,7 +1,8 @@
 """Scoring a stream of readings with one multiplier, which a stream of updates changes.
 
 Both streams count by the time of arrival, and at equal times updates come first. An update must
-be in its folder no later than the readings that follow it. Scores are never revised.
+be in its folder no later than the readings that follow it. Scores are never revised; readings and
+updates that come too late for that are listed under ``out_of_turn``.
 """
 
 from __future__ import annotations

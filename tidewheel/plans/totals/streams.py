@@ -25,7 +25,8 @@ def sum_by_parity(
     """Emit the new sum of its parity for every record. The few keys are spread over all tasks."""
 
     def handle(batch: MicroBatch) -> None:
-        totals = running_sums(batch, "totals", batch.rows, ["parity"], "seq", total="v")
+        rows = batch.cached(batch.rows)
+        totals = running_sums(batch, "totals", rows, ["parity"], "seq", total="v")
         batch.append(PARITY_TOTALS, totals.rows)
 
     records = valued_records(READINGS.read_stream(spark, readings))

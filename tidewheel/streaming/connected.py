@@ -8,23 +8,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewheel.operators.asof import with_latest
+from tidewheel.operators.rows import labelled_union
 from tidewheel.operators.running import Last
 from tidewheel.streaming.keyed import state_table
 from tidewheel.streaming.runner import MicroBatch
 
+_SIDES = "data", "control"
+
 
 def connect(data: DataFrame, control: DataFrame) -> DataFrame:
     """Put two streams with different columns into one, so that they share micro-batches."""
-    return data.selectExpr("struct(*) AS data").unionByName(
-        control.selectExpr("struct(*) AS control"), allowMissingColumns=True
-    )
+    prefixed = {
+        side: stream.toDF(*(f"{side}_{column}" for column in stream.columns))
+        for side, stream in zip(_SIDES, (data, control))
+    }
+    return labelled_union("side", prefixed)
+
 
+def sides(batch: MicroBatch) -> list[DataFrame]:
+    """Read a micro-batch of connected streams once, and return its data and its control rows."""
+    rows = batch.cached(batch.rows)
 
-def sides(batch: MicroBatch) -> tuple[DataFrame, DataFrame]:
-    """Return the data rows and the control rows of a micro-batch of connected streams."""
-    data = batch.rows.where("data IS NOT NULL").select("data.*")
-    control = batch.rows.where("control IS NOT NULL").select("control.*")
-    return data, batch.cached(control)
+    def columns_of(prefix: str) -> list[str]:
+        return [f"{c} AS {c.removeprefix(prefix)}" for c in rows.columns if c.startswith(prefix)]
+
+    return [rows.where(f"side = '{side}'").selectExpr(columns_of(f"{side}_")) for side in _SIDES]
 
 
 def with_current_settings(
@@ -43,17 +51,51 @@ def with_current_settings(
     Data must come in time order, and an update no later than the data that follows it. Updates
     may run ahead by any amount: those that the data has not reached wait in the state, and the
     others are reduced to one row per key.
+
+    Whatever breaks that order is handled where it comes, and since results may then differ from
+    those of the right order, it is also kept in ``out_of_turn/data`` or ``out_of_turn/updates``.
     """
     time, update_id = update_order
     updates = updates.select(*keys, time, update_id, *defaults)
-    table = state_table(name, updates)
-    known = updates.unionByName(batch.state(table))
+    table = state_table(name, updates.selectExpr("*", f"{time} AS reached"))
+    state = batch.state(table)
+    known = updates.unionByName(state.where("reached IS NULL").drop("reached"))
+    reached = _check_order(batch, data, data_order[0], updates, time, state)
 
-    reached = data.agg(F.max(data_order[0])).scalar()
-    waiting_id = F.when(F.col(time) <= reached, None).otherwise(F.col(update_id))
+    waiting_id = F.when(F.col(time) <= F.lit(reached), None).otherwise(F.col(update_id))
     newest = [Last(c).aggregate(update_order).alias(c) for c in (time, update_id, *defaults)]
     reduced = known.withColumn("_waiting", waiting_id).groupBy(*keys, "_waiting").agg(*newest)
-    batch.store(table, reduced.drop("_waiting"))
+    # One more row, which is no update, tells the next batch how far the data has come.
+    progress = batch.spark.sql("SELECT 1").select(F.lit(reached).alias("reached")).dropna()
+    batch.store(table, reduced.unionByName(progress, allowMissingColumns=True))
     return with_latest(
         data, known, defaults, data_order=data_order, update_order=update_order, keys=keys
     )
+
+
+def _check_order(
+    batch: MicroBatch,
+    data: DataFrame,
+    data_time: str,
+    updates: DataFrame,
+    update_time: str,
+    state: DataFrame,
+) -> int | None:
+    """Report what belongs before data that has been handled; return the newest data time so far."""
+    times = {
+        "data": data.selectExpr(f"{data_time} AS data_time"),
+        "updates": updates.selectExpr(f"{update_time} AS update_time"),
+        "state": state.select("reached"),
+    }
+    found = labelled_union("origin", times).selectExpr(
+        "max(reached) AS before",
+        "greatest(max(reached), max(data_time)) AS after",
+        "min(data_time) < max(reached) AS has_late_data",
+        "min(update_time) <= max(reached) AS has_late_updates",
+    )
+    before, after, has_late_data, has_late_updates = found.first()
+    if has_late_data:
+        batch.report_out_of_turn("data", data.where(F.col(data_time) < before))
+    if has_late_updates:
+        batch.report_out_of_turn("updates", updates.where(F.col(update_time) <= before))
+    return after

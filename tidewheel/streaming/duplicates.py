@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewheel.streaming.keyed import state_table
+from tidewheel.operators.rows import split_by
+from tidewheel.streaming.keyed import state_table, with_stored
 from tidewheel.streaming.runner import MicroBatch
 
 
@@ -30,11 +31,18 @@ def first_deliveries(stream: DataFrame, identity: Sequence[str], order: str) ->
 def without_copies(batch: MicroBatch, name: str, messages: DataFrame, message_id: str) -> DataFrame:
     """Return each message once, if micro-batches follow each other in the order of the ids.
 
-    The only state is the greatest id so far: whatever does not exceed it has been seen.
+    The only state is the greatest id so far. A message that does not exceed it is either a copy or
+    out of turn; since there is no telling which, it goes to the output ``out_of_turn/messages``.
     """
-    table = state_table(name, messages.select(message_id))
-    seen = batch.state(table)
-    newest = messages.select(message_id).unionByName(seen).agg(F.max(message_id).alias(message_id))
-    batch.store(table, newest)
-    is_new = F.coalesce(F.col(message_id) > seen.agg(F.max(message_id)).scalar(), F.lit(True))
-    return batch.cached(messages.where(is_new).distinct())
+    ids = messages.select(message_id)
+    table = state_table(name, ids)
+    seen, oldest, newest = with_stored(ids, batch.state(table)).selectExpr(
+        f"max({message_id}) FILTER (WHERE NOT is_new)",
+        f"min({message_id}) FILTER (WHERE is_new)",
+        f"max({message_id})",
+    ).first()
+    batch.store(table, batch.spark.sql("SELECT 1").select(F.lit(newest).alias(message_id)))
+    if None not in (seen, oldest) and oldest <= seen:
+        messages, earlier = split_by(messages, f"{message_id} > {seen}L")
+        batch.report_out_of_turn("messages", earlier)
+    return batch.cached(messages.distinct())

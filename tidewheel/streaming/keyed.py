@@ -28,6 +28,11 @@ def state_table(name: str, like: DataFrame, keys: Sequence[str] | None = None) -
     return VersionedTable(f"_state/{name}", schema_of(like), keys)
 
 
+def with_stored(records: DataFrame, state: DataFrame) -> DataFrame:
+    """Unite a batch's records with stored ones, telling them apart by ``is_new``."""
+    return records.selectExpr("*", "true AS is_new").union(state.selectExpr("*", "false"))
+
+
 def after_state(
     state: DataFrame, records: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> Blocks:
@@ -101,19 +106,29 @@ def source_watermarks(
     order: str,
     time_us: str,
     interval_us: int,
-) -> DataFrame:
+    **counts: str,
+) -> Blocks:
     """Add ``watermark_us``, the watermark of the record's source just before the record.
 
     A source's first stamped record sets its watermark, as does each record that is stamped at
-    least ``interval_us`` past it.
+    least ``interval_us`` past it. Those are flagged ``is_mark``.
+
+    Args:
+        counts: conditions by name. For each, the source's records that have met it so far are
+            counted. That happens in the same sort, so the copies of a record, which get different
+            watermarks, are counted in the order of those.
     """
-    table = state_table(name, records.select(*keys, time_us), keys)
+    records = records.withColumns({n: F.expr(f"IF({met}, 1L, 0L)") for n, met in counts.items()})
+    table = state_table(name, records.select(*keys, time_us, *counts), keys)
     blocks = after_state(batch.state(table, records), records, keys, [order])
-    marked = spaced_marks(blocks, time_us, interval_us).result().where(f"{order} IS NOT NULL")
+    if counts:
+        blocks = running(blocks, **{count: Sum(count) for count in counts})
+    marked = spaced_marks(blocks, time_us, interval_us).rows.where(f"{order} IS NOT NULL")
     marked = batch.cached(marked.drop("n_marks"))
-    newest = F.expr(f"max({time_us}) AS {time_us}")
-    batch.upsert(table, marked.where("is_mark").groupBy(*keys).agg(newest))
-    return marked.drop("is_mark").withColumnRenamed("mark", "watermark_us")
+
+    newest = F.expr(f"max(IF(is_mark, {time_us}, mark)) AS {time_us}")
+    batch.upsert(table, marked.groupBy(*keys).agg(newest, *(F.max(n).alias(n) for n in counts)))
+    return blocks.with_rows(marked.withColumnRenamed("mark", "watermark_us"))
 
 
 def groups_by_sum(
