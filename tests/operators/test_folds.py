@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tests.support.keyed import by_key, frame, keyed_rows, text
 from tests.support.results import rows
 from tests.support.sessions import AS_IF_LARGE, session_with
-from tidewheel.functions.aggregators import Aggregator, checksum, moments
+from tidewheel.functions.aggregators import Aggregator, checksum, moments, seeded_sum
 from tidewheel.functions.values import INT32_MAX
 from tidewheel.operators.blocks import cut
-from tidewheel.operators.folds import fold, joined_values
+from tidewheel.operators.folds import accumulate, fold, joined_in_pieces, joined_values
 from tidewheel.operators.running import Last, Sum
 from tidewheel.session import COLLECTED_VALUES, MIN_SPLIT_ROWS
 
@@ -74,3 +74,22 @@ def test_fold_without_keys(spark, can_merge):
     df = frame(spark, [(0, 2, 2), (0, 1, 1)])
     assert rows(fold(cut(df, [], ["seq"]), "v", aggregator)) == [(2, "000025ab")]
     assert rows(fold(cut(df.limit(0), [], ["seq"]), "v", aggregator)) == []
+
+
+@pytest.mark.parametrize("collected", [2 * 128, 10**6], ids=["in steps", "at once"])
+def test_keys_go_on_from_their_opening_accumulators(spark, collected):
+    session = session_with(spark, {**AS_IF_LARGE, COLLECTED_VALUES.key: collected})
+    given = [(key, seq, 1) for key, n in [(None, 70), (1, 32), (2, 3)] for seq in range(n)]
+    opening = frame(session, [(None, 1_000), (3, 2_000)], ("key", "acc"))
+    ends = accumulate(cut(frame(session, given), ["key"], ["seq"]), "v", seeded_sum(), opening)
+    assert rows(ends) == [(None, 1_070), (1, 42), (2, 13), (3, 2_000)]
+
+
+def test_pieces_are_bounded_and_add_up_to_the_whole_list(keyed):
+    given, blocks = keyed
+    expected = [
+        (key, start // 7, len(values[start : start + 7]), text(values[start : start + 7]))
+        for key, _, values in by_key(given)
+        for start in range(0, len(values), 7)
+    ]
+    assert rows(joined_in_pieces(blocks, "v", 7)) == expected

@@ -14,14 +14,15 @@ class Aggregator:
     """How to fold values into an accumulator of any Spark type.
 
     Attributes:
-        start: the accumulator of no values.
+        start: the accumulator before a key's first value. It counts once for each key.
         add: takes an accumulator and a value, and returns the next accumulator.
         finish: turns the last accumulator into named result columns.
         merge: joins the accumulators of two adjacent stretches, earlier one first. It must be
-            associative and leave ``start`` neutral, but need not be commutative. With it, the
-            parts of a large key are folded in parallel; without it, one after the other.
-        add_all: for an aggregate in which order plays no role, takes the values and returns
-            built-in aggregates that give the same accumulator as adding them one by one. Stream
+            associative, but need not be commutative.
+        neutral: the accumulator that changes nothing when it is merged. With it and ``merge``, the
+            parts of a large key are folded in parallel; otherwise, one after the other.
+        add_all: for such an aggregate in which order plays no role, takes the values and returns
+            built-in aggregates that give the same accumulator as adding them to ``neutral``. Stream
             windows prefer it, because Spark then combines the values before the shuffle.
     """
 
@@ -29,13 +30,55 @@ class Aggregator:
     add: Callable[[Column, Column], Column]
     finish: Callable[[Column], dict[str, Column]]
     merge: Callable[[Column, Column], Column] | None = None
+    neutral: Column | None = None
     add_all: Callable[[Column], Column] | None = None
 
+    def __post_init__(self) -> None:
+        if self.add_all and not self.can_merge:
+            raise ValueError("add_all needs both merge and neutral")
+
+    @property
+    def can_merge(self) -> bool:
+        """Whether stretches of values can be folded by themselves."""
+        return self.merge is not None and self.neutral is not None
+
 
 def _struct(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
+def together(*aggregators: Aggregator) -> Aggregator:
+    """Return one aggregator with the results of all, so that the values are gathered only once."""
+    named = {f"part{index}": aggregator for index, aggregator in enumerate(aggregators)}
+    return Aggregator(
+        start=_struct(**{name: own.start for name, own in named.items()}),
+        add=lambda acc, value: _struct(**{n: own.add(acc[n], value) for n, own in named.items()}),
+        finish=lambda acc: {
+            column: result
+            for name, own in named.items()
+            for column, result in own.finish(acc[name]).items()
+        },
+    )
+
+
+def seeded_sum(seed: int = 10) -> Aggregator:
+    """The sum of the values, counted on from ``seed``."""
+    return Aggregator(
+        start=F.lit(seed).cast("bigint"),
+        add=lambda acc, value: acc + value,
+        finish=lambda acc: {"seeded_total": acc},
+    )
+
+
+def squaring_checksum(seed: int = 10, modulus: int = 1_000_000_007) -> Aggregator:
+    """The hash ``h = (h * h + value) mod modulus``, whose stretches cannot be merged."""
+    return Aggregator(
+        start=F.lit(seed % modulus).cast("bigint"),
+        add=lambda acc, value: F.pmod(acc * acc + value, F.lit(modulus)),
+        finish=lambda acc: {"digest": F.format_string("%08x", acc)},
+    )
+
+
 def checksum(seed: int = 10, base: int = 31, modulus: int = 1_000_000_007) -> Aggregator:
     """The order-sensitive hash ``h = (base * h + value) mod modulus``, starting from ``seed``.
 
@@ -55,8 +98,10 @@ def checksum(seed: int = 10, base: int = 31, modulus: int = 1_000_000_007) -> Ag
         digest = F.pmod(acc["scale"] * seed + acc["shift"], divisor)
         return {"n": acc["n"], "digest": F.format_string("%08x", digest)}
 
+    identity = F.expr("struct(0L AS n, 1L AS scale, 0L AS shift)")
     return Aggregator(
-        start=F.expr("struct(0L AS n, 1L AS scale, 0L AS shift)"),
+        start=identity,
+        neutral=identity,
         add=lambda acc, value: then(acc, 1, base, value),
         merge=lambda acc, later: then(acc, later["n"], later["scale"], later["shift"]),
         finish=finish,
@@ -87,8 +132,10 @@ def moments() -> Aggregator:
         n = F.count(values)
         return _struct(n=n, mean=F.avg(values), squares=F.var_pop(values) * n)
 
+    nothing = F.expr("struct(0L AS n, 0D AS mean, 0D AS squares)")
     return Aggregator(
-        start=F.expr("struct(0L AS n, 0D AS mean, 0D AS squares)"),
+        start=nothing,
+        neutral=nothing,
         add=add,
         merge=merge,
         add_all=add_all,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
 INT64_MAX = 2**63 - 1
+PARITIES = (-1, 0, 1)
 
 
 def parity(value: str) -> Column:

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewheel.folders import FileSystem
 from tidewheel.functions.aggregators import Aggregator
 from tidewheel.functions.arrays import SEPARATOR, ordered_list, ordered_text
 from tidewheel.operators.blocks import BLOCK, SPLIT, Blocks
 from tidewheel.operators.boundaries import KEYS_PER_TASK
 from tidewheel.operators.joins import join_on
 from tidewheel.operators.running import Sum, Total, running
-from tidewheel.session import COLLECTED_VALUES, checkpointed
+from tidewheel.session import COLLECTED_VALUES, checkpointed, temporary_folder
+from tidewheel.sinks.outputs import no_rows, schema_of
 
 # Spark collects this many groups side by side in memory before it falls back to sorting.
 _GROUPS_IN_MEMORY = 128
@@ -52,21 +55,48 @@ def joined_values(
     return _reduce_in_order(blocks, by, gather, merge, longest)
 
 
-def accumulate(blocks: Blocks, value: str, aggregator: Aggregator) -> DataFrame:
-    """Return one row per key with ``acc``, the accumulator after all its values in order."""
-    if aggregator.merge is None:
-        return _accumulate_step_by_step(blocks, value, aggregator)
+def joined_in_pieces(blocks: Blocks, value: str, length: int) -> DataFrame:
+    """Cut each key's non-null values, in order, into pieces of ``length``; the last may be shorter.
 
-    def gather(order: Sequence[str]) -> list[Column]:
-        values = ordered_list(value, order)
-        return [F.aggregate(values, aggregator.start, aggregator.add).alias("acc")]
+    Returns the keys, ``piece_no`` (from 0), ``n`` and ``text``. Unlike with :func:`joined_values`,
+    no row grows with its key.
+    """
+    if length < 1:
+        raise ValueError(f"length must be positive, not {length}")
+    numbered = running(blocks.where(f"({value}) IS NOT NULL"), _n=Sum("1")).rows
+    pieces = numbered.groupBy(*blocks.keys, F.expr(f"(_n - 1) DIV {length:d} AS piece_no"))
+    return pieces.agg(F.expr("count(*) AS n"), ordered_text(value, ["_n"]).alias("text"))
+
+
+def accumulate(
+    blocks: Blocks, value: str, aggregator: Aggregator, opening: DataFrame | None = None
+) -> DataFrame:
+    """Return one row per key with ``acc``, the accumulator after all its values in order.
 
-    return _reduce_in_order(blocks, (), gather, lambda order: [merged(aggregator, order)])
+    Args:
+        opening: keys with the ``acc`` from which they go on, in place of the aggregator's start.
+            Those without values are returned as they are.
+    """
+    if opening is None:
+        columns = blocks.rows.select(*blocks.keys, aggregator.start.alias("acc"))
+        opening = no_rows(columns.sparkSession, schema_of(columns))
+    if not aggregator.can_merge:
+        return _accumulate_in_sequence(blocks, value, aggregator, opening)
+
+    def reducing(column: str, step: Callable) -> Callable[[Sequence[str]], list[Column]]:
+        neutral = aggregator.neutral
+        return lambda order: [F.aggregate(ordered_list(column, order), neutral, step).alias("acc")]
 
+    gather, merge = reducing(value, aggregator.add), reducing("acc", aggregator.merge)
+    return continued(opening, _reduce_in_order(blocks, (), gather, merge), blocks.keys, aggregator)
 
-def merged(aggregator: Aggregator, order: Sequence[str]) -> Column:
-    """Aggregate a bounded number of partial accumulators, in column ``acc``, into one."""
-    return F.aggregate(ordered_list("acc", order), aggregator.start, aggregator.merge).alias("acc")
+
+def continued(
+    opening: DataFrame, later: DataFrame, keys: Sequence[str], aggregator: Aggregator
+) -> DataFrame:
+    """Merge each key's ``later`` accumulator, which began neutral, into its opening one."""
+    stretches = later.selectExpr(*keys, "array(acc) AS _values")
+    return _advanced(opening, stretches, keys, aggregator.start, aggregator.merge)
 
 
 def finished(accumulators: DataFrame, aggregator: Aggregator) -> DataFrame:
@@ -115,24 +145,55 @@ def _reduce_in_order(
     return whole.unionByName(pieced.drop(SPLIT))
 
 
-def _accumulate_step_by_step(blocks: Blocks, value: str, aggregator: Aggregator) -> DataFrame:
-    """Fold without merging: all keys advance together, by a few pages of values per Spark job."""
-    keys = blocks.keys
-    numbered = running(blocks, _n=Sum("1")).with_columns(_page=f"(_n - 1) DIV {_page_rows(blocks)}")
-    pages = numbered.rows.groupBy(*keys, "_page").agg(ordered_list(value, ["_n"]).alias("_values"))
-    steps = checkpointed(
-        pages.groupBy(*keys, F.expr(f"_page DIV {_PAGES_PER_STEP} AS _step")).agg(
-            F.flatten(ordered_list("_values", ["_page"])).alias("_values")
-        )
+def _advanced(
+    opening: DataFrame, lists: DataFrame, keys: Sequence[str], start: Column, step: Callable
+) -> DataFrame:
+    """Take each key's ``acc``, or else ``start``, through its ``_values``, if it has any."""
+    key = f"struct({', '.join(keys) or 'true'}) AS _key"
+    joined = opening.selectExpr(key, "struct(acc) AS _opening").join(
+        lists.selectExpr("*", key).drop(*keys), "_key", "full"
     )
-    last_step = steps.agg(F.max("_step")).first()[0] or 0
+    before = F.when(F.isnull("_opening"), start).otherwise(F.col("_opening.acc"))
+    after = F.aggregate(F.coalesce("_values", F.array()), before, step)
+    return joined.select("_key.*", after.alias("acc")).select(*keys, "acc")
 
-    first = F.aggregate("_values", aggregator.start, aggregator.add)
-    later = F.when(F.isnull("_values"), F.col("acc")).otherwise(
-        F.aggregate("_values", "acc", aggregator.add)
-    )
-    accumulators = steps.where("_step = 0").select(*keys, first.alias("acc"))
-    for step in range(1, last_step + 1):
-        joined = join_on(accumulators, steps.where(f"_step = {step}"), keys, "left")
-        accumulators = checkpointed(joined.select(*keys, later.alias("acc")))
-    return accumulators
+
+def _accumulate_in_sequence(
+    blocks: Blocks, value: str, aggregator: Aggregator, opening: DataFrame
+) -> DataFrame:
+    """Fold without merging: all keys advance together, by a few pages of values per Spark job.
+
+    Each step is stored by itself, and a key retires after its last one. So every value and every
+    key is read a fixed number of times, however long the longest key is.
+    """
+    spark, keys = blocks.rows.sparkSession, blocks.keys
+    step_rows = _page_rows(blocks) * _PAGES_PER_STEP
+
+    def lists(of: Blocks, *by: str) -> DataFrame:
+        return _reduce_in_order(
+            of,
+            by,
+            lambda order: [ordered_list(value, order).alias("_values")],
+            lambda order: [F.flatten(ordered_list("_values", order)).alias("_values")],
+        )
+
+    if blocks.longest <= step_rows:
+        return _advanced(opening, lists(blocks), keys, aggregator.start, aggregator.add)
+
+    numbered = running(blocks, _n=Sum("1")).with_columns(_step=f"(_n - 1) DIV {step_rows}")
+    steps = lists(numbered, "_step")
+    with temporary_folder(spark) as root:
+        steps.write.partitionBy("_step").parquet(f"{root}/values")
+        n_steps = len(FileSystem(spark, root).names(f"{root}/values/_step=*"))
+        reader = spark.read.schema(steps.drop("_step").schema)
+        values = (reader.parquet(f"{root}/values/_step={step}") for step in range(n_steps))
+        active = done = opening
+        for step, (own, following) in enumerate(pairwise(chain(values, [steps.limit(0)]))):
+            advanced = _advanced(active, own, keys, aggregator.start, aggregator.add)
+            flagged = join_on(advanced, following.selectExpr(*keys, "true AS _more"), keys, "left")
+            flagged.write.parquet(f"{root}/after/{step}")
+            stored = spark.read.schema(flagged.schema)
+            active = stored.parquet(f"{root}/after/{step}").where("_more")
+        if n_steps:
+            done = stored.parquet(f"{root}/after/*").where("_more IS NULL").drop("_more")
+        return checkpointed(done)

@@ -1,7 +1,8 @@
 """Stream windows on the time at which records arrived.
 
 The input must come in the order of ``arrival_ts``. A window is final once a later one has begun;
-until then its rows are shown in the output's partition ``batch=open``.
+until then its rows are shown in the output's partition ``batch=open``. A record that comes after
+its window is final is set aside in ``out_of_turn/records``.
 """
 
 from __future__ import annotations
@@ -9,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewheel.functions.aggregators import moments
+from tidewheel.functions.aggregators import moments, seeded_sum, squaring_checksum, together
 from tidewheel.functions.time import HOUR, SECOND
 from tidewheel.functions.values import seeded
+from tidewheel.operators.blocks import Blocks, cut
+from tidewheel.operators.folds import joined_in_pieces, joined_values
 from tidewheel.operators.rows import labelled_union
 from tidewheel.operators.running import Sum
+from tidewheel.operators.sums import grouped_sums
 from tidewheel.operators.windows import with_window
 from tidewheel.plans.catalog import job, query
 from tidewheel.plans.defaults import SUM_SEED, WINDOW_US
@@ -24,13 +28,17 @@ from tidewheel.sources.tables import READINGS
 from tidewheel.streaming.keyed import running_sums
 from tidewheel.streaming.replay import replay
 from tidewheel.streaming.runner import MicroBatch, for_each_batch
-from tidewheel.streaming.windows import window_aggregates, window_lists, window_totals
+from tidewheel.streaming.windows import window_aggregates, window_records, window_totals
 
 SOURCE_VALUES = Output("src", "window_us bigint, parity bigint, i bigint")
 SUMS = Output("sum", SOURCE_VALUES.schema)
 SEEDED_SUMS = Output("sum2", SOURCE_VALUES.schema)
 ALL_VALUES = Output("all", "window_us bigint, parity bigint, vs string")
 VALUE_LISTS = Output("value_lists", "window_us bigint, parity bigint, n bigint, vs string")
+VALUE_BLOCKS = Output(
+    "value_blocks", "window_us bigint, parity bigint, block_no bigint, n bigint, vs string"
+)
+FOLDS = Output("folds", "window_us bigint, parity bigint, seeded_total bigint, digest string")
 RUNNING_TOTALS = Output(
     "running_totals", "window_us bigint, parity bigint, total bigint, running_total bigint"
 )
@@ -39,9 +47,13 @@ HOURLY_MOMENTS = Output(
 )
 
 
-def _windowed_records(spark: SparkSession, readings: str, window_us: int, key: str) -> DataFrame:
+def _windowed_records(spark: SparkSession, readings: str, window_us: int, *kept: str) -> DataFrame:
     records = valued_records(READINGS.read_stream(spark, readings))
-    return with_window(records, "arrival_us", window_us).select("window_us", key, "seq", "v")
+    return with_window(records, "arrival_us", window_us).select("window_us", *kept, "seq", "v")
+
+
+def _in_seq_order(windows: DataFrame) -> Blocks:
+    return cut(windows, ["window_us", "parity", "is_open"], ["seq"])
 
 
 @job
@@ -56,15 +68,18 @@ def aggregate_parity_windows(
 ) -> StreamingQuery:
     """Deliver the records and, per window and parity, their sum, seeded sum and ordered values.
 
-    All four outputs come from the same micro-batches, and the three aggregates from one shuffle.
+    All four outputs come from one reading of each micro-batch. The sums are combined before their
+    shuffle. A list is one row, so for very large windows use ``block_window_values`` instead.
     """
 
     def handle(batch: MicroBatch) -> None:
-        windows = window_lists(batch, "open_window", batch.rows, ["parity"], "seq", "v", i=Sum("v"))
-        batch.append(SOURCE_VALUES, batch.rows.withColumnRenamed("v", "i"))
-        batch.append_closed(SUMS, windows)
-        batch.append_closed(SEEDED_SUMS, windows.withColumn("i", seeded("i", seed)))
-        batch.append_closed(ALL_VALUES, windows.withColumnRenamed("text", "vs"))
+        windows = window_records(batch, "open_window", batch.rows)
+        sums = batch.cached(grouped_sums(windows, ["window_us", "parity", "is_open"], i="v"))
+        lists = batch.cached(joined_values(_in_seq_order(windows), "v"))
+        batch.append(SOURCE_VALUES, windows.where("is_new").withColumnRenamed("v", "i"))
+        batch.append_closed(SUMS, sums)
+        batch.append_closed(SEEDED_SUMS, sums.withColumn("i", seeded("i", seed)))
+        batch.append_closed(ALL_VALUES, lists.withColumnRenamed("text", "vs"))
 
     records = _windowed_records(spark, readings, window_us, "parity")
     return for_each_batch(records, output, handle, every)
@@ -90,7 +105,8 @@ def list_window_values(
     """Collect each window's values into one ordered list per parity."""
 
     def handle(batch: MicroBatch) -> None:
-        lists = window_lists(batch, "open_window", batch.rows, ["parity"], "seq", "v", n=Sum("1"))
+        windows = _in_seq_order(window_records(batch, "open_window", batch.rows))
+        lists = batch.cached(joined_values(windows, "v", n=Sum("1")))
         batch.append_closed(VALUE_LISTS, lists.withColumnRenamed("text", "vs"))
 
     records = _windowed_records(spark, readings, window_us, "parity")
@@ -104,6 +120,65 @@ def window_value_lists_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return VALUE_LISTS.read(spark, output)
 
 
+@job
+def block_window_values(
+    spark: SparkSession,
+    readings: str,
+    output: str,
+    *,
+    window_us: int = 30 * SECOND,
+    block_size: int = 100,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Deliver each window's ordered values per parity in numbered blocks of a bounded length."""
+
+    def handle(batch: MicroBatch) -> None:
+        windows = _in_seq_order(window_records(batch, "open_window", batch.rows))
+        pieces = batch.cached(joined_in_pieces(windows, "v", block_size))
+        names = {"piece_no": "block_no", "text": "vs"}
+        batch.append_closed(VALUE_BLOCKS, pieces.withColumnsRenamed(names))
+
+    records = _windowed_records(spark, readings, window_us, "parity")
+    return for_each_batch(records, output, handle, every)
+
+
+@query
+def window_value_blocks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordered values of each parity in every 30 seconds, a hundred to a row."""
+    output = replay(spark, block_window_values, data_dir, [READINGS], by_arrival)
+    return VALUE_BLOCKS.read(spark, output)
+
+
+@job
+def fold_windows(
+    spark: SparkSession,
+    readings: str,
+    output: str,
+    *,
+    window_us: int = WINDOW_US,
+    seed: int = SUM_SEED,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Run a seeded sum and a checksum over each window and parity, as user-defined aggregates.
+
+    Both are given only by their start, their step and their final conversion.
+    """
+
+    def handle(batch: MicroBatch) -> None:
+        both, order = together(seeded_sum(seed), squaring_checksum(seed)), ["arrival_us", "seq"]
+        folds = window_aggregates(batch, "open_window", batch.rows, ["parity"], order, "v", both)
+        batch.append_closed(FOLDS, folds)
+
+    records = _windowed_records(spark, readings, window_us, "parity", "arrival_us")
+    return for_each_batch(records, output, handle, every)
+
+
+@query
+def window_fold_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seeded sum and the checksum of each parity's values in every 4 seconds."""
+    return FOLDS.read(spark, replay(spark, fold_windows, data_dir, [READINGS], by_arrival))
+
+
 @job
 def accumulate_window_sums(
     spark: SparkSession,
@@ -142,7 +217,7 @@ def describe_feeds_hourly(
 
     def handle(batch: MicroBatch) -> None:
         hours = window_aggregates(
-            batch, "open_window", batch.rows, ["feed_id"], "seq", "v", moments()
+            batch, "open_window", batch.rows, ["feed_id"], ["seq"], "v", moments()
         )
         names = {"window_us": "hour_us", "mean": "mean_v", "variance": "variance_v"}
         batch.append_closed(HOURLY_MOMENTS, hours.withColumnsRenamed(names))

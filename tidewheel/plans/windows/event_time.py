@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewheel.functions.time import YEAR_ONE
 from tidewheel.operators.windows import window_sums
 from tidewheel.plans.catalog import job, query
 from tidewheel.plans.defaults import WINDOW_US
@@ -37,18 +34,15 @@ def sum_until_watermark(
     *,
     window_us: int = WINDOW_US,
     delay_us: int = 0,
-    earliest_us: int = 0,
     every: str | None = None,
 ) -> StreamingQuery:
     """Emit each window's sum per parity once the watermark has passed it, and drop later rows.
 
-    The watermark starts at ``earliest_us`` and then follows the greatest event time of the earlier
-    micro-batches, less the delay. The state is only three rows per open window.
+    The watermark is the greatest event time of the earlier micro-batches, less the delay, so the
+    first drops nothing. The state is only three rows per open window.
     """
     records = stamped_records(READINGS.read_stream(spark, readings))
-    windows = watermarked_windows(
-        records, "event_us", window_us, ["parity"], delay_us=delay_us, earliest_us=earliest_us
-    )
+    windows = watermarked_windows(records, "event_us", window_us, ["parity"], delay_us=delay_us)
     sums = windows.agg(F.expr("count(*) AS n"), F.expr("sum(v) AS total"))
     return append_to_folder(sums, output, CLOSED_WINDOWS, every, max_state_partitions=32)
 
@@ -56,8 +50,8 @@ def sum_until_watermark(
 @query
 def watermarked_window_sums_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 4-second sums that a watermark without delay closes, if readings come hour by hour."""
-    any_time = partial(sum_until_watermark, earliest_us=YEAR_ONE)
-    return CLOSED_WINDOWS.read(spark, replay(spark, any_time, data_dir, [READINGS], hourly))
+    output = replay(spark, sum_until_watermark, data_dir, [READINGS], hourly)
+    return CLOSED_WINDOWS.read(spark, output)
 
 
 @job

@@ -3,7 +3,8 @@
 Rows that come in any order need a watermark to close their windows. For rows that come in the
 order of the windows' time, the first row of a window closes all those before it, so only the newest
 needs state. The functions for that case return each micro-batch's windows with the flag
-``is_open``; their other arguments are as in :mod:`tidewheel.streaming.keyed`.
+``is_open``; their other arguments are as in :mod:`tidewheel.streaming.keyed`. A record for a window
+that has closed goes to the output ``out_of_turn/records`` instead, so no window is emitted twice.
 """
 
 from __future__ import annotations
@@ -14,24 +15,26 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tidewheel.functions.aggregators import Aggregator
+from tidewheel.functions.time import YEAR_ONE
 from tidewheel.operators.blocks import cut
-from tidewheel.operators.folds import accumulate, finished, joined_values, merged
-from tidewheel.operators.running import Total
+from tidewheel.operators.folds import accumulate, continued, finished
 from tidewheel.operators.sums import grouped_sums
 from tidewheel.operators.windows import with_window
 from tidewheel.sinks.versioned import VersionedTable
-from tidewheel.streaming.keyed import state_table
+from tidewheel.streaming.keyed import state_table, with_stored
 from tidewheel.streaming.runner import MicroBatch
 
 
+def clock_shift(size_us: int) -> int:
+    """Return the whole windows by which :func:`watermarked_windows` shows Spark all times later.
+
+    Spark's watermark starts in 1970, and would drop anything earlier as late.
+    """
+    return -(YEAR_ONE // size_us) * size_us
+
+
 def watermarked_windows(
-    stream: DataFrame,
-    time_us: str,
-    size_us: int,
-    keys: Sequence[str],
-    *,
-    delay_us: int = 0,
-    earliest_us: int = 0,
+    stream: DataFrame, time_us: str, size_us: int, keys: Sequence[str], *, delay_us: int = 0
 ) -> GroupedData:
     """Group a stream by ``window_us`` and ``keys``, under a watermark on ``time_us``.
 
@@ -40,12 +43,10 @@ def watermarked_windows(
 
     Args:
         delay_us: how far the watermark stays behind the greatest time seen.
-        earliest_us: where the watermark starts. Spark's own starts in 1970, so for an earlier start
-            Spark is shown all times moved forward by whole windows.
     """
-    shift_us = -(earliest_us // size_us) * size_us
-    clock = F.expr(f"timestamp_micros({time_us} + {shift_us:d}L)")
-    timed = with_window(stream, time_us, size_us).withColumn("_clock", clock)
+    timed = with_window(stream, time_us, size_us).withColumn(
+        "_clock", F.expr(f"timestamp_micros({time_us} + {clock_shift(size_us):d}L)")
+    )
     watermarked = timed.withWatermark("_clock", f"{delay_us:d} microseconds")
     return watermarked.groupBy(F.window("_clock", f"{size_us:d} microseconds"), "window_us", *keys)
 
@@ -59,26 +60,17 @@ def window_totals(
     held = state_table(name, amounts)
     rows = amounts.unionByName(batch.state(held))
     totals = batch.cached(grouped_sums(rows, group, **{total: total for total in sums}))
-    return _hold_newest_window(batch, held, totals)
+    return _hold_newest_window(batch, held, totals, records)
 
 
-def window_lists(
-    batch: MicroBatch,
-    name: str,
-    records: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    value: str,
-    **totals: Total,
-) -> DataFrame:
-    """List the values of each window and key in ``text``, along with any ``totals``.
+def window_records(batch: MicroBatch, name: str, records: DataFrame) -> DataFrame:
+    """Return the records, flagged ``is_new``, along with the earlier ones of their windows.
 
-    The open window is held as records, because ``order`` need not follow the windows' time.
+    This is for results that depend on an order which need not follow the windows' time.
     """
     held = state_table(name, records)
-    rows = _hold_newest_window(batch, held, records.unionByName(batch.state(held)))
-    blocks = cut(rows, ["window_us", *keys], [order])
-    return batch.cached(joined_values(blocks, value, by=["is_open"], **totals))
+    rows = batch.cached(with_stored(records, batch.state(held)))
+    return _hold_newest_window(batch, held, rows, records)
 
 
 def window_aggregates(
@@ -86,31 +78,39 @@ def window_aggregates(
     name: str,
     records: DataFrame,
     keys: Sequence[str],
-    order: str,
+    order: Sequence[str],
     value: str,
     aggregator: Aggregator,
 ) -> DataFrame:
-    """Run a user-defined aggregate per window and key.
-
-    The open window is held as one accumulator per key, so the aggregator must be able to merge.
-    """
-    if aggregator.merge is None:
-        raise ValueError("an aggregate over stream windows needs a merge function")
+    """Run a user-defined aggregate per window and key. The state is the open accumulators."""
     group = ["window_us", *keys]
+    held = state_table(name, records.select(*group, aggregator.start.alias("acc")))
+    opening = batch.state(held)
     if aggregator.add_all:
         fresh = records.groupBy(*group).agg(aggregator.add_all(F.expr(value)).alias("acc"))
+        accumulators = continued(opening, fresh, group, aggregator)
     else:
-        fresh = accumulate(cut(records, group, [order]), value, aggregator)
+        blocks = cut(batch.cached(records), group, order)
+        accumulators = accumulate(blocks, value, aggregator, opening)
+    windows = _hold_newest_window(batch, held, batch.cached(accumulators), records)
+    return finished(windows, aggregator)
 
-    held = state_table(name, fresh)
-    parts = batch.state(held).selectExpr("*", "0 AS _part").union(fresh.selectExpr("*", "1"))
-    accumulators = batch.cached(parts.groupBy(*group).agg(merged(aggregator, ["_part"])))
-    return finished(_hold_newest_window(batch, held, accumulators), aggregator)
 
+def _hold_newest_window(
+    batch: MicroBatch, held: VersionedTable, rows: DataFrame, records: DataFrame
+) -> DataFrame:
+    """Flag the rows of the newest window as ``is_open``, and store them for the next batch.
 
-def _hold_newest_window(batch: MicroBatch, held: VersionedTable, rows: DataFrame) -> DataFrame:
-    """Flag the rows of the newest window as ``is_open``, and store them for the next batch."""
-    newest = rows.agg(F.max("window_us")).first()[0]
+    Rows before the window that was held are left out, and their ``records`` reported.
+    """
+    windows = rows.selectExpr("window_us", "bigint(NULL) AS held_us").union(
+        batch.state(held).select("window_us", "window_us")
+    )
+    bounds = windows.agg(F.min("window_us"), F.max("held_us"), F.max("window_us"))
+    oldest, was_open, newest = bounds.first()
+    if was_open is not None and oldest < was_open:
+        batch.report_out_of_turn("records", records.where(F.col("window_us") < was_open))
+        rows = rows.where(F.col("window_us") >= was_open)
     flagged = rows.withColumn("is_open", F.col("window_us") == F.lit(newest))
     batch.store(held, flagged.where("is_open"))
     return flagged
