@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewheel.functions.values import PARITIES
 from tidewheel.plans.catalog import job, query
-from tidewheel.plans.defaults import FIRES, WATERMARK_INTERVAL_US
+from tidewheel.plans.defaults import FIRES, WATERMARK_INTERVAL_US, WINDOW_US
 from tidewheel.plans.windows.event_time import sum_until_watermark
 from tidewheel.sinks.outputs import Output
-from tidewheel.sources.deliveries import by_arrival, by_seq
+from tidewheel.sources.deliveries import by_seq, hourly
 from tidewheel.sources.records import valued_records
 from tidewheel.sources.tables import READINGS
 from tidewheel.streaming.histories import growing_histories
-from tidewheel.streaming.keyed import running_sums, source_watermarks
+from tidewheel.streaming.keyed import source_watermarks
 from tidewheel.streaming.monitor import LAG_METRICS, record_lag
 from tidewheel.streaming.replay import replay
 from tidewheel.streaming.runner import MicroBatch, for_each_batch
+from tidewheel.streaming.windows import clock_shift
 
 _LAG_COLUMNS = (
     "run_id bigint, parity bigint, n bigint, seq bigint, watermark_us bigint, lag_us bigint"
@@ -42,16 +46,17 @@ def emit_histories_with_lag(
     """
 
     def handle(batch: MicroBatch) -> None:
+        counts = {f"n{index}": f"parity = {parity}" for index, parity in enumerate(PARITIES)}
+        rows = batch.cached(batch.rows)
         marked = source_watermarks(
-            batch, "watermarks", batch.rows, ["run_id"], "seq", "event_us", interval_us
-        )
-        lagged = marked.selectExpr(
-            "* EXCEPT (event_us, arrival_us)", "arrival_us - watermark_us AS lag_us"
+            batch, "watermarks", rows, ["run_id"], "seq", "event_us", interval_us, **counts
         )
-        numbered = running_sums(batch, "lengths", lagged, ["run_id", "parity"], "seq", n="1")
-        batch.append(RECORD_LAGS, batch.cached(numbered.rows))
+        own_count = " ".join(f"WHEN {met} THEN {count}" for count, met in counts.items())
+        lagged = marked.with_columns(n=f"CASE {own_count} END", lag_us="arrival_us - watermark_us")
+        batch.append(RECORD_LAGS, lagged.rows)
+        by_parity = replace(lagged, keys=("run_id", "parity"))
         shown = ["seq", "watermark_us", "lag_us"]
-        firings = growing_histories(batch, "pages", numbered, "v", "fires", shown)
+        firings = growing_histories(batch, "pages", by_parity, "v", "fires", shown)
         batch.append(LAGGED_FIRINGS, firings)
 
     records = valued_records(READINGS.read_stream(spark, readings))
@@ -73,12 +78,12 @@ def monitor_window_lag(
 ) -> StreamingQuery:
     """Run ``sum_until_watermark`` to its end, and meanwhile record the lag of each micro-batch."""
     windows = sum_until_watermark(spark, readings, output, delay_us=delay_us, every=every)
-    record_lag(spark, windows, output)
+    record_lag(spark, windows, output, clock_shift(WINDOW_US))
     return windows
 
 
 @query
 def live_lag_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each micro-batch of a replay, how far the watermark trailed the wall clock."""
-    output = replay(spark, monitor_window_lag, data_dir, [READINGS], by_arrival)
+    """For each micro-batch of an hourly replay, how far the watermark trailed the wall clock."""
+    output = replay(spark, monitor_window_lag, data_dir, [READINGS], hourly)
     return LAG_METRICS.read(spark, output)

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from tidewheel.folders import FileSystem
 from tidewheel.functions.time import MILLISECOND
 from tidewheel.sinks.outputs import Output
 from tidewheel.sinks.publisher import Publisher
+from tidewheel.streaming.runner import CHECKPOINT, last_committed_batch
 
 LAG_METRICS = Output(
     "lag_metrics",
@@ -19,44 +20,65 @@ LAG_METRICS = Output(
     "n_state_rows bigint, duration_ms bigint",
 )
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+_REPORTED = ("batch_id", "observed_ms", "watermark_ms", "n_rows", "n_state_rows", "duration_ms")
 
 
 def record_lag(
-    spark: SparkSession, query: StreamingQuery, output: str, poll_seconds: int = 2
+    spark: SparkSession, query: StreamingQuery, output: str, shift_us: int, poll_seconds: int = 2
 ) -> None:
     """Append a row to ``LAG_METRICS`` for each micro-batch of ``query``, until the query ends.
 
     The lag is the time at which the batch ended minus the watermark that it ran under. Both are
-    null until the query has a watermark.
+    null until the query has a watermark. A batch whose report was missed, as when the job was
+    killed, gets its row from the checkpoint: with the time at which it began, and without counts.
+
+    Args:
+        shift_us: how far the times that the query shows Spark are ahead of the real ones.
     """
     publisher = Publisher(spark, output)
-    recorded = -1
+    written = FileSystem(spark, output).names(f"{output}/{LAG_METRICS.name}/batch=*")
+    recorded = max((int(name.partition("=")[2]) for name in written), default=-1)
+    committed = last_committed_batch(spark, output)
     ended = False
     while not ended:
         ended = query.awaitTermination(poll_seconds)
-        for progress in query.recentProgress:
-            # An idle query reports progress too, but without having added a batch.
-            if progress.batchId > recorded and "addBatch" in progress.durationMs:
-                recorded = progress.batchId
-                publisher.publish(LAG_METRICS.batch(_metrics(spark, progress), recorded))
-
-
-def _metrics(spark: SparkSession, progress: StreamingQueryProgress) -> DataFrame:
-    observed_us = _epoch_us(progress.timestamp) + progress.batchDuration * MILLISECOND
-    watermark_us = _epoch_us(progress.eventTime["watermark"]) or None
-    metrics = {
-        "batch_id": progress.batchId,
-        "observed_us": observed_us,
-        "watermark_us": watermark_us,
-        "lag_us": watermark_us and observed_us - watermark_us,
-        "n_rows": progress.numInputRows,
-        "n_state_rows": sum(operator.numRowsTotal for operator in progress.stateOperators),
-        "duration_ms": progress.batchDuration,
-    }
-    return spark.sql("SELECT 1").select(*(F.lit(v).alias(name) for name, v in metrics.items()))
-
-
-def _epoch_us(timestamp: str) -> int:
-    instant = datetime.strptime(timestamp, "%Y-%m-%dT%H:%M:%S.%f%z")
-    return (instant - _EPOCH) // timedelta(microseconds=1)
+        # An idle query reports progress too, but without having added a batch.
+        reports = {own.batchId: own for own in query.recentProgress if "addBatch" in own.durationMs}
+        due = range(recorded + 1, max([committed, *reports]) + 1)
+        if not due:
+            continue
+        rows = [_reported(reports[n]) if n in reports else _logged(spark, output, n) for n in due]
+        table = pa.table([pa.array(column, pa.int64()) for column in zip(*rows)], _REPORTED)
+        metrics = spark.createDataFrame(table).selectExpr(
+            "*",
+            f"observed_ms * {MILLISECOND} AS observed_us",
+            f"nullif(watermark_ms, 0) * {MILLISECOND} - {shift_us:d} AS watermark_us",
+            "observed_us - watermark_us AS lag_us",
+        )
+        recorded = due[-1]
+        publisher.publish(LAG_METRICS.batch(metrics.coalesce(1), recorded))
+
+
+def _reported(progress: StreamingQueryProgress) -> tuple[int, ...]:
+    return (
+        progress.batchId,
+        _epoch_ms(progress.timestamp) + progress.batchDuration,
+        _epoch_ms(progress.eventTime["watermark"]),
+        progress.numInputRows,
+        sum(operator.numRowsTotal for operator in progress.stateOperators),
+        progress.batchDuration,
+    )
+
+
+def _logged(spark: SparkSession, output: str, batch_id: int) -> tuple[int | None, ...]:
+    """Read a batch's time and watermark from Spark's log, unless that has let go of them."""
+    entry = f"{output}/{CHECKPOINT}/offsets/{batch_id}"
+    logged = None, None
+    if FileSystem(spark, entry).exists(entry):
+        reader = spark.read.schema("batchTimestampMs bigint, batchWatermarkMs bigint")
+        logged = reader.json(entry).dropna().first()
+    return batch_id, *logged, None, None, None
+
+
+def _epoch_ms(timestamp: str) -> int:
+    return int(np.datetime64(timestamp.removesuffix("Z"), "ms").astype(np.int64))
