@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewheel.operators.loops import iterate
 from tidewheel.plans.catalog import job, query
 from tidewheel.plans.loops.bodies import COUNTDOWN, MAX_PASSES
+from tidewheel.session import scratch_folder
 from tidewheel.sinks.outputs import Output
 from tidewheel.sources.records import valued_records
-from tidewheel.sources.tables import READINGS
+from tidewheel.sources.tables import READINGS, Table
 from tidewheel.streaming.replay import catch_up
 from tidewheel.streaming.runner import MicroBatch, for_each_batch
 
@@ -41,7 +42,7 @@ def count_down(
     """Count each streamed value down to zero, and set aside those that need too many passes."""
 
     def handle(batch: MicroBatch) -> None:
-        pairs = iterate(batch.rows, COUNTDOWN, max_passes, shared=True)
+        pairs = iterate(batch.cached(batch.rows), COUNTDOWN, max_passes, shared=True)
         batch.append_split(pairs, "finished", FINISHED, UNFINISHED)
 
     return for_each_batch(_pairs(spark, readings).drop("parity"), output, handle, every)
@@ -54,6 +55,33 @@ def countdown_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return FINISHED.read(spark, output).unionByName(UNFINISHED.read(spark, output))
 
 
+@job
+def finish_countdowns(
+    spark: SparkSession, unfinished: str, output: str, *, every: str | None = None
+) -> StreamingQuery:
+    """Bring the pairs that ``count_down`` has set aside to their exit, each of them once.
+
+    Their counters are positive and fall by one in every pass, so exactly ``y`` passes remain. These
+    are made in one step, since there may be billions.
+    """
+
+    def handle(batch: MicroBatch) -> None:
+        ends = "0 AS y", "passes + y AS passes", "true AS finished"
+        batch.append(FINISHED, batch.rows.selectExpr("seq", "x", *ends))
+
+    pairs = Table(UNFINISHED.name, UNFINISHED.schema).read_stream(spark, unfinished, any_order=True)
+    return for_each_batch(pairs, output, handle, every)
+
+
+@query
+def countdown_completion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value at the exit of its countdown, and whether it had to be taken up again."""
+    first, second = catch_up(spark, count_down, data_dir, READINGS), scratch_folder(spark)
+    finish_countdowns(spark, f"{first}/{UNFINISHED.name}", second).awaitTermination()
+    direct, resumed = (FINISHED.read(spark, step).drop("finished") for step in (first, second))
+    return direct.selectExpr("*", "false AS resumed").union(resumed.selectExpr("*", "true"))
+
+
 @job
 def count_down_by_parity(
     spark: SparkSession,
@@ -69,7 +97,7 @@ def count_down_by_parity(
     """
 
     def handle(batch: MicroBatch) -> None:
-        pairs = iterate(batch.rows, COUNTDOWN, max_passes, shared=True)
+        pairs = iterate(batch.cached(batch.rows), COUNTDOWN, max_passes, shared=True)
         batch.append_split(pairs, "finished", FINISHED_BY_KEY, UNFINISHED_WITH_KEY)
 
     return for_each_batch(_pairs(spark, readings), output, handle, every)

@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
+import itertools
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewheel.operators.rows import labelled_union
+from tidewheel.operators.sums import grouped_sums
 from tidewheel.operators.windows import with_window
 from tidewheel.plans.catalog import job, query
 from tidewheel.plans.defaults import WINDOW_US
 from tidewheel.sinks.outputs import Output
-from tidewheel.sources.deliveries import by_arrival
-from tidewheel.sources.records import valued_records
+from tidewheel.sources.deliveries import hourly
+from tidewheel.sources.records import all_records, valued_records
 from tidewheel.sources.tables import READINGS
-from tidewheel.streaming.replay import replay
-from tidewheel.streaming.runner import MicroBatch, for_each_batch
+from tidewheel.streaming.replay import catch_up, replay
+from tidewheel.streaming.runner import MicroBatch, for_each_batch, stop_after_batch
 from tidewheel.streaming.windows import window_totals
 
 WALL_CLOCK_SUMS = Output("window_sums", "window_us bigint, parity bigint, n bigint, total bigint")
+FINAL_SUMS = Output("final_sums", WALL_CLOCK_SUMS.schema)
+
+# Spark logs this time with each micro-batch, so a batch that runs again falls into the same window.
+_BATCH_TIME_US = "unix_micros(current_timestamp())"
 
 
 @job
@@ -30,7 +39,7 @@ def sum_by_wall_clock(
 ) -> StreamingQuery:
     """Sum the records per parity in the window during which their micro-batch began.
 
-    Spark logs that time with the batch, so a batch that runs again falls into the same window.
+    The newest window is shown at once, in ``batch=open``, and is final when a later one has begun.
     """
 
     def handle(batch: MicroBatch) -> None:
@@ -38,12 +47,58 @@ def sum_by_wall_clock(
         batch.append_closed(WALL_CLOCK_SUMS, sums)
 
     records = valued_records(READINGS.read_stream(spark, readings)).select("parity", "v")
-    clocked = with_window(records, "unix_micros(current_timestamp())", window_us)
+    clocked = with_window(records, _BATCH_TIME_US, window_us)
     return for_each_batch(clocked, output, handle, every)
 
 
 @query
 def wall_clock_window_sums_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and sums per parity in the 4-second windows during which the readings are replayed."""
-    output = replay(spark, sum_by_wall_clock, data_dir, [READINGS], by_arrival)
+    output = replay(spark, sum_by_wall_clock, data_dir, [READINGS], hourly)
     return WALL_CLOCK_SUMS.read(spark, output)
+
+
+@job
+def close_windows_on_time(
+    spark: SparkSession,
+    readings: str,
+    output: str,
+    *,
+    window_us: int = WINDOW_US,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Write each wall-clock window's sums per parity once its time is up, even without more input.
+
+    A source that ticks every second joins the readings, so there is always a micro-batch to close
+    a window. Without ``every``, the job runs until all that it has taken in is in a closed window.
+    """
+    batches_so_far, is_drained = itertools.count(), threading.Event()
+
+    def handle(batch: MicroBatch) -> None:
+        amounts = {"taken_in": "source = 'readings'", "n": "v IS NOT NULL", "total": "v"}
+        sums = window_totals(batch, "open_window", batch.rows, ["parity"], **amounts)
+        is_final, is_waiting = "NOT is_open AND n > 0", "is_open AND taken_in > 0"
+        any_final, any_waiting = sums.selectExpr(f"any({is_final})", f"any({is_waiting})").first()
+        if any_final:
+            batch.append(FINAL_SUMS, sums.where(is_final))
+        # The first batch may be left over from an earlier start, with new input behind it.
+        if next(batches_so_far) and not any_waiting:
+            is_drained.set()
+
+    sources = {
+        "readings": all_records(READINGS.read_stream(spark, readings)).select("parity", "v"),
+        "ticks": spark.readStream.format("rate").option("numPartitions", 1).load().select(),
+    }
+    clocked = with_window(labelled_union("source", sources), _BATCH_TIME_US, window_us)
+    stream = for_each_batch(clocked, output, handle, every or "0 seconds")
+    while every is None and not stream.awaitTermination(0.1):
+        if is_drained.is_set():
+            stop_after_batch(stream)
+    return stream
+
+
+@query
+def timer_closed_windows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count and sum of each parity over all final windows, once the stream has fallen quiet."""
+    windows = FINAL_SUMS.read(spark, catch_up(spark, close_windows_on_time, data_dir, READINGS))
+    return grouped_sums(windows, ["parity"], n="n", total="total")
