@@ -21,20 +21,20 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewheel.plans.catalog import all_jobs, all_queries
 from tidewheel.session import build_session
 from tidewheel.sinks.outputs import Output, schema_of
+from tidewheel.streaming.retention import obsolete_folders
 from tidewheel.streaming.runner import stop_after_batch
 
 STOP_SIGNALS = (signal.SIGINT, signal.SIGTERM)
 
 # What each parameter means. Any other positional one is the location of the table of that name.
 _HELP = {
-    "block_size": "the number of ids in one row",
+    "block_size": "the most ids or values in one row",
     "bound": "uniform values lie below this",
     "condition": "a SQL condition on a record",
     "constant": "the value to emit in every row",
     "counters": "the most words to keep in the state",
     "data_dir": "the folder that holds the tables, each as <name>.parquet",
     "delay_us": "how far the watermark stays behind the newest event time, in microseconds",
-    "earliest_us": "where the watermark starts, in epoch microseconds",
     "every": "the pace of micro-batches, such as '10 seconds'; with none, end with the input",
     "feeds": "the number of feeds that take turns",
     "fires": "the SQL condition on a record that makes it fire",
@@ -46,8 +46,7 @@ _HELP = {
     "limit": "the sum above which a group closes",
     "max_passes": "the most passes that a pair makes at a time",
     "max_rounds": "how often unfinished pairs are taken up",
-    "model": "the output folder of train_model",
-    "multipliers": "a table with the columns feed_id and multiplier",
+    "model": "the output folder of the job that published the model",
     "n_rows": "the number of rows to generate",
     "one_in": "sample one in this many records",
     "output": "the folder for the output tables and, for a stream, its state and checkpoint",
@@ -61,6 +60,7 @@ _HELP = {
     "share": "the share of all words above which a word is reported",
     "text_files": "a folder of plain UTF-8 text files",
     "threshold": "the value that has to be exceeded",
+    "unfinished": "the table of that name in the output folder of count_down",
     "weight": "the weight of each new value",
     "window_us": "the length of a window, in microseconds",
 }
@@ -69,12 +69,15 @@ _HELP = {
 def build_parser() -> argparse.ArgumentParser:
     """Return the parser, with one command for each job and each query."""
     parser = argparse.ArgumentParser(prog="tidewheel", description=__doc__)
-    kinds = parser.add_subparsers(required=True, metavar="{job,query}")
+    kinds = parser.add_subparsers(required=True, metavar="{job,query,obsolete}")
     jobs = kinds.add_parser("job", help="run a job from input locations to an output folder")
     _add_commands(jobs, all_jobs(), _run_job)
     queries = kinds.add_parser("query", help="run a query over a folder of tables")
     for command in _add_commands(queries, all_queries(), _run_query):
         command.add_argument("--output", help="write the result here rather than show its start")
+    obsolete = kinds.add_parser("obsolete", help="list the folders that a job no longer needs")
+    obsolete.set_defaults(run=_print_lines, function=obsolete_folders)
+    _add_parameters(obsolete, obsolete_folders)
     return parser
 
 
@@ -130,6 +133,11 @@ def _run_query(spark: SparkSession, query: Callable, output: str | None, **argum
         Output(query.__name__, schema_of(result)).replace(result, output)
 
 
+def _print_lines(spark: SparkSession, function: Callable, **arguments: Any) -> None:
+    for line in function(spark, **arguments):
+        print(line)
+
+
 @contextmanager
 def _stopping_on_signal(spark: SparkSession) -> Iterator[None]:
     """Let a stop signal end the running streams cleanly, or the process if there are none.
