@@ -36,8 +36,15 @@ def session(spark, request):
 
 
 @pytest.fixture(scope="session")
-def sample_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def test_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with the sample tables", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_tables(test_data):
+    return str(test_data / "sf0.001")
 
 
 @pytest.fixture(scope="session")

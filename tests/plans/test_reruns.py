@@ -12,7 +12,8 @@ from tests.support.tables import deliver, reading, write_table
 from tidewheel.folders import FileSystem
 from tidewheel.functions.time import HOUR, SECOND
 from tidewheel.plans.ingest import archive, cleaning, transport
-from tidewheel.plans.learning.fits import fit_multipliers
+from tidewheel.plans.learning import serving
+from tidewheel.plans.learning.fits import fit_multipliers, predict
 from tidewheel.plans.learning.serving import MODEL_SCORES, score_with_model
 from tidewheel.plans.loops import stored as stored_loops
 from tidewheel.plans.loops import streams as streamed_loops
@@ -20,6 +21,7 @@ from tidewheel.plans.scoring import stored as scores
 from tidewheel.plans.scoring.updates import load_multiplier_versions
 from tidewheel.plans.totals.saved_state import KEY_STATE, merge_period
 from tidewheel.plans.words.counts import write_word_counts
+from tidewheel.sinks.claims import InputChanged
 
 # Ids of updates that win their coin toss.
 ACCEPTED = [4, 10, 11]
@@ -83,7 +85,7 @@ def test_a_refit_takes_effect_while_the_scoring_stream_runs(spark, table, tmp_pa
     model = str(tmp_path / "model")
     readings = deliver(tmp_path / "in", "readings", [reading(1, 10)])
     fit_multipliers(spark, table("outcomes", (1, 1, 0, 1, 3.0)), model)
-    stream = score_with_model(spark, readings, f"{model}/multipliers", output, every="0 seconds")
+    stream = score_with_model(spark, readings, model, output, every="0 seconds")
     stream.processAllAvailable()
 
     fit_multipliers(spark, table("outcomes", (1, 1, 0, 1, 5.0)), model)
@@ -93,6 +95,19 @@ def test_a_refit_takes_effect_while_the_scoring_stream_runs(spark, table, tmp_pa
     assert rows(MODEL_SCORES.read(spark, output), "seq", "score") == [(1, 30), (2, 50), (3, 20)]
 
 
+def test_a_refit_in_the_middle_of_a_batch_does_not_disturb_it(spark, table, tmp_path, monkeypatch):
+    model, output = str(tmp_path / "model"), str(tmp_path / "output")
+
+    def refit_and_predict(*arguments):
+        fit_multipliers(spark, table("outcomes", (1, 1, 0, 1, 5.0)), model)
+        return predict(*arguments)
+
+    fit_multipliers(spark, table("outcomes", (1, 1, 0, 1, 3.0)), model)
+    monkeypatch.setattr(serving, "predict", refit_and_predict)
+    score_with_model(spark, table("readings", reading(1, 10)), model, output).awaitTermination()
+    assert rows(MODEL_SCORES.read(spark, output), "score", "model_version") == [(30, 0)]
+
+
 def test_unusable_input_is_kept_apart_with_its_reason(spark, table, output):
     frames = table("raw_frames", (1, 1, 0, "5,6"), (2, 1, 0, " 5;6"))
     cleaning.parse_frames(spark, frames, output).awaitTermination()
@@ -186,3 +201,35 @@ def test_a_countdown_goes_on_from_the_pairs_stored_last(spark, table, output):
     ]
     assert stored and stored.items() <= files_in(output, "progress").items()
     assert rows(stored_loops.SET_ASIDE.read(spark, output), "pair_id") == [(3,), (4,)]
+
+
+def test_other_input_or_options_for_a_used_folder_are_refused(spark, table, output):
+    pair = (1, 0, 5)
+    for _ in range(2):
+        ended = stored_loops.work_off_pairs(spark, table("int_pairs", pair), output)
+        assert rows(ended, "pair_id", "passes") == [(1, 5)]
+    with pytest.raises(InputChanged):
+        stored_loops.work_off_pairs(spark, table("int_pairs", (1, 0, 6)), output)
+    with pytest.raises(InputChanged):
+        stored_loops.work_off_pairs(spark, table("int_pairs", pair), output, max_passes=2)
+
+
+def test_a_period_takes_other_readings_only_until_it_is_merged(spark, table, output):
+    saved, first = table("saved_state"), table("readings", reading(1, 2))
+    with killed_after(1):
+        merge_period(spark, first, saved, output)
+    merged = merge_period(spark, table("readings", reading(2, 40)), saved, output)
+    assert rows(merged, "total") == [(40,)]
+    with pytest.raises(InputChanged):
+        merge_period(spark, first, saved, output)
+
+
+def test_pairs_that_were_set_aside_are_taken_up_once(spark, tmp_path, output):
+    first_step = str(tmp_path / "first")
+    for records in ([reading(1, 150), reading(2, 100)], [reading(3, 2**31 - 1)], []):
+        readings = deliver(tmp_path / "in", "readings", records)
+        streamed_loops.count_down(spark, readings, first_step).awaitTermination()
+        unfinished = f"{first_step}/unfinished"
+        streamed_loops.finish_countdowns(spark, unfinished, output).awaitTermination()
+    finished = rows(streamed_loops.FINISHED.read(spark, output), "seq", "y", "passes")
+    assert finished == [(1, 0, 150), (3, 0, 2**31 - 1)]

@@ -4,26 +4,41 @@ import random
 import time
 from collections import Counter
 from dataclasses import replace
+from operator import add
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.results import rows
 from tests.support.streams import run_in_batches
 from tests.support.tables import deliver, reading, write_table
-from tidewheel.functions.aggregators import checksum, moments
+from tidewheel.functions.aggregators import checksum, moments, seeded_sum
 from tidewheel.functions.time import SECOND
-from tidewheel.plans.histories.streams import STRETCHES, flush_idle_histories
+from tidewheel.plans.histories.streams import (
+    FIRINGS,
+    STRETCHES,
+    emit_histories,
+    flush_idle_histories,
+)
 from tidewheel.plans.ingest.cleaning import FIRST_DELIVERIES, drop_redelivered
 from tidewheel.plans.learning.online import ONLINE_PREDICTIONS, learn_online
 from tidewheel.plans.totals.saved_state import RESUMED_TOTALS, resume_sums
 from tidewheel.plans.watermarks.streams import monitor_window_lag
 from tidewheel.plans.windows.arrival_time import VALUE_LISTS, list_window_values
-from tidewheel.plans.windows.wall_clock import WALL_CLOCK_SUMS, sum_by_wall_clock
+from tidewheel.plans.windows.event_time import CLOSED_WINDOWS, sum_until_watermark
+from tidewheel.plans.windows.wall_clock import (
+    FINAL_SUMS,
+    WALL_CLOCK_SUMS,
+    close_windows_on_time,
+    sum_by_wall_clock,
+)
 from tidewheel.plans.words.streams import HEAVY_WORDS, track_heavy_words
+from tidewheel.sinks import growing
 from tidewheel.sources.tables import READINGS
 from tidewheel.streaming.monitor import LAG_METRICS
-from tidewheel.streaming.runner import for_each_batch
+from tidewheel.streaming.retention import obsolete_folders
+from tidewheel.streaming.runner import for_each_batch, stop_after_batch
 from tidewheel.streaming.windows import window_aggregates
 
 
@@ -50,19 +65,34 @@ def test_a_query_removes_its_old_state_and_leaves_the_session_alone(spark, tmp_p
     assert spark.conf.getAll == settings
 
 
+def test_what_earlier_starts_left_behind_is_listed_but_not_deleted(spark, tmp_path):
+    batches = [{"readings": [reading(seq, 2)]} for seq in range(4)]
+    output = run_in_batches(spark, list_window_values, tmp_path, *batches)
+    obsolete = [Path(folder) for folder in obsolete_folders(spark, output)]
+    assert [folder.name for folder in obsolete] == ["_replaced", "snapshot-0", "snapshot-1"]
+    assert all(folder.exists() for folder in obsolete)
+
+
 @pytest.mark.parametrize(
     ("aggregator", "expected"),
     [
         pytest.param(checksum, (3, "00048fbb"), id="order-sensitive"),
         pytest.param(moments, (3, 3, 14 / 3), id="all at once"),
         pytest.param(lambda: replace(moments(), add_all=None), (3, 3, 14 / 3), id="one by one"),
+        pytest.param(seeded_sum, (19,), id="without merge"),
+        pytest.param(lambda: replace(seeded_sum(), merge=add), (19,), id="without neutral"),
+        pytest.param(
+            lambda: replace(seeded_sum(), merge=lambda a, b: a + b, neutral=F.expr("0L")),
+            (19,),
+            id="merged from a start of 10",
+        ),
     ],
 )
 def test_an_open_window_keeps_a_custom_accumulator(spark, tmp_path, aggregator, expected):
     results = []
 
     def handle(batch):
-        windows = window_aggregates(batch, "open_window", batch.rows, [], "seq", "v", aggregator())
+        windows = window_aggregates(batch, "open", batch.rows, [], ["seq"], "v", aggregator())
         results.append(rows(windows.drop("window_us", "is_open")))
 
     def job(spark, readings, output):
@@ -144,3 +174,51 @@ def test_the_monitor_records_the_lag_of_every_batch(spark, tmp_path):
     assert metrics[0].lag_us is None
     assert metrics[-1].watermark_us == (now - 100) * SECOND
     assert 100 < metrics[-1].lag_us / SECOND < 101 + time.time() - now
+
+
+def test_batches_that_the_monitor_missed_get_their_rows_later(spark, tmp_path):
+    batches = [{"readings": [reading(1, 2, at=at)]} for at in (-100, 50)]
+    run_in_batches(spark, sum_until_watermark, tmp_path, batches[0])
+    output = run_in_batches(spark, monitor_window_lag, tmp_path, batches[1])
+    assert rows(LAG_METRICS.read(spark, output), "batch_id", "watermark_us", "n_rows") == [
+        (0, None, None),
+        (1, -100 * SECOND, None),
+        (2, -100 * SECOND, 1),
+        (3, 50 * SECOND, 0),
+    ]
+    assert rows(CLOSED_WINDOWS.read(spark, output)) == [(-100 * SECOND, 0, 1, 2)]
+
+
+def wait_for(condition):
+    deadline = time.time() + 120
+    while not condition():
+        assert time.time() < deadline
+        time.sleep(0.1)
+
+
+def test_a_window_closes_without_new_input_even_after_a_stop(spark, tmp_path, output):
+    def start(**options):
+        return close_windows_on_time(spark, readings, output, window_us=2 * SECOND, **options)
+
+    readings = deliver(tmp_path / "in", "readings", [reading(1, 2), reading(2, None)])
+    stream = start(every="0 seconds")
+    wait_for(lambda: FINAL_SUMS.read(spark, output).count())
+    ((window_us, *first),) = rows(FINAL_SUMS.read(spark, output))
+    assert stream.isActive and first == [0, 1, 2] and window_us / SECOND + 2 <= time.time()
+    stop_after_batch(stream)
+
+    deliver(readings, "readings", [reading(3, 5)])
+    stream = start(every="1 day")
+    wait_for(lambda: stream.lastProgress)
+    stream.stop()
+    assert FINAL_SUMS.read(spark, output).count() == 1
+    start()
+    assert rows(FINAL_SUMS.read(spark, output), "parity", "n", "total") == [(0, 1, 2), (1, 1, 5)]
+
+
+def test_histories_continue_from_merged_pages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(growing, "FOLDERS_PER_MERGE", 2)
+    values = [2, 4, 60, 6, 80]
+    batches = [{"readings": [reading(i, v), reading(i, 1, run=2)]} for i, v in enumerate(values)]
+    output = run_in_batches(spark, emit_histories, tmp_path, *batches)
+    assert rows(FIRINGS.read(spark, output), "history") == [("2, 4, 60",), ("2, 4, 60, 6, 80",)]

@@ -12,6 +12,8 @@ AS_IF_LARGE = {
     session.BROADCAST_BYTES.key: 1,
     session.BROADCAST_UPDATES.key: 1,
     session.MIN_DELIVERIES.key: 3,
+    # Merging tiny partitions would hide results that depend on where rows happen to lie.
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.execution.arrow.maxRecordsPerBatch": 13,
     "spark.sql.shuffle.partitions": 3,
