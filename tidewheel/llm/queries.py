@@ -134,3 +134,17 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of 4-word shingles are at least 80% alike."""
     return near_duplicate_groups(load(spark, data_dir, "documents"), shingle_words=4)
+
+
+# The reports that need nothing but the folder of tables.
+REPORTS = (
+    benchmark_leaks,
+    language_predictions,
+    near_duplicate_components,
+    quality_verdicts,
+    repeated_bytes,
+    secret_spans,
+    shard_manifest,
+    source_mixture,
+    toxicity_scores,
+)
