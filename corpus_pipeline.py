@@ -6,6 +6,8 @@ Each stage takes what the one before kept. ``sf_dir`` is the folder with the tab
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewheel.llm.decontamination import drop_contaminated
@@ -13,13 +15,13 @@ from tidewheel.llm.frames import scratch_tables, written
 from tidewheel.llm.mixing import mix_sources, repetition_rates
 from tidewheel.llm.near_duplicates import drop_near_duplicates
 from tidewheel.llm.queries import HELD_OUT_FROM_TOXICITY, N_SHARDS, load
-from tidewheel.llm.sharding import assign_shards
+from tidewheel.llm.sharding import assign_shards, write_shards
 from tidewheel.llm.toxicity import drop_toxic, fit_toxicity
-from tidewheel.session import scratch_folder
+from tidewheel.session import build_session, scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the labels that are not held out, rejects."""
+    """Train a classifier on the labels that are not held out, and drop what it finds toxic."""
     labels = load(spark, sf_dir, "labels").where(f"NOT ({HELD_OUT_FROM_TOXICITY})")
     return drop_toxic(docs, fit_toxicity(docs, labels))
 
@@ -65,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return written(last_stage(spark, docs, sf_dir), scratch_folder(spark))
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write one folder for each shard."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds the tables")
+    parser.add_argument("output", help="a new folder for the shards")
+    arguments = parser.parse_args()
+    write_shards(run(build_session("corpus pipeline"), arguments.data_dir), arguments.output)
+
+
+if __name__ == "__main__":
+    main()
