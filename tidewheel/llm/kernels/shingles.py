@@ -1,9 +1,7 @@
-"""Sets of word shingles: how they are made, sketched and compared."""
+"""Sets of word shingles, and their sketches."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
@@ -12,18 +10,15 @@ import pyarrow.compute as pc
 import xxhash
 
 from tidewheel.llm.kernels.arrays import (
-    SLICE_ROWS,
     Batches,
     binary_array,
     changes,
-    flat_bytes,
     mix,
     offsets_of,
     ranges,
     text_slices,
-    whole_groups,
 )
-from tidewheel.llm.kernels.hyperminhash import N_REGISTERS, REGISTER, estimate_jaccard, registers_of
+from tidewheel.llm.kernels.hyperminhash import N_REGISTERS, registers_of
 from tidewheel.llm.kernels.text import split_words
 
 
@@ -72,61 +67,3 @@ def with_sets(batches: Batches, n_words: int) -> Batches:
         hashes, offsets = shingle_sets(batch["text"], n_words)
         sets = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), hashes.view(np.int64))
         yield batch.drop_columns("text").append_column("shingles", sets)
-
-
-def likely_pairs(batches: Batches, cutoff: float) -> Batches:
-    """Keep the pairs ``a``, ``b`` whose registers put their similarity at ``cutoff`` or more."""
-    for batch in batches:
-        sketches = (_registers(batch[name]) for name in ("a_registers", "b_registers"))
-        sizes = (batch[name].to_numpy() for name in ("a_size", "b_size"))
-        yield batch.select(["a", "b"]).filter(estimate_jaccard(*sketches, *sizes) >= cutoff)
-
-
-def likely_pairs_in_tiles(batches: Batches, threshold: Fraction, cutoff: float) -> Batches:
-    """Compare the two sides of each ``tile``, and emit the likely pairs that join two components.
-
-    Members of a bucket's main component come on the right side only. All others come on both
-    sides of some tile, so a pair of them is taken in one order only.
-    """
-    for batch in whole_groups(batches, "tile"):
-        names = ("node", "component", "size", "shareable", "is_left", "is_main")
-        node, component, size, shareable, is_left, is_main = (
-            batch[name].to_numpy(zero_copy_only=False) for name in names
-        )
-        registers = _registers(batch["registers"])
-        firsts = np.flatnonzero(changes(batch["tile"].to_numpy()))
-        for tile in np.split(np.arange(len(batch)), firsts[1:]):
-            left, right = tile[is_left[tile]][:, None], tile[~is_left[tile]]
-            most_shared = np.minimum(shareable[left], shareable[right])
-            may_link = is_similar(most_shared, size[left], size[right], threshold)
-            is_open = is_main[right] | (component[left] < component[right])
-            rows, columns = np.nonzero(may_link & is_open)
-            for at in range(0, len(rows), SLICE_ROWS):
-                a, b = left[rows[at : at + SLICE_ROWS], 0], right[columns[at : at + SLICE_ROWS]]
-                likely = estimate_jaccard(registers[a], registers[b], size[a], size[b]) >= cutoff
-                if likely.any():
-                    yield pa.record_batch({"a": node[a[likely]], "b": node[b[likely]]})
-
-
-def similar_pairs(batches: Batches, threshold: Fraction) -> Batches:
-    """Keep the pairs ``a``, ``b`` whose whole sets reach ``threshold``."""
-    for batch in batches:
-        verdicts = [
-            is_similar(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b), threshold)
-            for a, b in zip(_sets(batch["a_shingles"]), _sets(batch["b_shingles"]))
-        ]
-        yield batch.select(["a", "b"]).filter(pa.array(verdicts, pa.bool_()))
-
-
-def is_similar(shared, left_size, right_size, threshold: Fraction):
-    """Compare a Jaccard similarity with ``threshold`` exactly, for numbers, arrays or columns."""
-    return shared * threshold.denominator >= (left_size + right_size - shared) * threshold.numerator
-
-
-def _registers(column: pa.Array) -> np.ndarray:
-    return flat_bytes(column)[0].view(REGISTER).reshape(-1, N_REGISTERS)
-
-
-def _sets(column: pa.ListArray) -> Iterator[np.ndarray]:
-    hashes = column.values.to_numpy()
-    return (hashes[start:end] for start, end in pairwise(column.offsets.to_pylist()))

@@ -9,13 +9,12 @@ through others. No bucket is capped, yet a large one is not expanded into its pa
 2. The members of a bucket are compared with its most typical member. This connects a large group
    of near copies with a number of comparisons that is linear in its size.
 3. Members that are still outside their bucket's main component are compared with all the others,
-   on their registers, in tiles of bounded size.
+   in tiles of bounded size. Their pairs never become rows: a tile emits only the members that need
+   their whole sets, and then only as many links as it takes to join their components.
 """
 
 from __future__ import annotations
 
-import math
-from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,17 +23,16 @@ from pyspark.sql import functions as F
 from tidewheel.llm.components import connected_components
 from tidewheel.llm.frames import Store, document_key, salted_join, scratch_tables, unused_names
 from tidewheel.llm.kernels import shingles
-from tidewheel.llm.kernels.hyperminhash import N_REGISTERS, REGISTER
-from tidewheel.llm.kernels.shingles import is_similar
+from tidewheel.llm.kernels.hyperminhash import BUCKET_BITS, N_REGISTERS, REGISTER
+from tidewheel.llm.kernels.similarity import Similarity
 from tidewheel.operators.joins import lookup
 from tidewheel.session import checkpointed
 
-# The chance that a pair right at the threshold shares no band.
-MISS_CHANCE = 1e-8
 # A bucket with more nodes than this is crowded.
 CROWD_SIZE = 16
-# About how many nodes are on each side of a tile.
+# About how many places each side of a tile has. A node with a larger set takes several.
 TILE_SIDE = 512
+SHINGLES_PER_PLACE = 2048
 
 _PAIR = "a bigint, b bigint"
 
@@ -80,24 +78,11 @@ def drop_near_duplicates(
     return single.union(numbered.where(F.col(place) == 1).drop(place)).drop(key)
 
 
-def band_width(threshold: float) -> int:
-    """Return the most registers per band at which similar pairs are still found."""
-    widths = range(2, N_REGISTERS + 1)
-    safe = (w for w in widths if (1 - threshold**w) ** (N_REGISTERS // w) <= MISS_CHANCE)
-    return max(safe, default=1)
-
-
-def estimate_cutoff(threshold: float) -> float:
-    """Return the estimate below which a pair is too unlikely to be worth verifying."""
-    deviation = math.sqrt(threshold * (1 - threshold) / N_REGISTERS)
-    # The last term allows for the skew of the binomial distribution near 1.
-    return threshold - 5 * deviation - 6 / N_REGISTERS
-
-
 def _groups(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     """Return each row's ``key`` and ``n_shingles``, and the ``first_key`` of its group."""
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
+    if shingle_words < 1:
+        raise ValueError(f"shingle_words must be positive, not {shingle_words}")
+    similarity = Similarity(threshold)
     texts = docs.select(document_key().alias("key"), "text")
     with scratch_tables(docs.sparkSession) as store:
         sketch = partial(shingles.with_sketches, n_words=shingle_words)
@@ -109,7 +94,7 @@ def _groups(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
             .agg(_first_key().alias("key"), F.first("registers").alias("registers"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        search = _LinkSearch(store, shingle_words, Fraction(threshold).limit_denominator(10**6))
+        search = _LinkSearch(store, shingle_words, similarity)
         placed = _with_component(nodes.drop("registers"), search.components(texts, nodes))
         placed = store(placed.select("digest", "key", "component"))
 
@@ -124,11 +109,10 @@ def _groups(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
 class _LinkSearch:
     """The steps from sketched nodes to their components."""
 
-    def __init__(self, store: Store, shingle_words: int, threshold: Fraction) -> None:
+    def __init__(self, store: Store, shingle_words: int, similarity: Similarity) -> None:
         self._store = store
         self._shingle_words = shingle_words
-        self._threshold = threshold
-        self._cutoff = estimate_cutoff(float(threshold))
+        self._similarity = similarity
 
     def components(self, texts: DataFrame, nodes: DataFrame) -> DataFrame:
         """Return ``node`` and ``component`` for the nodes that are linked with a smaller one."""
@@ -144,22 +128,25 @@ class _LinkSearch:
         sketches, sets = candidates.select("node", "size", "registers"), sets.drop("in_crowd")
 
         spokes = _with_both_sides(store(self._spokes(members)), sketches)
-        likely = spokes.mapInArrow(partial(shingles.likely_pairs, cutoff=self._cutoff), _PAIR)
-        components = connected_components(self._verified(store(likely), sets), store)
+        likely = store(spokes.mapInArrow(self._similarity.likely_pairs, _PAIR))
+        links = _with_both_sides(likely, sets).mapInArrow(self._similarity.verified_pairs, _PAIR)
+        components = connected_components(store(links), store)
 
-        likely = store(self._remaining_pairs(members, components, sketches))
-        if likely.isEmpty() or (links := self._verified(likely, sets)).isEmpty():
+        links = store(self._remaining_links(members, components, sketches, sets))
+        if links.isEmpty():
             return components
         return connected_components(links.union(components), store)
 
     def _shared_buckets(self, nodes: DataFrame) -> DataFrame:
-        """Return ``bucket``, ``node`` and the bucket's size ``n``, where that is at least two."""
-        n_bytes = band_width(float(self._threshold)) * REGISTER.itemsize
-        last_start = N_REGISTERS * REGISTER.itemsize - n_bytes + 1
-        bands = nodes.selectExpr("*", f"explode(sequence(1, {last_start}, {n_bytes})) AS start")
-        members = bands.selectExpr(
-            f"xxhash64(start, substring(registers, start, {n_bytes})) AS bucket", "node"
-        )
+        """Return ``bucket``, ``node`` and the bucket's size ``n``, where that is at least two.
+
+        A bucket's last bits are the number of its band.
+        """
+        width = self._similarity.band_width
+        n_bytes = width * REGISTER.itemsize
+        band_hash = f"xxhash64(substring(registers, band * {n_bytes} + 1, {n_bytes}))"
+        bands = nodes.selectExpr("*", f"explode(sequence(0, {N_REGISTERS // width - 1})) AS band")
+        members = bands.selectExpr(f"({band_hash} << {BUCKET_BITS}) + band AS bucket", "node")
         sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
         return salted_join(members, self._store(sizes).hint("shuffle_hash"), "bucket")
 
@@ -192,7 +179,7 @@ class _LinkSearch:
         shareable = F.expr(f"size - IF(n > {CROWD_SIZE}, coalesce(n_private, 0), 0)")
         return (
             shared.join(profiles, "node")
-            .where(is_similar(shareable, shareable, F.col("size"), self._threshold))
+            .where(self._similarity.is_reached(shareable, shareable, F.col("size")))
             .select("bucket", "node", "size", "popularity", shareable.alias("shareable"))
         )
 
@@ -201,7 +188,7 @@ class _LinkSearch:
         hub = F.max(F.struct("popularity", "node", "size", "shareable")).alias("hub")
         hubs = self._store(members.groupBy("bucket").agg(hub))
         most_shared = F.least("shareable", "hub.shareable")
-        may_link = is_similar(most_shared, F.col("size"), F.col("hub.size"), self._threshold)
+        may_link = self._similarity.is_reached(most_shared, F.col("size"), F.col("hub.size"))
         return (
             salted_join(members, hubs, "bucket")
             .where(may_link & (F.col("node") != F.col("hub.node")))
@@ -209,36 +196,38 @@ class _LinkSearch:
             .distinct()
         )
 
-    def _remaining_pairs(
-        self, members: DataFrame, components: DataFrame, sketches: DataFrame
+    def _remaining_links(
+        self, members: DataFrame, components: DataFrame, sketches: DataFrame, sets: DataFrame
     ) -> DataFrame:
-        """Return the likely pairs that share a bucket but not yet a component."""
-        members = self._store(_with_component(members.drop("size", "popularity"), components))
+        """Return links between the components that share a bucket and turn out to be similar."""
+        members = self._store(_with_component(members.drop("popularity"), components))
+        places = F.sum(F.ceil(F.col("size") / SHINGLES_PER_PLACE)).alias("places")
         # The only pair in a bucket of two has been compared as a spoke.
         divided = self._store(
             members.groupBy("bucket", "component")
-            .count()
+            .agg(places, F.count("*").alias("n"))
             .groupBy("bucket")
-            .agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("n"))
-            .where("n > main.count AND n > 2")
-        )
-        tiles = _tiles(salted_join(members, divided, "bucket").join(sketches, "node"))
-        compare = partial(
-            shingles.likely_pairs_in_tiles, threshold=self._threshold, cutoff=self._cutoff
+            .agg(
+                F.max(F.struct("places", "component")).alias("main"),
+                *(F.sum(name).alias(name) for name in ("places", "n")),
+            )
+            .where("places > main.places AND n > 2")
         )
-        together = tiles.repartition("tile").sortWithinPartitions("tile")
-        return together.mapInArrow(compare, _PAIR).distinct()
+        tiles = _tiles(salted_join(members, divided, "bucket").join(sketches.drop("size"), "node"))
+        likely = _by_tile(tiles).mapInArrow(self._similarity.likely_members, tiles.schema)
+        with_sets = _by_tile(likely.join(sets, "node"))
+        return with_sets.mapInArrow(self._similarity.links_in_tiles, _PAIR)
+
 
-    def _verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        verify = partial(shingles.similar_pairs, threshold=self._threshold)
-        return self._store(_with_both_sides(pairs, sets).mapInArrow(verify, _PAIR))
+def _by_tile(members: DataFrame) -> DataFrame:
+    return members.repartition("tile").sortWithinPartitions("tile")
 
 
 def _tiles(members: DataFrame) -> DataFrame:
     """Lay each bucket out as a grid: outsiders down the left side, and all members across."""
     is_main = F.col("component") == F.col("main.component")
-    n_rows = F.ceil((F.col("n") - F.col("main.count")) / TILE_SIDE)
-    n_columns = F.ceil(F.col("n") / TILE_SIDE)
+    n_rows = F.ceil((F.col("places") - F.col("main.places")) / TILE_SIDE)
+    n_columns = F.ceil(F.col("places") / TILE_SIDE)
     own_row, own_column = (F.pmod(F.xxhash64("node"), n) for n in (n_rows, n_columns))
 
     def place(row: Column, column: Column, is_left: bool) -> Column:
@@ -247,9 +236,11 @@ def _tiles(members: DataFrame) -> DataFrame:
 
     left = F.transform(F.sequence(F.lit(0), n_columns - 1), lambda at: place(own_row, at, True))
     right = F.transform(F.sequence(F.lit(0), n_rows - 1), lambda at: place(at, own_column, False))
-    places = F.inline(F.when(is_main, right).otherwise(F.concat(left, right)))
     return members.select(
-        places, is_main.alias("is_main"), "node", "component", "size", "shareable", "registers"
+        F.inline(F.when(is_main, right).otherwise(F.concat(left, right))),
+        is_main.alias("is_main"),
+        F.pmod("bucket", F.lit(N_REGISTERS)).alias("band"),
+        *("node", "component", "size", "shareable", "registers"),
     )
 
 
