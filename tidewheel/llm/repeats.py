@@ -134,6 +134,8 @@ def _repeated_ranges(originals: DataFrame, parser: Parser, frequent: np.ndarray)
     cut_out = partial(prefix_free.repeatable_contexts, parser=parser, frequent=frequent)
     return (
         _attach(originals, shared)
+        # Which copies a task settles depends on its order of rows, and a retry must emit the same.
+        .sortWithinPartitions("doc_id", "text_hash")
         .mapInArrow(cut_out, _CONTEXT)
         .repartition("shard")
         .sortWithinPartitions("shard")
