@@ -45,6 +45,8 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
 def equivalent_sql(function: Callable[..., DataFrame]) -> str | None:
     """Return DuckDB SQL for a query's result with its default options, if SQL can state it."""
     package = function.__module__.rpartition(".")[0]
+    if not package:
+        return None
     file = resources.files(package) / f"{function.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
 
