@@ -17,7 +17,7 @@ def connected_components(edges: DataFrame, store: Store) -> DataFrame:
 
     Each task contracts a bounded share of the edges to stars. Then every node moves on to its
     parent's smallest parent, and the edges of a node meet to be contracted again. These are the
-    large-star and small-star steps of Kiveris et al. (2014), which end after few rounds.
+    large-star and small-star steps of Kiveris et al. (2014), which end after few iterations.
 
     Args:
         edges: two columns of non-null bigints. It is read twice, so it should be stored.

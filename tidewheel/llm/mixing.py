@@ -67,17 +67,17 @@ def mix_sources(
         numbered: add ``copy``, which counts from 0, and ``shuffle_key``, a number from 0 to 1 by
             which the rows are sorted throughout. They replace columns of those names.
     """
-    rate, draw, copy, key = unused_names(docs, "rate", "draw", "copy", "key")
-    used = rates.where("rate > 0").select("source", F.col("rate").cast("double").alias(rate))
+    source, rate, draw, copy, key = unused_names(docs, "source", "rate", "draw", "copy", "key")
+    used = rates.where("rate > 0").selectExpr("source", "double(rate)").toDF(source, rate)
     count = poisson_quantile(F.col(draw), F.col(rate))
     copies = (
-        lookup(docs, used, ["source"], "inner")
+        lookup(docs.withColumn(source, F.col("source")), used, [source], "inner")
         .withColumn(draw, _uniform(F.lit(seed), "doc_id", "text"))
         # A sequence cannot be empty, so each starts with an element that is dropped.
         .withColumn(copy, F.explode(F.sequence(F.lit(-1), count - 1)))
         .where(F.col(copy) >= 0)
         .withColumn(key, _uniform(draw, copy))
-        .drop(rate, draw)
+        .drop(source, rate, draw)
     )
     # The keys are uniform, so equal ranges sort them evenly without a pass to sample them.
     n_tasks = parallelism(docs.sparkSession)
