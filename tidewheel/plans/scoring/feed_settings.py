@@ -14,7 +14,7 @@ from tidewheel.sources.deliveries import by_arrival
 from tidewheel.sources.records import all_records
 from tidewheel.sources.tables import ARRIVAL_US, FEED_PARAMS, READINGS
 from tidewheel.streaming.connected import connect, sides, with_current_settings
-from tidewheel.streaming.replay import replay
+from tidewheel.streaming.replay import catch_up, replay
 from tidewheel.streaming.runner import MicroBatch, for_each_batch, for_each_change
 
 START_SETTINGS = {"multiplier": START_MULTIPLIER, "threshold": 50}
@@ -64,7 +64,7 @@ def keep_feed_settings(
 @query
 def current_feed_params_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The settings of each feed that has changes, and the time of its newest one."""
-    output = replay(spark, keep_feed_settings, data_dir, [FEED_PARAMS], by_arrival)
+    output = catch_up(spark, keep_feed_settings, data_dir, FEED_PARAMS)
     return CURRENT_SETTINGS.read(spark, output)
 
 

@@ -17,7 +17,7 @@ from tidewheel.sinks.versioned import VersionedTable
 from tidewheel.sources.deliveries import by_arrival, in_order_of
 from tidewheel.sources.tables import ARRIVAL_US, TEXT_LINES, read_line_stream
 from tidewheel.streaming.counts import first_occurrences, frequent_keys, running_counts
-from tidewheel.streaming.replay import replay
+from tidewheel.streaming.replay import catch_up, replay
 from tidewheel.streaming.runner import MicroBatch, for_each_batch, for_each_change
 from tidewheel.streaming.windows import window_totals
 
@@ -65,7 +65,7 @@ def keep_word_counts(
 @query
 def word_counts_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of counts after the last line, with each word's first and last line."""
-    output = replay(spark, keep_word_counts, data_dir, [TEXT_LINES], by_arrival)
+    output = catch_up(spark, keep_word_counts, data_dir, TEXT_LINES)
     return LATEST_COUNTS.read(spark, output)
 
 
@@ -152,5 +152,5 @@ def track_heavy_words(
 @query
 def approx_heavy_words_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up about a thousandth of all words or more, with estimated counts."""
-    output = replay(spark, track_heavy_words, data_dir, [TEXT_LINES], by_arrival)
+    output = catch_up(spark, track_heavy_words, data_dir, TEXT_LINES)
     return HEAVY_WORDS.read(spark, output)
