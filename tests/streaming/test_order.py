@@ -1,5 +1,7 @@
 """Input that breaks the order or the schema which a stream relies on is never lost silently."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,9 +15,10 @@ from tidewheel.plans.catalog import all_queries, equivalent_sql
 from tidewheel.plans.ingest.transport import relay_readings
 from tidewheel.plans.learning.online import ONLINE_PREDICTIONS, learn_online
 from tidewheel.plans.scoring.streams import RESULTS, score_live
-from tidewheel.plans.totals.streams import sum_by_parity
+from tidewheel.plans.totals.streams import PARITY_TOTALS, sum_by_parity
 from tidewheel.plans.watermarks import reorder
 from tidewheel.plans.windows import arrival_time
+from tidewheel.session import ORDERED_BATCH_BYTES
 
 # The id of an update that wins its coin toss.
 ACCEPTED = 4
@@ -101,3 +104,14 @@ def test_records_are_held_until_the_watermark_reaches_them(spark, tmp_path):
     set_aside = reorder.UNPLACED.read(spark, output)
     assert rows(set_aside, "seq", "status") == [(3, "late"), (4, "unstamped")]
     assert rows(reorder.HELD.read(spark, output), "seq") == [(7,)]
+
+
+def test_a_backlog_that_was_written_in_order_can_be_divided(spark, tmp_path, output):
+    (readings := tmp_path / "in").mkdir()
+    for seq in range(3):
+        file = write_table(readings / f"{-seq}.parquet", "readings", [reading(seq, 2)])
+        os.utime(file, (seq + 1, seq + 1))
+    session = session_with(spark, {ORDERED_BATCH_BYTES.key: 1})
+    sum_by_parity(session, str(readings), output).awaitTermination()
+    totals = spark.read.parquet(f"{output}/{PARITY_TOTALS.name}")
+    assert rows(totals, "batch", "seq", "total") == [(0, 0, 2), (1, 1, 4), (2, 2, 6)]

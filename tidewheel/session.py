@@ -42,6 +42,8 @@ BROADCAST_BYTES = Setting("spark.tidewheel.broadcastBytes", 64 * 1024**2)
 BROADCAST_UPDATES = Setting("spark.tidewheel.broadcastUpdates", 500_000)
 # The size of input files at which a backlog or a replay is divided into more micro-batches.
 BATCH_BYTES = Setting("spark.tidewheel.batchBytes", 256 * 1024**3)
+# The same for the backlog of a job that needs order. Set it only if files are written in order.
+ORDERED_BATCH_BYTES = Setting("spark.tidewheel.orderedBatchBytes", 2**60)
 # The fewest micro-batches in which a stored log is replayed.
 MIN_DELIVERIES = Setting("spark.tidewheel.minDeliveries", 2)
 

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tidewheel.folders import FileSystem
-from tidewheel.session import BATCH_BYTES
+from tidewheel.session import BATCH_BYTES, ORDERED_BATCH_BYTES
 
 # The arrival time of a message in any of the logs, as a SQL expression in epoch microseconds.
 ARRIVAL_US = "unix_micros(arrival_ts)"
@@ -63,7 +63,8 @@ class Table:
         """Follow the table as a stream.
 
         Files that appear together are in no order among themselves, so a micro-batch takes all
-        that are new. Only for a job that accepts rows in ``any_order`` is a backlog divided.
+        that are new. A backlog is divided only for a job that accepts rows in ``any_order``, or if
+        the session says by ``ORDERED_BATCH_BYTES`` that the files were written in order.
 
         A file that lacks a column which the job uses, or has it in an unfit type, fails its
         micro-batch before anything is committed.
@@ -94,8 +95,8 @@ def read_line_stream(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _follow(spark: SparkSession, reader: DataStreamReader, path: str, any_order: bool) -> DataFrame:
-    if any_order:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES.get(spark))
+    limit = BATCH_BYTES if any_order else ORDERED_BATCH_BYTES
+    reader = reader.option("maxBytesPerTrigger", limit.get(spark))
     if FileSystem(spark, path).is_file(path):
         # A file stream takes a folder or a glob, but not the name of one file.
         folder, slash, name = path.rpartition("/")
