@@ -157,21 +157,24 @@ class Contexts:
         frames = copies.frames * self.parser.filled(lead, tail)
         return replace(copies, lead=lead, tail=tail, frames=frames)
 
-    def to_batch(self, shards: np.ndarray, is_settled: np.ndarray) -> pa.RecordBatch:
-        """Return rows to shuffle. Those known to repeat go without their bytes, to any shard."""
-        filled = self.parser.filled(self.lead, self.tail) & ~is_settled[:, None]
-        lengths = np.where(is_settled, 0, self.lead + self.tail)
-        return pa.record_batch(
-            {
-                "shard": np.where(is_settled, self.places.sum(axis=1), shards).astype(np.int32),
-                "doc_id": self.places[:, 0],
-                "text_hash": self.places[:, 1],
-                "position": self.places[:, 2].astype(np.int32),
-                "lead": self.lead.astype(np.int16),
-                "tail": self.tail.astype(np.int16),
-                "context": binary_array(self.frames[filled], offsets_of(lengths)),
-            }
-        )
+    def to_shards(self, shards: np.ndarray) -> pa.RecordBatch:
+        """Return one row for each context, with its bytes."""
+        spelled = self.frames[self.parser.filled(self.lead, self.tail)]
+        context = binary_array(spelled, offsets_of(self.lead + self.tail))
+        return _rows(shards, self.places, self.lead, self.tail, context)
+
+    def to_ranges(self) -> pa.RecordBatch:
+        """Return rows without bytes, for any shard, that cover contexts which repeat as a whole.
+
+        The contexts must be in the order of their texts. Overlapping ones become one row.
+        """
+        starts, ends = self.places[:, 2] - self.lead, self.places[:, 2] + self.tail
+        goes_on = (np.roll(starts, 1) < starts) & (starts <= np.roll(ends, 1))
+        firsts = np.flatnonzero(changes(*self.places.T[:2]) | ~goes_on)
+        places = self.places[firsts]
+        tail = np.maximum.reduceat(ends, firsts) - places[:, 2]
+        no_bytes = pa.nulls(len(firsts), pa.binary())
+        return _rows(places.sum(axis=1), places, self.lead[firsts], tail, no_bytes)
 
 
 def trigger_occurrences(batches: Batches, parser: Parser, skip: np.ndarray) -> Batches:
@@ -211,7 +214,7 @@ def repeatable_contexts(batches: Batches, parser: Parser, frequent: np.ndarray)
             rows = chosen[at : at + _CONTEXTS_AT_ONCE]
             frames = parser.frames(data, starts[rows], lead[rows], tail[rows])
             contexts = Contexts(parser, places[rows], lead[rows], tail[rows], frames)
-            yield from _addressed(contexts, triggers[rows], is_frequent[rows])
+            yield from filter(len, _addressed(contexts, triggers[rows], is_frequent[rows]))
 
 
 def is_later(ages: np.ndarray, is_new: np.ndarray) -> np.ndarray:
@@ -228,13 +231,31 @@ def sort_keys(rows: np.ndarray, *tie_breakers: np.ndarray) -> np.ndarray:
 
 def _addressed(contexts: Contexts, triggers: np.ndarray, is_frequent: np.ndarray) -> Batches:
     """Send contexts to their trigger's shard, but a frequent trigger's suffixes each to its own."""
-    is_settled = contexts.is_later_copy()
-    whole = is_settled | ~is_frequent
-    yield contexts[whole].to_batch(triggers[whole], is_settled[whole])
-    divided = contexts[~whole]
+    is_copy = contexts.is_later_copy()
+    yield contexts[is_copy].to_ranges()
+    is_whole = ~is_copy & ~is_frequent
+    yield contexts[is_whole].to_shards(triggers[is_whole])
+
+    divided = contexts[~is_copy & is_frequent]
     for at in range(0, len(divided), SLICE_ROWS):
         suffixes = divided[at : at + SLICE_ROWS].single_suffixes()
-        yield suffixes.to_batch(_hash_rows(suffixes.frames), suffixes.is_later_copy())
+        is_copy = suffixes.is_later_copy()
+        yield suffixes[is_copy].to_ranges()
+        yield suffixes[~is_copy].to_shards(_hash_rows(suffixes.frames[~is_copy]))
+
+
+def _rows(
+    shards: np.ndarray, places: np.ndarray, lead: np.ndarray, tail: np.ndarray, context: pa.Array
+) -> pa.RecordBatch:
+    narrow = {"text_hash": places[:, 1], "position": places[:, 2], "lead": lead, "tail": tail}
+    return pa.record_batch(
+        {
+            "shard": shards.astype(np.int32),
+            "doc_id": places[:, 0],
+            **{name: column.astype(np.int32) for name, column in narrow.items()},
+            "context": context,
+        }
+    )
 
 
 def _is_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:

@@ -33,8 +33,8 @@ def repeated_ranges(batches: Batches, parser: Parser) -> Batches:
             frames = parser.frames(data, offsets[rows] + lead[rows], lead[rows], tail[rows])
             contexts = Contexts(parser, places, lead[rows], tail[rows], frames)
             lead[rows], tail[rows] = _repeated_part(contexts)
-        found = {"start": position - lead, "end": position + tail}
-        yield pa.record_batch({"doc_id": doc_id, "text_hash": text_hash, **found}).filter(tail > 0)
+        columns = [doc_id, batch["text_hash"], position - lead, position + tail]
+        yield pa.record_batch(columns, ["doc_id", "text_hash", "start", "end"]).filter(tail > 0)
 
 
 def corpus_order(contexts: Contexts) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -95,8 +95,8 @@ def _dictionary_suffix_ranks(
 ) -> Iterator[np.ndarray]:
     """Rank the phrases by their closing trigger, and then by ever longer suffixes.
 
-    A suffix's first byte and the rank of its rest give its own rank, so each round is induced by
-    the one before. The ranks of phrases that are too short for a round are meaningless.
+    A suffix's first byte and the rank of its rest give its own rank, so each step is induced by
+    the one before. The ranks of phrases that are too short for a step are meaningless.
     """
     ranks = trigger_ranks.copy()
     yield ranks

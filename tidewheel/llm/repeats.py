@@ -30,10 +30,9 @@ _SAMPLED_OCCURRENCES = 32
 
 _OCCURRENCE = "doc_id bigint, trigger bigint"
 _CONTEXT = (
-    "shard int, doc_id bigint, text_hash bigint, position int, lead smallint, tail smallint, "
-    "context binary"
+    "shard int, doc_id bigint, text_hash int, position int, lead int, tail int, context binary"
 )
-_RANGE = "doc_id bigint, text_hash bigint, start bigint, end bigint"
+_RANGE = "doc_id bigint, text_hash int, start bigint, end bigint"
 
 
 def remove_repeats(docs: DataFrame, *, length: int = 100) -> DataFrame:
@@ -61,8 +60,9 @@ def remove_repeats(docs: DataFrame, *, length: int = 100) -> DataFrame:
     corpus = _attach(texts, _later_copies(texts, length)).select(
         "doc_id",
         "text",
-        F.xxhash64("text").alias("text_hash"),
-        F.expr("array_contains(copies, xxhash64(text)) IS TRUE").alias("is_copy"),
+        # This only has to tell apart the texts that share an id.
+        F.hash("text").alias("text_hash"),
+        F.expr("array_contains(copies, hash(text)) IS TRUE").alias("is_copy"),
     )
     originals = corpus.selectExpr(
         "doc_id", "text_hash", "IF(doc_id IS NULL OR is_copy, NULL, text) AS text"
@@ -89,7 +89,7 @@ def _later_copies(texts: DataFrame, length: int) -> DataFrame:
     """List by id the hashes of texts that a smaller id has too; these go without being parsed."""
     digests = checkpointed(
         texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= length)).selectExpr(
-            "doc_id", "xxhash64(text) AS text_hash", "unhex(sha2(text, 256)) AS digest"
+            "doc_id", "hash(text) AS text_hash", "unhex(sha2(text, 256)) AS digest"
         )
     )
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
