@@ -4,12 +4,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewheel.folders import FileSystem
 from tidewheel.functions.aggregators import Aggregator
 from tidewheel.functions.arrays import SEPARATOR, ordered_list, ordered_text
 from tidewheel.operators.blocks import BLOCK, SPLIT, Blocks
@@ -184,16 +182,13 @@ def _accumulate_in_sequence(
     steps = lists(numbered, "_step")
     with temporary_folder(spark) as root:
         steps.write.partitionBy("_step").parquet(f"{root}/values")
-        n_steps = len(FileSystem(spark, root).names(f"{root}/values/_step=*"))
-        reader = spark.read.schema(steps.drop("_step").schema)
-        values = (reader.parquet(f"{root}/values/_step={step}") for step in range(n_steps))
-        active = done = opening
-        for step, (own, following) in enumerate(pairwise(chain(values, [steps.limit(0)]))):
+        steps = spark.read.schema(steps.schema).parquet(f"{root}/values")
+        active, last_step = opening, steps.agg(F.max("_step")).first()[0] or 0
+        for step in range(last_step + 1):
+            own, following = (steps.where(f"_step = {number}") for number in (step, step + 1))
             advanced = _advanced(active, own, keys, aggregator.start, aggregator.add)
             flagged = join_on(advanced, following.selectExpr(*keys, "true AS _more"), keys, "left")
             flagged.write.parquet(f"{root}/after/{step}")
-            stored = spark.read.schema(flagged.schema)
-            active = stored.parquet(f"{root}/after/{step}").where("_more")
-        if n_steps:
-            done = stored.parquet(f"{root}/after/*").where("_more IS NULL").drop("_more")
-        return checkpointed(done)
+            reader = spark.read.schema(flagged.schema)
+            active = reader.parquet(f"{root}/after/{step}").where("_more")
+        return checkpointed(reader.parquet(f"{root}/after/*").where("_more IS NULL").drop("_more"))

@@ -29,7 +29,7 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     keys that are large in ``facts`` are broadcast, and the evenly spread rest is shuffled.
 
     Args:
-        how: ``left``, ``inner`` or ``left_semi``.
+        how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     n_bytes = _size_in_bytes(table)
     if n_bytes <= BROADCAST_BYTES.get(facts.sparkSession):
