@@ -12,10 +12,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewheel.session import MIN_SPLIT_ROWS, parallelism
+from tidewheel.session import COLLECTED_VALUES, MIN_SPLIT_ROWS, parallelism
 
 log = logging.getLogger(__name__)
 
@@ -120,24 +121,31 @@ class LargeKeys:
 def find_large_keys(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> LargeKeys:
     """Read ``df`` once, for a sample that is dense enough for the smallest blocks.
 
-    That sample stays with the executors. Its size tells the number of rows, and hence how far it
-    has to be thinned before it is collected.
+    The size of that sample tells the number of rows, and hence how far to thin it. A sample that is
+    too large to collect is counted and thinned by the executors.
     """
     spark = df.sparkSession
     key_hash = f"xxhash64({', '.join(keys)})" if keys else "0L"
     most_keys = min(KEYS_PER_TASK * parallelism(spark), MAX_BLOCKS // MIN_BLOCKS_PER_KEY)
+    most_collected = min(COLLECTED_VALUES.get(spark), MAX_BLOCKS * SAMPLES_PER_BLOCK)
     _, densest = _sampling(MIN_SPLIT_ROWS.get(spark))
-    dense = df.selectExpr(key_hash, *order).sample(densest, seed=0).persist()
+    dense = df.selectExpr(f"{key_hash} AS _hash", *order).sample(densest, seed=0)
+    dense = dense.withColumn("_draw", F.rand(seed=1) * densest).persist()
     try:
-        n_rows = round(dense.count() / densest)
+        sample = dense.limit(most_collected).toArrow()
+        is_whole = len(sample) < most_collected
+        n_rows = round((len(sample) if is_whole else dense.count()) / densest)
         limit = max(MIN_SPLIT_ROWS.get(spark), n_rows // most_keys)
         stride, fraction = _sampling(limit)
-        sample = dense.sample(fraction / densest, seed=1).collect() if n_rows > limit else []
+        if not is_whole:
+            sample = dense.where(F.col("_draw") < fraction).toArrow()
     finally:
         dense.unpersist()
 
+    thinned = sample.filter(pc.less(sample["_draw"], fraction)).drop_columns("_draw")
+    rows = zip(*(column.to_pylist() for column in thinned.columns))
     sampled = defaultdict(list)
-    for row in sorted(sample, key=lambda row: [(value is not None, value) for value in row]):
+    for row in sorted(rows, key=lambda row: [(value is not None, value) for value in row]):
         sampled[row[0]].append(row[1:])
     large = {key: own for key, own in sampled.items() if len(own) > stride * MIN_BLOCKS_PER_KEY}
     log.info("about %d rows by %s: %d keys have over %d", n_rows, list(keys), len(large), limit)

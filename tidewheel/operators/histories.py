@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewheel.functions.arrays import SEPARATOR, ordered_text
 from tidewheel.operators.blocks import Blocks
-from tidewheel.operators.joins import lookup
+from tidewheel.operators.joins import lookup, total_bytes
 from tidewheel.operators.running import Sum, running
 from tidewheel.session import checkpointed, tasks_for
 
@@ -54,10 +54,11 @@ def whole_histories(pages: DataFrame, keys: Sequence[str]) -> DataFrame:
     shuffled, so a key that does not fire may grow without limit.
     """
     firing = pages.where("size(firings) > 0")
-    n_values = firing.selectExpr("sum(size(firings) * last)").first()[0] or 0
+    output_size = F.expr("coalesce(sum(size(firings) * last), 0)")
+    n_values, n_bytes = firing.agg(output_size, total_bytes([*keys, "last"])).first()
     receivers = firing.groupBy(*keys).agg(F.expr("collect_list(last) AS _receivers"))
     return (
-        lookup(pages, receivers, keys, "inner")
+        lookup(pages, receivers, keys, "inner", n_bytes=n_bytes)
         .selectExpr("*", "explode(filter(_receivers, end -> end >= last)) AS _receiver")
         .withColumn("_own", F.expr("IF(last = _receiver, firings, NULL)"))
         .repartition(tasks_for(pages.sparkSession, n_values), *keys, "_receiver")

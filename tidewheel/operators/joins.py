@@ -5,14 +5,20 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewheel.operators.boundaries import find_large_keys
-from tidewheel.session import BROADCAST_BYTES
+from tidewheel.session import BROADCAST_BYTES, MIN_SPLIT_ROWS, parallelism
 
 log = logging.getLogger(__name__)
 
+# The most keys that a join treats as large, per task and in all. Any other key has a smaller share
+# of the rows than one over that number.
+LARGE_KEYS_PER_TASK = 4
+MAX_LARGE_KEYS = 8192
+# How often a key must be in the sample to count as large.
+_SAMPLED_ROWS = 64
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join ``right``, which has one row per key, to ``left``. Null is a key like any other."""
@@ -22,7 +28,14 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     return joined.drop(*aliases.values())
 
 
-def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    n_bytes: int | None = None,
+) -> DataFrame:
     """Join ``table``, which has one row per key, to ``facts``, whose keys may be of any size.
 
     The table is measured first and broadcast if it is small. Otherwise only its rows for the few
@@ -30,24 +43,44 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+        n_bytes: a bound on the table's :func:`total_bytes`, if the caller has measured one.
     """
-    n_bytes = _size_in_bytes(table)
+    if n_bytes is None:
+        n_bytes = table.agg(total_bytes(table.columns)).first()[0]
     if n_bytes <= BROADCAST_BYTES.get(facts.sparkSession):
         return join_on(facts, F.broadcast(table), keys, how)
 
     log.info("the table for %s has %d bytes, too many to broadcast", list(keys), n_bytes)
-    is_large = find_large_keys(facts, keys).condition()
+    is_large = F.xxhash64(*keys).isin(list(large_key_sizes(facts, keys)))
     large = join_on(facts.where(is_large), F.broadcast(table.where(is_large)), keys, how)
-    rest = join_on(facts.where(f"NOT ({is_large})"), table.hint("merge"), keys, how)
+    rest = join_on(facts.where(~is_large), table.hint("merge"), keys, how)
     return large.unionByName(rest)
 
 
+def large_key_sizes(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Estimate from a sample the rows of the keys that are worth splitting, by their ``xxhash64``.
+
+    The largest comes first. The answer should decide only how evenly work is spread.
+    """
+    spark = rows.sparkSession
+    fraction = min(_SAMPLED_ROWS / MIN_SPLIT_ROWS.get(spark), 1.0)
+    sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction, seed=0)
+    largest = (
+        sample.groupBy("hash")
+        .agg(F.ceil(F.count("*") / fraction).alias("n_rows"))
+        .where(F.col("n_rows") > MIN_SPLIT_ROWS.get(spark))
+        .orderBy(F.desc("n_rows"))
+        .limit(min(LARGE_KEYS_PER_TASK * parallelism(spark), MAX_LARGE_KEYS))
+    )
+    return dict(largest.collect())
+
+
 def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows whose key occurs in ``other``. If those keys are few, no row is shuffled."""
     return lookup(rows, other.select(*keys).distinct(), keys, "left_semi") if keys else rows
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    """Estimate a table's size from its actual rows: their text, plus a word for each field."""
-    row_bytes = f"octet_length(string(struct(*))) + {8 * (len(table.columns) + 1)}"
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+def total_bytes(columns: Sequence[str]) -> Column:
+    """Aggregate rows to an estimate of their size: their text, plus a word for each field."""
+    row_bytes = F.octet_length(F.struct(*columns).cast("string")) + 8 * (len(columns) + 1)
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
