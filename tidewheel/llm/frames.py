@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewheel.operators.boundaries import find_large_keys
-from tidewheel.session import parallelism, temporary_folder
+from tidewheel.operators.joins import LARGE_KEYS_PER_TASK, large_key_sizes
+from tidewheel.session import MIN_SPLIT_ROWS, parallelism, temporary_folder
 
 # Computes a DataFrame once and returns a scan of the result.
 Store = Callable[[DataFrame], DataFrame]
@@ -57,16 +58,20 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     """Join ``table`` to ``rows`` by a shuffle in which no frequent key stays in one task.
 
     The rows of such a key are dealt out by their other columns, and its rows in ``table`` are
-    repeated for each share. ``rows`` is counted and sampled first, so it should be cheap to read.
+    repeated for each share. ``rows`` is sampled first, so it should be cheap to read.
 
     Args:
         how: ``inner`` or ``left``.
     """
-    large = find_large_keys(rows, [key])
-    if not large.positions:
+    spark, sizes = rows.sparkSession, large_key_sizes(rows, [key])
+    if not sizes:
         return rows.join(table, key, how)
-    is_large, n_salts = F.expr(large.condition()), parallelism(rows.sparkSession)
-    salt = F.when(is_large, F.pmod(F.hash(*rows.columns), F.lit(n_salts))).otherwise(0)
-    all_salts = F.explode(F.sequence(F.lit(0), F.when(is_large, n_salts - 1).otherwise(0)))
-    repeated = table.withColumn("_salt", all_salts)
-    return rows.withColumn("_salt", salt).join(repeated, [key, "_salt"], how).drop("_salt")
+    most, share = parallelism(spark), MIN_SPLIT_ROWS.get(spark) / LARGE_KEYS_PER_TASK
+    shares = F.map_from_arrays(
+        F.lit(list(sizes)), F.lit([min(math.ceil(size / share), most) for size in sizes.values()])
+    )
+    key_hash = F.xxhash64(key)
+    n_salts = F.when(key_hash.isin(list(sizes)), shares[key_hash]).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
