@@ -77,3 +77,12 @@ def test_null_and_repeated_ids_and_an_empty_benchmark(spark):
     expected = [(None, False), (None, True), (1, False), (1, True), (1, True)]
     assert rows(found, "doc_id", "contaminated") == expected
     assert rows(drop_contaminated(docs, benchmark(spark, []))) == rows(docs)
+
+
+def test_an_instruction_that_all_items_share_counts_only_with_a_question(session):
+    instruction = prose(2000, 15)
+    items = [(i, f"{instruction} {prose(2001 + i, 4)}") for i in range(30)]
+    family = [(100 + i, question(n=i)) for i in range(30)]
+    texts = [f"{instruction} {prose(1, 20)}", items[7][1], question("Priya", "Omar", "99", "98")]
+    found = find_contamination(numbered(session, texts), benchmark(session, items + family))
+    assert by_id(found, "item_id", "coverage") == {0: (None, None), 1: (7, 1.0), 2: (100, 1.0)}

@@ -15,6 +15,7 @@ from tidewheel.llm.bloom import BlockedBloomFilter
 from tidewheel.llm.frames import document_key, salted_join, unused_names
 from tidewheel.llm.templates import NAME, is_slot, template_of, tokens_of
 from tidewheel.operators.joins import lookup
+from tidewheel.operators.rows import split_by
 from tidewheel.session import checkpointed
 
 VERBATIM, REPARAMETERISED = "verbatim", "reparameterised"
@@ -22,8 +23,10 @@ VERBATIM, REPARAMETERISED = "verbatim", "reparameterised"
 MIN_FIXED_WORDS = 2
 # By how many inserted or missing tokens the windows of one alignment may be shifted.
 MAX_SHIFT = 4
-# An alignment with few equal tokens still counts if it covers this share of a short item.
-WHOLE_ITEM_SHARE = 0.9
+# An alignment that covers this share of an item needs only this many equal tokens.
+WHOLE_ITEM_SHARE, WHOLE_ITEM_TOKENS = 0.9, 4
+# A window that more items have is boilerplate, such as an instruction in front of every question.
+MAX_SHARING_ITEMS = 16
 
 
 def find_contamination(
@@ -35,6 +38,7 @@ def find_contamination(
     unchanged windows cover ``min_tokens`` of the item, or all of it. It is ``reparameterised`` if
     as many tokens are equal or the item is nearly covered, and its slots are consistent: a value
     that the item repeats was replaced by one value throughout, and different names stay different.
+    Boilerplate, which many items share, counts only along with something more particular.
 
     Texts of any length count in full. A document or item that is null or has fewer than ``window``
     tokens matches nothing. Every document row gives one output row, whether its id is null or
@@ -75,15 +79,16 @@ def _matches(docs: DataFrame, benchmark: DataFrame, window: int, min_tokens: int
     """Return ``key``, ``n_items`` and the ``best`` match of each contaminated document."""
     if not MIN_FIXED_WORDS <= window <= min_tokens:
         raise ValueError(f"window must be between {MIN_FIXED_WORDS} and min_tokens, not {window}")
-    index = checkpointed(_item_windows(benchmark, window))
+    index = checkpointed(_with_is_boilerplate(checkpointed(_item_windows(benchmark, window))))
     bloom = BlockedBloomFilter.of(index, "fingerprint", bits_per_key=64)
     possible = bloom.possible_hits(_windows(docs, window), "fingerprint")
     possible = possible.select("key", "fingerprint", "at", _part("words", window).alias("found"))
-    hits = salted_join(checkpointed(possible), index.hint("shuffle_hash"), "fingerprint")
+    hits = _hits(checkpointed(possible), index)
 
     coverage = F.col("n_covered") / F.col("item.n_tokens")
     is_verbatim = F.col("n_verbatim") >= F.least(F.lit(min_tokens), "item.n_tokens")
-    is_same_question = (F.col("n_equal") >= min_tokens) | (coverage >= WHOLE_ITEM_SHARE)
+    needed = F.when(coverage >= WHOLE_ITEM_SHARE, WHOLE_ITEM_TOKENS).otherwise(min_tokens)
+    is_same_question = F.col("n_equal") >= needed
     is_refilled = is_same_question & F.col("is_consistent") & (F.col("n_changed_slots") > 0)
     ranked = F.struct(
         -coverage, "item.item_id", "n_changed_slots", "match", coverage.alias("coverage")
@@ -139,6 +144,29 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     )
 
 
+def _with_is_boilerplate(index: DataFrame) -> DataFrame:
+    """Flag the windows that many items share, except for an item's rarest in either form."""
+    sharing = index.groupBy("fingerprint").agg(F.count_distinct("item").alias("n"))
+    rarest = F.min("n").over(Window.partitionBy("item", "is_as_written"))
+    counted = salted_join(index, sharing, "fingerprint")
+    is_boilerplate = F.col("n") > F.greatest(rarest, F.lit(MAX_SHARING_ITEMS))
+    return counted.withColumn("is_boilerplate", is_boilerplate).drop("n")
+
+
+def _hits(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """Join documents' windows to the items that have them.
+
+    Boilerplate is joined only for the items that a document meets in another window. Otherwise a
+    common phrase would pair all its documents with all its items.
+    """
+    boilerplate, particular = split_by(index, "is_boilerplate")
+    hits = salted_join(windows, particular.hint("shuffle_hash"), "fingerprint")
+    if boilerplate.isEmpty():
+        return hits
+    expected = salted_join(checkpointed(hits.select("key", "item").distinct()), boilerplate, "item")
+    return hits.unionByName(expected.join(windows, ["key", "fingerprint"]))
+
+
 def _alignments(hits: DataFrame) -> DataFrame:
     """Gather matching windows into alignments, and count the item's tokens in each."""
     by_shift = Window.partitionBy("key", "item").orderBy("shift")
