@@ -48,9 +48,8 @@ def test_groups_equal_those_of_comparing_all_pairs(session, monkeypatch):
 
 
 def test_the_tiles_alone_find_every_link_in_a_bucket_of_three_or_more(spark, monkeypatch):
-    def only_in_twos(search, members, spokes=near_duplicates._LinkSearch._spokes):
-        twos = members.groupBy("bucket").count().where("count = 2")
-        return spokes(search, members.join(twos, "bucket", "left_semi"))
+    def only_in_twos(search, shared, candidates, spokes=near_duplicates._LinkSearch._spokes):
+        return spokes(search, shared.where("n = 2"), candidates)
 
     monkeypatch.setattr(near_duplicates._LinkSearch, "_spokes", only_in_twos)
     monkeypatch.setattr(near_duplicates, "TILE_SIDE", 8)
@@ -60,6 +59,22 @@ def test_the_tiles_alone_find_every_link_in_a_bucket_of_three_or_more(spark, mon
     assert by_id(groups, "n_shingles", "component_id") == expected
 
 
+def test_large_groups_passages_and_templates_need_no_tiles(spark, monkeypatch):
+    in_tiles = []
+
+    def counted(members, tiles=near_duplicates._tiles):
+        in_tiles.append(members.where("places > 16").count())
+        return tiles(members)
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counted)
+    copies = [f"{prose(1, 100)} {i}" for i in range(300)]
+    quoting_twins = [f"{prose(2, 100)} {prose(1000 + i // 2, 40)} {i}" for i in range(300)]
+    filled_in = [f"{prose(3, 100)} {prose(2000 + i, 15)}" for i in range(300)]
+    groups = near_duplicate_groups(numbered(spark, copies + quoting_twins + filled_in))
+    assert groups.where("kept").count() == 1 + 150 + 300
+    assert in_tiles == [0]
+
+
 def test_one_row_of_each_group_stays_whatever_its_ids(spark):
     a, b, c, long = prose(1, 50), prose(2, 50), prose(3, 50), prose(4, 150_000)
     docs = [(None, a), (7, f"{a} more"), (7, f"{a} more"), (7, b), (8, b), (None, c), (None, c)]

@@ -4,10 +4,10 @@ Documents with equal shingle sets become one *node*. Nodes whose registers agree
 *bucket*, and every two nodes of a bucket end up compared, ruled out by a bound, or connected
 through others. No bucket is capped, yet a large one is not expanded into its pairs:
 
-1. A node leaves the crowded buckets if too many of its shingles are in no other node there. This
-   removes the documents that merely share a passage.
-2. The members of a bucket are compared with its most typical member. This connects a large group
+1. The members of a bucket are compared with its most typical member. This connects a large group
    of near copies with a number of comparisons that is linear in its size.
+2. A node leaves the crowded buckets if too few of its shingles occur in other components there.
+   This removes the documents that merely share a passage or a template.
 3. Members that are still outside their bucket's main component are compared with all the others,
    in tiles of bounded size. Their pairs never become rows: a tile emits only the members that need
    their whole sets, and then only as many links as it takes to join their components.
@@ -124,15 +124,18 @@ class _LinkSearch:
             .join(nodes.drop("digest"), "node")
         )
         sets = store(self._sets(texts, candidates))
-        members = store(self._possible_members(shared, candidates, sets))
-        sketches, sets = candidates.select("node", "size", "registers"), sets.drop("in_crowd")
+        sketches, whole = candidates.select("node", "size", "registers"), sets.drop("in_crowd")
 
-        spokes = _with_both_sides(store(self._spokes(members)), sketches)
+        spokes = _with_both_sides(store(self._spokes(shared, candidates)), sketches)
         likely = store(spokes.mapInArrow(self._similarity.likely_pairs, _PAIR))
-        links = _with_both_sides(likely, sets).mapInArrow(self._similarity.verified_pairs, _PAIR)
+        links = _with_both_sides(likely, whole).mapInArrow(self._similarity.verified_pairs, _PAIR)
         components = connected_components(store(links), store)
 
-        links = store(self._remaining_links(members, components, sketches, sets))
+        members = self._open_members(shared, _profiles(candidates, sets, components, store))
+        tiles = _tiles(members.join(sketches.drop("size"), "node"))
+        likely = _by_tile(tiles).mapInArrow(self._similarity.likely_members, tiles.schema)
+        with_sets = _by_tile(likely.join(whole, "node"))
+        links = store(with_sets.mapInArrow(self._similarity.links_in_tiles, _PAIR))
         if links.isEmpty():
             return components
         return connected_components(links.union(components), store)
@@ -162,61 +165,61 @@ class _LinkSearch:
             )
         )
 
-    def _possible_members(
-        self, shared: DataFrame, candidates: DataFrame, sets: DataFrame
-    ) -> DataFrame:
-        """Bound the shingles that a member can share in its bucket; drop it if they are too few."""
-        private = (
-            sets.where("in_crowd")
-            .select("node", F.explode("shingles").alias("shingle"))
-            .groupBy("shingle")
-            .agg(F.min("node").alias("node"), F.count("*").alias("n"))
-            .where("n = 1")
-            .groupBy("node")
-            .agg(F.count("*").alias("n_private"))
-        )
-        profiles = candidates.select("node", "size", "popularity").join(private, "node", "left")
-        shareable = F.expr(f"size - IF(n > {CROWD_SIZE}, coalesce(n_private, 0), 0)")
-        return (
-            shared.join(profiles, "node")
-            .where(self._similarity.is_reached(shareable, shareable, F.col("size")))
-            .select("bucket", "node", "size", "popularity", shareable.alias("shareable"))
-        )
-
-    def _spokes(self, members: DataFrame) -> DataFrame:
+    def _spokes(self, shared: DataFrame, candidates: DataFrame) -> DataFrame:
         """Pair each member with its bucket's hub, the one that meets most nodes in all bands."""
-        hub = F.max(F.struct("popularity", "node", "size", "shareable")).alias("hub")
-        hubs = self._store(members.groupBy("bucket").agg(hub))
-        most_shared = F.least("shareable", "hub.shareable")
-        may_link = self._similarity.is_reached(most_shared, F.col("size"), F.col("hub.size"))
-        return (
-            salted_join(members, hubs, "bucket")
-            .where(may_link & (F.col("node") != F.col("hub.node")))
-            .select(F.col("hub.node").alias("a"), F.col("node").alias("b"))
-            .distinct()
-        )
+        members = self._store(shared.join(candidates.select("node", "popularity"), "node"))
+        hubs = members.groupBy("bucket").agg(F.expr("max(struct(popularity, node)).node AS a"))
+        spokes = salted_join(members, self._store(hubs), "bucket").selectExpr("a", "node AS b")
+        return spokes.where("a != b").distinct()
 
-    def _remaining_links(
-        self, members: DataFrame, components: DataFrame, sketches: DataFrame, sets: DataFrame
-    ) -> DataFrame:
-        """Return links between the components that share a bucket and turn out to be similar."""
-        members = self._store(_with_component(members.drop("popularity"), components))
-        places = F.sum(F.ceil(F.col("size") / SHINGLES_PER_PLACE)).alias("places")
-        # The only pair in a bucket of two has been compared as a spoke.
+    def _open_members(self, shared: DataFrame, profiles: DataFrame) -> DataFrame:
+        """Return the members that could still link with another component of their bucket.
+
+        ``shareable`` bounds the shingles that such a link can have. ``places`` is the room that the
+        bucket takes in tiles, and ``main`` is its largest component.
+        """
+        is_reached, size, shareable = self._similarity.is_reached, F.col("size"), F.col("shareable")
+        members = self._store(
+            # The only pair in a bucket of two has been compared as a spoke.
+            shared.where("n > 2")
+            .join(profiles, "node")
+            .withColumn("shareable", F.expr(f"IF(n > {CROWD_SIZE}, n_common, size)"))
+            .where(is_reached(shareable, size, shareable))
+            .drop("n", "n_common")
+        )
+        totals = F.sum("places").alias("places"), F.min("smallest").alias("smallest")
+        places = f"ceil(size / {SHINGLES_PER_PLACE}) AS places"
         divided = self._store(
-            members.groupBy("bucket", "component")
-            .agg(places, F.count("*").alias("n"))
+            members.selectExpr("*", places, "size AS smallest")
+            .groupBy("bucket", "component")
+            .agg(*totals)
             .groupBy("bucket")
-            .agg(
-                F.max(F.struct("places", "component")).alias("main"),
-                *(F.sum(name).alias(name) for name in ("places", "n")),
-            )
-            .where("places > main.places AND n > 2")
+            .agg(F.max(F.struct("places", "component")).alias("main"), *totals)
+            .where("places > main.places")
         )
-        tiles = _tiles(salted_join(members, divided, "bucket").join(sketches.drop("size"), "node"))
-        likely = _by_tile(tiles).mapInArrow(self._similarity.likely_members, tiles.schema)
-        with_sets = _by_tile(likely.join(sets, "node"))
-        return with_sets.mapInArrow(self._similarity.links_in_tiles, _PAIR)
+        may_link = is_reached(shareable, size, F.greatest(shareable, "smallest"))
+        return salted_join(members, divided, "bucket").where(may_link)
+
+
+def _profiles(
+    candidates: DataFrame, sets: DataFrame, components: DataFrame, store: Store
+) -> DataFrame:
+    """Return each candidate's ``size`` and ``component``, and for one in a crowd, ``n_common``.
+
+    That is the number of its shingles that a crowded node of another component has too.
+    """
+    crowd, shingle = sets.where("in_crowd"), F.explode("shingles").alias("shingle")
+    common = (
+        _with_component(crowd, components)
+        .select("component", shingle)
+        .groupBy("shingle")
+        .agg(F.expr("min(component) < max(component) AS is_common"))
+        .where("is_common")
+    )
+    uses = salted_join(crowd.select("node", shingle), store(common), "shingle")
+    counts = uses.groupBy("node").agg(F.count("*").alias("n_common"))
+    profiles = _with_component(candidates.select("node", "size"), components)
+    return profiles.join(counts, "node", "left").fillna({"n_common": 0})
 
 
 def _by_tile(members: DataFrame) -> DataFrame:
