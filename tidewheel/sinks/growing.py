@@ -52,9 +52,7 @@ class GrowingTable:
 
     def superseded(self, spark: SparkSession, root: str, before: int) -> list[str]:
         """Return the folders that neither the batch ``before`` nor a later one reads."""
-        names = FileSystem(spark, root).names(f"{root}/{self.name}/upto-*")
-        stored = {int(name.partition("-")[2]) for name in names} - {*_folders_before(before)}
-        return [f"{self.name}/upto-{last}" for last in sorted(stored) if last < before]
+        return superseded_folders(spark, root, self.name, before)
 
     def _path(self, root: str, last: int) -> str:
         return f"{root}/{self.name}/upto-{last}"
@@ -67,6 +65,13 @@ class GrowingTable:
         return reader.parquet(*paths) if paths else no_rows(spark, self.schema)
 
 
+def superseded_folders(spark: SparkSession, root: str, table: str, before: int) -> list[str]:
+    """Return the folders of the named table that were merged ahead of the batch ``before``."""
+    names = FileSystem(spark, root).names(f"{root}/{table}/upto-*")
+    stored = {int(name.partition("-")[2]) for name in names} - {*_folders_before(before)}
+    return [f"{table}/upto-{last}" for last in sorted(stored) if last < before]
+
+
 def _first_in_folder(last: int) -> int:
     """Return the first batch whose rows are in the folder that the batch ``last`` writes."""
     n_batches = 1

@@ -26,6 +26,19 @@ def _version(folder: str) -> int:
     return int(folder.partition("-")[2])
 
 
+def _folders(spark: SparkSession, table: str, before: int | None) -> tuple[list[str], list[str]]:
+    """Return the folders that precede the newest snapshot, and those from it onwards."""
+    names = FileSystem(spark, table).names(f"{table}/{{snapshot,changes}}-*")
+    names = sorted((n for n in names if before is None or _version(n) < before), key=_version)
+    start = max((i for i, name in enumerate(names) if name.startswith("snapshot")), default=0)
+    return names[:start], names[start:]
+
+
+def superseded_folders(spark: SparkSession, root: str, table: str, before: int) -> list[str]:
+    """Return the folders of the named table that precede its last snapshot ahead of ``before``."""
+    return [f"{table}/{folder}" for folder in _folders(spark, f"{root}/{table}", before)[0]]
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """The definition of a table that lives in ``<root>/<name>``.
@@ -71,7 +84,7 @@ class VersionedTable:
         """Return the write that inserts or updates ``changes``, which has one row per key."""
         spark = changes.sparkSession
         stamped = self._stamped(changes, version)
-        _, folders = self._folders(spark, root, version)
+        _, folders = _folders(spark, f"{root}/{self.name}", version)
         if len(folders) < MAX_FOLDERS:
             return Write(f"{self.name}/changes-{version}", stamped)
         earlier = self._stamped(self.read(spark, root, version), version - 1)
@@ -94,24 +107,16 @@ class VersionedTable:
 
     def versions(self, spark: SparkSession, root: str) -> list[int]:
         """Return the numbers of the stored versions, ascending."""
-        superseded, live = self._folders(spark, root, None)
+        superseded, live = _folders(spark, f"{root}/{self.name}", None)
         return [_version(folder) for folder in superseded + live]
 
     def superseded(self, spark: SparkSession, root: str, before: int) -> list[str]:
         """Return the folders that neither version ``before`` nor a later one is computed from."""
-        return [f"{self.name}/{folder}" for folder in self._folders(spark, root, before)[0]]
-
-    def _folders(
-        self, spark: SparkSession, root: str, before: int | None
-    ) -> tuple[list[str], list[str]]:
-        """Return the folders that precede the newest snapshot, and those from it onwards."""
-        names = FileSystem(spark, root).names(f"{root}/{self.name}/{{snapshot,changes}}-*")
-        names = sorted((n for n in names if before is None or _version(n) < before), key=_version)
-        start = max((i for i, name in enumerate(names) if name.startswith("snapshot")), default=0)
-        return names[:start], names[start:]
+        return superseded_folders(spark, root, self.name, before)
 
     def _live_paths(self, spark: SparkSession, root: str, before: int | None) -> list[str]:
-        return [f"{root}/{self.name}/{folder}" for folder in self._folders(spark, root, before)[1]]
+        _, live = _folders(spark, f"{root}/{self.name}", before)
+        return [f"{root}/{self.name}/{folder}" for folder in live]
 
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         return conform(rows, self.schema).selectExpr("*", f"{version:d}L AS _version")

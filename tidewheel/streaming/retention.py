@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from tidewheel.folders import FileSystem
-from tidewheel.sinks.growing import GrowingTable
-from tidewheel.sinks.versioned import VersionedTable
+from tidewheel.sinks import growing, versioned
 from tidewheel.streaming.runner import last_committed_batch
 
 
@@ -20,6 +19,6 @@ def obsolete_folders(spark: SparkSession, output: str) -> list[str]:
     state = [f"_state/{name}" for name in files.names(f"{output}/_state/*")]
     found = files.names(f"{output}/_replaced")
     for name in (*state, *files.names(f"{output}/[a-z]*")):
-        for table in (VersionedTable(name, schema=""), GrowingTable(name, schema="", keys=())):
-            found += table.superseded(spark, output, committed)
+        found += versioned.superseded_folders(spark, output, name, committed)
+        found += growing.superseded_folders(spark, output, name, committed)
     return [f"{output}/{folder}" for folder in found]
