@@ -67,13 +67,13 @@ def drop_near_duplicates(
     That is the row with the smallest id, and it stays once even if the input repeats it.
     """
     key, place = unused_names(docs, "key", "place")
-    firsts = _groups(docs, shingle_words, threshold).where("key = first_key")
-    kept = checkpointed(firsts.groupBy(F.col("key").alias(key)).count())
+    groups = _groups(docs, shingle_words, threshold)
+    counted = groups.groupBy(F.col("key").alias(key), F.expr("key = first_key AS kept")).count()
+    # The rows that do not simply stay are usually few enough to spare the texts a shuffle.
+    exceptions = checkpointed(counted.where("NOT kept OR count > 1"))
     keyed = docs.withColumn(key, document_key())
-    single, repeated = (
-        lookup(keyed, kept.where(condition).select(key), [key], "left_semi")
-        for condition in ("count = 1", "count > 1")
-    )
+    single = lookup(keyed, exceptions.select(key), [key], "left_anti")
+    repeated = lookup(keyed, exceptions.where("kept").select(key), [key], "left_semi")
     numbered = repeated.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(key)))
     return single.union(numbered.where(F.col(place) == 1).drop(place)).drop(key)
 
