@@ -19,6 +19,8 @@ EMBEDDING_RATE = 0.1
 LAYER_RATE = 0.1
 # How many evenly divided uses an n-gram is credited with before its real ones are compared.
 PRIOR_USES = 40
+# N-grams outnumber words forty to one, so they are handled for this many words at a time.
+_WORDS_AT_ONCE = 4096
 # What is stripped from both ends of a word.
 _PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„…–—"
 
@@ -31,32 +33,33 @@ class SubwordBags:
     """
 
     def __init__(self, texts: pa.Array) -> None:
-        tokens, ids, offsets = split_words(texts)
-        words = pc.utf8_trim(pc.utf8_lower(tokens), _PUNCTUATION).dictionary_encode()
-        spelled = code_points(enclosed(words.dictionary, "<", ">"))
-        self._gram_words, self._buckets = hashed_ngrams(*spelled, SUBWORD_SIZES, BUCKET_BITS)
+        parts = [_word_counts(texts[part], part.start) for part in slice_bounds(texts)]
+        uses = pa.concat_tables(parts or [_word_counts(texts, 0)])
+        words = uses["word"].combine_chunks()
+        self._texts, self._words = uses["text"].to_numpy(), words.indices.to_numpy()
         self._n_texts, self._n_words = len(texts), len(words.dictionary)
+        self._n_buckets = 2**BUCKET_BITS
+        starts = range(0, self._n_words, _WORDS_AT_ONCE)
+        self._grams = {at: _subwords(words.dictionary[at : at + _WORDS_AT_ONCE]) for at in starts}
 
-        uses = owners_of(offsets).astype(np.int64) << 32 | words.indices.to_numpy()[ids]
-        uses.sort()
-        firsts = np.flatnonzero(changes(uses))
-        self._texts, self._words = uses[firsts] >> 32, uses[firsts] & 0xFFFFFFFF
-        counts = np.diff(firsts, append=len(uses))
-        n_grams = np.bincount(self._gram_words, minlength=self._n_words)
+        counts = uses["count"].to_numpy()
+        n_grams = self._by_word(np.broadcast_to(1.0, self._n_buckets))
         bag_sizes = np.bincount(self._texts, counts * n_grams[self._words], self._n_texts)
         self._shares = counts / np.maximum(bag_sizes, 1)[self._texts]
         self.is_empty = bag_sizes == 0
 
     def renumber_buckets(self) -> np.ndarray:
         """Number the buckets in use from 0 on, and return what they were before."""
-        is_used = np.bincount(self._buckets) > 0
-        self._buckets = (np.cumsum(is_used) - 1)[self._buckets]
+        is_used = self._by_bucket(self._shares) > 0
+        numbers, self._n_buckets = np.cumsum(is_used) - 1, is_used.sum()
+        for _, buckets in self._grams.values():
+            buckets[:] = numbers[buckets]
         return np.flatnonzero(is_used)
 
     def average(self, by_bucket: np.ndarray) -> np.ndarray:
         """Return for each text the mean of a value over its bag."""
-        by_word = np.bincount(self._gram_words, by_bucket[self._buckets], self._n_words)
-        return np.bincount(self._texts, self._shares * by_word[self._words], self._n_texts)
+        by_use = self._by_word(by_bucket)[self._words]
+        return np.bincount(self._texts, self._shares * by_use, self._n_texts)
 
     def spread(self, by_text: np.ndarray) -> np.ndarray:
         """Hand each text's value out to the buckets of its bag: the transpose of ``average``."""
@@ -66,9 +69,40 @@ class SubwordBags:
         """Count for each bucket the distinct words that have it, in each of the chosen texts."""
         return self._by_bucket(is_chosen[self._texts])
 
+    def _by_word(self, by_bucket: np.ndarray) -> np.ndarray:
+        sums = np.zeros(self._n_words)
+        for first_word, (words, buckets) in self._grams.items():
+            own = np.bincount(words, by_bucket[buckets])
+            sums[first_word : first_word + len(own)] = own
+        return sums
+
     def _by_bucket(self, by_use: np.ndarray) -> np.ndarray:
-        by_word = np.bincount(self._words, by_use, self._n_words)
-        return np.bincount(self._buckets, by_word[self._gram_words])
+        by_word, sums = np.bincount(self._words, by_use, self._n_words), np.zeros(self._n_buckets)
+        for first_word, (words, buckets) in self._grams.items():
+            np.add.at(sums, buckets, by_word[first_word:][words])
+        return sums
+
+
+def _word_counts(texts: pa.Array, first_number: int) -> pa.Table:
+    """Return the number of each ``text`` with each normalised ``word`` in it and its ``count``."""
+    tokens, ids, offsets = split_words(texts)
+    words = pc.utf8_trim(pc.utf8_lower(tokens), _PUNCTUATION).dictionary_encode()
+    uses = np.sort(owners_of(offsets).astype(np.int64) << 32 | words.indices.to_numpy()[ids])
+    firsts = np.flatnonzero(changes(uses))
+    return pa.table(
+        {
+            "text": (uses[firsts] >> 32).astype(np.int32) + first_number,
+            "word": pa.DictionaryArray.from_arrays(uses[firsts].astype(np.int32), words.dictionary),
+            "count": np.diff(firsts, append=len(uses)).astype(np.int32),
+        }
+    )
+
+
+def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return the word and the bucket of each n-gram."""
+    spelled = code_points(enclosed(words, "<", ">"))
+    owners, buckets = hashed_ngrams(*spelled, SUBWORD_SIZES, BUCKET_BITS)
+    return owners.astype(np.uint16), buckets
 
 
 @dataclass(frozen=True)
