@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import string
 from dataclasses import dataclass
 
@@ -9,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tidewheel.llm.kernels.arrays import changes, owners_of, slice_bounds
+from tidewheel.llm.kernels.arrays import Batches, changes, owners_of, slice_bounds
 from tidewheel.llm.kernels.text import code_points, enclosed, hashed_ngrams, split_words
 
 SUBWORD_SIZES = (3, 4, 5, 6)
@@ -179,6 +180,16 @@ def train(
     return model
 
 
+def pickled_model(batches: Batches, dimensions: int, steps: int, seed: int) -> Batches:
+    """Train on a task's ``text`` and ``label``, if it has any, and emit the model's arrays."""
+    if parts := list(batches):
+        order = [("draw", "ascending"), ("label", "ascending")]
+        sample = pa.concat_batches(parts).sort_by(order)
+        is_positive = sample["label"].to_numpy(zero_copy_only=False)
+        model = train(sample["text"], is_positive, dimensions, steps, seed)
+        yield pa.record_batch({"model": [pickle.dumps(vars(model))]})
+
+
 def _relevance(bags: SubwordBags, is_positive: np.ndarray) -> np.ndarray:
     """Return how fast each embedding may move: the squared log ratio of its uses under the labels.
 

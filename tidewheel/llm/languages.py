@@ -60,6 +60,7 @@ def fit_languages(
     labelled = docs.where("lang IS NOT NULL")
     labels = labelled.selectExpr("doc_id", "lang AS label")
     sample = training_sample(labelled, labels, max_documents=max_documents, max_bytes=max_bytes)
+    sample = sample.toArrow().sort_by("draw")
     labelled = labelled.select("lang", valid_text().alias("text"))
     idf = _inverse_document_frequencies(labelled)
 

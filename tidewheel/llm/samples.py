@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +13,8 @@ MAX_LABELS = 512
 
 def training_sample(
     docs: DataFrame, labels: DataFrame, *, max_documents: int, max_bytes: int
-) -> pa.Table:
-    """Collect whole texts with their labels: at most ``max_documents`` and ``max_bytes`` of them.
+) -> DataFrame:
+    """Choose whole texts with their labels: at most ``max_documents`` and ``max_bytes`` of them.
 
     Every label has an equal share of both bounds. Texts are chosen by their hash, so copies count
     once and the sample does not depend on partitioning. Rows with a null id or label, and texts
@@ -25,7 +24,7 @@ def training_sample(
         labels: ``doc_id`` and ``label``, with at most ``MAX_LABELS`` different labels.
 
     Returns:
-        The columns ``text`` and ``label``, in a repeatable order.
+        ``text``, ``label`` and ``draw``, which gives the texts a repeatable random order.
     """
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("draw"))
     labelled = checkpointed(
@@ -50,6 +49,4 @@ def training_sample(
     )
     chosen = thinned.withColumn("fits", fits).where("fits").select("draw", "label")
     sample = texts.join(F.broadcast(chosen), "draw")
-    sample = sample.select("draw", valid_text().alias("text"), "label").distinct()
-    order = [("draw", "ascending"), ("label", "ascending")]
-    return sample.toArrow().sort_by(order).drop_columns("draw")
+    return sample.select("draw", valid_text().alias("text"), "label").distinct()

@@ -6,12 +6,16 @@ of its vectors with the word that was.
 
 from __future__ import annotations
 
+import pickle
+from functools import partial
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewheel.llm.frames import valid_text
-from tidewheel.llm.kernels.subwords import SubwordClassifier, train
+from tidewheel.llm.kernels.subwords import SubwordClassifier, pickled_model, train
 from tidewheel.llm.samples import training_sample
 
 # The score from which a text counts as toxic.
@@ -41,8 +45,11 @@ def fit_toxicity(
     """
     known = labels.where("toxic IN (0, 1)").selectExpr("doc_id", "toxic = 1 AS label")
     sample = training_sample(docs, known, max_documents=max_documents, max_bytes=max_bytes)
-    is_toxic = sample["label"].to_numpy().astype(bool)
-    return train(sample["text"].combine_chunks(), is_toxic, dimensions, steps, seed)
+    # Training needs about ten times the sample's size, so it runs on an executor.
+    fit = partial(pickled_model, dimensions=dimensions, steps=steps, seed=seed)
+    if trained := sample.repartition(1).mapInArrow(fit, "model binary").collect():
+        return SubwordClassifier(**pickle.loads(trained[0].model))
+    return train(pa.array([], pa.string()), np.zeros(0, bool), dimensions, steps, seed)
 
 
 def score_toxicity(docs: DataFrame, model: SubwordClassifier) -> DataFrame:
