@@ -79,6 +79,8 @@ def test_the_sample_is_bounded_balanced_and_repeatable(spark, max_documents, max
     labels = docs.selectExpr("doc_id", "doc_id % 10 = 0 AS label")
     first, second = (
         training_sample(own, labels, max_documents=max_documents, max_bytes=max_bytes)
+        .toArrow()
+        .sort_by("draw")
         for own in (docs, docs.repartition(3))
     )
     assert first == second
