@@ -56,6 +56,10 @@ def test_aggregates_scan_once_and_only_what_they_need(plan, name, columns):
     assert "partial_" in text
 
 
+def test_a_capped_history_scans_once_each_for_rows_counts_and_ends_of_blocks(plan):
+    assert plan("capped_threshold_history").count("ReadSchema") == 3
+
+
 def test_whole_histories_are_assembled_by_page_and_not_by_key(plan):
     text = plan("threshold_history_backfill")
     gathered = re.findall(r"Keys \[\d+\]: \[(.*)\]\nFunctions .*collect_list\(struct\(last", text)

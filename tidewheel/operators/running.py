@@ -115,17 +115,23 @@ def running(blocks: Blocks, **totals: Total) -> Blocks:
     return blocks.with_rows(rows.drop(*(f"_carry_{name}" for name in totals)))
 
 
-def recent_values(blocks: Blocks, value: str, length: int) -> Blocks:
+def recent_values(blocks: Blocks, value: str, length: int, **totals: Total) -> Blocks:
     """Add ``recent``: the values of the key's last ``length`` rows, oldest first.
 
     ``value`` must not be null. The first rows of a block are completed from the ends of the
     blocks before it.
+
+    Args:
+        totals: aggregates to add as :func:`running` does. Passing its result in as ``blocks``
+            would compute its summaries twice.
     """
     if length < 1:
         raise ValueError(f"length must be positive, not {length}")
     local = blocks.with_columns(
         recent=f"collect_list({value}) OVER ({blocks.within} ROWS {length - 1} PRECEDING)"
     )
+    if totals:
+        local = running(local, **totals)
     if not blocks.any_split:
         return local
 

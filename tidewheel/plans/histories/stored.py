@@ -35,7 +35,7 @@ def capped_threshold_history(
     Unlike a whole history, this output grows in proportion to the input.
     """
     blocks = cut(valued_records(READINGS.load(spark, data_dir)), ["parity"], ["seq"])
-    firings = recent_values(running(blocks, n=Sum("1")), "v", length).rows.where(fires)
+    firings = recent_values(blocks, "v", length, n=Sum("1")).rows.where(fires)
     return firings.select("parity", "n", "seq", as_text("recent").alias("history"))
 
 

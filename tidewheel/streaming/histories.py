@@ -55,8 +55,8 @@ def capped_histories(
     counted = join_on(newest, grouped_sums(rows, keys, _count="n"), keys, "inner")
     batch.store(held, counted.withColumn("n", F.expr("IF(_age = 1, _count, 0)")))
 
-    numbered = running(cut(rows, keys, [order, "_is_new"]), n=Sum("n"))
-    return recent_values(numbered, value, length).where("_is_new = 1").result().drop("_is_new")
+    numbered = recent_values(cut(rows, keys, [order, "_is_new"]), value, length, n=Sum("n"))
+    return numbered.where("_is_new = 1").result().drop("_is_new")
 
 
 def purging_histories(
