@@ -11,7 +11,7 @@ from tidewheel.operators.blocks import Blocks, cut
 from tidewheel.operators.histories import history_pages, whole_histories
 from tidewheel.operators.joins import join_on
 from tidewheel.operators.rows import first_rows, split_by
-from tidewheel.operators.running import Max, Sum, recent_values, running
+from tidewheel.operators.running import Max, Sum, recent_values
 from tidewheel.operators.segments import cut_at_firings, cut_at_silences, with_is_due
 from tidewheel.operators.sums import grouped_sums
 from tidewheel.sinks.growing import GrowingTable
