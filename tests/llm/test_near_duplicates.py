@@ -75,6 +75,31 @@ def test_large_groups_passages_and_templates_need_no_tiles(spark, monkeypatch):
     assert in_tiles == [0]
 
 
+def test_a_tile_does_not_compare_what_it_has_already_connected(monkeypatch):
+    n_nodes, compared = 300, []
+    hashes, offsets = shingle_sets(pa.array(f"{prose(1, 100)} {i}" for i in range(n_nodes)), 5)
+    nodes = pa.record_batch(
+        {
+            "component": np.arange(n_nodes),
+            "registers": [row.tobytes() for row in registers_of(hashes, offsets)],
+            "shingles": np.split(hashes.view(np.int64), offsets[1:-1]),
+            "is_main": [False] * n_nodes,
+            **dict.fromkeys(["size", "shareable"], np.diff(offsets)),
+            **dict.fromkeys(["tile", "band"], [0] * n_nodes),
+        }
+    )
+
+    def counted(*arguments, are_similar=Similarity._are_similar):
+        compared.append(are_similar(*arguments))
+        return compared[-1]
+
+    monkeypatch.setattr(Similarity, "_are_similar", counted)
+    sides = (nodes.append_column("is_left", [is_left] * n_nodes) for is_left in (True, False))
+    (links,) = Similarity(0.8).links_in_tiles(sides)
+    assert links.to_pydict() == {"a": list(range(1, n_nodes)), "b": [0] * (n_nodes - 1)}
+    assert len(compared) < 20 * n_nodes
+
+
 def test_one_row_of_each_group_stays_whatever_its_ids(spark):
     a, b, c, long = prose(1, 50), prose(2, 50), prose(3, 50), prose(4, 150_000)
     docs = [(None, a), (7, f"{a} more"), (7, f"{a} more"), (7, b), (8, b), (None, c), (None, c)]

@@ -14,12 +14,21 @@ def contract(batches: Batches) -> Batches:
     if not edges:
         return
     nodes, ends = np.unique(np.hstack(edges).ravel(), return_inverse=True)
-    roots = np.arange(len(nodes))
-    ends = ends.reshape(2, -1)
+    yield stars(nodes, joined(np.arange(len(nodes)), ends.reshape(2, -1)))
+
+
+def joined(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Return each node's smallest relative, given those so far and two rows of new edges' ends."""
+    roots, ends = roots.copy(), roots[ends]
     while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
         while (roots[roots] != roots).any():
             roots = roots[roots]
         ends = roots[ends]
+    return roots
+
+
+def stars(nodes: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
+    """Return each ``node`` that is not its own root, with that root as its ``component``."""
     is_child = roots != np.arange(len(nodes))
-    yield pa.record_batch({"node": nodes[is_child], "component": nodes[roots[is_child]]})
+    return pa.record_batch({"node": nodes[is_child], "component": nodes[roots[is_child]]})

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 from tidewheel.llm.kernels.arrays import SLICE_ROWS, Batches, changes, flat_bytes, whole_groups
-from tidewheel.llm.kernels.forests import contract
+from tidewheel.llm.kernels.forests import joined, stars
 from tidewheel.llm.kernels.hyperminhash import N_REGISTERS, REGISTER, estimate_jaccard
 
 # The chance that a pair right at the threshold shares no band.
@@ -65,15 +65,20 @@ class Similarity:
             yield batch.filter(has_partner)
 
     def links_in_tiles(self, batches: Batches) -> Batches:
-        """Verify each ``tile``'s likely pairs; emit just enough links to join their components."""
+        """Verify each ``tile``'s likely pairs; emit just enough links to join their components.
+
+        A pair that earlier links have connected needs no verdict, so a tile of near copies takes
+        about as many comparisons as it has members.
+        """
         for batch in whole_groups(batches, "tile"):
-            sets, components = _sets(batch["shingles"]), batch["component"].to_numpy()
-            links = []
+            sets = _sets(batch["shingles"])
+            components, own = np.unique(batch["component"].to_numpy(), return_inverse=True)
+            roots = np.arange(len(components))
             for pairs in self._likely_in_tiles(batch):
-                verdicts = (self._are_similar(sets[a], sets[b]) for a, b in pairs.T.tolist())
-                linked = components[pairs[:, np.fromiter(verdicts, bool)]]
-                links = list(contract([*links, pa.record_batch(list(linked), ["a", "b"])]))
-            yield from links
+                apart = pairs[:, np.not_equal(*roots[own[pairs]])]
+                verdicts = (self._are_similar(sets[a], sets[b]) for a, b in apart.T.tolist())
+                roots = joined(roots, own[apart[:, np.fromiter(verdicts, bool)]])
+            yield stars(components, roots).rename_columns(["a", "b"])
 
     def _are_similar(self, left: np.ndarray, right: np.ndarray) -> bool:
         shared = np.intersect1d(left, right, assume_unique=True)
