@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -90,3 +92,10 @@ def whole_groups(batches: Batches, key: str) -> Batches:
         held.append(batch[last_group:])
     if held:
         yield pa.concat_batches(held)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker would keep it for all later tasks."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tidewheel.llm.kernels.arrays import Batches, changes, owners_of, slice_bounds
+from tidewheel.llm.kernels.arrays import Batches, changes, owners_of, release_memory, slice_bounds
 from tidewheel.llm.kernels.text import code_points, enclosed, hashed_ngrams, split_words
 
 SUBWORD_SIZES = (3, 4, 5, 6)
@@ -187,6 +187,8 @@ def pickled_model(batches: Batches, dimensions: int, steps: int, seed: int) -> B
         sample = pa.concat_batches(parts).sort_by(order)
         is_positive = sample["label"].to_numpy(zero_copy_only=False)
         model = train(sample["text"], is_positive, dimensions, steps, seed)
+        del parts, sample
+        release_memory()
         yield pa.record_batch({"model": [pickle.dumps(vars(model))]})
 
 
