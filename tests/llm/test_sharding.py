@@ -41,6 +41,21 @@ def test_a_huge_group_stays_whole_and_the_result_ignores_partitioning(session):
     assert brute_force.has_gapless_slots(row[1:] for row in placed)
 
 
+def test_a_row_that_is_a_third_of_all_is_numbered_by_several_tasks(session):
+    ids = session.range(0, 60_000, numPartitions=4).selectExpr("IF(id % 3 = 0, 0, id) AS doc_id")
+    docs = ids.selectExpr("*", "string(doc_id) AS text", "1 AS count", "2 AS `a.b`", "3 AS _part")
+    sharded = assign_shards(docs, 4)
+    placed = rows(sharded)
+    assert placed == rows(assign_shards(docs.repartition(7), 4))
+    assert [row[:5] for row in placed] == rows(docs)
+    assert brute_force.has_gapless_slots(row[-2:] for row in placed)
+    assert len({row[-2] for row in placed if row[0] == 0}) == 1
+
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    by_task = Counter(rows(sharded.select("doc_id", F.spark_partition_id())))
+    assert max(by_task.values()) < 0.6 * 20_000
+
+
 def test_nulls_and_repeated_rows_each_get_a_slot(spark):
     docs = documents(spark, [(None, None), (1, ""), (1, ""), (None, "")])
     assert rows(assign_shards(docs, 4), "size", "shard", "slot") == [(1, 0, i) for i in range(4)]

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tidewheel.llm.frames import unused_names
 from tidewheel.llm.minimax import MinimaxPartition, Stretch
+from tidewheel.operators.joins import lookup
 from tidewheel.session import checkpointed
 
 log = logging.getLogger(__name__)
@@ -58,6 +59,10 @@ def assign_shards(
         }
     )
     outline = checkpointed(rows.select(key, draw, "size"))
+    crowded = checkpointed(outline.groupBy(draw).count().where(f"count > {CELL_ROWS}").select(draw))
+    if not crowded.isEmpty():
+        rows = _redrawn(rows, crowded, draw)
+        outline = checkpointed(rows.select(key, draw, "size"))
     first_keys, most_rows = _find_cuts(outline.select(F.col(key).alias("key"), "size"), n_shards)
 
     # A shard is numbered in cells, so that neither it nor a huge group passes through one task.
@@ -90,6 +95,26 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
+def _redrawn(rows: DataFrame, crowded: DataFrame, draw: str) -> DataFrame:
+    """Give each row with a ``crowded`` draw one of its own, so that they do not share a cell.
+
+    They are numbered partition by partition. However they lie, the same numbers are handed out.
+    """
+    part, place, offset = unused_names(rows, "part", "place", "offset")
+    repeated = lookup(rows, crowded, [draw], "left_semi")
+    # A task that runs again could get other rows, so the partitions are stored.
+    repeated = checkpointed(repeated.withColumn(part, F.spark_partition_id()))
+    before = F.sum("count").over(Window.partitionBy(draw).orderBy(part)) - F.col("count")
+    offsets = repeated.groupBy(draw, part).count().select(draw, part, before.alias(offset))
+    in_part = F.row_number().over(Window.partitionBy(draw, part).orderBy("size"))
+    redrawn = (
+        lookup(repeated.withColumn(place, in_part), offsets, [draw, part])
+        .withColumn(draw, F.xxhash64(draw, F.col(offset) + F.col(place)))
+        .drop(part, place, offset)
+    )
+    return lookup(rows, crowded, [draw], "left_anti").union(redrawn)
+
+
 def _find_cuts(rows: DataFrame, n_shards: int) -> tuple[list[int], int]:
     """Return the first key of each used shard after the first, and the most rows in any shard."""
     groups = checkpointed(
