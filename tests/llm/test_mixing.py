@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, table
-from tests.support.results import rows
+from tests.support.results import plan_of, rows
+from tidewheel.llm import mixing
 from tidewheel.llm.mixing import mix_sources, poisson_quantile, repetition_rates
 
 RATES = "source string, rate double"
@@ -67,6 +68,22 @@ def test_temperature_evens_out_sources_and_unnamed_ones_get_nothing(spark):
     assert rows(mix_sources(docs, repetition_rates(docs, {}))) == []
 
 
+def test_steep_rates_are_spread_over_tasks_without_changing_the_mixture(session, monkeypatch):
+    sources = ["tiny", *["small"] * 30, *["large"] * 300]
+    docs = documents(session, [(i, "abc", None, source) for i, source in enumerate(sources)])
+    docs = docs.selectExpr("*", "1 AS count", "2 AS `a.b`")
+    rates = table(session, RATES, [("tiny", 5000.0), ("small", 17.0), ("large", 0.8)])
+    spread = mix_sources(docs, rates, numbered=True)
+    monkeypatch.setattr(mixing, "STEEP_RATE", 10_000)
+    in_place = mix_sources(docs, rates, numbered=True)
+
+    assert "hashpartitioning(_draw" in plan_of(spread)
+    assert "hashpartitioning(_draw" not in plan_of(in_place)
+    assert spread.toArrow() == in_place.toArrow()
+    numbers = [copy for doc_id, copy in rows(spread, "doc_id", "copy") if doc_id == 0]
+    assert numbers == list(range(len(numbers))) and len(numbers) == pytest.approx(5000, rel=0.06)
+
+
 def test_repeated_rows_each_make_their_copies(spark):
     rates, row = table(spark, RATES, [(None, 20.0)]), (None, None)
     once, twice = (mix_sources(documents(spark, [row] * n), rates).count() for n in (1, 2))

@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 
 from tidewheel.llm.frames import unused_names
 from tidewheel.operators.joins import lookup
+from tidewheel.operators.rows import split_by
 from tidewheel.session import checkpointed, parallelism
 
+# Above this rate, the few tasks that read a source would be too few to make its copies.
+STEEP_RATE = 16
+
 _DOUBLE_BITS = 53
 
 
@@ -67,20 +71,32 @@ def mix_sources(
         numbered: add ``copy``, which counts from 0, and ``shuffle_key``, a number from 0 to 1 by
             which the rows are sorted throughout. They replace columns of those names.
     """
-    source, rate, draw, copy, key = unused_names(docs, "source", "rate", "draw", "copy", "key")
+    source, rate, draw = unused_names(docs, "source", "rate", "draw")
+    count, copy, key = unused_names(docs, "count", "copy", "key")
+    n_tasks = parallelism(docs.sparkSession)
     used = rates.where("rate > 0").selectExpr("source", "double(rate)").toDF(source, rate)
-    count = poisson_quantile(F.col(draw), F.col(rate))
-    copies = (
-        lookup(docs.withColumn(source, F.col("source")), used, [source], "inner")
-        .withColumn(draw, _uniform(F.lit(seed), "doc_id", "text"))
-        # A sequence cannot be empty, so each starts with an element that is dropped.
-        .withColumn(copy, F.explode(F.sequence(F.lit(-1), count - 1)))
-        .where(F.col(copy) >= 0)
-        .withColumn(key, _uniform(draw, copy))
-        .drop(source, rate, draw)
-    )
+    steep, gentle = split_by(used, f"{rate} > {STEEP_RATE}")
+
+    def counted(own_rates: DataFrame) -> DataFrame:
+        return (
+            lookup(docs.withColumn(source, F.col("source")), own_rates, [source], "inner")
+            .withColumn(draw, _uniform(F.lit(seed), "doc_id", "text"))
+            .withColumn(count, poisson_quantile(F.col(draw), F.col(rate)))
+        )
+
+    copies = counted(gentle).withColumn(copy, _each_of_range(F.lit(0), F.col(count)))
+    if not steep.isEmpty():
+        # Runs of copies are dealt out first. At this length, both steps multiply a row equally.
+        run = F.ceil(F.sqrt(count)).cast("int")
+        copies = copies.union(
+            counted(steep)
+            .withColumn(copy, _each_of_range(F.lit(0), F.col(count), run))
+            .repartition(n_tasks, draw, copy)
+            .withColumn(copy, _each_of_range(F.col(copy), F.least(F.col(copy) + run, count)))
+        )
+    copies = copies.withColumn(key, _uniform(draw, copy)).drop(source, rate, draw, count)
+
     # The keys are uniform, so equal ranges sort them evenly without a pass to sample them.
-    n_tasks = parallelism(docs.sparkSession)
     task = (F.col(key) * n_tasks).cast("int")
     mixture = copies.repartitionById(n_tasks, task).sortWithinPartitions(key)
     if numbered:
@@ -116,5 +132,10 @@ def _weight_by_source(weights: Mapping[str | None, float]) -> Column:
     return F.when(F.isnull("source"), float(weights.get(None, 0))).otherwise(of_named)
 
 
+def _each_of_range(start: Column, end: Column, step: Column | None = None) -> Column:
+    """Make a row for each number from ``start`` to below ``end``, which may be none."""
+    return F.explode(F.when(start < end, F.sequence(start, end - 1, step)))
+
+
 def _uniform(*values: str | Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*values), 64 - _DOUBLE_BITS) / 2.0**_DOUBLE_BITS
