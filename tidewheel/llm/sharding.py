@@ -28,8 +28,8 @@ log = logging.getLogger(__name__)
 FAN_OUT_BITS = 8
 # Cuts move a little when the capacity rises, so this many groups on either side are divided too.
 MARGIN_GROUPS = 64
-# About how many rows of a shard are numbered together.
-CELL_ROWS = 1024
+# About how many rows of a shard are numbered together. Many cells in each task even out the load.
+CELL_ROWS = 256
 
 
 def assign_shards(
