@@ -86,3 +86,40 @@ def test_an_instruction_that_all_items_share_counts_only_with_a_question(session
     texts = [f"{instruction} {prose(1, 20)}", items[7][1], question("Priya", "Omar", "99", "98")]
     found = find_contamination(numbered(session, texts), benchmark(session, items + family))
     assert by_id(found, "item_id", "coverage") == {0: (None, None), 1: (7, 1.0), 2: (100, 1.0)}
+
+
+def test_a_passage_that_many_items_share_is_found_without_a_question(session):
+    passage, stem = words(3000, 60), prose(3001, 18)
+    whole = " ".join(passage)
+    items = [
+        *((i, f"{prose(3100 + i, i % 3)} {whole} {prose(3200 + i, 60 - i)}") for i in range(17)),
+        *((100 + i, f"{stem} {prose(3300 + i, 2)}") for i in range(20)),
+        *((200 + i, f"{question()} {prose(3400 + i, 9).title()} q{'x' * i}") for i in range(20)),
+        (-1, f"{' '.join(passage[20:30])} {prose(3500, 10)}"),
+    ]
+    cases = [
+        (whole, (17, 15, "verbatim", 60 / 105)),
+        (whole, (17, 15, "verbatim", 60 / 105)),
+        (" ".join(passage[10:34]), (17, 15, "verbatim", 24 / 105)),
+        (" ".join(passage[10:33]), (0, None, None, None)),
+        (items[15][1], (17, 15, "verbatim", 1.0)),
+        (stem, (20, 100, "verbatim", 0.9)),
+        (f"{stem} {items[3][1]}", (37, 3, "verbatim", 1.0)),
+    ]
+    refilled = [question("Priya", "Omar", "8", "9"), question("Omar", "Omar", "8", "9", "km")]
+    texts = [*(text for text, _ in cases), *refilled]
+    docs = numbered(session, [f"{prose(i, i)} {text}" for i, text in enumerate(texts)])
+    report = find_contamination(docs, benchmark(session, items))
+    found = by_id(report, "n_items", "item_id", "match", "coverage")
+    assert [found[i] for i in range(len(cases))] == [expected for _, expected in cases]
+    assert (found[7][:3], found[8][:3]) == ((20, 200, "reparameterised"), (0, None, None))
+
+
+def test_an_item_whose_question_contradicts_a_refilled_shared_stem_is_not_counted(spark):
+    def item(i, in_stem, in_question):
+        stem = " ".join(f"{in_stem} {prose(3600 + part, 4)}" for part in range(6))
+        return f"{stem} {prose(3700 + i, 3)} {in_question} {prose(3800 + i, 2)}"
+
+    items = [(i, item(i, "Tom", "Tom")) for i in range(17)]
+    found = find_contamination(numbered(spark, [item(0, "Omar", "Chen")]), benchmark(spark, items))
+    assert rows(found) == [(0, True, 16, 1, "reparameterised", 30 / 36, 6)]

@@ -25,8 +25,10 @@ MIN_FIXED_WORDS = 2
 MAX_SHIFT = 4
 # An alignment that covers this share of an item needs only this many equal tokens.
 WHOLE_ITEM_SHARE, WHOLE_ITEM_TOKENS = 0.9, 4
-# A window that more items have is boilerplate, such as an instruction in front of every question.
+# A window that more items have is boilerplate: an instruction, or a passage with many questions.
 MAX_SHARING_ITEMS = 16
+# Boilerplate of this many times ``min_tokens`` is a passage, and no mere instruction.
+PASSAGE_FACTOR = 2
 
 
 def find_contamination(
@@ -38,7 +40,8 @@ def find_contamination(
     unchanged windows cover ``min_tokens`` of the item, or all of it. It is ``reparameterised`` if
     as many tokens are equal or the item is nearly covered, and its slots are consistent: a value
     that the item repeats was replaced by one value throughout, and different names stay different.
-    Boilerplate, which many items share, counts only along with something more particular.
+    Boilerplate, which many items share, matches by itself if it has twice ``min_tokens`` or nearly
+    covers the item. A shorter instruction counts only along with something more particular.
 
     Texts of any length count in full. A document or item that is null or has fewer than ``window``
     tokens matches nothing. Every document row gives one output row, whether its id is null or
@@ -83,24 +86,117 @@ def _matches(docs: DataFrame, benchmark: DataFrame, window: int, min_tokens: int
     bloom = BlockedBloomFilter.of(index, "fingerprint", bits_per_key=64)
     possible = bloom.possible_hits(_windows(docs, window), "fingerprint")
     possible = possible.select("key", "fingerprint", "at", _part("words", window).alias("found"))
-    hits = _hits(checkpointed(possible), index)
+    windows = checkpointed(possible)
 
+    boilerplate, particular = split_by(index, "is_boilerplate")
+    hits = salted_join(windows, particular.hint("shuffle_hash"), "fingerprint")
+    if boilerplate.isEmpty():
+        return _item_matches(hits, min_tokens)
+
+    # Boilerplate is joined item by item only where a document meets the item in another window.
+    # Otherwise a common phrase would pair all its documents with all its items.
+    met = checkpointed(hits.select("key", "item").distinct())
+    expected = salted_join(met, boilerplate, "item")
+    hits = hits.unionByName(expected.join(windows, ["key", "fingerprint"]))
+    return (
+        _item_matches(hits, min_tokens)
+        .unionByName(_passage_matches(windows, boilerplate, met, window, min_tokens))
+        .groupBy("key")
+        .agg(F.sum("n_items").alias("n_items"), F.min("best").alias("best"))
+    )
+
+
+def _item_matches(hits: DataFrame, min_tokens: int) -> DataFrame:
+    """Return ``key``, ``n_items`` and ``best`` from the hits of documents on single items."""
+    matches = _judged(_alignments(hits), min_tokens)
+    return matches.groupBy("key").agg(F.count("*").alias("n_items"), F.min("best").alias("best"))
+
+
+def _passage_matches(
+    windows: DataFrame, boilerplate: DataFrame, met: DataFrame, window: int, min_tokens: int
+) -> DataFrame:
+    """Return ``key``, ``n_items`` and ``best`` for the items that match by boilerplate alone.
+
+    Items with equal boilerplate are aligned as one *passage*, and documents that have equal parts
+    of it as one *quote*. The pairs of ``key`` and ``item`` in ``met`` are left out.
+    """
+    nearly_all = F.ceil(F.col("item.n_tokens") * WHOLE_ITEM_SHARE)
+    needed = F.least(F.lit(PASSAGE_FACTOR * min_tokens), nearly_all)
+    items, passages = _grouped(boilerplate, "item", "item_at", "passage", window)
+    items = items.withColumn("needed", needed).where("n_spanned >= needed")
+    least_needed = items.groupBy("passage").agg(F.min("needed").alias("needed"))
+    passages = checkpointed(passages.drop("n_spanned").join(least_needed, "passage"))
+
+    quoted = salted_join(windows, passages.select("fingerprint").distinct(), "fingerprint")
+    docs, quotes = _grouped(quoted, "key", "at", "quote", window)
+    hits = salted_join(checkpointed(quotes), passages, "fingerprint").where("n_spanned >= needed")
+    aligned = _alignments(hits.withColumnsRenamed({"quote": "key", "passage": "item"}))
+    aligned = checkpointed(aligned.withColumnRenamed("item", "passage"))
+    enough = salted_join(aligned, items, "passage").where("n_covered >= needed")
+    return _without_met(docs, _judged(enough, min_tokens).withColumnRenamed("key", "quote"), met)
+
+
+def _grouped(
+    windows: DataFrame, owner: str, at: str, group: str, window: int
+) -> tuple[DataFrame, DataFrame]:
+    """Group the owners that have equal windows at equal distances from each other.
+
+    Returns:
+        Each owner's ``group``, and each group's windows. Both have ``n_spanned``, the number of
+        tokens in those windows.
+    """
+    own, content = Window.partitionBy(owner), windows.drop(owner).columns
+    gap = F.col(at) - F.lag(at).over(own.orderBy(at))
+    marked = checkpointed(
+        windows.distinct()
+        .withColumn(at, F.col(at) - F.min(at).over(own))
+        .withColumn("n_new", F.least(gap, F.lit(window)))
+        .withColumn("n_spanned", F.sum("n_new").over(own))
+        .withColumn(group, F.bit_xor(F.xxhash64(*content)).over(own))
+        .drop("n_new")
+    )
+    return marked.select(owner, group, "n_spanned").distinct(), marked.drop(owner).distinct()
+
+
+def _without_met(docs: DataFrame, matches: DataFrame, met: DataFrame) -> DataFrame:
+    """Give each document the count and the best of its quote's matches, less the items it ``met``.
+
+    The matches are ranked once for each quote, so no document is paired with all of them.
+    """
+    by_quote = Window.partitionBy("quote")
+    rank = F.row_number().over(by_quote.orderBy("best", "item"))
+    ranked = checkpointed(
+        matches.withColumns({"rank": rank, "n_items": F.count("*").over(by_quote)})
+    )
+    met_ranks = (
+        lookup(met.join(docs, "key"), ranked, ["quote", "item"], "inner")
+        .groupBy("key")
+        .agg(F.collect_list("rank").alias("taken"))
+    )
+    taken = F.coalesce("taken", F.array())
+    first_free = F.array_min(F.array_except(F.sequence(F.lit(1), F.size(taken) + 1), taken))
+    wanted = docs.join(met_ranks, "key", "left").withColumn("rank", first_free)
+    return lookup(wanted, ranked, ["quote", "rank"], "inner").select(
+        "key", (F.col("n_items") - F.size(taken)).alias("n_items"), "best"
+    )
+
+
+def _judged(alignments: DataFrame, min_tokens: int) -> DataFrame:
+    """Return the ``best`` alignment of each ``key`` and ``item`` that match."""
     coverage = F.col("n_covered") / F.col("item.n_tokens")
     is_verbatim = F.col("n_verbatim") >= F.least(F.lit(min_tokens), "item.n_tokens")
     needed = F.when(coverage >= WHOLE_ITEM_SHARE, WHOLE_ITEM_TOKENS).otherwise(min_tokens)
     is_same_question = F.col("n_equal") >= needed
     is_refilled = is_same_question & F.col("is_consistent") & (F.col("n_changed_slots") > 0)
+    match = F.when(is_refilled, REPARAMETERISED).when(is_verbatim, VERBATIM)
     ranked = F.struct(
         -coverage, "item.item_id", "n_changed_slots", "match", coverage.alias("coverage")
     )
     return (
-        _alignments(hits)
-        .withColumn("match", F.when(is_refilled, REPARAMETERISED).when(is_verbatim, VERBATIM))
+        alignments.withColumn("match", match)
         .where("match IS NOT NULL")
         .groupBy("key", "item")
         .agg(F.min(ranked).alias("best"))
-        .groupBy("key")
-        .agg(F.count("*").alias("n_items"), F.min("best").alias("best"))
     )
 
 
@@ -153,20 +249,6 @@ def _with_is_boilerplate(index: DataFrame) -> DataFrame:
     return counted.withColumn("is_boilerplate", is_boilerplate).drop("n")
 
 
-def _hits(windows: DataFrame, index: DataFrame) -> DataFrame:
-    """Join documents' windows to the items that have them.
-
-    Boilerplate is joined only for the items that a document meets in another window. Otherwise a
-    common phrase would pair all its documents with all its items.
-    """
-    boilerplate, particular = split_by(index, "is_boilerplate")
-    hits = salted_join(windows, particular.hint("shuffle_hash"), "fingerprint")
-    if boilerplate.isEmpty():
-        return hits
-    expected = salted_join(checkpointed(hits.select("key", "item").distinct()), boilerplate, "item")
-    return hits.unionByName(expected.join(windows, ["key", "fingerprint"]))
-
-
 def _alignments(hits: DataFrame) -> DataFrame:
     """Gather matching windows into alignments, and count the item's tokens in each."""
     by_shift = Window.partitionBy("key", "item").orderBy("shift")
