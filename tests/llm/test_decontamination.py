@@ -123,3 +123,31 @@ def test_an_item_whose_question_contradicts_a_refilled_shared_stem_is_not_counte
     items = [(i, item(i, "Tom", "Tom")) for i in range(17)]
     found = find_contamination(numbered(spark, [item(0, "Omar", "Chen")]), benchmark(spark, items))
     assert rows(found) == [(0, True, 16, 1, "reparameterised", 30 / 36, 6)]
+
+
+def test_items_without_spaces_and_items_of_a_few_long_words(session):
+    items = [
+        (1, "植物在阳光下进行光合作用，会释放哪一种气体？"),
+        (2, "サーバーが応答しないとき、最初に調べるのはどのルーター"),
+        (3, "แม่น้ำสายใดยาวที่สุดในประเทศไทย"),
+        (4, "篮子里有12个苹果，吃掉5个，还剩几个？"),
+        (5, "Define oxidative phosphorylation."),
+        (6, "Donaudampfschifffahrtsgesellschaft?"),
+        (7, "Factorise 391 into distinct primes."),
+        (8, "None of the above"),
+        (9, "正确"),
+    ]
+    cases = [
+        ("老师问植物在阳光下进行光合作用会释放哪一种气体大家都知道", (1, "verbatim")),
+        (f"質問{items[1][1]}ABCですか", (2, "verbatim")),
+        (f"ครูถามว่า{items[2][1]}นักเรียนตอบ", (3, "verbatim")),
+        ("如果篮子里有30个苹果，吃掉8个，还剩几个呢", (4, "reparameterised")),
+        ("植物在阳光下长得很快，这是正确的。", (None, None)),
+        ("define OXIDATIVE phosphorylation", (5, "verbatim")),
+        (f"{prose(1, 9)} {items[5][1]} {prose(2, 9)}", (6, "verbatim")),
+        (f"{prose(3, 9)} Factorise 221 into distinct primes.", (7, "reparameterised")),
+        (f"{prose(4, 9)} Explain oxidative phosphorylation. None of the above", (None, None)),
+    ]
+    docs = numbered(session, [text for text, _ in cases])
+    found = by_id(find_contamination(docs, benchmark(session, items)), "item_id", "match")
+    assert found == {i: expected for i, (_, expected) in enumerate(cases)}

@@ -29,6 +29,8 @@ WHOLE_ITEM_SHARE, WHOLE_ITEM_TOKENS = 0.9, 4
 MAX_SHARING_ITEMS = 16
 # Boilerplate of this many times ``min_tokens`` is a passage, and no mere instruction.
 PASSAGE_FACTOR = 2
+# An item shorter than a window needs this many characters in its tokens to be no stock phrase.
+MIN_ITEM_CHARACTERS = 20
 
 
 def find_contamination(
@@ -43,10 +45,12 @@ def find_contamination(
     Boilerplate, which many items share, matches by itself if it has twice ``min_tokens`` or nearly
     covers the item. A shorter instruction counts only along with something more particular.
 
-    Texts of any length count in full. A document or item that is null or has fewer than ``window``
-    tokens matches nothing. Every document row gives one output row, whether its id is null or
-    repeated. Equal items count as one, under their smallest id. Either table may be empty, and
-    their other columns are ignored.
+    In scripts without spaces, such as Chinese, each letter is a token. An item of fewer than
+    ``window`` tokens is matched as a whole, if those have ``MIN_ITEM_CHARACTERS`` characters.
+
+    Texts of any length count in full. A null document or item matches nothing. Every document row
+    gives one output row, whether its id is null or repeated. Equal items count as one, under their
+    smallest id. Either table may be empty, and their other columns are ignored.
 
     Args:
         benchmark: ``item_id`` and ``text``.
@@ -84,8 +88,9 @@ def _matches(docs: DataFrame, benchmark: DataFrame, window: int, min_tokens: int
         raise ValueError(f"window must be between {MIN_FIXED_WORDS} and min_tokens, not {window}")
     index = checkpointed(_with_is_boilerplate(checkpointed(_item_windows(benchmark, window))))
     bloom = BlockedBloomFilter.of(index, "fingerprint", bits_per_key=64)
-    possible = bloom.possible_hits(_windows(docs, window), "fingerprint")
-    possible = possible.select("key", "fingerprint", "at", _part("words", window).alias("found"))
+    widths = {window, *(n for (n,) in index.select(F.size("wanted")).distinct().collect())}
+    possible = bloom.possible_hits(_windows(docs, F.lit(sorted(widths)), window), "fingerprint")
+    possible = possible.select("key", "fingerprint", "at", _part("words").alias("found"))
     windows = checkpointed(possible)
 
     boilerplate, particular = split_by(index, "is_boilerplate")
@@ -200,18 +205,23 @@ def _judged(alignments: DataFrame, min_tokens: int) -> DataFrame:
     )
 
 
-def _windows(docs: DataFrame, window: int) -> DataFrame:
-    """Return two rows for each window's start ``at``: the ``fingerprint`` of either form."""
-    tokens, words, at = F.col("tokens"), F.col("words"), F.col("at")
-    n_windows = F.size(words) - window + 1
+def _windows(docs: DataFrame, widths: Column, window: int) -> DataFrame:
+    """Return two rows for each ``width`` and start ``at``: the ``fingerprint`` of either form.
+
+    Args:
+        widths: an array of numbers up to ``window``, which may depend on a text's ``words``.
+    """
+    tokens, words, at, width = F.col("tokens"), F.col("words"), F.col("at"), F.col("width")
+    n_windows = F.size(words) - width + 1
     as_written, as_template = (
-        F.xxhash64(*(F.col(form)[at + step] for step in range(window)))
+        F.xxhash64(*(F.when(width > step, F.col(form)[at + step]) for step in range(window)))
         for form in ("words", "template")
     )
     return (
         docs.select(document_key().alias("key"), tokens_of(F.col("text")).alias("tokens"))
         .withColumn("words", F.transform(tokens, F.lower))
         .select("key", "words", template_of(tokens, words).alias("template"))
+        .withColumn("width", F.explode(widths))
         .withColumn("at", F.explode(F.when(n_windows > 0, F.sequence(F.lit(0), n_windows - 1))))
         .withColumn("fingerprint", F.explode(F.array(as_written, as_template)))
         .withColumn("is_as_written", F.col("fingerprint") == as_written)
@@ -224,18 +234,20 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     item = F.struct(
         F.col("key.doc_id").alias("item_id"), "key.text_hash", F.size("words").alias("n_tokens")
     )
-    n_slots = sum(is_slot(F.col("kind")[step]).cast("int") for step in range(window))
+    width = F.least(F.size("words"), F.lit(window))
+    is_telling = (width == window) | (F.length(F.array_join("words", "")) >= MIN_ITEM_CHARACTERS)
+    n_slots = F.size(F.filter("kind", is_slot))
     return (
-        _windows(items, window)
+        _windows(items, F.when(is_telling, F.array(width)), window)
         .select(
             "fingerprint",
             "is_as_written",
             item.alias("item"),
             F.col("at").alias("item_at"),
-            _part("words", window).alias("wanted"),
-            _part("template", window).alias("kind"),
+            _part("words").alias("wanted"),
+            _part("template").alias("kind"),
         )
-        .where(F.col("is_as_written") | (n_slots <= window - MIN_FIXED_WORDS))
+        .where(F.col("is_as_written") | (n_slots <= F.size("kind") - MIN_FIXED_WORDS))
         .distinct()
     )
 
@@ -279,5 +291,5 @@ def _alignments(hits: DataFrame) -> DataFrame:
     )
 
 
-def _part(tokens: str, window: int) -> Column:
-    return F.slice(tokens, F.col("at") + 1, window)
+def _part(tokens: str) -> Column:
+    return F.slice(tokens, F.col("at") + 1, F.col("width"))

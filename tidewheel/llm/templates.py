@@ -7,8 +7,19 @@ from pyspark.sql import functions as F
 
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
 
-# A run of letters, or a numeral with its separators. Punctuation and symbols are left out.
-TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,/:][0-9]++)*+"
+# Scripts that are written without spaces between words.
+UNSPACED_SCRIPTS = """
+    Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tai_Le New_Tai_Lue Tai_Tham Tai_Viet
+    Javanese Balinese
+""".split()
+# Japanese marks of length, voicing and repetition are letters that belong to no single script.
+_UNSPACED = "".join(rf"\p{{Is{script}}}" for script in UNSPACED_SCRIPTS) + "〆〱-〵ーｰﾞﾟ"
+# All of these lie above U+0DFF, which spares most letters the lookup of their script.
+_SPACED_LETTER = r"[\p{L}\p{M}&&[\x{0}-\x{DFF}[^" + _UNSPACED + "]]]"
+
+# A run of letters, one letter of an unspaced script with its marks, or a numeral with its
+# separators. Punctuation and symbols are left out.
+TOKEN = _SPACED_LETTER + r"++|\p{L}\p{M}*+|[0-9]++(?:[.,/:][0-9]++)*+"
 
 # English numbers that are written as words.
 NUMBER_WORDS = """
