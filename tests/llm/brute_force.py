@@ -11,8 +11,9 @@ LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 def secret_spans(text, rules):
     found = [
-        (match.start(rule.group), number, match.end(rule.group))
+        (match.start(reported), number, match.end(reported))
         for number, rule in enumerate(rules)
+        for reported in [0 if rule.whole_match else rule.group]
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
     ]

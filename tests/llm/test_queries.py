@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm import brute_force
-from tests.llm.corpora import by_id
+from tests.llm.corpora import by_id, numbered
 from tests.support.results import assert_same_table, plan_of
 from tests.support.tables import run_sql
 from tidewheel.llm import __main__ as command_line
@@ -49,6 +49,24 @@ def test_secret_spans(spark, folder, texts):
     assert found == {doc_id: expected(text) for doc_id, text in texts.items()}
 
 
+def test_an_assignment_spans_its_name_and_value_but_only_the_value_must_be_long(session, tmp_path):
+    # These credentials are made up for the test.
+    cases = {
+        'é😀 Token = "0123456789abcdef"': (1, 0, 1, "assign:3:28,hex:12:28"),
+        "api_key=AKIA" + "X" * 14: (1, 1, 0, "assign:0:26,access:8:26"),
+        '{"db_passwd": "twelve_chars"}': (1, 0, 0, "assign:5:27"),
+        "password = elevenchars": (0, 0, 0, ""),
+        "token=secret = twelve_chars": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    numbered(session, cases).write.parquet(str(tmp_path / "documents.parquet"))
+
+    report = queries.secret_spans(session, str(tmp_path))
+    assert by_id(report, "n_assign", "n_access", "n_hex", "spans", "base_sha256") == {
+        doc_id: (*own, sha256(own[-1].encode())) for doc_id, own in enumerate(cases.values())
+    }
+
+
 def test_toxicity_scores(spark, folder, texts):
     found = by_id(queries.toxicity_scores(spark, folder), "held_out", "predicted")
     assert {i: own[0] for i, own in found.items()} == {

@@ -52,11 +52,17 @@ def test_the_index_finds_what_a_full_scan_finds(session):
 
     assert found == {i: brute_force.secret_spans(t, DEFAULT_RULES) for i, t in enumerate(TEXTS)}
     assert {span[0] for own in found.values() for span in own} == {r.kind for r in DEFAULT_RULES}
-    assert found[0] == [("assign", 14, 30), ("hex", 14, 30), ("assign", 43, 55)]
+    assert found[0] == [("assign", 3, 30), ("hex", 14, 30), ("assign", 36, 55)]
     assert found[1] == found[2] == found[3] == []
     assert found[4] == [("access", 18, 36)]
 
 
+def test_spans_with_one_start_are_in_the_order_of_their_rules(spark):
+    rules = [SecretRule("pin", r"\d{4}"), SecretRule("code", r"\d{3}")]
+    found = find_secrets(numbered(spark, ["pin 1234"]), rules)
+    assert spans_by_id(found) == {0: [("pin", 4, 8), ("code", 4, 7)]}
+
+
 def test_a_full_index_serves_rules_that_come_later(spark):
     docs = numbered(spark, TEXTS)
     index = build_trigram_index(docs)

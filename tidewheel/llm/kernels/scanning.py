@@ -23,16 +23,21 @@ class SecretRule:
         pattern: a regular expression in Python's syntax; case and classes follow ASCII.
         group: the group of a match that is the secret.
         min_length: a match with a shorter secret is dropped.
+        whole_match: the span covers the whole match, not only the secret in it.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     def spans(self, text: str) -> list[tuple[int, int]]:
-        found = (match.span(self.group) for match in re.finditer(self.pattern, text, re.ASCII))
-        return [(start, end) for start, end in found if end - start >= self.min_length]
+        return [
+            match.span(0 if self.whole_match else self.group)
+            for match in re.finditer(self.pattern, text, re.ASCII)
+            if match.end(self.group) - match.start(self.group) >= self.min_length
+        ]
 
 
 def postings(batches: Batches, only: Sequence[int] | None) -> Batches:
