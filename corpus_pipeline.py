@@ -23,7 +23,7 @@ from tidewheel.session import build_session, scratch_folder
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train a classifier on the labels that are not held out, and drop what it finds toxic."""
     labels = load(spark, sf_dir, "labels").where(f"NOT ({HELD_OUT_FROM_TOXICITY})")
-    return drop_toxic(docs, fit_toxicity(docs, labels))
+    return drop_toxic(docs, fit_toxicity(docs, labels, compact=True))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

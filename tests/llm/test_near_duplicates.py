@@ -11,11 +11,12 @@ from tests.llm.corpora import by_id, documents, numbered, prose, table, words
 from tests.support.results import rows
 from tidewheel.llm import near_duplicates
 from tidewheel.llm.components import connected_components
-from tidewheel.llm.frames import salted_join, scratch_tables
+from tidewheel.llm.frames import measured, salted_join, scratch_tables
 from tidewheel.llm.kernels.hyperminhash import estimate_jaccard, expected_collisions, registers_of
 from tidewheel.llm.kernels.shingles import shingle_sets
 from tidewheel.llm.kernels.similarity import Similarity
 from tidewheel.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from tidewheel.session import checkpointed
 
 
 def edited(base, seed, n_edits):
@@ -129,6 +130,25 @@ def test_a_salted_join_spreads_a_frequent_key(spark):
     assert joined.where("key = -1").select("task").distinct().count() > 2
 
 
+def test_no_key_has_more_rows_than_its_join_is_told(spark, monkeypatch):
+    def checked(df, other, key, how="inner", *, most_rows):
+        assert df.groupBy(key).count().where(F.col("count") > most_rows).isEmpty(), key
+        return salted_join(df, other, key, how, most_rows=most_rows)
+
+    monkeypatch.setattr(near_duplicates, "salted_join", checked)
+    texts = hard_corpus()
+    assert near_duplicate_groups(numbered(spark, texts)).count() == len(texts)
+
+
+@pytest.mark.parametrize("condition, expected", [("id > 2", [7, 9]), ("false", [0, None])])
+def test_a_table_is_measured_while_it_is_stored(spark, condition, expected):
+    df = spark.range(10).repartition(3).where(condition)
+    with scratch_tables(spark) as in_scratch:
+        for store in (in_scratch, checkpointed):
+            stored, values = measured(df, store, F.count("*"), F.max("id"))
+            assert (rows(stored), values) == (rows(df), expected)
+
+
 @pytest.mark.parametrize("size", [10, 200, 20_000])
 def test_registers_estimate_the_similarity_and_agree_that_often(size):
     rng, n_pairs = np.random.default_rng(size), 100

@@ -8,7 +8,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import documents, prose, table
 from tests.support.results import rows
 from tests.support.sessions import started_ahead
-from tidewheel.llm import queries
+from tidewheel.llm import frames, queries
 
 STAGES = dict(corpus_pipeline.STAGES)
 # Names that the operators use for their results and steps, and two that need quoting.
@@ -50,6 +50,23 @@ def folders(spark, tmp_path_factory):
     }
 
 
+# These two patch modules, so they run before ``results`` starts its threads.
+def test_the_toxicity_stage_collects_eight_bytes_for_each_n_gram(spark, folders, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "drop_toxic", lambda docs, model: model)
+    folder = folders["planted"]
+    model = STAGES["toxicity"](spark, queries.load(spark, folder, "documents"), folder)
+    assert 0 < model.buckets.nbytes + model.embeddings.nbytes <= 8 * len(model.buckets)
+
+
+def test_small_groups_of_near_duplicates_need_no_search_for_large_keys(spark, folders, monkeypatch):
+    searched = []
+    monkeypatch.setattr(frames, "large_key_sizes", lambda df, keys: searched.extend(keys))
+    folder = folders["planted"]
+    kept = STAGES["near_duplicates"](spark, queries.load(spark, folder, "documents"), folder)
+    assert kept.count() == len(PLANTED) - 2
+    assert searched == []
+
+
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
     def run(tables, step):

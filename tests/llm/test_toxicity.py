@@ -58,6 +58,11 @@ def test_a_score_does_not_depend_on_the_texts_around_it(model):
     assert score(texts) == pytest.approx([score(texts[i : i + 1])[0] for i in range(10)])
 
 
+def test_a_compact_model_gives_exactly_the_same_scores(model):
+    texts = pa.array(TEXTS)
+    assert model.compact().scorer()(texts).tolist() == model.scorer()(texts).tolist()
+
+
 @pytest.mark.parametrize("labels, expected", [([], 0), ([(0, 0)], 0), ([(0, 1)], 1)])
 def test_without_both_labels_the_prediction_is_constant(spark, labels, expected):
     docs = numbered(spark, TEXTS[:3])

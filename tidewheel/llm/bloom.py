@@ -24,13 +24,19 @@ class BlockedBloomFilter:
     n_blocks: int
 
     @classmethod
-    def of(cls, table: DataFrame, key: str, *, bits_per_key: int = 16) -> BlockedBloomFilter:
+    def of(
+        cls, table: DataFrame, key: str, *, bits_per_key: int = 16, n_rows: int | None = None
+    ) -> BlockedBloomFilter:
         """Build the filter of a column. At 16 bits per key, about 0.1% of other keys pass it.
 
         The filter never outgrows the session's broadcast limit. More keys than fit only make more
         false positives.
+
+        Args:
+            n_rows: the number of rows in ``table``, if the caller has counted them.
         """
-        wanted = math.ceil(table.count() * bits_per_key / (64 * WORDS_PER_BLOCK))
+        n_rows = table.count() if n_rows is None else n_rows
+        wanted = math.ceil(n_rows * bits_per_key / (64 * WORDS_PER_BLOCK))
         n_blocks = max(min(wanted, BROADCAST_BYTES.get(table.sparkSession) // _BLOCK_BYTES), 1)
         words = (
             F.bit_or(_mask(key, word)).alias(f"_word{word}") for word in range(WORDS_PER_BLOCK)

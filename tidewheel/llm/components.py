@@ -12,7 +12,7 @@ from tidewheel.session import COLLECTED_VALUES, tasks_for
 _FOREST = "node bigint, component bigint"
 
 
-def connected_components(edges: DataFrame, store: Store) -> DataFrame:
+def connected_components(edges: DataFrame, store: Store, n_edges: int | None = None) -> DataFrame:
     """Return ``node`` and ``component``, its smallest reachable node, wherever the two differ.
 
     Each task contracts a bounded share of the edges to stars. Then every node moves on to its
@@ -21,11 +21,13 @@ def connected_components(edges: DataFrame, store: Store) -> DataFrame:
 
     Args:
         edges: two columns of non-null bigints. It is read twice, so it should be stored.
+        n_edges: a bound on their number, if the caller has one. It saves the first reading.
     """
-    spark, n_edges = edges.sparkSession, edges.count()
+    spark, n_edges = edges.sparkSession, edges.count() if n_edges is None else n_edges
     n_tasks = max(tasks_for(spark, n_edges), n_edges // COLLECTED_VALUES.get(spark) + 1)
     forest = store(edges.repartition(n_tasks).mapInArrow(contract, _FOREST))
-    while not _is_flat(forest):
+    # A task that had all the edges has left nothing to contract.
+    while n_tasks > 1 and not _is_flat(forest):
         parents = forest.groupBy("node").agg(F.min("component")).toDF("component", "above")
         lifted = salted_join(forest, parents, "component", "left")
         edges = lifted.select("node", F.coalesce("above", "component").alias("component"))

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewheel.llm.bloom import BlockedBloomFilter
-from tidewheel.llm.frames import document_key, salted_join, unused_names
+from tidewheel.llm.frames import document_key, measured, salted_join, unused_names
 from tidewheel.llm.templates import NAME, is_slot, template_of, tokens_of
-from tidewheel.operators.joins import lookup
+from tidewheel.operators.joins import lookup, total_bytes
 from tidewheel.operators.rows import split_by
 from tidewheel.session import checkpointed
 
@@ -78,24 +78,32 @@ def drop_contaminated(
 ) -> DataFrame:
     """Keep the rows, with all their columns, that :func:`find_contamination` finds clean."""
     (key,) = unused_names(docs, "key")
-    found = checkpointed(_matches(docs, benchmark, window, min_tokens).select("key").toDF(key))
-    return lookup(docs.withColumn(key, document_key()), found, [key], "left_anti").drop(key)
+    found = _matches(docs, benchmark, window, min_tokens).select("key").toDF(key)
+    found, (n_bytes,) = measured(found, checkpointed, total_bytes([key]))
+    keyed = docs.withColumn(key, document_key())
+    return lookup(keyed, found, [key], "left_anti", n_bytes=n_bytes).drop(key)
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, window: int, min_tokens: int) -> DataFrame:
     """Return ``key``, ``n_items`` and the ``best`` match of each contaminated document."""
     if not MIN_FIXED_WORDS <= window <= min_tokens:
         raise ValueError(f"window must be between {MIN_FIXED_WORDS} and min_tokens, not {window}")
-    index = checkpointed(_with_is_boilerplate(checkpointed(_item_windows(benchmark, window))))
-    bloom = BlockedBloomFilter.of(index, "fingerprint", bits_per_key=64)
-    widths = {window, *(n for (n,) in index.select(F.size("wanted")).distinct().collect())}
+    index, (n_rows,) = measured(_item_windows(benchmark, window), checkpointed, F.count("*"))
+    index, (item_widths, n_boilerplate) = measured(
+        _with_is_boilerplate(index, n_rows),
+        checkpointed,
+        F.collect_set(F.size("wanted")),
+        F.count_if("is_boilerplate"),
+    )
+    bloom = BlockedBloomFilter.of(index, "fingerprint", bits_per_key=64, n_rows=n_rows)
+    widths = {window, *item_widths}
     possible = bloom.possible_hits(_windows(docs, F.lit(sorted(widths)), window), "fingerprint")
     possible = possible.select("key", "fingerprint", "at", _part("words").alias("found"))
     windows = checkpointed(possible)
 
     boilerplate, particular = split_by(index, "is_boilerplate")
     hits = salted_join(windows, particular.hint("shuffle_hash"), "fingerprint")
-    if boilerplate.isEmpty():
+    if not n_boilerplate:
         return _item_matches(hits, min_tokens)
 
     # Boilerplate is joined item by item only where a document meets the item in another window.
@@ -252,11 +260,11 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _with_is_boilerplate(index: DataFrame) -> DataFrame:
+def _with_is_boilerplate(index: DataFrame, n_rows: int) -> DataFrame:
     """Flag the windows that many items share, except for an item's rarest in either form."""
     sharing = index.groupBy("fingerprint").agg(F.count_distinct("item").alias("n"))
     rarest = F.min("n").over(Window.partitionBy("item", "is_as_written"))
-    counted = salted_join(index, sharing, "fingerprint")
+    counted = salted_join(index, sharing, "fingerprint", most_rows=n_rows)
     is_boilerplate = F.col("n") > F.greatest(rarest, F.lit(MAX_SHARING_ITEMS))
     return counted.withColumn("is_boilerplate", is_boilerplate).drop("n")
 

@@ -7,7 +7,7 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewheel.operators.joins import LARGE_KEYS_PER_TASK, large_key_sizes
@@ -54,7 +54,23 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         yield lambda df: written(df, f"{folder}/{next(numbers)}")
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def measured(df: DataFrame, store: Store, *aggregates: Column) -> tuple[DataFrame, list]:
+    """Store ``df``, and return it with the values of ``aggregates`` over all its rows.
+
+    They are computed while it is written. A query of their own would read the table again, and
+    Spark keeps the plan and the tasks of a query in memory long after it has ended.
+    """
+    observation = Observation()
+    names = [f"value{number}" for number in range(len(aggregates))]
+    named = (aggregate.alias(name) for aggregate, name in zip(aggregates, names))
+    stored = store(df.observe(observation, *named))
+    values = observation.get
+    return stored, [values[name] for name in names]
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, most_rows: float = math.inf
+) -> DataFrame:
     """Join ``table`` to ``rows`` by a shuffle in which no frequent key stays in one task.
 
     The rows of such a key are dealt out by their other columns, and its rows in ``table`` are
@@ -62,8 +78,11 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
 
     Args:
         how: ``inner`` or ``left``.
+        most_rows: a bound on the rows of one key, if the caller knows one. It saves the sample if
+            no key can be worth splitting, and never changes the result.
     """
-    spark, sizes = rows.sparkSession, large_key_sizes(rows, [key])
+    spark = rows.sparkSession
+    sizes = large_key_sizes(rows, [key]) if most_rows > MIN_SPLIT_ROWS.get(spark) else {}
     if not sizes:
         return rows.join(table, key, how)
     most, share = parallelism(spark), MIN_SPLIT_ROWS.get(spark) / LARGE_KEYS_PER_TASK

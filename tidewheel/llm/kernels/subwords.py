@@ -121,6 +121,12 @@ class SubwordClassifier:
     weights: np.ndarray
     bias: np.ndarray
 
+    def compact(self) -> SubwordClassifier:
+        """Return a model with the same scores, whose embeddings are just each bucket's log odds."""
+        log_odds = self.scorer().log_odds[self.buckets, None]
+        buckets, weights = self.buckets.astype(np.int32), np.array([[0.0, 1.0]])
+        return SubwordClassifier(buckets, log_odds, weights, self.bias)
+
     def scorer(self) -> Scorer:
         """Multiply the linear layer into the embeddings, which commutes with averaging them."""
         log_odds = np.zeros(2**BUCKET_BITS, np.float32)
@@ -180,13 +186,17 @@ def train(
     return model
 
 
-def pickled_model(batches: Batches, dimensions: int, steps: int, seed: int) -> Batches:
+def pickled_model(
+    batches: Batches, dimensions: int, steps: int, seed: int, compact: bool
+) -> Batches:
     """Train on a task's ``text`` and ``label``, if it has any, and emit the model's arrays."""
     if parts := list(batches):
         order = [("draw", "ascending"), ("label", "ascending")]
         sample = pa.concat_batches(parts).sort_by(order)
         is_positive = sample["label"].to_numpy(zero_copy_only=False)
         model = train(sample["text"], is_positive, dimensions, steps, seed)
+        if compact:
+            model = model.compact()
         del parts, sample
         release_memory()
         yield pa.record_batch({"model": [pickle.dumps(vars(model))]})

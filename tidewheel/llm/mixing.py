@@ -12,8 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewheel.llm.frames import unused_names
-from tidewheel.operators.joins import lookup
+from tidewheel.llm.frames import measured, unused_names
+from tidewheel.operators.joins import lookup, total_bytes
 from tidewheel.operators.rows import split_by
 from tidewheel.session import checkpointed, parallelism
 
@@ -49,8 +49,9 @@ def repetition_rates(
         raise ValueError("weights and epochs must be finite and not negative, temperature positive")
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
     weight = F.pow("n_bytes", 1 / temperature) if weights is None else _weight_by_source(weights)
-    sources = checkpointed(docs.groupBy("source").agg(F.sum(size).alias("n_bytes")))
-    all_bytes, all_weight = sources.agg(F.sum("n_bytes"), F.sum(weight)).first()
+    sizes = docs.groupBy("source").agg(F.sum(size).alias("n_bytes"))
+    totals = F.sum("n_bytes"), F.sum(weight)
+    sources, (all_bytes, all_weight) = measured(sizes, checkpointed, *totals)
     share = weight / (all_weight or 1.0)
     rate = share * (epochs * (all_bytes or 0)) / F.col("n_bytes")
     # Rounding to a float hides the order in which the weights happened to be summed.
@@ -76,16 +77,19 @@ def mix_sources(
     n_tasks = parallelism(docs.sparkSession)
     used = rates.where("rate > 0").selectExpr("source", "double(rate)").toDF(source, rate)
     steep, gentle = split_by(used, f"{rate} > {STEEP_RATE}")
+    is_steep = F.col(rate) > STEEP_RATE
+    n_bytes, n_steep = used.agg(total_bytes(used.columns), F.count_if(is_steep)).first()
+    keyed = docs.withColumn(source, F.col("source"))
 
     def counted(own_rates: DataFrame) -> DataFrame:
         return (
-            lookup(docs.withColumn(source, F.col("source")), own_rates, [source], "inner")
+            lookup(keyed, own_rates, [source], "inner", n_bytes=n_bytes)
             .withColumn(draw, _uniform(F.lit(seed), "doc_id", "text"))
             .withColumn(count, poisson_quantile(F.col(draw), F.col(rate)))
         )
 
     copies = counted(gentle).withColumn(copy, _each_of_range(F.lit(0), F.col(count)))
-    if not steep.isEmpty():
+    if n_steep:
         # Runs of copies are dealt out first. At this length, both steps multiply a row equally.
         run = F.ceil(F.sqrt(count)).cast("int")
         copies = copies.union(

@@ -15,17 +15,25 @@ through others. No bucket is capped, yet a large one is not expanded into its pa
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewheel.llm.components import connected_components
-from tidewheel.llm.frames import Store, document_key, salted_join, scratch_tables, unused_names
+from tidewheel.llm.frames import (
+    Store,
+    document_key,
+    measured,
+    salted_join,
+    scratch_tables,
+    unused_names,
+)
 from tidewheel.llm.kernels import shingles
 from tidewheel.llm.kernels.hyperminhash import BUCKET_BITS, N_REGISTERS, REGISTER
 from tidewheel.llm.kernels.similarity import Similarity
-from tidewheel.operators.joins import lookup
+from tidewheel.operators.joins import lookup, total_bytes
 from tidewheel.session import checkpointed
 
 # A bucket with more nodes than this is crowded.
@@ -35,6 +43,8 @@ TILE_SIDE = 512
 SHINGLES_PER_PLACE = 2048
 
 _PAIR = "a bigint, b bigint"
+# What a candidate's text is joined with.
+_WANTED = ("key", "node", "in_crowd")
 
 
 def near_duplicate_groups(
@@ -70,9 +80,13 @@ def drop_near_duplicates(
     groups = _groups(docs, shingle_words, threshold)
     counted = groups.groupBy(F.col("key").alias(key), F.expr("key = first_key AS kept")).count()
     # The rows that do not simply stay are usually few enough to spare the texts a shuffle.
-    exceptions = checkpointed(counted.where("NOT kept OR count > 1"))
+    exceptions, (n_bytes, n_repeated) = measured(
+        counted.where("NOT kept OR count > 1"), checkpointed, total_bytes([key]), F.count_if("kept")
+    )
     keyed = docs.withColumn(key, document_key())
-    single = lookup(keyed, exceptions.select(key), [key], "left_anti")
+    single = lookup(keyed, exceptions.select(key), [key], "left_anti", n_bytes=n_bytes)
+    if not n_repeated:
+        return single.drop(key)
     repeated = lookup(keyed, exceptions.where("kept").select(key), [key], "left_semi")
     numbered = repeated.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(key)))
     return single.union(numbered.where(F.col(place) == 1).drop(place)).drop(key)
@@ -88,19 +102,24 @@ def _groups(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
         sketch = partial(shingles.with_sketches, n_words=shingle_words)
         columns = f"key {dict(texts.dtypes)['key']}, size bigint, digest binary, registers binary"
         sketches = store(texts.mapInArrow(sketch, columns))
-        nodes = store(
+        first = _first_key().alias("key"), F.first("registers").alias("registers")
+        nodes, (most_copies,) = measured(
             sketches.where("size > 0")
             .groupBy("digest", "size")
-            .agg(_first_key().alias("key"), F.first("registers").alias("registers"))
-            .withColumn("node", F.monotonically_increasing_id())
+            .agg(*first, F.count("*").alias("n_copies"))
+            .withColumn("node", F.monotonically_increasing_id()),
+            store,
+            _most("n_copies"),
         )
         search = _LinkSearch(store, shingle_words, similarity)
-        placed = _with_component(nodes.drop("registers"), search.components(texts, nodes))
+        components, n_linked = search.components(texts, nodes.drop("n_copies"))
+        placed = _with_component(nodes.drop("registers"), components)
         placed = store(placed.select("digest", "key", "component"))
 
         firsts = placed.groupBy("component").agg(_first_key().alias("first_key"))
-        first_by_digest = salted_join(placed.drop("key"), firsts, "component").drop("component")
-        rows = salted_join(sketches.drop("registers"), first_by_digest, "digest", "left")
+        by_digest = salted_join(placed.drop("key"), firsts, "component", most_rows=n_linked + 1)
+        rows, by_digest = sketches.drop("registers"), by_digest.drop("component")
+        rows = salted_join(rows, by_digest, "digest", "left", most_rows=most_copies)
         return checkpointed(
             rows.selectExpr("key", "size AS n_shingles", "coalesce(first_key, key) AS first_key")
         )
@@ -113,32 +132,51 @@ class _LinkSearch:
         self._store = store
         self._shingle_words = shingle_words
         self._similarity = similarity
+        self._largest_bucket = math.inf
+
+    def components(self, texts: DataFrame, nodes: DataFrame) -> tuple[DataFrame, int]:
+        """Find the nodes that are linked with a smaller one.
 
-    def components(self, texts: DataFrame, nodes: DataFrame) -> DataFrame:
-        """Return ``node`` and ``component`` for the nodes that are linked with a smaller one."""
+        Returns:
+            Their ``node`` and ``component``, and a bound on their number.
+        """
         store = self._store
         shared = store(self._shared_buckets(nodes))
-        candidates = store(
+        candidates, (n_candidates, n_crowded, most_met, n_bytes) = measured(
             shared.groupBy("node")
             .agg(F.sum("n").alias("popularity"), (F.max("n") > CROWD_SIZE).alias("in_crowd"))
-            .join(nodes.drop("digest"), "node")
+            .join(nodes.drop("digest"), "node"),
+            store,
+            F.count("*"),
+            F.count_if("in_crowd"),
+            _most("popularity"),
+            total_bytes(_WANTED),
         )
-        sets = store(self._sets(texts, candidates))
+        sets = store(self._sets(texts, candidates, n_bytes))
         sketches, whole = candidates.select("node", "size", "registers"), sets.drop("in_crowd")
 
-        spokes = _with_both_sides(store(self._spokes(shared, candidates)), sketches)
+        most_partners = min(n_candidates, most_met)
+        spokes = _with_both_sides(store(self._spokes(shared, candidates)), sketches, most_partners)
         likely = store(spokes.mapInArrow(self._similarity.likely_pairs, _PAIR))
-        links = _with_both_sides(likely, whole).mapInArrow(self._similarity.verified_pairs, _PAIR)
-        components = connected_components(store(links), store)
-
-        members = self._open_members(shared, _profiles(candidates, sets, components, store))
+        pairs = _with_both_sides(likely, whole, most_partners)
+        links = pairs.mapInArrow(self._similarity.verified_pairs, _PAIR)
+        links, (n_links,) = measured(links, store, F.count("*"))
+        components = connected_components(links, store, n_links)
+        n_linked = min(n_links, n_candidates)
+
+        profiles = _profiles(candidates, sets, components, store, n_crowded)
+        members = self._open_members(shared, profiles)
         tiles = _tiles(members.join(sketches.drop("size"), "node"))
         likely = _by_tile(tiles).mapInArrow(self._similarity.likely_members, tiles.schema)
         with_sets = _by_tile(likely.join(whole, "node"))
-        links = store(with_sets.mapInArrow(self._similarity.links_in_tiles, _PAIR))
-        if links.isEmpty():
-            return components
-        return connected_components(links.union(components), store)
+        links = with_sets.mapInArrow(self._similarity.links_in_tiles, _PAIR)
+        links, (n_links,) = measured(links, store, F.count("*"))
+        if n_links:
+            components = connected_components(links.union(components), store, n_linked + n_links)
+        return components, n_linked + n_links
+
+    def _join_by_bucket(self, members: DataFrame, by_bucket: DataFrame) -> DataFrame:
+        return salted_join(members, by_bucket, "bucket", most_rows=self._largest_bucket)
 
     def _shared_buckets(self, nodes: DataFrame) -> DataFrame:
         """Return ``bucket``, ``node`` and the bucket's size ``n``, where that is at least two.
@@ -151,11 +189,12 @@ class _LinkSearch:
         bands = nodes.selectExpr("*", f"explode(sequence(0, {N_REGISTERS // width - 1})) AS band")
         members = bands.selectExpr(f"({band_hash} << {BUCKET_BITS}) + band AS bucket", "node")
         sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-        return salted_join(members, self._store(sizes).hint("shuffle_hash"), "bucket")
+        sizes, (self._largest_bucket,) = measured(sizes, self._store, _most("n"))
+        return self._join_by_bucket(members, sizes.hint("shuffle_hash"))
 
-    def _sets(self, texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    def _sets(self, texts: DataFrame, candidates: DataFrame, n_bytes: int) -> DataFrame:
         """Return the candidates' whole sets, which are too large to have been kept for all."""
-        wanted = lookup(texts, candidates.select("key", "node", "in_crowd"), ["key"], "inner")
+        wanted = lookup(texts, candidates.select(*_WANTED), ["key"], "inner", n_bytes=n_bytes)
         return (
             wanted.dropDuplicates(["node"])
             .select("node", "in_crowd", "text")
@@ -169,7 +208,7 @@ class _LinkSearch:
         """Pair each member with its bucket's hub, the one that meets most nodes in all bands."""
         members = self._store(shared.join(candidates.select("node", "popularity"), "node"))
         hubs = members.groupBy("bucket").agg(F.expr("max(struct(popularity, node)).node AS a"))
-        spokes = salted_join(members, self._store(hubs), "bucket").selectExpr("a", "node AS b")
+        spokes = self._join_by_bucket(members, self._store(hubs)).selectExpr("a", "node AS b")
         return spokes.where("a != b").distinct()
 
     def _open_members(self, shared: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -198,11 +237,11 @@ class _LinkSearch:
             .where("places > main.places")
         )
         may_link = is_reached(shareable, size, F.greatest(shareable, "smallest"))
-        return salted_join(members, divided, "bucket").where(may_link)
+        return self._join_by_bucket(members, divided).where(may_link)
 
 
 def _profiles(
-    candidates: DataFrame, sets: DataFrame, components: DataFrame, store: Store
+    candidates: DataFrame, sets: DataFrame, components: DataFrame, store: Store, n_crowded: int
 ) -> DataFrame:
     """Return each candidate's ``size`` and ``component``, and for one in a crowd, ``n_common``.
 
@@ -216,7 +255,7 @@ def _profiles(
         .agg(F.expr("min(component) < max(component) AS is_common"))
         .where("is_common")
     )
-    uses = salted_join(crowd.select("node", shingle), store(common), "shingle")
+    uses = salted_join(crowd.select("node", shingle), store(common), "shingle", most_rows=n_crowded)
     counts = uses.groupBy("node").agg(F.count("*").alias("n_common"))
     profiles = _with_component(candidates.select("node", "size"), components)
     return profiles.join(counts, "node", "left").fillna({"n_common": 0})
@@ -247,13 +286,13 @@ def _tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _with_both_sides(pairs: DataFrame, by_node: DataFrame) -> DataFrame:
+def _with_both_sides(pairs: DataFrame, by_node: DataFrame, most_partners: int) -> DataFrame:
     """Add the columns of ``by_node`` for ``a``, which may have very many partners, and ``b``."""
     a, b = (
         by_node.toDF(*(side if name == "node" else f"{side}_{name}" for name in by_node.columns))
         for side in "ab"
     )
-    return salted_join(pairs, a, "a").join(b, "b")
+    return salted_join(pairs, a, "a", most_rows=most_partners).join(b, "b")
 
 
 def _with_component(by_node: DataFrame, components: DataFrame) -> DataFrame:
@@ -261,6 +300,10 @@ def _with_component(by_node: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
+def _most(count: str) -> Column:
+    return F.coalesce(F.max(count), F.lit(0))
+
+
 def _first_key() -> Column:
     """Aggregate document keys to the one with the smallest id; a null id comes last."""
     return F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"]

@@ -17,7 +17,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewheel.llm.frames import unused_names
+from tidewheel.llm.frames import measured, unused_names
 from tidewheel.llm.minimax import MinimaxPartition, Stretch
 from tidewheel.operators.joins import lookup
 from tidewheel.session import checkpointed
@@ -59,8 +59,9 @@ def assign_shards(
         }
     )
     outline = checkpointed(rows.select(key, draw, "size"))
-    crowded = checkpointed(outline.groupBy(draw).count().where(f"count > {CELL_ROWS}").select(draw))
-    if not crowded.isEmpty():
+    crowded = outline.groupBy(draw).count().where(f"count > {CELL_ROWS}").select(draw)
+    crowded, (n_crowded,) = measured(crowded, checkpointed, F.count("*"))
+    if n_crowded:
         rows = _redrawn(rows, crowded, draw)
         outline = checkpointed(rows.select(key, draw, "size"))
     first_keys, most_rows = _find_cuts(outline.select(F.col(key).alias("key"), "size"), n_shards)

@@ -31,6 +31,7 @@ def fit_toxicity(
     dimensions: int = 8,
     steps: int = 60,
     seed: int = 0,
+    compact: bool = False,
 ) -> SubwordClassifier:
     """Train the embeddings and the softmax together, on a bounded sample of labelled documents.
 
@@ -42,11 +43,13 @@ def fit_toxicity(
         max_documents: the most texts to train on, half of them for either label.
         max_bytes: the most bytes in those texts.
         steps: the number of gradient steps, each over the whole sample.
+        compact: fetch only what scoring needs of the trained embeddings, one number for each.
+            The scores are the same. Spark holds several copies of a model while it collects it.
     """
     known = labels.where("toxic IN (0, 1)").selectExpr("doc_id", "toxic = 1 AS label")
     sample = training_sample(docs, known, max_documents=max_documents, max_bytes=max_bytes)
     # Training needs about ten times the sample's size, so it runs on an executor.
-    fit = partial(pickled_model, dimensions=dimensions, steps=steps, seed=seed)
+    fit = partial(pickled_model, dimensions=dimensions, steps=steps, seed=seed, compact=compact)
     if trained := sample.repartition(1).mapInArrow(fit, "model binary").collect():
         return SubwordClassifier(**pickle.loads(trained[0].model))
     return train(pa.array([], pa.string()), np.zeros(0, bool), dimensions, steps, seed)
