@@ -5,7 +5,7 @@ import pytest
 from tests.support.keyed import by_key
 from tests.support.results import in_order, rows
 from tidewheel.operators.recurrence import rolling
-from tidewheel.operators.running import Last, Max, Min, Sum, recent_values, running
+from tidewheel.operators.running import Last, Max, Min, MinAhead, Sum, recent_values, running
 
 IN_PYTHON = {Sum: sum, Max: max, Min: min, Last: lambda values: values[-1]}
 
@@ -25,6 +25,18 @@ def test_running_totals_skip_nulls(keyed, before):
     assert rows(actual) == in_order(expected)
 
 
+@pytest.mark.parametrize("before", [False, True])
+def test_the_smallest_value_ahead_is_found_across_blocks(keyed, before):
+    given, blocks = keyed
+    expected = [
+        (key, seq, n, min((i for i in ids[n - 1 + before :] if i % 25 == 0), default=None))
+        for key, ids, _ in by_key(given)
+        for n, seq in enumerate(ids, 1)
+    ]
+    actual = running(blocks, n=Sum("1"), ahead=MinAhead("IF(seq % 25 = 0, seq, NULL)", before))
+    assert rows(actual.result().drop("v")) == in_order(expected)
+
+
 def test_running_totals_can_be_chained(keyed):
     given, blocks = keyed
     expected = [

@@ -106,6 +106,31 @@ def test_records_are_held_until_the_watermark_reaches_them(spark, tmp_path):
     assert rows(reorder.HELD.read(spark, output), "seq") == [(7,)]
 
 
+def test_reordering_takes_null_runs_repeated_ids_and_empty_batches(session, tmp_path):
+    first = [
+        reading(1, None, at=10, run=None),
+        reading(2, 5, at=12, run=None),
+        reading(2, 6, at=11, run=None),
+        reading(3, 7, at=None),
+    ]
+    last = [reading(seq, 8, at=at, run=None) for seq, at in enumerate([10, 13, 13, 14, 20, 21], 4)]
+    batches = [{"readings": own * 2} for own in (first, [], last)]
+    output = run_in_batches(session, reorder.reorder_readings, tmp_path, *batches)
+    released = reorder.RELEASED.read(session, output)
+    assert rows(released, "release_no", "seq", "v", "released_by") == [
+        (1, 1, None, 1),
+        (2, 4, 8, 4),
+        (3, 2, 6, 5),
+        (4, 2, 5, 5),
+        (5, 5, 8, 5),
+        (6, 6, 8, 6),
+        (7, 7, 8, 8),
+        (8, 8, 8, 8),
+    ]
+    assert rows(reorder.UNPLACED.read(session, output), "seq", "status") == [(3, "unstamped")]
+    assert rows(reorder.HELD.read(session, output), "seq") == [(9,)]
+
+
 def test_a_backlog_that_was_written_in_order_can_be_divided(spark, tmp_path, output):
     (readings := tmp_path / "in").mkdir()
     for seq in range(3):

@@ -1,7 +1,10 @@
 """How often jobs and operators read their input."""
 
+import re
+
 import pytest
 
+from tests.support.results import optimized_plan
 from tests.support.sessions import AS_IF_LARGE, session_with
 from tests.support.streams import run_in_batches
 from tests.support.tables import reading
@@ -10,12 +13,27 @@ from tidewheel.plans.histories.streams import emit_histories
 from tidewheel.plans.loops.streams import count_down
 from tidewheel.plans.scoring.streams import score_live
 from tidewheel.plans.totals.streams import sum_by_parity
+from tidewheel.plans.watermarks.reorder import reorder_readings
 from tidewheel.plans.watermarks.streams import emit_histories_with_lag
 from tidewheel.plans.windows.arrival_time import aggregate_parity_windows
+from tidewheel.sinks.publisher import Publisher
 
 N_ROWS = 200
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The optimized plan of each write, by the name of its folder."""
+    plans, publish = {}, Publisher.publish
+
+    def recording(publisher, *writes):
+        plans.update({write.name: optimized_plan(write.rows) for write in writes})
+        return publish(publisher, *writes)
+
+    monkeypatch.setattr(Publisher, "publish", recording)
+    return plans
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -53,3 +71,13 @@ def test_cutting_reads_its_input_once(spark):
     ids = session_with(spark, AS_IF_LARGE).range(N_ROWS)
     assert cut(ids.mapInArrow(counted, ids.schema), [], ["id"]).any_split
     assert n_read.value == N_ROWS
+
+
+def test_reordering_joins_once_and_sorts_by_event_time_once(session, tmp_path, written_plans):
+    batch = {"readings": [reading(seq, 0, at=seq) for seq in range(N_ROWS)]}
+    run_in_batches(session, reorder_readings, tmp_path, batch)
+
+    windows = re.findall(r"windowspecdefinition\((.*?)specified", written_plans["released/batch=0"])
+    orders = {tuple(re.findall(r"(\w+)#\w+ (?:ASC|DESC)", window)) for window in windows}
+    assert {order for order in orders if "_block" not in order} == {("seq",), ("event_us", "seq")}
+    assert "- Join " not in written_plans["held/snapshot-0"]

@@ -38,3 +38,8 @@ def plan_of(df):
     with redirect_stdout(StringIO()) as printed:
         df.explain("formatted")
     return printed.getvalue()
+
+
+def optimized_plan(df):
+    """Return the optimized plan as text. Below a cached table stands the plan that fills it."""
+    return df._jdf.queryExecution().optimizedPlan().toString()

event_time_reorder_job: release records in one pass

Symptom: Each micro-batch sampled, cached and sorted its due records twice, backwards for released_by and forwards for release_no, and repeated the watermark join to find the held ones.
Evidence: On 3 million readings the job ran 67 stages and shuffled 282 MB, 104 MB of that for the backward sort. Each run's newest watermark was aggregated three times per batch.
Fix: Join the watermarks once and take due and held records from that result. Look ahead for the releasing record in the forward sort that already numbers the records.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 854 -> 669 s, shuffle 2.88 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 11.65 -> 9.45 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3605 -> 2869 s, shuffle 24.44 -> 16.72 GB, spill 0.00 -> 0.00 GB, read 73.32 -> 60.19 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 871 -> 821 s, shuffle 3.22 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 13.88 -> 11.26 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -67,6 +67,17 @@ class Min(Total):
     combination = "least({earlier}, {later})"
 
 
+class MinAhead(Min):
+    """The smallest value from the current row to the key's last. Values must never fall.
+
+    That is the next value that is not null, so the rows need not be sorted backwards for it.
+    """
+
+    def over(self, window: str) -> str:
+        following = f"lead({self.value}) IGNORE NULLS OVER ({window})"
+        return following if self.before else f"coalesce({self.value}, {following})"
+
+
 class Last(Total):
     """The latest value that is not null."""
 

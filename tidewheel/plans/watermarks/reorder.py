@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewheel.operators.blocks import cut
 from tidewheel.operators.joins import lookup
 from tidewheel.operators.rows import labelled_union, split_by
-from tidewheel.operators.running import Min, running
+from tidewheel.operators.running import MinAhead
 from tidewheel.plans.catalog import job, query
 from tidewheel.plans.defaults import WATERMARK_INTERVAL_US
 from tidewheel.sinks.outputs import Output
@@ -27,6 +26,8 @@ UNPLACED = Output("set_aside", f"{_RECORD}, status string")
 HELD = VersionedTable("held", _RECORD, ["seq"])
 
 _RUN = ["run_id"]
+# A record that sets its run's watermark, or meets it exactly, releases itself.
+_AT_WATERMARK = "is_mark OR event_us = watermark_us"
 
 
 @job
@@ -52,28 +53,30 @@ def reorder_readings(
         batch.append(UNPLACED, unplaced.selectExpr("*", status))
 
         waiting = in_time.unionByName(batch.state(HELD), allowMissingColumns=True)
-        marks = in_time.where("is_mark OR event_us = watermark_us")
-        reached = marks.groupBy(*_RUN).max("event_us").toDF(*_RUN, "reached_us")
-        due, held = split_by(lookup(waiting, reached, _RUN), "event_us <= reached_us")
+        marks = in_time.where(_AT_WATERMARK)
+        reached = batch.cached(marks.groupBy(*_RUN).max("event_us").toDF(*_RUN, "reached_us"))
+        judged = lookup(waiting, reached, _RUN).selectExpr(
+            *new.columns,
+            f"IF({_AT_WATERMARK}, seq, NULL) AS released_by",
+            "event_us <= reached_us AS is_due",
+        )
+        due, held = split_by(batch.cached(judged), "is_due")
         batch.store(HELD, held)
-
-        released = batch.cached(_with_releasing_record(batch.cached(due)))
-        numbered = running_sums(batch, "counts", released, _RUN, "event_us", "seq", release_no="1")
-        batch.append(RELEASED, numbered.rows)
+        batch.append(RELEASED, _with_releasing_record(batch, due))
 
     records = all_records(READINGS.read_stream(spark, readings))
     return for_each_batch(records.select("seq", *_RUN, "v", "event_us"), output, handle, every)
 
 
-def _with_releasing_record(due: DataFrame) -> DataFrame:
-    """Add ``released_by``: the next mark in event time, or the record itself if it met that mark.
+def _with_releasing_record(batch: MicroBatch, due: DataFrame) -> DataFrame:
+    """Complete ``released_by`` with the next mark in event time; the same sort adds ``release_no``.
 
-    A mark is the first record with its time, so going backwards it is the latest one passed.
+    A mark is the first record with its time, and a later mark never has a smaller ``seq``.
     """
-    backwards = due.selectExpr("*", "~event_us AS _time", "~seq AS _id")
-    passed = running(cut(backwards, _RUN, ["_time", "_id"]), _mark=Min("IF(is_mark, seq, NULL)"))
-    released_by = "IF(event_us = watermark_us, seq, _mark) AS released_by"
-    return passed.rows.selectExpr("seq", *_RUN, "v", "event_us", released_by)
+    next_mark = {"released_by": MinAhead("released_by")}
+    return running_sums(
+        batch, "counts", due, _RUN, "event_us", "seq", alongside=next_mark, release_no="1"
+    ).rows
 
 
 @query

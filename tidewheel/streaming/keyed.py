@@ -8,7 +8,7 @@ sorts before the key's records. The records are read several times, so cache any
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidewheel.operators.blocks import Blocks, cut
 from tidewheel.operators.marks import spaced_marks
 from tidewheel.operators.recurrence import rolling
-from tidewheel.operators.running import Sum, running
+from tidewheel.operators.running import Sum, Total, running
 from tidewheel.operators.sums import grouped_sums
 from tidewheel.sinks.outputs import schema_of
 from tidewheel.sinks.versioned import VersionedTable
@@ -48,6 +48,7 @@ def running_sums(
     *order: str,
     opening: Callable[[], DataFrame] | None = None,
     settled: str = "true",
+    alongside: Mapping[str, Total] | None = None,
     **sums: str,
 ) -> Blocks:
     """Add the running sum of each named integer expression to the records.
@@ -56,6 +57,7 @@ def running_sums(
         opening: returns the sums from which keys start. Only the query's first batch calls it.
         settled: the records that later batches build on. The others get their sums too, but
             are expected to come again.
+        alongside: more aggregates to add, over this batch alone. They share the sums' sort.
     """
     records = records.withColumns({total: F.expr(f"bigint({sql})") for total, sql in sums.items()})
     table = state_table(name, records.select(*keys, *sums), keys)
@@ -68,7 +70,8 @@ def running_sums(
     batch.upsert(table, totals.where("_unsaved > 0"))
 
     blocks = after_state(state, records, keys, order)
-    return running(blocks, **{total: Sum(total) for total in sums}).where(f"{order[0]} IS NOT NULL")
+    summed = running(blocks, **{total: Sum(total) for total in sums}, **(alongside or {}))
+    return summed.where(f"{order[0]} IS NOT NULL")
 
 
 def rolling_levels(
