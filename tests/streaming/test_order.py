@@ -14,6 +14,7 @@ from tidewheel.functions.time import SECOND
 from tidewheel.plans.catalog import all_queries, equivalent_sql
 from tidewheel.plans.ingest.transport import relay_readings
 from tidewheel.plans.learning.online import ONLINE_PREDICTIONS, learn_online
+from tidewheel.plans.scoring.feed_settings import FEED_SCORES, score_by_feed
 from tidewheel.plans.scoring.streams import RESULTS, score_live
 from tidewheel.plans.totals.streams import PARITY_TOTALS, sum_by_parity
 from tidewheel.plans.watermarks import reorder
@@ -57,6 +58,30 @@ def test_updates_and_readings_behind_what_was_scored_are_reported(spark, tmp_pat
     assert rows(out_of_turn(spark, output, "data"), "seq") == [(3,)]
 
 
+def test_only_feed_changes_behind_scored_readings_are_reported(session, tmp_path):
+    def change(change_id, at, multiplier, threshold):
+        return change_id, 1, None, at * SECOND, multiplier, threshold
+
+    deliveries = [
+        ([], [change(1, 1, 3, None)] * 2),
+        ([reading(1, 20, at=2), reading(2, 20, at=2, feed=None)] * 2, [change(2, 0, 9, None)]),
+        ([], []),
+        ([], [change(3, 2, None, 70), change(4, 3, None, None)]),
+        ([reading(3, 20, at=3), reading(4, None, at=3)], []),
+    ]
+    batches = [{"readings": data, "feed_params": changes} for data, changes in deliveries]
+    output = run_in_batches(session, score_by_feed, tmp_path, *batches)
+    assert rows(FEED_SCORES.read(session, output)) == [
+        *[(1, 1, 3, 50, 60, True)] * 2,
+        *[(2, None, 2, 50, 40, False)] * 2,
+        (3, 1, 3, 70, 60, False),
+        (4, 1, 3, 70, None, False),
+    ]
+    assert rows(out_of_turn(session, output, "updates"), "change_id") == [(3,)]
+    assert os.listdir(f"{output}/out_of_turn") == ["updates"]
+    assert os.listdir(f"{output}/out_of_turn/updates") == ["batch=3"]
+
+
 def test_an_outcome_with_a_passed_id_is_recorded(spark, tmp_path):
     batches = [{"outcomes": [(outcome_id, 1, 0, 10, 60.0)]} for outcome_id in (5, 3, 6)]
     output = run_in_batches(spark, learn_online, tmp_path, *batches)

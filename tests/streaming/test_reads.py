@@ -11,6 +11,7 @@ from tests.support.tables import reading
 from tidewheel.operators.blocks import cut
 from tidewheel.plans.histories.streams import emit_histories
 from tidewheel.plans.loops.streams import count_down
+from tidewheel.plans.scoring.feed_settings import score_by_feed
 from tidewheel.plans.scoring.streams import score_live
 from tidewheel.plans.totals.streams import sum_by_parity
 from tidewheel.plans.watermarks.reorder import reorder_readings
@@ -81,3 +82,18 @@ def test_reordering_joins_once_and_sorts_by_event_time_once(session, tmp_path, w
     orders = {tuple(re.findall(r"(\w+)#\w+ (?:ASC|DESC)", window)) for window in windows}
     assert {order for order in orders if "_block" not in order} == {("seq",), ("event_us", "seq")}
     assert "- Join " not in written_plans["held/snapshot-0"]
+
+
+def test_one_scan_fills_the_cache_of_connected_streams(spark, tmp_path, monkeypatch):
+    frame = type(spark.range(0))
+    plans, collect = [], frame.collect
+
+    def recording(df):
+        plans.append(optimized_plan(df))
+        return collect(df)
+
+    monkeypatch.setattr(frame, "collect", recording)
+    batch = {"readings": [reading(1, 2)], "feed_params": [(1, 1, None, 0, 3, None)]}
+    run_in_batches(spark, score_by_feed, tmp_path, batch)
+    # Counting rows would not show a second scan: in a single process it waits for the first.
+    assert plans[0].count("InMemoryRelation") == 1

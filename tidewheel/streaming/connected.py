@@ -81,21 +81,25 @@ def _check_order(
     update_time: str,
     state: DataFrame,
 ) -> int | None:
-    """Report what belongs before data that has been handled; return the newest data time so far."""
+    """Report what belongs before data that has been handled; return the newest data time so far.
+
+    The first query fills the batch's cache, so it takes one side only. Spark would start filling
+    it for each side at once, and different executors would read and keep the same input.
+    """
     times = {
         "data": data.selectExpr(f"{data_time} AS data_time"),
-        "updates": updates.selectExpr(f"{update_time} AS update_time"),
         "state": state.select("reached"),
     }
     found = labelled_union("origin", times).selectExpr(
         "max(reached) AS before",
         "greatest(max(reached), max(data_time)) AS after",
         "min(data_time) < max(reached) AS has_late_data",
-        "min(update_time) <= max(reached) AS has_late_updates",
     )
-    before, after, has_late_data, has_late_updates = found.first()
+    before, after, has_late_data = found.first()
     if has_late_data:
         batch.report_out_of_turn("data", data.where(F.col(data_time) < before))
-    if has_late_updates:
-        batch.report_out_of_turn("updates", updates.where(F.col(update_time) <= before))
+    if before is not None:
+        late_updates = updates.where(F.col(update_time) <= before)
+        if late_updates.count():
+            batch.report_out_of_turn("updates", late_updates)
     return after
