@@ -18,6 +18,7 @@ from tidewheel.plans.scoring.feed_settings import FEED_SCORES, score_by_feed
 from tidewheel.plans.scoring.streams import RESULTS, score_live
 from tidewheel.plans.totals.streams import PARITY_TOTALS, sum_by_parity
 from tidewheel.plans.watermarks import reorder
+from tidewheel.plans.watermarks.streams import LAGGED_FIRINGS, RECORD_LAGS, emit_histories_with_lag
 from tidewheel.plans.windows import arrival_time
 from tidewheel.session import ORDERED_BATCH_BYTES
 
@@ -117,6 +118,29 @@ def test_heavily_copied_rows_are_taken_one_after_another(spark, tmp_path, name):
     assert_same_table(actual, run_sql(equivalent_sql(all_queries()[name]), folder))
 
 
+def test_lagged_histories_take_nulls_copies_and_empty_batches(session, tmp_path):
+    first = [
+        reading(1, 2, at=None, run=None),
+        reading(2, None, at=1, run=None),
+        *[reading(3, -3, at=10, run=None)] * 2,
+    ]
+    last = [reading(4, 4, at=12, run=None), *[reading(5, 52, at=13, run=None)] * 2]
+    batches = [{"readings": own} for own in (first, [], last)]
+    output = run_in_batches(session, emit_histories_with_lag, tmp_path, *batches)
+    assert rows(RECORD_LAGS.read(session, output), "seq", "parity", "n", "lag_us") == [
+        (1, 0, 1, None),
+        (3, -1, 1, None),
+        (3, -1, 2, 0),
+        (4, 0, 2, 2 * SECOND),
+        (5, 0, 3, 3 * SECOND),
+        (5, 0, 4, 0),
+    ]
+    assert rows(LAGGED_FIRINGS.read(session, output), "watermark_us", "history") == [
+        (10 * SECOND, "2, 4, 52"),
+        (13 * SECOND, "2, 4, 52, 52"),
+    ]
+
+
 def test_records_are_held_until_the_watermark_reaches_them(spark, tmp_path):
     times = [10, 12, 11, 9, None], [10, 13, 14]
     batches = [

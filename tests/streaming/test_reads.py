@@ -97,3 +97,11 @@ def test_one_scan_fills_the_cache_of_connected_streams(spark, tmp_path, monkeypa
     run_in_batches(spark, score_by_feed, tmp_path, batch)
     # Counting rows would not show a second scan: in a single process it waits for the first.
     assert plans[0].count("InMemoryRelation") == 1
+
+
+def test_counts_and_watermarks_take_one_window_pass(spark, tmp_path, written_plans):
+    batch = {"readings": [reading(seq, seq % 60, at=seq) for seq in range(N_ROWS)]}
+    run_in_batches(spark, emit_histories_with_lag, tmp_path, batch)
+    executed, _, _ = written_plans["record_lags/batch=0"].partition("== Initial Plan ==")
+    assert executed.count("- Window ") == 1
+    assert "_exit" not in executed

@@ -69,14 +69,18 @@ def follow_marks(batches: Iterator[pa.RecordBatch], gap: int) -> Iterator[pa.Rec
 
     A row flagged ``_first`` brings its own values for the two. A row whose ``_level`` is at
     least ``gap`` past the mark moves the mark to ``_exit`` and counts for ``_steps`` marks. No
-    level up to that row may be ``gap`` past its exit.
+    level up to that row may be ``gap`` past its exit. Without those two columns, such a row sets
+    one mark, at its own level.
     """
-    inputs = ("_first", "mark", "n_marks", "_level", "_exit", "_steps")
+    inputs = ("_first", "mark", "n_marks", "_level")
     carried = NO_LEVEL, 0
     for batch in filter(len, batches):
-        first, marks, counts, levels, exits, steps = (
+        first, marks, counts, levels = (
             batch[name].to_numpy(zero_copy_only=False, writable=True) for name in inputs
         )
+        exits, steps = levels, 1
+        if "_exit" in batch.schema.names:
+            exits, steps = batch["_exit"].to_numpy(), batch["_steps"].to_numpy()
         if not first[0]:
             first[0], (marks[0], counts[0]) = True, carried
         starts, groups = np.flatnonzero(first), np.cumsum(first) - 1

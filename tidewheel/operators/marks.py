@@ -41,8 +41,7 @@ def spaced_marks(blocks: Blocks, level: str, gap: int, *, start: int | None = No
     else:
         opened = levelled.with_columns(mark=opening, n_marks="0L")
 
-    rows = opened.with_columns(_exit="_level", _steps="1L").rows
-    marked = _follow(rows, blocks.identity, blocks.order, gap).withColumns(
+    marked = _follow(opened.rows, blocks.identity, blocks.order, gap).withColumns(
         {
             "is_mark": F.expr(f"_level >= mark + {gap:d}"),
             "mark": F.expr(f"nullif(mark, {_NO_LEVEL})"),
